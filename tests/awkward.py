@@ -10,7 +10,7 @@ from datetime import date, timedelta
 from tests.support import utc
 
 STORE_IDS = [f"S{number}" for number in range(1, 13)] + ["TIENDA_037", "s1", "S1 "]
-ITEM_IDS = [f"I{number}" for number in range(1, 10)] + ["i1", "Í", "\U0001f6d2", "～", ""]
+ITEM_IDS = [f"I{number}" for number in range(1, 10)] + ["i1", "Í", "\U0001f6d2", "\uff5e", ""]
 VENDOR_IDS = ["V1", "V2", "V3", "V4"]
 CUSTOMER_IDS = [f"C{number}" for number in range(60)] + ["c1", " ", "Ñ", "", "CUST_00000"]
 AMOUNTS = ["0.01", "1.00", "1.01", "2.50", "10.00", "20.00", "25.00", "50.00", "80.00", "5000.00"]

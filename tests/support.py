@@ -46,7 +46,7 @@ def line(transaction_id: str, item_id: str = "I1", quantity=1, unit_price=10, **
 def fed(transaction_id: str, loaded: str, **values) -> dict:
     """A feed row with one unit of one item, sold when it was loaded unless stated otherwise."""
     return {
-        **receipt(transaction_date=loaded[:10]),
+        **receipt(transaction_date=loaded[:10], loyalty_card="customer_id" in values),
         **line(transaction_id),
         "feed_id": next(_serial),
         "event_ts": loaded,

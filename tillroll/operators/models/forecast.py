@@ -14,8 +14,9 @@ from tillroll.sources.scratch import materialize
 
 FORECAST_START = date(2025, 6, 2)
 
-# How many past weeks may set a store's level, and on how many weeks the choice is tried out.
-MEMORY_WEEKS = (4, 8, 16, 32, 64)
+# How many past weeks may set a store's level, and on how many weeks the choice is tried out. With
+# 4k + 1 weeks each quartile is one week's value, and is never blended with the lowest or highest.
+MEMORY_WEEKS = (5, 9, 17, 33, 65)
 TRIAL_WEEKS = 12
 
 # A store has closed once it has been silent this many days and has missed this many receipts.

@@ -12,7 +12,7 @@ from tillroll.sources.schemas import SOURCE_TABLES, TEXT
 from tillroll.sources.scratch import materialize
 
 # Unicode reserves this pair for internal use. As the separator, it leaves each record in one piece.
-_NO_SEPARATOR = "﷐﷑"
+_NO_SEPARATOR = "\ufdd0\ufdd1"
 
 
 def read_csv(spark: SparkSession, path: str, table: str) -> DataFrame:

@@ -64,8 +64,10 @@ def parse_records(lines: DataFrame, table: str, layout: Sequence[str] | None = N
     kinds = {name: TEXT for name in layout if name not in declared} | declared
 
     well_formed = F.col("raw_line").rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{len(layout) - 1}}}\z")
-    as_text = StructType([StructField(name, TEXT) for name in layout])
-    split = F.when(well_formed, F.from_csv("raw_line", as_text.toDDL(), {"escape": '"'}))
+    # The parser would take a leading U+FEFF for a byte order mark, so an empty field goes first.
+    padded = F.concat(F.lit(","), "raw_line")
+    as_text = StructType([StructField(name, TEXT) for name in ["_padding", *layout]])
+    split = F.when(well_formed, F.from_csv(padded, as_text.toDDL(), {"escape": '"'}))
     texts, values = F.col("texts"), F.col("values")
     typed = F.struct(*(_typed(texts[name], kind).alias(name) for name, kind in kinds.items()))
     lost = [texts[name].isNotNull() & values[name].isNull() for name in declared]
