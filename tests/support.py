@@ -1,6 +1,8 @@
 """Building small tables, and comparing results."""
 
 import math
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import UTC, date, datetime
 from decimal import Decimal
 from itertools import count
@@ -105,9 +107,13 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
         return pa.table(database.sql(statement))
 
 
+def _fetched(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def rows(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The result's rows, or some columns of them, in a fixed order with nulls first."""
-    found = result.toArrow() if isinstance(result, DataFrame) else result
+    found = _fetched(result)
     values = [found[name].to_pylist() for name in columns or found.column_names]
     return sorted(zip(*values, strict=True), key=lambda row: [(v is not None, v) for v in row])
 
@@ -118,9 +124,9 @@ def _alike(one, other) -> bool:
     return one == other
 
 
-def assert_same(result: DataFrame, expected: pa.Table) -> None:
+def assert_same(result: DataFrame | pa.Table, expected: pa.Table) -> None:
     """The two have the same columns, types and rows. Doubles may differ in their last digits."""
-    found = result.toArrow()
+    found = _fetched(result)
     assert found.column_names == expected.column_names
     for field in found.schema:
         if not pa.types.is_list(field.type):
@@ -132,10 +138,18 @@ def assert_same(result: DataFrame, expected: pa.Table) -> None:
     assert found.num_rows == expected.num_rows
 
 
-def assert_as_defined(result: DataFrame, data_dir: str, name: str) -> None:
+def assert_as_defined(result: DataFrame | pa.Table, data_dir: str, name: str) -> None:
     """The result equals that of the named SQL definition on the same tables."""
     assert_same(result, run_sql(data_dir, definition(name)))
 
 
-def physical_plan(result: DataFrame) -> str:
-    return result._jdf.queryExecution().executedPlan().toString()
+def started_ahead(request, work: Callable[[str], object]) -> Iterator[dict[str, Future]]:
+    """For a fixture: start ``work`` for each ``name`` that its module's selected tests take.
+
+    On small tables Spark mostly plans, on a single core, so a few queries at once save much time.
+    """
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    names = [test.callspec.params["name"] for test in tests if test.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(work, name) for name in dict.fromkeys(names)}
+    pool.shutdown(cancel_futures=True)

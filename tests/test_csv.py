@@ -17,7 +17,8 @@ from tillroll.sources.tables import Sources
 # For each type, fields that are sound and fields that may not be.
 FIELDS = {
     "string": (
-        ["A", " pad ", "\t", "é🛒", '"a,b"', '"14"""', '""""', '" q "', "#x", "a\\", '"a\\"', "null"],
+        ["A", " pad ", "\t", "é🛒", "#x", "a\\", "null"]
+        + ['"a,b"', '"14"""', '""""', '" q "', '"a\\"'],
         ["", '""', 'a"b', '"open', '"a"b', ' "a"', '"a" ', "a\0b", '"a\nb"', "\ufeffA", "a\rb"],
     ),
     "int": (

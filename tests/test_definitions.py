@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import assert_as_defined
+from tests.support import assert_as_defined, started_ahead
 from tillroll.catalog import all_queries
 from tillroll.definitions import is_defined
 
@@ -43,9 +43,14 @@ WITHOUT_KEYS = {
 DEFINITIONS = {name: name for name in QUERIES if is_defined(name)} | RESULT_OF | WITHOUT_KEYS
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    yield from started_ahead(request, lambda name: QUERIES[name](spark, data_dir).toArrow())
+
+
 @pytest.mark.parametrize("name", DEFINITIONS)
-def test_query_matches_its_definition(spark, data_dir, name):
-    result = QUERIES[name](spark, data_dir)
+def test_query_matches_its_definition(results, data_dir, name):
+    result = results[name].result()
     if name in WITHOUT_KEYS:
-        result = result.drop(*(column for column in result.columns if column.endswith("_key")))
+        result = result.drop_columns([key for key in result.column_names if key.endswith("_key")])
     assert_as_defined(result, data_dir, DEFINITIONS[name])

@@ -8,7 +8,7 @@ from fractions import Fraction
 import pytest
 
 from tests.support import rows
-from tillroll.functions.exact import compare_points, compare_ratio, ratio, rounded_ratio
+from tillroll.functions.exact import compare_points, compare_ratio, ratio, rounded_ratio, short_mean
 
 
 @pytest.fixture(scope="module")
@@ -41,6 +41,22 @@ def test_ratios_round_once_and_half_away_from_zero(quotients, places):
         assert Fraction(value) * 10**places == expected
 
 
+def test_short_means_round_once_even_just_beside_half_a_cent(spark):
+    cases = [
+        (Decimal(side * (count // 2 + beside + whole * count)).scaleb(-2), count)
+        for count in (1, 2, 3, 31, 9998, 9999)
+        for beside in (-1, 0, 1)
+        for whole in (0, 10**20)
+        for side in (1, -1)
+    ]
+    sums = spark.createDataFrame([*cases, (None, 0)], "summed decimal(38,2), count long")
+    means = sums.select(
+        short_mean("summed", "count").alias("short"),
+        rounded_ratio("summed", "count", 2).alias("general"),
+    )
+    assert all(short == general for short, general in rows(means))
+
+
 @pytest.mark.parametrize("limit", [0, 1.5, -0.1, 1.005])
 def test_ratios_compare_exactly(quotients, limit):
     compared = quotients.withColumn("side", compare_ratio("top", "bottom", limit))

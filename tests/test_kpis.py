@@ -7,7 +7,7 @@ import pytest
 from tests.support import line, receipt, rows, sources
 from tillroll.operators.kpis import customers, stores, vendors
 from tillroll.operators.kpis.targets import Targets
-from tillroll.operators.sales.valid import daily_item_sales, sold_lines
+from tillroll.operators.sales.valid import daily_item_sales, daily_takings, sold_lines
 
 MONDAY = date(2024, 1, 1)
 
@@ -72,7 +72,8 @@ def test_a_ticket_must_exceed_its_target(spark):
             for day, amount in enumerate(amounts)
         ],
     )
-    kpi = customers.average_ticket(data.receipts, data.stores, grains=("day",))
+    takings = daily_takings(data.receipts)
+    kpi = customers.average_ticket(takings, data.stores, grains=("day",))
     assert rows(kpi, "kpi_value", "target_status", "data_alert") == [
         (0.99, "MISSED", True),
         (1, "MISSED", False),
@@ -81,7 +82,7 @@ def test_a_ticket_must_exceed_its_target(spark):
         (5000, "MET", False),
         (5000.01, "MET", True),
     ]
-    untargeted = customers.average_ticket(data.receipts, data.stores, Targets(ticket={}))
+    untargeted = customers.average_ticket(takings, data.stores, Targets(ticket={}))
     assert set(rows(untargeted, "target_status")) == {(None,)}
 
 
@@ -128,7 +129,9 @@ def test_vendor_statuses_and_margin_bands_include_their_ends(spark):
         spark,
         pos_transactions=[receipt(transaction_id="T")],
         transaction_items=[line("T", key, unit_price=price) for key, price in prices.items()],
-        products=[{"item_id": key, "vendor_id": key, "category": key, "cost": 10} for key in prices],
+        products=[
+            {"item_id": key, "vendor_id": key, "category": key, "cost": 10} for key in prices
+        ],
     )
     sold = sold_lines(data.receipts, data.lines)
     gmroi = vendors.vendor_gmroi(sold, data.products, data.vendors)

@@ -103,7 +103,8 @@ def test_later_receipts_change_no_score(spark, sample_dir):
 
 
 def test_without_anything_to_learn_from_scores_are_even(spark):
-    only = table(spark, "pos_transactions", [receipt(customer_id="C", transaction_date="2025-05-09")])
+    purchase = receipt(customer_id="C", transaction_date="2025-05-09")
+    only = table(spark, "pos_transactions", [purchase])
     assert rows(return_scores(only), "return_probability") == [(0.5,)]
 
 
@@ -123,7 +124,8 @@ def test_every_earlier_store_gets_four_forecasts(spark, data_dir):
 def test_the_forecast_beats_repeating_the_last_week(spark, realistic_dir, warehouse):
     receipts = parquet_sources(spark, realistic_dir).receipts
     forecast = predictions.publish_forecast(receipts, warehouse)
-    actual, naive, own = np.array(rows(forecast, "actual_gmv", "naive_gmv", "forecast_gmv"), float).T
+    values = rows(forecast, "actual_gmv", "naive_gmv", "forecast_gmv")
+    actual, naive, own = np.array(values, float).T
     errors = abs(own - actual).sum(), abs(naive - actual).sum()
     assert errors[0] < errors[1]
     (reported,) = rows(warehouse.read("weekly_gmv_forecast_quality"))
@@ -181,6 +183,7 @@ def test_segments_are_tight_and_settled(spark, request, size):
 def test_equal_customers_share_a_segment_and_none_stays_needlessly_empty(spark, distinct):
     spends = {f"C{number}": 10 + min(number, distinct - 1) for number in range(400)}
     receipts = [receipt(customer_id=who, total_amount=spend) for who, spend in spends.items()]
-    found = set(rows(customer_segments(table(spark, "pos_transactions", receipts)), "spend", "segment"))
+    segments = customer_segments(table(spark, "pos_transactions", receipts))
+    found = set(rows(segments, "spend", "segment"))
     assert len(found) == distinct
     assert {segment for _, segment in found} == set(range(min(distinct, 5)))

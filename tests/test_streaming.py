@@ -115,7 +115,7 @@ def test_a_crash_around_publishing_neither_loses_nor_doubles_a_load(zone, wareho
                 totals.apply_daily_gmv(release, load)
             raise RuntimeError("stopped on purpose")
 
-        return landing.publish_each_load(feed, target, apply, every)
+        return landing.publish_each_load(feed, target, totals.DAILY_TOTALS, apply, every)
 
     zone.land([fed("first", "2025-07-01 10:00")])
     zone.run(totals.maintain_daily_gmv, warehouse)

@@ -1,6 +1,6 @@
 """Publishing tables, reading the sources, and the shared folder."""
 
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import rows
+from tillroll.plans.merge import near_ids
 from tillroll.sources.schemas import SchemaError
 from tillroll.sources.scratch import materialize, shared_folder
 from tillroll.sources.tables import parquet_sources
@@ -57,7 +58,25 @@ def test_dates_are_replaced_emptied_or_left_and_no_file_is_removed(spark, tmp_pa
     assert rows(warehouse.read("t")) == [(ONE, "a"), (TWO, "new")]
     assert rows(warehouse.read("t", {THREE})) == []
     assert files < set(tmp_path.rglob("*.parquet"))
-    assert [Path(path).name for path in warehouse.unused_folders()] == [f"day={TWO}", f"day={THREE}"]
+    unused = [Path(path).name for path in warehouse.unused_folders()]
+    assert unused == [f"day={TWO}", f"day={THREE}"]
+
+
+def test_frequent_appends_are_merged_without_losing_rows(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("tillroll.sources.warehouse.APPENDS_PER_MERGE", 3)
+    for number in range(7):
+        with warehouse.publish() as release:
+            assert rows(release.append("log", spark.range(number, number + 1))) == [(number,)]
+    assert rows(warehouse.read("log")) == [(number,) for number in range(7)]
+    assert len(warehouse.current().tables["log"].folders) == 3
+
+
+@pytest.mark.parametrize("days", [(2, 97), range(0, 100, 2)], ids=["few dates", "many dates"])
+def test_the_search_for_a_load_skips_the_days_in_between(spark, days):
+    history = [(ONE + timedelta(day), f"T{day:03d}{n}") for day in range(100) for n in range(3)]
+    load = [row for row in history if (row[0] - ONE).days in days]
+    searched = rows(dated(spark, *history).where(near_ids(dated(spark, *load), "id", "day")))
+    assert set(load) <= set(searched) and len(searched) <= 1.5 * len(load)
 
 
 def test_rows_that_do_not_fit_the_table_are_refused(spark, warehouse):

@@ -69,6 +69,15 @@ def rounded_ratio(numerator: ColumnOrName, denominator: ColumnOrName, places: in
     return F.round(cut_off.cast(DecimalType(37 - digits, 0)) * Decimal(1).scaleb(-digits), places)
 
 
+def short_mean(summed: ColumnOrName, count: ColumnOrName) -> Column:
+    """The mean of under 10,000 values, rounded like :func:`rounded_ratio` to two places.
+
+    Such a mean is never close enough to half a cent for six places to tip it over, so this gives
+    the same result with one division. That matters where there is a mean for every row.
+    """
+    return amount(F.round(F.try_divide(amount(summed), count), 2))
+
+
 def compare_ratio(numerator: ColumnOrName, denominator: ColumnOrName, limit: float) -> Column:
     """-1, 0 or 1 as a quotient is below, at or above ``limit``; null when it has no value."""
     exact = Fraction(str(limit))

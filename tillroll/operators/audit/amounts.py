@@ -5,7 +5,8 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.exact import amount, line_amount, percent, total, total_or_zero
+from tillroll.functions.calendar import month_start
+from tillroll.functions.exact import amount, line_amount, percent, ratio, total, total_or_zero
 from tillroll.functions.logic import any_true, first_label
 from tillroll.operators import stack
 from tillroll.operators.star.exclusions import flag_exclusions
@@ -105,6 +106,37 @@ def mismatch_promo_breakdown(receipts: DataFrame, lines: DataFrame) -> DataFrame
     )
 
 
+def promo_price_check(sold: DataFrame, products: DataFrame) -> DataFrame:
+    """Per category, how far the prices on lines on offer lie below the regular ones.
+
+    If line prices leave out the discount that the total includes, ``discount_pct`` is near 0. An
+    item's regular price is its mean off offer in the same month; months without one are left out.
+    """
+
+    def summed(measure: str, on_offer: bool) -> Column:
+        return F.sum(F.when(F.col("was_on_promo") == on_offer, F.col(measure)))
+
+    regular_price = ratio(summed("gmv", False), summed("units", False))
+    return (
+        sold.where((F.col("units") > 0) & (F.col("gmv") > 0))
+        .groupBy("item_id", month_start("transaction_date"))
+        .agg(
+            summed("units", True).alias("offer_units"),
+            summed("gmv", True).alias("offer_gmv"),
+            (summed("units", True) * regular_price).alias("regular_gmv"),
+        )
+        .where(F.col("regular_gmv").isNotNull())
+        .join(products, "item_id")
+        .groupBy("category")
+        .agg(
+            F.sum("offer_units").alias("offer_units"),
+            total("offer_gmv").alias("offer_gmv"),
+            F.sum("regular_gmv").alias("regular_gmv"),
+        )
+        .withColumn("discount_pct", 100 * (1 - F.col("offer_gmv") / F.col("regular_gmv")))
+    )
+
+
 def invalid_amounts(receipts: DataFrame, lines: DataFrame) -> DataFrame:
     """Lines with a zero or negative price or receipt total, and whether they were on offer.
 

@@ -1,10 +1,11 @@
 """Whether receipts and products fit the master tables and the calendar."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import Period
 from tillroll.functions.exact import line_amount, total_or_zero
+from tillroll.functions.logic import first_label
 from tillroll.policy import HISTORY
 
 
@@ -69,6 +70,45 @@ def sales_day_coverage(
     )
 
 
+def store_outages(receipts: DataFrame, stores: DataFrame, period: Period = HISTORY) -> DataFrame:
+    """The runs of days in the period on which a listed store was open but sent no receipt.
+
+    A run is a LATE_START before the store's first receipt, an INTERRUPTION between two, STOPPED
+    if it lasts to the end of the period, and NEVER_SOLD if it is both the first and the last.
+    """
+    day = F.col("transaction_date")
+    due = stores.select("store_id", F.greatest("opening_date", F.lit(period.first)).alias("due"))
+    reported = (
+        receipts.where(period.covers(day))
+        .select("store_id", day)
+        .distinct()
+        .join(due, "store_id")
+        .where(day >= F.col("due"))
+    )
+    # The eve of the first day due counts as reported, so that every run follows a reported day.
+    eves = due.withColumn("transaction_date", F.date_sub("due", 1))
+    from_start, to_end = day < F.col("due"), F.isnull("resumed")
+    kinds = {
+        "NEVER_SOLD": from_start & to_end,
+        "LATE_START": from_start,
+        "STOPPED": to_end,
+        "INTERRUPTION": F.lit(True),
+    }
+    last_day = F.coalesce(F.date_sub("resumed", 1), F.lit(period.last))
+    return (
+        reported.unionByName(eves)
+        .withColumn("resumed", F.lead(day).over(Window.partitionBy("store_id").orderBy(day)))
+        .select(
+            "store_id",
+            F.date_add(day, 1).alias("first_day"),
+            last_day.alias("last_day"),
+            F.datediff(last_day, day).alias("dark_days"),
+            first_label(kinds).alias("kind"),
+        )
+        .where(F.col("dark_days") > 0)
+    )
+
+
 def pre_opening_receipts(receipts: DataFrame, stores: DataFrame) -> DataFrame:
     """Receipts dated before their store's ``opening_date``. The opening day itself is fine."""
     dated = receipts.join(stores.select("store_id", "opening_date"), "store_id")

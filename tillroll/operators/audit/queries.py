@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import stack
-from tillroll.operators.audit import amounts, coverage, customers, profile
+from tillroll.operators.audit import amounts, coverage, customers, duplicates, profile
+from tillroll.operators.sales.valid import sold_lines, valid_sales
 from tillroll.sources.tables import parquet_sources
 
 
@@ -25,6 +26,12 @@ def key_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def lookalike_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Receipts that are the same in all but their id, and so may inflate sales."""
+    data = parquet_sources(spark, data_dir)
+    return duplicates.lookalike_receipts(data.receipts, data.lines)
+
+
 def loyalty_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the missing customer ids are simply the shoppers without a card."""
     return customers.loyalty_consistency(parquet_sources(spark, data_dir).receipts)
@@ -53,6 +60,13 @@ def mismatch_promo_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return amounts.mismatch_promo_breakdown(data.receipts, data.lines)
 
 
+def promo_price_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the prices on the lines already include the discount of an offer."""
+    data = parquet_sources(spark, data_dir)
+    sold = sold_lines(valid_sales(data.receipts), data.lines)
+    return amounts.promo_price_check(sold, data.products)
+
+
 def invalid_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals and prices that are not positive, beside the offer that might explain them."""
     data = parquet_sources(spark, data_dir)
@@ -83,6 +97,12 @@ def sales_day_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.sales_day_coverage(data.receipts, data.stores)
 
 
+def store_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which of a store's missing days its opening date does not explain, to have them resent."""
+    data = parquet_sources(spark, data_dir)
+    return coverage.store_outages(data.receipts, data.stores)
+
+
 def pre_opening_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores that rang up sales before they opened."""
     data = parquet_sources(spark, data_dir)

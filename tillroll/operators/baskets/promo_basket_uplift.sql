@@ -10,7 +10,9 @@ WITH sides AS (
     FROM ${sold_lines} JOIN products USING (item_id)
     GROUP BY 1, 2
 ), paired AS (
-    SELECT category, max(sides) FILTER (promoted) AS offer, max(sides) FILTER (NOT promoted) AS plain
+    SELECT category,
+           max(sides) FILTER (promoted) AS offer,
+           max(sides) FILTER (NOT promoted) AS plain
     FROM sides
     GROUP BY category
 )

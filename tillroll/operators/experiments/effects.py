@@ -16,7 +16,7 @@ _PARTICIPANT = ("promo_name", "variant", "store_id")
 
 
 def participants(promotions: DataFrame, as_of: date = HISTORY.last) -> DataFrame:
-    """One row per experiment and store that kept to one arm, with its test's days until ``as_of``."""
+    """Each experiment's stores that kept to one arm, with the days of their test to ``as_of``."""
     return (
         promotions.where(F.col("variant").isin(CONTROL, TREATMENT))
         .join(conflicted_stores(promotions), "store_id", "left_anti")

@@ -32,9 +32,10 @@ def hourly_volume_baseline(
     hours = stores.select("store_id", F.explode(F.sequence(first, stop - 1)).alias("hour"))
     if until is not None:
         hours = hours.where(F.col("hour") < hour_number(F.lit(until)))
+    sold_at = F.col("event_ts")
     volumes = (
-        feed.where((F.col("event_ts") >= hour_start(first)) & (F.col("event_ts") < hour_start(stop)))
-        .groupBy("store_id", hour_number("event_ts").alias("hour"))
+        feed.where((sold_at >= hour_start(first)) & (sold_at < hour_start(stop)))
+        .groupBy("store_id", hour_number(sold_at).alias("hour"))
         .agg(F.count_distinct("transaction_id").alias("receipts"))
     )
     earlier_days = (

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import month_start
-from tillroll.functions.exact import amount, rounded_ratio, total_or_zero
+from tillroll.functions.exact import amount, short_mean, total_or_zero
 from tillroll.policy import LOOKBACK_DAYS, MIN_GAP_DAYS
 
 
@@ -48,7 +48,7 @@ def valued_gaps(
     """
 
     def usual(measure: str) -> Column:
-        return rounded_ratio(f"{measure}_sum", f"{measure}_days", 2)
+        return short_mean(f"{measure}_sum", f"{measure}_days")
 
     recent = {}
     for measure in ("units", "gmv"):
@@ -65,7 +65,7 @@ def valued_gaps(
             "gap_end",
             "gap_days",
             usual("units").cast("double").alias("avg_daily_units"),
-            amount(usual("gmv")).alias("avg_daily_gmv"),
+            usual("gmv").alias("avg_daily_gmv"),
         )
         .withColumn("lost_gmv", amount(F.col("avg_daily_gmv") * F.col("gap_days")))
     )
@@ -80,6 +80,8 @@ def stockout_gaps(
     """The closed gaps of listed products, costliest first. See :func:`valued_gaps`."""
     return (
         valued_gaps(item_days, min_gap_days, lookback_days)
+        # The sort reads its input twice, first for a sample. This way the windows run only once.
+        .hint("rebalance")
         .join(products, "item_id")
         .select(
             "store_id",
@@ -133,7 +135,7 @@ def open_stockouts(
         .groupBy("store_id", "item_id", "last_sale", "open_days")
         .agg(
             F.count("*").cast("int").alias("selling_days"),
-            amount(rounded_ratio(F.sum("gmv"), F.count("gmv"), 2)).alias("avg_daily_gmv"),
+            short_mean(F.sum("gmv"), F.count("gmv")).alias("avg_daily_gmv"),
         )
         .join(products, "item_id", "left_semi")
         .select("store_id", "item_id", "last_sale", "open_days", "selling_days", "avg_daily_gmv")

@@ -23,14 +23,15 @@ def _none_or_all(part: str, whole: str) -> Column:
 
 
 def average_ticket(
-    receipts: DataFrame,
+    takings: DataFrame,
     stores: DataFrame,
     targets: Targets = DEFAULT_TARGETS,
     grains: tuple[str, ...] = ("day", "week"),
 ) -> DataFrame:
     """Each store's spend per receipt, leaving out returns and receipts without an amount.
 
-    An implausible ticket points to zero amounts or doubled records.
+    ``takings`` are the ``daily_takings``. An implausible ticket points to zero amounts or doubled
+    records.
     """
 
     def against(limit: float) -> Column:
@@ -39,12 +40,10 @@ def average_ticket(
     met = by_value("format", {name: against(goal) > 0 for name, goal in targets.ticket.items()})
     lowest, highest = targets.ticket_plausible
     return (
-        receipts.where((F.col("total_amount") != 0) & ~F.col("status").eqNullSafe(RETURNED))
-        .groupBy("store_id", "transaction_date")
-        .agg(F.count("*").alias("receipts"), F.sum("total_amount").alias("gmv"))
-        .select("store_id", "receipts", "gmv", periods_of("transaction_date", grains))
+        takings.where((F.col("total_amount") != 0) & ~F.col("status").eqNullSafe(RETURNED))
+        .select("store_id", "receipts", "total_amount", periods_of("transaction_date", grains))
         .groupBy("grain", "period_start", "store_id")
-        .agg(F.sum("receipts").alias("receipts"), total("gmv").alias("gmv"))
+        .agg(F.sum("receipts").alias("receipts"), total("total_amount").alias("gmv"))
         .join(stores, "store_id")
         .select(
             "grain",
@@ -99,11 +98,12 @@ def loyalty_retention(receipts: DataFrame, targets: Targets = DEFAULT_TARGETS) -
 
 
 def loyalty_penetration(
-    receipts: DataFrame, stores: DataFrame, targets: Targets = DEFAULT_TARGETS
+    takings: DataFrame, stores: DataFrame, targets: Targets = DEFAULT_TARGETS
 ) -> DataFrame:
     """The weekly share of all receipts with a card, for the chain, each format and each store.
 
-    A store at exactly 0% or 100% has tills that drop the flag or default it.
+    ``takings`` are the ``daily_takings``. A store at exactly 0% or 100% has tills that drop the
+    flag or default it.
     """
     rate = ("card_receipts", "receipts")
 
@@ -123,8 +123,7 @@ def loyalty_penetration(
     )
     week = "period_start"
     return (
-        receipts.groupBy(week_start("transaction_date").alias(week), "store_id")
-        .agg(F.count("*").alias("receipts"), F.count_if("loyalty_card").alias("card_receipts"))
+        takings.withColumn(week, week_start("transaction_date"))
         .join(stores, "store_id", "left")
         .groupingSets([[week], [week, "format"], [week, "store_id"]], week, "format", "store_id")
         .agg(scope.alias("scope"), *(F.sum(count).alias(count) for count in rate))

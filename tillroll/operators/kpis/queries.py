@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators.kpis import customers, stores, vendors
-from tillroll.operators.sales.valid import daily_item_sales, sold_lines, valid_sales
+from tillroll.operators.sales.valid import daily_item_sales, daily_takings, sold_lines, valid_sales
+from tillroll.sources.scratch import materialize
 from tillroll.sources.tables import parquet_sources
 
 
@@ -13,6 +14,13 @@ def kpi_gmv_per_sqm(spark: SparkSession, data_dir: str) -> DataFrame:
     return stores.gmv_per_sqm(valid_sales(data.receipts), data.stores)
 
 
+def density_drop_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a store's halved week was lost data, fewer shoppers or smaller purchases."""
+    data = parquet_sources(spark, data_dir)
+    takings = materialize(daily_takings(valid_sales(data.receipts)), "takings")
+    return stores.density_drop_causes(takings, data.stores)
+
+
 def kpi_comp_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Year-on-year growth of mature stores, by month and by quarter."""
     data = parquet_sources(spark, data_dir)
@@ -28,7 +36,7 @@ def kpi_stockout_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def kpi_average_ticket(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a visit to each store is worth, by day and by week."""
     data = parquet_sources(spark, data_dir)
-    return customers.average_ticket(data.receipts, data.stores)
+    return customers.average_ticket(daily_takings(data.receipts), data.stores)
 
 
 def kpi_loyalty_retention(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +47,7 @@ def kpi_loyalty_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 def kpi_loyalty_penetration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often a loyalty card is shown, from the chain down to a store."""
     data = parquet_sources(spark, data_dir)
-    return customers.loyalty_penetration(data.receipts, data.stores)
+    return customers.loyalty_penetration(daily_takings(data.receipts), data.stores)
 
 
 def kpi_vendor_gmroi(spark: SparkSession, data_dir: str) -> DataFrame:

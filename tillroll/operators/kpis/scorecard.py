@@ -1,34 +1,31 @@
-"""All eight KPIs in one long table."""
+"""The common shape in which the eight KPIs appear on the scorecard."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators import stack
-from tillroll.operators.kpis.customers import average_ticket, loyalty_penetration, loyalty_retention
-from tillroll.operators.kpis.stores import comp_growth, gmv_per_sqm, stockout_rate
-from tillroll.operators.kpis.targets import DEFAULT_TARGETS, Targets
-from tillroll.operators.kpis.vendors import category_margin, vendor_gmroi
-from tillroll.sources.tables import Sources
-
-# The dashboard's labels for each KPI number: its dimension, its type and its frequency.
+# For each KPI number: what its rows describe, unless they say so themselves, and the dashboard's
+# labels for its dimension, its type and its frequency.
 KPI_LABELS = {
-    1: ("Productividad de tienda", "Resultado", "Semanal"),
-    2: ("Productividad de tienda", "Resultado", "Mensual"),
-    3: ("Experiencia del cliente", "Resultado", "Diario"),
-    4: ("Experiencia del cliente", "Leading", "Mensual"),
-    5: ("Desempeño de proveedor", "Compuesto", "Trimestral"),
-    6: ("Productividad de tienda", "Leading", "Semanal"),
-    7: ("Experiencia del cliente", "Resultado", "Semanal"),
-    8: ("Desempeño de proveedor", "Compuesto", "Mensual"),
+    1: ("store", "Productividad de tienda", "Resultado", "Semanal"),
+    2: ("store", "Productividad de tienda", "Resultado", "Mensual"),
+    3: ("store", "Experiencia del cliente", "Resultado", "Diario"),
+    4: ("chain", "Experiencia del cliente", "Leading", "Mensual"),
+    5: ("vendor", "Desempeño de proveedor", "Compuesto", "Trimestral"),
+    6: ("store", "Productividad de tienda", "Leading", "Semanal"),
+    7: (None, "Experiencia del cliente", "Resultado", "Semanal"),
+    8: ("category", "Desempeño de proveedor", "Compuesto", "Mensual"),
 }
+_SCOPE_IDS = {"store": "store_id", "vendor": "vendor_id", "category": "category", None: "scope_id"}
 
 
-def _entries(number: int, kpi: DataFrame, scope: Column, scope_id: Column) -> DataFrame:
-    dimension, kind, frequency = KPI_LABELS[number]
+def scorecard_entries(number: int, kpi: DataFrame) -> DataFrame:
+    """The rows of the KPI with that number, in the scorecard's columns."""
+    scope, dimension, kind, frequency = KPI_LABELS[number]
+    scope_id = F.lit(None).cast("string") if scope == "chain" else F.col(_SCOPE_IDS[scope])
     return kpi.select(
         F.lit(number).alias("kpi_no"),
-        scope.alias("scope"),
-        scope_id.cast("string").alias("scope_id"),
+        (F.lit(scope) if scope else F.col("scope")).alias("scope"),
+        scope_id.alias("scope_id"),
         "period_start",
         "kpi_value",
         "target_status",
@@ -37,37 +34,3 @@ def _entries(number: int, kpi: DataFrame, scope: Column, scope_id: Column) -> Da
         F.lit(kind).alias("kpi_type"),
         F.lit(frequency).alias("frequency"),
     )
-
-
-def scorecard(
-    data: Sources, sales: DataFrame, item_days: DataFrame, targets: Targets = DEFAULT_TARGETS
-) -> DataFrame:
-    """Every KPI at its reporting frequency, given the valid sales and their daily item sales."""
-    per_store = (F.lit("store"), F.col("store_id"))
-    return stack(
-        [
-            _entries(1, gmv_per_sqm(sales, data.stores, targets), *per_store),
-            _entries(2, comp_growth(sales, data.stores, targets, ("month",)), *per_store),
-            _entries(3, average_ticket(data.receipts, data.stores, targets, ("day",)), *per_store),
-            _entries(4, loyalty_retention(data.receipts, targets), F.lit("chain"), F.lit(None)),
-            _entries(
-                5,
-                vendor_gmroi(item_days, data.products, data.vendors, targets),
-                F.lit("vendor"),
-                F.col("vendor_id"),
-            ),
-            _entries(6, stockout_rate(item_days, targets), *per_store),
-            _entries(
-                7,
-                loyalty_penetration(data.receipts, data.stores, targets),
-                F.col("scope"),
-                F.col("scope_id"),
-            ),
-            _entries(
-                8,
-                category_margin(item_days, data.products, targets),
-                F.lit("category"),
-                F.col("category"),
-            ),
-        ]
-    )

@@ -14,7 +14,7 @@ from tillroll.functions.exact import (
     ratio,
     total,
 )
-from tillroll.functions.logic import is_true
+from tillroll.functions.logic import first_label, is_true
 from tillroll.operators.inventory.stockouts import by_selling_day, with_following_gap
 from tillroll.operators.kpis.targets import DEFAULT_TARGETS, Targets, target_status
 from tillroll.policy import MIN_GAP_DAYS, MIN_TENURE_MONTHS
@@ -67,6 +67,55 @@ def gmv_per_sqm(
     )
 
 
+def density_drop_causes(
+    takings: DataFrame, stores: DataFrame, targets: Targets = DEFAULT_TARGETS
+) -> DataFrame:
+    """For each alert of :func:`gmv_per_sqm`, the factor that fell most on the week before.
+
+    ``takings`` are the ``daily_takings`` of valid sales. A week's GMV is its selling days, times
+    receipts per day, times the ticket. MISSING_DAYS suggests that the store failed to report;
+    FEWER_RECEIPTS and SMALLER_TICKET suggest that trade really fell.
+    """
+    weeks = takings.groupBy("store_id", week_start("transaction_date").alias("period_start")).agg(
+        F.count_distinct("transaction_date").alias("days"),
+        F.sum("receipts").alias("receipts"),
+        total("total_amount").alias("gmv"),
+    )
+    weeks_before = weeks.select(
+        "store_id",
+        F.date_add("period_start", 7).alias("period_start"),
+        F.struct("days", "receipts", "gmv").alias("before"),
+    )
+
+    def change(measure: str, per: str) -> Column:
+        before = F.col("before")
+        return ratio(F.col(measure) * before[per], before[measure] * F.col(per))
+
+    lowest = F.least("days_ratio", "traffic_ratio", "ticket_ratio")
+    causes = {
+        "MISSING_DAYS": F.col("days_ratio") == lowest,
+        "FEWER_RECEIPTS": F.col("traffic_ratio") == lowest,
+        "SMALLER_TICKET": F.col("ticket_ratio") == lowest,
+    }
+    return (
+        gmv_per_sqm(takings, stores, targets)
+        .where("data_alert")
+        .select("store_id", "period_start")
+        .join(weeks_before, ["store_id", "period_start"])
+        .join(weeks, ["store_id", "period_start"], "left")
+        .select(
+            "store_id",
+            "period_start",
+            F.col("before.gmv").alias("gmv_before"),
+            amount_or_zero("gmv").alias("gmv"),
+            ratio(F.coalesce("days", F.lit(0)), "before.days").alias("days_ratio"),
+            change("receipts", per="days").alias("traffic_ratio"),
+            change("gmv", per="receipts").alias("ticket_ratio"),
+        )
+        .withColumn("cause", first_label(causes))
+    )
+
+
 def comp_growth(
     sales: DataFrame,
     stores: DataFrame,

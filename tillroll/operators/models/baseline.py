@@ -34,10 +34,11 @@ def _clipped(counts: Column, deviations: int) -> Column:
             distance = count.cast(_WHOLE) * moments["n"] - moments["sum"]
             return distance * distance <= deviations**2 * moments["spread"]
 
+        remaining = F.filter(state["counts"], is_usual)
         return (
             F.when(state["done"], state)
             .when(F.forall(state["counts"], is_usual), state.withField("done", F.lit(True)))
-            .otherwise(_state(F.filter(state["counts"], is_usual), state["passes"] + 1, F.lit(False)))
+            .otherwise(_state(remaining, state["passes"] + 1, F.lit(False)))
         )
 
     return F.aggregate(counts, _state(counts, F.lit(0), F.lit(False)), one_pass)
@@ -52,6 +53,7 @@ def robust_daily_volume(receipts: DataFrame, deviations: int = 3) -> DataFrame:
     """
     day = F.col("transaction_date")
     next_day = F.lead(day).over(Window.partitionBy("store_id").orderBy(day))
+    volume = F.when(F.col("offset") == 0, F.col("receipts")).otherwise(0)
     kept = F.col("result.moments")
     return (
         receipts.groupBy("store_id", day)
@@ -59,7 +61,7 @@ def robust_daily_volume(receipts: DataFrame, deviations: int = 3) -> DataFrame:
         .withColumn("empty_days", F.coalesce(F.datediff(next_day, day) - 1, F.lit(0)))
         .withColumn("offset", F.explode(F.sequence(F.lit(0), "empty_days")))
         .groupBy("store_id", (F.weekday(F.date_add(day, "offset")) + 1).alias("weekday"))
-        .agg(F.collect_list(F.when(F.col("offset") == 0, F.col("receipts")).otherwise(0)).alias("all"))
+        .agg(F.collect_list(volume).alias("all"))
         .withColumn("result", _clipped(F.col("all"), deviations))
         .select(
             "store_id",

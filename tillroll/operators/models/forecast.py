@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import mondays, week_start
-from tillroll.functions.exact import amount_or_zero
+from tillroll.functions.exact import amount, amount_or_zero, total_or_zero
 from tillroll.sources.scratch import materialize
 
 FORECAST_START = date(2025, 6, 2)
@@ -42,14 +42,16 @@ def _calendar_weights(past_days: DataFrame, last_day: date) -> DataFrame:
         alike = Window.partitionBy(place).orderBy(day).rowsBetween(
             Window.unboundedPreceding, Window.unboundedFollowing
         )
-        return (F.coalesce(F.sum(value).over(alike), F.lit(0)) + 1) / (F.count(value).over(alike) + 1)
+        seen = F.coalesce(F.sum(value).over(alike), F.lit(0))
+        return (seen + 1) / (F.count(value).over(alike) + 1)
 
     around = F.avg("receipts").over(Window.orderBy(day).rowsBetween(-14, 13))
     return (
         calendar.join(traffic, "transaction_date", "left")
         .withColumn("relative", F.col("receipts") / around)
         .withColumn("of_weekday", pattern(F.col("relative"), F.weekday(day)))
-        .withColumn("of_payday", pattern(F.col("relative") / F.col("of_weekday"), F.dayofmonth(day)))
+        .withColumn("unexplained", F.col("relative") / F.col("of_weekday"))
+        .withColumn("of_payday", pattern(F.col("unexplained"), F.dayofmonth(day)))
         .groupBy(week_start(day).alias("week_start"))
         .agg(F.round(F.avg(F.col("of_weekday") * F.col("of_payday")), 6).alias("weight"))
     )
@@ -62,6 +64,15 @@ def _level(weeks: int) -> Column:
     return (quartiles[0] + 2 * quartiles[1] + quartiles[2]) / 4
 
 
+def _best_memory(trial_weeks: DataFrame) -> int:
+    """The number of weeks whose level came closest to the sales of the trial weeks."""
+    misses = [
+        F.abs(F.col(f"level_{memory}") * F.col("weight") - F.col("gmv")) for memory in MEMORY_WEEKS
+    ]
+    errors = trial_weeks.agg(*(total_or_zero(amount(miss)) for miss in misses)).first()
+    return min(zip(errors, MEMORY_WEEKS, strict=True))[1]
+
+
 def weekly_forecast(sales: DataFrame, start: date = FORECAST_START, weeks: int = 4) -> DataFrame:
     """Forecast each store's GMV for ``weeks`` weeks from the Monday ``start``.
 
@@ -71,7 +82,8 @@ def weekly_forecast(sales: DataFrame, start: date = FORECAST_START, weeks: int =
     """
     if start.weekday() != 0:
         raise ValueError(f"{start} is not a Monday")
-    day, week, last_week = F.col("transaction_date"), F.col("week_start"), start + timedelta(weeks=weeks - 1)
+    day, week = F.col("transaction_date"), F.col("week_start")
+    last_week = start + timedelta(weeks=weeks - 1)
     store_days = materialize(
         sales.groupBy("store_id", day).agg(
             F.count("*").alias("receipts"), F.sum("total_amount").alias("gmv")
@@ -96,9 +108,7 @@ def weekly_forecast(sales: DataFrame, start: date = FORECAST_START, weeks: int =
         .where(week >= start - timedelta(weeks=TRIAL_WEEKS)),
         "store_weeks",
     )
-    misses = [F.abs(F.col(f"level_{m}") * F.col("weight") - F.col("gmv")) for m in MEMORY_WEEKS]
-    errors = store_weeks.where(week < start).agg(*(F.sum(amount_or_zero(m)) for m in misses)).first()
-    _, memory = min(zip((error or 0 for error in errors), MEMORY_WEEKS, strict=True))
+    memory = _best_memory(store_weeks.where(week < start))
 
     def in_week(first_day: date, value: str) -> Column:
         return F.max(F.when(week == first_day, F.col(value))).over(Window.partitionBy("store_id"))

@@ -71,7 +71,8 @@ def _fitted_probability(training: DataFrame) -> Column:
         if returned in (0, rows):
             return F.lit((returned + 1) / (rows + 2))
         # Reweighted least squares needs a handful of passes where gradient steps need dozens.
-        model = GeneralizedLinearRegression(family="binomial", regParam=1e-4, tol=1e-3).fit(labelled)
+        regression = GeneralizedLinearRegression(family="binomial", regParam=1e-4, tol=1e-3)
+        model = regression.fit(labelled)
     terms = zip(model.coefficients, features.values(), strict=True)
     log_odds = sum((float(weight) * value for weight, value in terms), F.lit(model.intercept))
     return 1 / (1 + F.exp(-log_odds))

@@ -35,8 +35,9 @@ def _centres(
     results = []
     for seed in range(attempts):
         model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01).fit(points)
-        results.append((model.summary.trainingCost, sorted(c.tolist() for c in model.clusterCenters())))
-        if results[-1][0] <= good_cost:
+        cost = model.summary.trainingCost
+        results.append((cost, sorted(centre.tolist() for centre in model.clusterCenters())))
+        if cost <= good_cost:
             break
     centres = min(results)[1]
     # Among very few distinct points, the random start may find fewer centres than there could be.

@@ -22,9 +22,9 @@ def costed_items(item_sales: DataFrame, products: DataFrame, *by: Column) -> Dat
     )
 
 
-def with_vendor_name(rows: DataFrame, vendors: DataFrame, on: str = "vendor_id") -> DataFrame:
+def with_vendor_name(rows: DataFrame, vendors: DataFrame) -> DataFrame:
     """Add ``vendor_name``, with a stand-in where the vendor or its name is missing."""
-    named = rows.join(vendors.select(on, "vendor_name"), on, "left")
+    named = rows.join(vendors.select("vendor_id", "vendor_name"), "vendor_id", "left")
     return named.withColumn("vendor_name", F.coalesce("vendor_name", F.lit(UNKNOWN_VENDOR)))
 
 

@@ -17,6 +17,12 @@ def comp_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return stores.comp_sales(valid.valid_sales(data.receipts), data.stores)
 
 
+def comp_sales_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each mature store's growth came from more visits or from larger ones."""
+    data = parquet_sources(spark, data_dir)
+    return stores.comp_sales_breakdown(valid.valid_sales(data.receipts), data.stores)
+
+
 def store_productivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each store used its floor space last quarter, and which ones lag their format."""
     data = parquet_sources(spark, data_dir)
@@ -29,6 +35,12 @@ def gmv_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return stores.gmv_rollup(valid.valid_sales(data.receipts), data.stores)
 
 
+def regional_weekly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The regional managers' page of the dashboard: how each week went against the last."""
+    data = parquet_sources(spark, data_dir)
+    return stores.regional_weekly_sales(valid.valid_sales(data.receipts), data.stores)
+
+
 def approx_ticket_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How receipt totals spread in each format and month, as a basis for ticket targets."""
     data = parquet_sources(spark, data_dir)

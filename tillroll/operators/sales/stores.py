@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.calendar import Period, month_start
+from tillroll.functions.calendar import Period, month_start, week_start
 from tillroll.functions.customers import is_loyalty_receipt
-from tillroll.functions.exact import ratio, rounded_ratio, total, total_or_zero
+from tillroll.functions.exact import amount, percent, ratio, rounded_ratio, total, total_or_zero
 from tillroll.functions.logic import first_label
 from tillroll.policy import COMPARED_PERIOD, LAST_QUARTER, MIN_TENURE_MONTHS
 from tillroll.sources.schemas import MONEY
@@ -15,6 +15,31 @@ def _rank_in_format(measure: str) -> Column:
     return F.rank().over(Window.partitionBy("format").orderBy(F.desc_nulls_last(measure)))
 
 
+def _year_on_year(
+    sales: DataFrame, stores: DataFrame, period: Period, min_tenure_months: int
+) -> DataFrame:
+    """Each mature store with its receipts and GMV in the period and in the same days a year ago."""
+    day, first, last = F.col("transaction_date"), F.lit(period.first), F.lit(period.last)
+    years = {
+        "prior": (day >= F.add_months(first, -12)) & (day < F.add_months(F.date_add(last, 1), -12)),
+        "current": period.covers(day),
+    }
+    measures = []
+    for year, applies in years.items():
+        measures += [
+            F.count_if(applies).alias(f"receipts_{year}"),
+            total_or_zero(F.when(applies, F.col("total_amount"))).alias(f"gmv_{year}"),
+        ]
+    mature = stores.where(F.col("opening_date") <= F.add_months(first, -min_tenure_months))
+    return (
+        sales.where(years["prior"] | years["current"])
+        .groupBy("store_id")
+        .agg(*measures)
+        .withColumn("gmv_change", amount(F.col("gmv_current") - F.col("gmv_prior")))
+        .join(mature, "store_id")
+    )
+
+
 def comp_sales(
     sales: DataFrame,
     stores: DataFrame,
@@ -26,28 +51,16 @@ def comp_sales(
     A store is mature if it opened at least ``min_tenure_months`` before the period, so that new
     floor space does not pass for growth. Without sales a year earlier, growth is null.
     """
-    day, first, last = F.col("transaction_date"), F.lit(period.first), F.lit(period.last)
-    this_year = period.covers(day)
-    last_year = (day >= F.add_months(first, -12)) & (day < F.add_months(F.date_add(last, 1), -12))
-    mature = stores.where(F.col("opening_date") <= F.add_months(first, -min_tenure_months))
-    before, now = F.col("gmv_anio_anterior"), F.col("gmv_anio_actual")
-    growth = rounded_ratio((now - before) * 100, before, 2)
     return (
-        sales.where(this_year | last_year)
-        .groupBy("store_id")
-        .agg(
-            total_or_zero(F.when(last_year, F.col("total_amount"))).alias("gmv_anio_anterior"),
-            total_or_zero(F.when(this_year, F.col("total_amount"))).alias("gmv_anio_actual"),
-        )
-        .join(mature, "store_id")
-        .withColumn("growth", growth)
+        _year_on_year(sales, stores, period, min_tenure_months)
+        .withColumn("growth", rounded_ratio(F.col("gmv_change") * 100, "gmv_prior", 2))
         .select(
             "store_id",
             "country",
             "format",
             "store_name",
-            before,
-            now,
+            F.col("gmv_prior").alias("gmv_anio_anterior"),
+            F.col("gmv_current").alias("gmv_anio_actual"),
             F.col("growth").cast("double").alias("comp_sales_growth_pct"),
             _rank_in_format("growth").alias("ranking_en_formato"),
         )
@@ -55,6 +68,34 @@ def comp_sales(
     )
 
 
+def comp_sales_breakdown(
+    sales: DataFrame,
+    stores: DataFrame,
+    period: Period = COMPARED_PERIOD,
+    min_tenure_months: int = MIN_TENURE_MONTHS,
+) -> DataFrame:
+    """The change behind :func:`comp_sales`, split into more visits and more spent per visit.
+
+    ``traffic_effect`` values the extra receipts at last year's average ticket, and
+    ``ticket_effect`` is the rest. Stores without sales a year earlier are left out.
+    """
+    extra_receipts = F.col("receipts_current") - F.col("receipts_prior")
+    traffic = rounded_ratio(F.col("gmv_prior") * extra_receipts, "receipts_prior", 2)
+    return (
+        _year_on_year(sales, stores, period, min_tenure_months)
+        .where(F.col("receipts_prior") > 0)
+        .select(
+            "store_id",
+            "format",
+            "receipts_prior",
+            "receipts_current",
+            "gmv_change",
+            amount(traffic).alias("traffic_effect"),
+        )
+        .withColumn("ticket_effect", amount(F.col("gmv_change") - F.col("traffic_effect")))
+    )
+
+
 def store_productivity(
     sales: DataFrame,
     stores: DataFrame,
@@ -136,6 +177,40 @@ def gmv_rollup(sales: DataFrame, stores: DataFrame) -> DataFrame:
     )
 
 
+def regional_weekly_sales(sales: DataFrame, stores: DataFrame) -> DataFrame:
+    """Each region's weekly sales, ticket, card use and density, and its growth on the week before.
+
+    The density covers the stores that sold that week and have a floor area.
+    """
+    has_area = F.col("size_sqm") > 0
+    weeks = Window.partitionBy("country", "region").orderBy("week_start")
+    adjacent = F.lag("week_start").over(weeks) == F.date_sub("week_start", 7)
+    week_before = F.when(adjacent, F.lag("gmv").over(weeks))
+
+    def with_area(measure: str) -> Column:
+        return F.sum(F.when(has_area, F.col(measure)))
+
+    return (
+        sales.groupBy("store_id", week_start("transaction_date").alias("week_start"))
+        .agg(
+            F.count("*").alias("receipts"),
+            F.count_if("loyalty_card").alias("card_receipts"),
+            F.sum("total_amount").alias("gmv"),
+        )
+        .join(stores, "store_id")
+        .groupBy("country", "region", "week_start")
+        .agg(
+            F.count("*").alias("selling_stores"),
+            F.sum("receipts").alias("receipts"),
+            total("gmv").alias("gmv"),
+            ratio(F.sum("gmv"), F.sum("receipts")).alias("avg_ticket"),
+            percent(F.sum("card_receipts"), F.sum("receipts")).alias("loyalty_pct"),
+            ratio(with_area("gmv"), with_area("size_sqm")).alias("gmv_per_sqm"),
+        )
+        .withColumn("growth_pct", percent(F.col("gmv") - week_before, week_before))
+    )
+
+
 def approx_ticket_quantiles(
     sales: DataFrame,
     stores: DataFrame,

@@ -1,4 +1,4 @@
-"""Which receipts count as sales, and the item-level views that the reports share."""
+"""Which receipts count as sales, and the daily sums that the reports share."""
 
 from collections.abc import Collection
 
@@ -22,6 +22,20 @@ def valid_sales(
     return sales.where(~F.col("store_id").isin(*excluded_stores)) if excluded_stores else sales
 
 
+def daily_takings(receipts: DataFrame) -> DataFrame:
+    """The number of ``receipts`` and ``card_receipts`` and their ``total_amount``, by store day.
+
+    Each status and each sign of the amount keeps its own row. Filters such as
+    :func:`valid_sales` therefore work on the takings just as they do on single receipts.
+    """
+    sign = F.signum("total_amount").alias("sign")
+    return receipts.groupBy("store_id", "transaction_date", "status", sign).agg(
+        F.count("*").alias("receipts"),
+        F.count_if("loyalty_card").alias("card_receipts"),
+        F.sum("total_amount").alias("total_amount"),
+    )
+
+
 def sold_lines(sales: DataFrame, lines: DataFrame) -> DataFrame:
     """The lines of the given receipts, with their store and date, as ``units`` and ``gmv``."""
     return lines.join(sales, "transaction_id").select(

@@ -88,10 +88,9 @@ def customer_members(receipts: DataFrame, salt: str = "") -> DataFrame:
         receipts.where(is_identified())
         .groupBy("customer_id")
         .agg(F.min(card_sale_date).alias("first_tx_date"))
-        .withColumn("customer_id", customer_hash(salt=salt))
         .select(
-            customer_key("customer_id").alias("customer_key"),
-            "customer_id",
+            customer_key(salt=salt).alias("customer_key"),
+            customer_hash(salt=salt).alias("customer_id"),
             F.lit(True).alias("is_identified"),
             "first_tx_date",
             month_start("first_tx_date").alias("cohort_month"),

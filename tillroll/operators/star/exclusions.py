@@ -1,8 +1,9 @@
 """Audit exclusions. Receipts are flagged and never deleted, so a decision can be taken back."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.exact import percent, total_or_zero
 from tillroll.functions.logic import all_labels
 from tillroll.operators.experiments.assignments import with_promotion
 
@@ -43,3 +44,19 @@ def withdraw_rule(flagged: DataFrame, rule: str) -> DataFrame:
     if rule not in EXCLUSION_RULES:
         raise ValueError(f"unknown rule {rule!r}; choose from {', '.join(EXCLUSION_RULES)}")
     return _with_flags(flagged.withColumn("broken_rules", F.array_remove("broken_rules", rule)))
+
+
+def exclusion_impact(flagged: DataFrame) -> DataFrame:
+    """What each reason keeps out of a store's reports, and which share of its receipts that is."""
+    store_receipts = F.sum("receipts").over(Window.partitionBy("store_id"))
+    return (
+        flagged.groupBy("store_id", "exclusion_reason")
+        .agg(
+            F.count("*").alias("receipts"),
+            total_or_zero("total_amount").alias("amount"),
+            F.min("transaction_date").alias("first_day"),
+            F.max("transaction_date").alias("last_day"),
+        )
+        .withColumn("share_pct", percent("receipts", store_receipts))
+        .where(F.col("exclusion_reason").isNotNull())
+    )

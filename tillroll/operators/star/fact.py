@@ -7,7 +7,7 @@ views, or ``line_amount``.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.customers import customer_hash, customer_key, is_identified
+from tillroll.functions.customers import customer_key, is_identified
 from tillroll.functions.exact import line_amount, total
 from tillroll.functions.keys import date_key, fact_key
 from tillroll.functions.logic import any_true
@@ -51,6 +51,13 @@ def receipt_items(lines: DataFrame) -> DataFrame:
     )
 
 
+def headed_items(headers: DataFrame, lines: DataFrame) -> DataFrame:
+    """The :func:`receipt_items` that have a header, each with all of its columns."""
+    # Both sides grow with the sales and are far larger in memory than on disk, which is what Spark
+    # would go by when it considers a broadcast.
+    return receipt_items(lines).join(headers.hint("merge"), "transaction_id")
+
+
 def with_header_keys(
     rows: DataFrame, stores: DataFrame, promotions: DataFrame, salt: str = ""
 ) -> DataFrame:
@@ -59,7 +66,7 @@ def with_header_keys(
     return with_key(flagged, stores, "store_id", "store_key").withColumns(
         {
             "date_key": date_key("transaction_date"),
-            "customer_key": customer_key(customer_hash(salt=salt)),
+            "customer_key": customer_key(salt=salt),
             "is_identified_customer": is_identified(),
         }
     )
@@ -80,6 +87,5 @@ def fact_transactions(
     salt: str = "",
 ) -> DataFrame:
     """The fact rows of all receipts that have lines, of any status, with exclusions flagged."""
-    headers = with_header_keys(receipts, stores, promotions, salt)
-    items = receipt_items(lines).join(headers, "transaction_id")
+    items = headed_items(with_header_keys(receipts, stores, promotions, salt), lines)
     return with_item_keys(items, products).select(*FACT_COLUMNS, *TRACE_COLUMNS)

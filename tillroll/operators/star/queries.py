@@ -52,6 +52,11 @@ def flag_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
     return exclusions.flag_exclusions(receipts, data.stores, data.promotions).drop("broken_rules")
 
 
+def exclusion_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much trade the audit's exclusions hide, by store and reason."""
+    return exclusions.exclusion_impact(flag_exclusions(spark, data_dir))
+
+
 def fact_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact: each item of each receipt, with its keys, measures and audit flags."""
     return _fact(parquet_sources(spark, data_dir)).select(*fact.FACT_COLUMNS)
@@ -59,13 +64,16 @@ def fact_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rpt_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The view ``rpt_receipts``, from which GMV can be summed safely."""
-    receipts = views.rpt_receipts(_fact(parquet_sources(spark, data_dir)))
-    return views.as_view(receipts, "rpt_receipts")
+    star = {"fact_transactions": _fact(parquet_sources(spark, data_dir))}
+    return views.session_view("rpt_receipts", star)
 
 
 def rpt_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The view ``rpt_lines``, for sales by category and vendor."""
     data = parquet_sources(spark, data_dir)
-    products = dimensions.dim_product(data.products, data.vendors)
-    lines = views.rpt_lines(_fact(data), products, dimensions.dim_vendor(data.vendors))
-    return views.as_view(lines, "rpt_lines")
+    star = {
+        "fact_transactions": _fact(data),
+        "dim_product": dimensions.dim_product(data.products, data.vendors),
+        "dim_vendor": dimensions.dim_vendor(data.vendors),
+    }
+    return views.session_view("rpt_lines", star)

@@ -1,52 +1,41 @@
 """What reports read from the fact."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import month_start
 from tillroll.functions.exact import total
-from tillroll.operators.sales.margins import with_vendor_name
-
+from tillroll.policy import UNKNOWN_VENDOR
 
-def rpt_receipts(fact: DataFrame) -> DataFrame:
-    """One row per receipt that is not excluded. Its header total counts once, as ``gmv``."""
-    return (
-        fact.where(~F.col("is_excluded"))
-        .withColumnRenamed("total_amount", "gmv")
-        .groupBy("transaction_id", "transaction_date", "store_id", "status", "gmv")
-        .agg(
-            F.count("*").alias("item_count"),
-            F.sum("quantity").alias("units"),
-            total("line_amount").alias("line_amount"),
-        )
-    )
-
-
-def rpt_lines(fact: DataFrame, dim_product: DataFrame, dim_vendor: DataFrame) -> DataFrame:
-    """The fact rows that are not excluded, with the item's category and vendor."""
-    described = with_vendor_name(dim_product, dim_vendor, on="vendor_key")
-    return (
-        fact.where(~F.col("is_excluded"))
-        .join(described.select("product_key", "category", "vendor_name"), "product_key", "left")
-        .select(
-            "transaction_id",
-            "item_id",
-            "transaction_date",
-            "store_id",
-            "status",
-            "category",
-            "vendor_name",
-            "quantity",
-            "line_amount",
-            "was_on_promo",
-        )
-    )
+# The reporting views hide excluded rows. They are Spark SQL, so that a catalog can store them.
+REPORTING_VIEWS = {
+    # One row per receipt, so that its header total counts once.
+    "rpt_receipts": """
+        SELECT transaction_id, transaction_date, store_id, status, total_amount AS gmv,
+               count(*) AS item_count, sum(quantity) AS units, sum(line_amount) AS line_amount
+        FROM {fact_transactions}
+        WHERE NOT is_excluded
+        GROUP BY transaction_id, transaction_date, store_id, status, total_amount
+    """,
+    # One row per item on a receipt, with its category and vendor.
+    "rpt_lines": f"""
+        SELECT transaction_id, fact.item_id, transaction_date, store_id, status, category,
+               coalesce(vendor_name, '{UNKNOWN_VENDOR}') AS vendor_name,
+               quantity, line_amount, was_on_promo
+        FROM {{fact_transactions}} AS fact
+        LEFT JOIN ({{dim_product}} LEFT JOIN {{dim_vendor}} USING (vendor_key)) USING (product_key)
+        WHERE NOT is_excluded
+    """,
+}
 
 
-def as_view(rows: DataFrame, name: str) -> DataFrame:
-    """Offer rows to the session's SQL under a name, and read them through it."""
-    rows.createOrReplaceTempView(name)
-    return rows.sparkSession.table(name)
+def session_view(name: str, star: Mapping[str, DataFrame]) -> DataFrame:
+    """Offer a reporting view over a star's tables to the session's SQL, and read through it."""
+    spark = star["fact_transactions"].sparkSession
+    spark.sql(REPORTING_VIEWS[name], **star).createOrReplaceTempView(name)
+    return spark.table(name)
 
 
 def daily_fact_totals(fact: DataFrame) -> DataFrame:

@@ -110,7 +110,7 @@ def customer_changes(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def publish_customer_counts(receipts: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Publish a sketch of customers per store and month, and return the counts rolled up from it."""
+    """Publish a customer sketch per store and month, and return the counts rolled up from them."""
     with warehouse.publish() as release:
         release.replace(SKETCHES, customer_sketches(receipts))
     return active_customers(release.read(SKETCHES))

@@ -5,9 +5,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.concurrency import side_by_side
 from tillroll.operators import stack
 from tillroll.sources.csv_records import BAD_SHAPE, LOADED, parse_records
 from tillroll.sources.schemas import SOURCE_TABLES
+from tillroll.sources.scratch import materialize
 from tillroll.sources.warehouse import Release, Warehouse
 
 QUARANTINE = "csv_quarantine"
@@ -30,7 +32,16 @@ def _not_yet_loaded(records: DataFrame, release: Release) -> DataFrame:
         return records
     files = records.select("file_name").distinct()
     seen = load_outcomes(release).join(files, "file_name", "left_semi")
-    return records.join(seen, ["file_name", "line_no"], "left_anti")
+    return materialize(records.join(seen, ["file_name", "line_no"], "left_anti"), "new_records")
+
+
+def _load_table(release: Release, records: DataFrame, table: str) -> DataFrame:
+    """Append the sound records of one table, and return the others with their ``reason``."""
+    origin = [name for name in records.columns if name not in ("source_table", "raw_line")]
+    parsed = parse_records(records.where(F.col("source_table") == table), table)
+    sound = F.col("outcome") == LOADED
+    release.append(table, parsed.where(sound).select(*SOURCE_TABLES[table].names, *origin))
+    return parsed.where(~sound).select(*records.columns, F.col("outcome").alias("reason"))
 
 
 def load_extracts(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -40,20 +51,12 @@ def load_extracts(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     kept with the record as part of its origin. Headers and empty lines are skipped, and so are
     lines that an earlier run has taken. Repeated records on different lines all stay.
     """
-    origin = [name for name in lines.columns if name not in ("source_table", "raw_line")]
     with warehouse.publish() as release:
         records = lines.where((F.col("line_no") != 1) & (F.col("raw_line") != ""))
         records = _not_yet_loaded(records, release)
+        loads = [partial(_load_table, release, records, table) for table in SOURCE_TABLES]
+        rejected = side_by_side(release.spark, loads)
         strays = records.where(~F.col("source_table").isin(*SOURCE_TABLES))
-        rejected = [strays.withColumn("reason", F.lit(BAD_SHAPE))]
-        tables = {}
-        for table, schema in SOURCE_TABLES.items():
-            parsed = parse_records(records.where(F.col("source_table") == table), table)
-            sound = F.col("outcome") == LOADED
-            tables[table] = parsed.where(sound).select(*schema.names, *origin)
-            rejected.append(
-                parsed.where(~sound).select(*lines.columns, F.col("outcome").alias("reason"))
-            )
-        tables[QUARANTINE] = stack(rejected)
-        release.concurrently(partial(release.append, name, rows) for name, rows in tables.items())
+        rejected.append(strays.withColumn("reason", F.lit(BAD_SHAPE)))
+        release.append(QUARANTINE, stack(rejected))
     return load_outcomes(release)

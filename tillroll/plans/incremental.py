@@ -1,10 +1,13 @@
 """Incremental loads: merging the feed into the stored receipts and the stored line-level fact."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.concurrency import side_by_side
 from tillroll.functions.exact import line_amount
-from tillroll.operators.star.fact import receipt_items
+from tillroll.operators.star.fact import headed_items
 from tillroll.operators.star.privacy import pseudonymize
 from tillroll.operators.versions import ARRIVAL
 from tillroll.plans.merge import insert_missing, upsert
@@ -78,7 +81,7 @@ def seed_line_fact(
     """Store the history as one row per receipt and item, unless the fact exists already."""
     with warehouse.publish() as release:
         if not release.has(LINE_FACT):
-            rows = receipt_items(lines).join(pseudonymize(receipts, salt), "transaction_id")
+            rows = headed_items(pseudonymize(receipts, salt), lines)
             history = _never_loaded(rows).select(*_LINE_FACT_COLUMNS)
             release.replace(LINE_FACT, history, "transaction_date")
 
@@ -92,14 +95,11 @@ def apply_staged_lines(release: Release, staged: DataFrame, salt: str = "") -> N
     measures = {"quantity": F.col("quantity").cast("long"), "line_amount": line_amount()}
     lines = rows.where(has_item).withColumns(measures).select(*_LINE_FACT_COLUMNS)
     keys = ["transaction_id", "item_id"]
-    release.concurrently(
-        [
-            lambda: upsert(release, LINE_FACT, lines, keys, "transaction_date"),
-            lambda: insert_missing(
-                release, QUARANTINE, rows.where(~has_item).distinct(), ["feed_id"]
-            ),
-        ]
-    )
+    steps = [
+        partial(upsert, release, LINE_FACT, lines, keys, "transaction_date"),
+        partial(insert_missing, release, QUARANTINE, rows.where(~has_item).distinct(), ["feed_id"]),
+    ]
+    side_by_side(release.spark, steps)
 
 
 def merge_lines(staged: DataFrame, warehouse: Warehouse, salt: str = "") -> None:

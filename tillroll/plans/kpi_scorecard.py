@@ -1,12 +1,18 @@
 """Publishing the KPI scorecard."""
 
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tillroll.operators.kpis.scorecard import scorecard
+from tillroll.concurrency import once, side_by_side
+from tillroll.operators import stack
+from tillroll.operators.kpis.customers import average_ticket, loyalty_penetration, loyalty_retention
+from tillroll.operators.kpis.scorecard import scorecard_entries
+from tillroll.operators.kpis.stores import comp_growth, gmv_per_sqm, stockout_rate
 from tillroll.operators.kpis.targets import DEFAULT_TARGETS, Targets
-from tillroll.operators.sales.valid import daily_item_sales, valid_sales
+from tillroll.operators.kpis.vendors import category_margin, vendor_gmroi
+from tillroll.operators.sales.valid import daily_item_sales, daily_takings, valid_sales
 from tillroll.policy import EXCLUDED_STORES
 from tillroll.sources.scratch import materialize
 from tillroll.sources.tables import Sources
@@ -23,10 +29,33 @@ def publish_scorecard(
 ) -> DataFrame:
     """Compute all eight KPIs, publish them in place of the last scorecard, and return it.
 
-    Lines and receipts are joined once for the three KPIs that need both.
+    Four KPIs share one pass over the receipts, and three share one join of lines and receipts.
     """
-    sales = valid_sales(data.receipts, excluded_stores)
-    item_days = materialize(daily_item_sales(sales, data.lines), "item_days")
+    valid = partial(valid_sales, excluded_stores=excluded_stores)
+
+    @once
+    def takings() -> DataFrame:
+        return materialize(daily_takings(data.receipts), "takings")
+
+    @once
+    def item_days() -> DataFrame:
+        return materialize(daily_item_sales(valid(data.receipts), data.lines), "item_days")
+
+    kpis = {
+        1: lambda: gmv_per_sqm(valid(takings()), data.stores, targets),
+        2: lambda: comp_growth(valid(takings()), data.stores, targets, ("month",)),
+        3: lambda: average_ticket(takings(), data.stores, targets, ("day",)),
+        4: lambda: loyalty_retention(data.receipts, targets),
+        5: lambda: vendor_gmroi(item_days(), data.products, data.vendors, targets),
+        6: lambda: stockout_rate(item_days(), targets),
+        7: lambda: loyalty_penetration(takings(), data.stores, targets),
+        8: lambda: category_margin(item_days(), data.products, targets),
+    }
+
+    def computed(number: int) -> DataFrame:
+        return materialize(scorecard_entries(number, kpis[number]()), f"kpi_{number}")
+
+    parts = side_by_side(warehouse.spark, [partial(computed, number) for number in kpis])
     with warehouse.publish() as release:
-        release.replace(SCORECARD, scorecard(data, sales, item_days, targets))
+        release.replace(SCORECARD, stack(parts))
     return release.read(SCORECARD)

@@ -1,11 +1,15 @@
 """The scheduled refresh that turns raw staging into tested, published marts."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.calendar import Period
 from tillroll.functions.exact import line_amount, total
 from tillroll.functions.logic import is_true
 from tillroll.operators.feed.checks import STAGING_TESTS, with_staging_failure
+from tillroll.operators.feed.settlement import settled_sales
 from tillroll.operators.star.fact import (
     FACT_COLUMNS,
     TRACE_COLUMNS,
@@ -22,6 +26,7 @@ from tillroll.sources.warehouse import Warehouse
 QUARANTINE = "staging_quarantine"
 TEST_RESULTS = "staging_tests"
 DAILY_REPORT = "daily_store_report"
+SETTLED_SALES = "settled_sales"
 
 
 def _test_results(tested: DataFrame) -> DataFrame:
@@ -96,3 +101,13 @@ def refresh_marts(
         star = write_star(release, _staged_fact(passed, data, salt), passed, data, salt)
         release.replace(DAILY_REPORT, daily_store_report(star[FACT]))
     return release.read(DAILY_REPORT)
+
+
+def publish_settled_sales(
+    staging: DataFrame, warehouse: Warehouse, days: Period, as_of: datetime
+) -> DataFrame:
+    """Publish and return the sales of days still under way, as far as settled at ``as_of``."""
+    current = staging.where(days.covers("transaction_date"))
+    with warehouse.publish() as release:
+        release.replace(SETTLED_SALES, settled_sales(current, as_of))
+    return release.read(SETTLED_SALES)

@@ -1,12 +1,15 @@
 """Bringing stored tables up to date with a load that may be late, repeated or out of order.
 
 Every function compares the load with what is stored and applies only the difference, so a replay
-changes nothing. The only values that leave the executors are a key range and a list of dates.
+changes nothing. Only dates, and a range of ids for each, ever leave the executors.
 """
 
+import math
+import operator
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,21 +18,35 @@ from tillroll.operators.versions import arrival_order, newest
 from tillroll.sources.scratch import cached
 from tillroll.sources.warehouse import Release
 
+# A load with more dates than this is searched for in wider ranges, to keep the filter short.
+_ID_RANGES = 32
+
 
 def dates_of(rows: DataFrame, date_column: str) -> set[date]:
     """The distinct dates of some rows. The calendar bounds their number."""
     return {day for (day,) in rows.select(date_column).distinct().collect()}
 
 
-def _matching(stored: DataFrame, incoming: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The stored rows that agree with some incoming row in the columns ``on``.
+def near_ids(load: DataFrame, id_column: str, date_column: str) -> Column:
+    """A filter that all of a load's ids pass, and that lets a scan skip most of the history.
 
-    Ids roughly follow time, so filtering on the load's range of ids first lets the scan skip most
-    of the history by its Parquet statistics.
+    Ids roughly follow time, so Parquet statistics rule out the files of other days. There is a
+    range for each date, or one correction to an old receipt would bring in all the days since.
     """
-    low, high = incoming.agg(F.min(on[0]), F.max(on[0])).first()
-    candidates = stored.where(F.col(on[0]).between(low, high))
-    return candidates.join(incoming.select(*on), list(on), "left_semi")
+    by_date = load.groupBy(date_column).agg(F.min(id_column), F.max(id_column))
+    spans = sorted((low, high) for _, low, high in by_date.collect())
+    width = max(1, math.ceil(len(spans) / _ID_RANGES))
+    ranges = []
+    for first in range(0, len(spans), width):
+        lows, highs = zip(*spans[first : first + width], strict=True)
+        ranges.append(F.col(id_column).between(min(lows), max(highs)))
+    return reduce(operator.or_, ranges, F.lit(False))
+
+
+def _matching(stored: DataFrame, load: DataFrame, on: Sequence[str], date_column: str) -> DataFrame:
+    """The stored rows that agree with some row of the load in the columns ``on``."""
+    candidates = stored.where(near_ids(load, on[0], date_column))
+    return candidates.join(load.select(*on), list(on), "left_semi")
 
 
 def insert_missing(release: Release, name: str, rows: DataFrame, keys: Sequence[str]) -> None:
@@ -50,7 +67,9 @@ def swap_rows(
     """Take ``removed`` out of a table and put ``added`` in, rewriting only their dates."""
     if not release.has(name):
         release.replace(name, added, date_column)
-    elif dates := dates_of(removed.select(date_column).union(added.select(date_column)), date_column):
+        return
+    touched = removed.select(date_column).union(added.select(date_column))
+    if dates := dates_of(touched, date_column):
         stored = release.read(name, dates)
         kept = stored.join(removed.select(*keys), list(keys), "left_anti").select(*stored.columns)
         release.replace_dates(name, kept.unionByName(added), date_column, emptied=dates)
@@ -75,7 +94,7 @@ def upsert(
         release.replace(name, incoming, date_column)
         return
     with cached(incoming):
-        known = _matching(release.read(name), incoming, keys).select(
+        known = _matching(release.read(name), incoming, keys, date_column).select(
             *keys, F.col(date_column).alias("stored_date"), version.alias("stored_version")
         )
         is_new = F.isnull("stored_date")
@@ -87,12 +106,17 @@ def upsert(
 
 @contextmanager
 def logged_versions(
-    release: Release, name: str, rows: DataFrame, keys: Sequence[str], version: Column | None = None
+    release: Release,
+    name: str,
+    rows: DataFrame,
+    keys: Sequence[str],
+    date_column: str,
+    version: Column | None = None,
 ) -> Iterator[tuple[DataFrame, DataFrame]]:
     """Append the rows that outdate what a log holds, and yield what that changed.
 
     It yields the current rows before and after the load, for every value of ``keys[0]`` that got a
-    newer row. The log is state that never expires and is never rewritten, so a correction counts
+    newer row. The log is state that never expires and is only added to, so a correction counts
     however late it comes, and a load writes no more than it brought.
     """
     version = arrival_order() if version is None else version
@@ -102,7 +126,7 @@ def logged_versions(
         yield added.limit(0), added
         return
     with cached(incoming):
-        history = _matching(release.read(name), incoming, keys[:1])
+        history = _matching(release.read(name), incoming, keys[:1], date_column)
         with cached(newest(history, keys, version)) as known:
             stored = known.select(F.struct(*keys, version.alias("version")).alias("stored"))
             no_news = [F.col(key).eqNullSafe(F.col("stored")[key]) for key in keys]

@@ -2,12 +2,13 @@
 
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
-from functools import cache
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll import policy
+from tillroll.concurrency import once, side_by_side
 from tillroll.functions.calendar import Period
 from tillroll.functions.exact import total_or_zero
 from tillroll.operators import stack
@@ -54,7 +55,7 @@ DEFAULT_SETTINGS = ReportSettings()
 def _reports(data: Sources, settings: ReportSettings) -> dict[str, Callable[[], DataFrame]]:
     sales = valid_sales(data.receipts, settings.excluded_stores)
 
-    @cache
+    @once
     def item_days() -> DataFrame:
         # Two reports share the costly join of lines and receipts.
         return materialize(daily_item_sales(sales, data.lines), "item_days")
@@ -98,7 +99,11 @@ def run_sales_reports(
     data.check()
     reports = _reports(data, settings)
     with warehouse.publish() as release:
-        release.replace_all({name: reports[name]() for name in names})
+
+        def write(name: str) -> None:
+            release.replace(name, reports[name]())
+
+        side_by_side(release.spark, [partial(write, name) for name in names])
     return stack(
         release.read(name).agg(
             F.lit(name).alias("report"),

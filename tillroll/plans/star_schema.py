@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.concurrency import side_by_side
 from tillroll.functions.calendar import Period
 from tillroll.operators.star import dimensions, views
 from tillroll.operators.star.fact import fact_transactions
@@ -13,6 +14,7 @@ from tillroll.sources.tables import Sources
 from tillroll.sources.warehouse import Release, Warehouse
 
 FACT = "fact_transactions"
+STAR_TABLES = (FACT, *RELATIONS)
 KEY_TESTS = "key_tests"
 
 
@@ -28,7 +30,7 @@ def _history_fact(data: Sources, receipts: DataFrame, salt: str) -> DataFrame:
 
 def read_star(release: Release) -> dict[str, DataFrame]:
     """The fact and the six dimensions of one release."""
-    return {name: release.read(name) for name in (FACT, *RELATIONS)}
+    return {name: release.read(name) for name in STAR_TABLES}
 
 
 def write_star(
@@ -46,12 +48,8 @@ def write_star(
         "dim_promotion": dimensions.dim_promotion(data.promotions),
         "dim_vendor": dimensions.dim_vendor(data.vendors),
     }
-    release.concurrently(
-        [
-            partial(release.replace, FACT, fact, "transaction_date"),
-            partial(release.replace_all, tables),
-        ]
-    )
+    write_facts = partial(release.replace, FACT, fact, "transaction_date")
+    side_by_side(release.spark, [write_facts, partial(release.replace_all, tables)])
     star = read_star(release)
     release.replace(KEY_TESTS, key_tests(star))
     if failed := release.read(KEY_TESTS).where(F.col("failures") > 0).collect():
@@ -61,8 +59,8 @@ def write_star(
 
 def register_views(star: dict[str, DataFrame]) -> None:
     """Offer ``rpt_receipts`` and ``rpt_lines`` over a star schema to the session's SQL."""
-    views.as_view(views.rpt_receipts(star[FACT]), "rpt_receipts")
-    views.as_view(views.rpt_lines(star[FACT], star["dim_product"], star["dim_vendor"]), "rpt_lines")
+    for name in views.REPORTING_VIEWS:
+        views.session_view(name, star)
 
 
 def build_star_schema(data: Sources, warehouse: Warehouse, salt: str = "") -> dict[str, DataFrame]:

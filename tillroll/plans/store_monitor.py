@@ -31,5 +31,5 @@ def monitor_stores(
     runs = silent_runs(hourly_volume_baseline(staging, stores, period, until), min_hours)
     alerts = runs.withColumn("alert_date", utc_date("run_start"))
     with warehouse.publish() as release:
-        upsert(release, ALERTS, alerts, ["run_start", "store_id"], "alert_date", F.col("run_end"))
+        upsert(release, ALERTS, alerts, ["store_id", "run_start"], "alert_date", F.col("run_end"))
     return release.read(ALERTS).drop("alert_date")

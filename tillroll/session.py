@@ -30,6 +30,10 @@ def local_session(
     local = {
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": memory,
+        # Batch work gains more from throughput than from short pauses.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:MetaspaceSize=512m",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "1000",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
         "spark.ui.showConsoleProgress": "false",

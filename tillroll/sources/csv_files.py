@@ -43,10 +43,13 @@ def read_extract_lines(spark: SparkSession, folder: str) -> DataFrame:
     ``stores.csv`` or ``stores/2025-01.csv``. Large files are read in parallel: lines are counted
     within each split, and shifted by the sizes of the file's earlier splits.
     """
-    files = spark.read.text(folder, recursiveFileLookup=True)
+    root = Folder(spark, folder).path
+    files = spark.read.text(root, recursiveFileLookup=True)
+    first_part = F.split_part("_metadata.file_path", F.lit("/"), F.lit(root.count("/") + 2))
     # Stored once, since the row ids hold only for one particular way of splitting the files.
     scanned = materialize(
         files.select(
+            F.regexp_extract(first_part, r"\A(?:\w+=)?([^.]*)", 1).alias("source_table"),
             F.col("_metadata.file_path").alias("path"),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("row"),
@@ -54,15 +57,13 @@ def read_extract_lines(spark: SparkSession, folder: str) -> DataFrame:
         ),
         "extract_lines",
     )
-    root = Folder(spark, folder).path
     readable = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
     file_name = F.regexp_extract(readable, rf"\A\Q{root}\E/(.*)", 1)
-    earlier_lines = F.sum("lines").over(Window.partitionBy("path").orderBy("split")) - F.col("lines")
+    lines_so_far = F.sum("lines").over(Window.partitionBy("path").orderBy("split"))
     splits = (
         scanned.groupBy("path", "split")
-        .agg(F.count("*").alias("lines"), F.min("row").alias("first_row"))
-        .withColumns({"shift": earlier_lines + 1 - F.col("first_row"), "file_name": file_name})
-        .withColumn("source_table", F.regexp_extract("file_name", r"\A(?:\w+=)?([^/.]*)", 1))
+        .agg(F.count("*").alias("lines"), F.max("row").alias("last_row"))
+        .withColumns({"shift": lines_so_far - F.col("last_row"), "file_name": file_name})
     )
     return scanned.join(splits, ["path", "split"]).select(
         "file_name", "source_table", (F.col("row") + F.col("shift")).alias("line_no"), "raw_line"

@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder on the cluster's storage. Nothing in it is ever replaced or removed from here."""
+    """A folder on the cluster's storage. What it already holds is never replaced or removed."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._jvm = spark.sparkContext._jvm
@@ -43,3 +43,10 @@ class Folder:
             stream.close()
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name}")
+
+    def temporary_subfolder(self, label: str) -> str:
+        """Make a new subfolder that is removed when the application ends, and return its path."""
+        made = self._at(f"{label}-{uuid4().hex}")
+        self._fs.mkdirs(made)
+        self._fs.deleteOnExit(made)
+        return made.toString()

@@ -7,6 +7,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.sources.folders import Folder
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
@@ -28,16 +30,16 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/tillroll/{label}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame, label: str, *partition_by: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute rows once into a table in the shared folder, and read them from there.
 
     This cuts the lineage like a checkpoint, and also lets later steps prune columns and plan
-    their joins on the true size.
+    their joins on the true size. The table lasts as long as the application.
     """
     spark = rows.sparkSession
-    path = scratch_path(spark, label)
-    rows.write.partitionBy(*partition_by).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    folder = Folder(spark, f"{shared_folder(spark)}/tillroll").temporary_subfolder(label)
+    rows.write.parquet(f"{folder}/rows")
+    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
 @contextmanager

@@ -12,28 +12,36 @@ has one writing job at a time.
 """
 
 import json
-from collections.abc import Callable, Container, Iterable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+import logging
+from collections.abc import Container, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from datetime import date
 from functools import partial
 from uuid import uuid4
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillroll.concurrency import side_by_side
 from tillroll.sources.folders import Folder
 from tillroll.sources.schemas import SchemaError
 from tillroll.sources.scratch import scratch_path
 
 _RELEASES = "_releases"
 
+# The folders of this many appends are merged into one, so that frequent loads stay quick to read.
+APPENDS_PER_MERGE = 100
+_WRITTEN, _MERGED = "write=w", "write=m"
+
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
-class _Table:
+class StoredTable:
+    """A table's columns, and the folders below the warehouse that make it up."""
+
     schema: dict
     date_column: str | None
     folders: list[str]
@@ -46,9 +54,10 @@ def _day_of(folder: str) -> date:
 class Release:
     """A consistent set of tables: those last published, plus what has been written since."""
 
-    def __init__(self, spark: SparkSession, root: Folder, tables: Mapping[str, _Table]):
+    def __init__(self, spark: SparkSession, root: Folder, tables: Mapping[str, StoredTable]):
         self.spark = spark
         self._root = root
+        self.path = root.path
         self.tables = dict(tables)
 
     def has(self, name: str) -> bool:
@@ -57,7 +66,7 @@ class Release:
     def read(self, name: str, dates: Container[date] | None = None) -> DataFrame:
         """A table, or some dates of one that is stored by date. No other date is even listed."""
         if not self.has(name):
-            raise LookupError(f"no table {name!r} is published in {self._root.path}")
+            raise LookupError(f"no table {name!r} is published in {self.path}")
         table = self.tables[name]
         if dates is None:
             return self._scan(name, table.schema, table.folders)
@@ -68,11 +77,11 @@ class Release:
     def replace(self, name: str, rows: DataFrame, date_column: str | None = None) -> None:
         """Make ``rows`` the whole table, stored by ``date_column`` if one is given."""
         folders = self._write(name, rows, date_column)
-        self.tables[name] = _Table(rows.schema.jsonValue(), date_column, folders)
+        self.tables[name] = StoredTable(rows.schema.jsonValue(), date_column, folders)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace several tables side by side."""
-        self.concurrently(partial(self.replace, name, rows) for name, rows in tables.items())
+        side_by_side(self.spark, [partial(self.replace, *table) for table in tables.items()])
 
     def replace_dates(
         self, name: str, rows: DataFrame, date_column: str, emptied: Iterable[date] = ()
@@ -85,7 +94,7 @@ class Release:
         written = self._write(name, rows, date_column)
         replaced = {*emptied, *map(_day_of, written)}
         kept = [folder for folder in table.folders if _day_of(folder) not in replaced]
-        self.tables[name] = _Table(table.schema, date_column, kept + written)
+        self.tables[name] = StoredTable(table.schema, date_column, kept + written)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table that is not stored by date, and return them as stored."""
@@ -96,17 +105,20 @@ class Release:
         written = self._write(name, rows, None)
         added = self._scan(name, table.schema, written)
         if not added.isEmpty():
-            self.tables[name] = _Table(table.schema, None, table.folders + written)
+            folders = self._compacted(name, table.schema, table.folders + written)
+            self.tables[name] = StoredTable(table.schema, None, folders)
         return added
 
-    def concurrently(self, writes: Iterable[Callable[[], object]]) -> None:
-        """Run writes of different tables at once, so that small ones do not idle the cluster."""
-        in_this_job = inheritable_thread_target(self.spark)
-        with ThreadPoolExecutor() as pool:
-            for outcome in [pool.submit(in_this_job(write)) for write in writes]:
-                outcome.result()
+    def _compacted(self, name: str, schema: dict, folders: list[str]) -> list[str]:
+        """Merge the recent appends once there are enough. No row is merged a second time."""
+        recent = [folder for folder in folders if _MERGED not in folder]
+        if len(recent) < APPENDS_PER_MERGE:
+            return folders
+        rows, merged = self._scan(name, schema, recent), f"{name}/{_MERGED}{uuid4().hex}"
+        rows.orderBy(rows.columns[0]).write.parquet(f"{self.path}/{merged}")
+        return [folder for folder in folders if _MERGED in folder] + [merged]
 
-    def _matching(self, name: str, rows: DataFrame, date_column: str | None) -> _Table:
+    def _matching(self, name: str, rows: DataFrame, date_column: str | None) -> StoredTable:
         table = self.tables[name]
         stored = {f.name: f.dataType.simpleString() for f in StructType.fromJson(table.schema)}
         if stored != dict(rows.dtypes) or table.date_column != date_column:
@@ -117,8 +129,8 @@ class Release:
         return table
 
     def _write(self, name: str, rows: DataFrame, date_column: str | None) -> list[str]:
-        folder = f"{name}/write=w{uuid4().hex}"
-        path = f"{self._root.path}/{folder}"
+        folder = f"{name}/{_WRITTEN}{uuid4().hex}"
+        path = f"{self.path}/{folder}"
         if date_column is None:
             rows.write.parquet(path)
             return [folder]
@@ -137,8 +149,8 @@ class Release:
         if not folders:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in columns]
             return self.spark.range(0).select(*nulls).limit(0)
-        reader = self.spark.read.schema(columns).option("basePath", f"{self._root.path}/{name}")
-        paths = [f"{self._root.path}/{folder}" for folder in folders]
+        reader = self.spark.read.schema(columns).option("basePath", f"{self.path}/{name}")
+        paths = [f"{self.path}/{folder}" for folder in folders]
         return reader.parquet(*paths).select(*columns.names)
 
 
@@ -150,12 +162,12 @@ class Warehouse:
         self._root = Folder(spark, path)
         self.path = self._root.path
 
-    def _latest(self) -> tuple[int, dict[str, _Table]]:
+    def _latest(self) -> tuple[int, dict[str, StoredTable]]:
         files = [name for name in self._root.names(_RELEASES) if name.endswith(".json")]
         if not files:
             return 0, {}
         listed = json.loads(self._root.read_text(f"{_RELEASES}/{files[-1]}"))
-        tables = {name: _Table(**table) for name, table in listed.items()}
+        tables = {name: StoredTable(**table) for name, table in listed.items()}
         return int(files[-1].removesuffix(".json")), tables
 
     def current(self) -> Release:
@@ -172,9 +184,10 @@ class Warehouse:
         number, tables = self._latest()
         release = Release(self.spark, self._root, tables)
         yield release
-        if release.tables != tables:
+        if changed := [name for name, table in release.tables.items() if table != tables.get(name)]:
             listed = {name: asdict(table) for name, table in sorted(release.tables.items())}
             self._root.create_text(f"{_RELEASES}/{number + 1:012d}.json", json.dumps(listed))
+            log.info("release %d of %s: %s", number + 1, self.path, ", ".join(sorted(changed)))
 
     def unused_folders(self) -> list[str]:
         """Paths of replaced or never published data. Ask while no job is writing."""

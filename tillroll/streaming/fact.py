@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.plans.incremental import apply_staged_lines
+from tillroll.plans.incremental import LINE_FACT, apply_staged_lines
 from tillroll.policy import LOAD_INTERVAL
 from tillroll.sources.warehouse import Warehouse
 from tillroll.streaming.landing import publish_each_load
@@ -15,4 +15,5 @@ def maintain_line_fact(
     feed: DataFrame, warehouse: Warehouse, every: str | None = LOAD_INTERVAL, salt: str = ""
 ) -> StreamingQuery:
     """Upsert each load into the fact, which may start empty or be seeded with the history."""
-    return publish_each_load(feed, warehouse, partial(apply_staged_lines, salt=salt), every)
+    apply = partial(apply_staged_lines, salt=salt)
+    return publish_each_load(feed, warehouse, LINE_FACT, apply, every)

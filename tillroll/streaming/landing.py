@@ -4,8 +4,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import DateType, StructField, StructType
 
-from tillroll.functions.calendar import utc_date
+from tillroll.functions.calendar import Period, utc_date
 from tillroll.policy import LOAD_INTERVAL
 from tillroll.sources.schemas import FEED
 from tillroll.sources.warehouse import Release, Warehouse
@@ -20,10 +21,10 @@ def read_landing(spark: SparkSession, landing: str, files_per_load: int | None =
     return reader.option("maxFileAge", "36500d").parquet(str(landing))
 
 
-def _start(writer: DataStreamWriter, folder: str, every: str | None) -> StreamingQuery:
+def _start(writer: DataStreamWriter, folder: str, job: str, every: str | None) -> StreamingQuery:
     """Start a stream whose progress is kept in its output folder, so the two cannot part."""
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
-    return writer.trigger(**trigger).option("checkpointLocation", f"{folder}/_progress").start()
+    return writer.trigger(**trigger).start(checkpointLocation=f"{folder}/_progress/{job}")
 
 
 def ingest_landing(
@@ -36,26 +37,32 @@ def ingest_landing(
         .partitionBy("load_date")
         .option("path", str(staging))
     )
-    return _start(writer, staging, every)
+    return _start(writer, staging, "ingest", every)
 
 
-def read_staging(spark: SparkSession, staging: str) -> DataFrame:
-    """The rows that :func:`ingest_landing` has committed."""
-    return spark.read.schema(FEED).parquet(str(staging)).select(*FEED.names)
+def read_staging(spark: SparkSession, staging: str, loaded: Period | None = None) -> DataFrame:
+    """The rows that :func:`ingest_landing` has committed, or only those loaded in a period."""
+    schema = StructType([*FEED.fields, StructField("load_date", DateType())])
+    staged = spark.read.schema(schema).parquet(str(staging))
+    return (staged.where(loaded.covers("load_date")) if loaded else staged).select(*FEED.names)
 
 
 def publish_each_load(
     stream: DataFrame,
     warehouse: Warehouse,
+    job: str,
     apply: Callable[[Release, DataFrame], None],
     every: str | None,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Call ``apply`` on each batch of a stream, and publish what it wrote as one release."""
+    """Call ``apply`` on each batch of a stream, and publish what it wrote as one release.
+
+    A ``job`` that has run on this warehouse before goes on where it stopped.
+    """
 
     def on_batch(batch: DataFrame, _batch_id: int) -> None:
         with Warehouse(batch.sparkSession, warehouse.path).publish() as release:
             apply(release, batch)
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch)
-    return _start(writer, warehouse.path, every)
+    return _start(writer, warehouse.path, job, every)

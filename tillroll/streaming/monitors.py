@@ -29,7 +29,7 @@ def maintain_heartbeat(
         with cached(seen):
             release.replace(HEARTBEAT, heartbeat_board(seen, stores))
 
-    return publish_each_load(last_seen(feed), warehouse, apply, every, output_mode="complete")
+    return publish_each_load(last_seen(feed), warehouse, HEARTBEAT, apply, every, "complete")
 
 
 def read_heartbeat(warehouse: Warehouse) -> DataFrame:
@@ -54,7 +54,7 @@ def maintain_audit_alerts(
 ) -> StreamingQuery:
     """Test every row as it lands, even one corrected later, and alert once per receipt and rule."""
     breaches = rule_breaches(feed, stores, products)
-    return publish_each_load(breaches, warehouse, apply_breaches, every)
+    return publish_each_load(breaches, warehouse, AUDIT_ALERTS, apply_breaches, every)
 
 
 def read_audit_alerts(warehouse: Warehouse) -> DataFrame:
@@ -68,7 +68,7 @@ def apply_balance_check(release: Release, load: DataFrame) -> None:
     rows = load.select(
         *keys, "transaction_date", "store_id", "total_amount", "quantity", "unit_price", *ARRIVAL
     )
-    with logged_versions(release, LINE_LOG, rows, keys) as change:
+    with logged_versions(release, LINE_LOG, rows, keys, "transaction_date") as change:
         cleared, raised = map(unbalanced_receipts, change)
         swap_rows(release, UNBALANCED, cleared, raised, ["transaction_id"], "transaction_date")
 
@@ -77,7 +77,7 @@ def maintain_balance_check(
     feed: DataFrame, warehouse: Warehouse, every: str | None = LOAD_INTERVAL
 ) -> StreamingQuery:
     """Keep the list of receipts whose lines do not add up to their total."""
-    return publish_each_load(feed, warehouse, apply_balance_check, every)
+    return publish_each_load(feed, warehouse, UNBALANCED, apply_balance_check, every)
 
 
 def read_unbalanced(warehouse: Warehouse) -> DataFrame:

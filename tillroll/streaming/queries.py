@@ -50,7 +50,7 @@ def stream_daily_gmv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each store's hourly receipts, split into those that arrived in time and those that did not."""
+    """Each store's hourly receipts, split into those that came in time and those that did not."""
     return totals.read_hourly_volume(_catch_up(spark, data_dir, totals.maintain_hourly_volume))
 
 

@@ -1,4 +1,4 @@
--- Whole trading hours between each listed store's last sale and the latest load, counted one by one.
+-- Whole trading hours from each listed store's last sale to the latest load, counted one by one.
 WITH seen AS (
     SELECT store_id, max(event_ts) AS last_event_ts, max(load_timestamp) AS last_load_timestamp,
            (SELECT epoch_us(max(load_timestamp)) // 3600000000 FROM pos_feed) AS clock

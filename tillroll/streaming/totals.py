@@ -43,17 +43,17 @@ def apply_daily_gmv(release: Release, load: DataFrame) -> None:
         "status",
         *ARRIVAL,
     )
-    measures = ("receipts", "gmv", "card_receipts")
-    with logged_versions(release, HEADER_LOG, headers, ["transaction_id"]) as change:
+    day, measures = "transaction_date", ("receipts", "gmv", "card_receipts")
+    with logged_versions(release, HEADER_LOG, headers, ["transaction_id"], day) as change:
         before, after = map(_store_days, change)
-        adjust_totals(release, DAILY_TOTALS, before, after, measures, "transaction_date")
+        adjust_totals(release, DAILY_TOTALS, before, after, measures, day)
 
 
 def maintain_daily_gmv(
     feed: DataFrame, warehouse: Warehouse, every: str | None = LOAD_INTERVAL
 ) -> StreamingQuery:
     """Keep each store's daily sales current through returns and corrected dates and amounts."""
-    return publish_each_load(feed, warehouse, apply_daily_gmv, every)
+    return publish_each_load(feed, warehouse, DAILY_TOTALS, apply_daily_gmv, every)
 
 
 def read_daily_gmv(warehouse: Warehouse) -> DataFrame:
@@ -69,7 +69,7 @@ def read_daily_gmv(warehouse: Warehouse) -> DataFrame:
 
 
 def _store_hours(arrivals: DataFrame) -> DataFrame:
-    return arrivals.groupBy("store_id", "hour_start", utc_date("hour_start").alias("day")).agg(
+    return arrivals.groupBy("store_id", "hour_start", "day").agg(
         F.count_if("on_time").alias("receipts"),
         F.count_if(~F.col("on_time")).alias("late_receipts"),
     )
@@ -81,10 +81,11 @@ def apply_hourly_volume(release: Release, load: DataFrame) -> None:
         "transaction_id",
         "store_id",
         hour_start(hour_number("event_ts")).alias("hour_start"),
+        utc_date("event_ts").alias("day"),
         (delay_micros() <= GRACE_HOURS * MICROS_PER_HOUR).alias("on_time"),
     )
     keys = ["transaction_id", "store_id", "hour_start"]
-    with logged_versions(release, ARRIVAL_LOG, arrivals, keys, F.col("on_time")) as change:
+    with logged_versions(release, ARRIVAL_LOG, arrivals, keys, "day", F.col("on_time")) as change:
         before, after = map(_store_hours, change)
         adjust_totals(release, HOURLY_VOLUME, before, after, ("receipts", "late_receipts"), "day")
 
@@ -92,8 +93,8 @@ def apply_hourly_volume(release: Release, load: DataFrame) -> None:
 def maintain_hourly_volume(
     feed: DataFrame, warehouse: Warehouse, every: str | None = LOAD_INTERVAL
 ) -> StreamingQuery:
-    """Keep a count of receipts per store and hour of sale, apart for those past the grace window."""
-    return publish_each_load(feed, warehouse, apply_hourly_volume, every)
+    """Count receipts per store and hour of sale, keeping those past the grace window apart."""
+    return publish_each_load(feed, warehouse, HOURLY_VOLUME, apply_hourly_volume, every)
 
 
 def read_hourly_volume(warehouse: Warehouse) -> DataFrame:
