@@ -8,7 +8,7 @@ import pytest
 
 from tests.support import assert_as_defined, line, receipt, rows, run_sql, sources
 from tillroll.definitions import definition
-from tillroll.operators.baskets.affinity import basket_contents, item_pairs
+from tillroll.operators.baskets.affinity import frequent_itemsets, item_pairs
 from tillroll.operators.baskets.queries import frequent_basket_itemsets
 from tillroll.operators.sales.valid import valid_sales
 from tillroll.sources.tables import parquet_sources
@@ -36,8 +36,8 @@ def test_frequent_sets_equal_a_search_of_basket_intersections(spark, data_dir):
 @pytest.mark.parametrize("shard_size", [7, 120])
 def test_slicing_popular_items_changes_no_count(spark, awkward_dir, shard_size):
     data = parquet_sources(spark, awkward_dir)
-    contents = basket_contents(valid_sales(data.receipts), data.lines)
-    assert_as_defined(item_pairs(contents, shard_size=shard_size), awkward_dir, "basket_item_pairs")
+    pairs = item_pairs(valid_sales(data.receipts), data.lines, shard_size=shard_size)
+    assert_as_defined(pairs, awkward_dir, "basket_item_pairs")
 
 
 def test_bulk_orders_count_in_full(spark):
@@ -48,5 +48,19 @@ def test_bulk_orders_count_in_full(spark):
         pos_transactions=[receipt(transaction_id=order) for order in orders],
         transaction_items=[line(order, item) for order, held in orders.items() for item in held],
     )
-    pairs = item_pairs(basket_contents(data.receipts, data.lines))
+    pairs = item_pairs(data.receipts, data.lines)
     assert rows(pairs, "item_a", "item_b") == list(combinations(items[4:], 2))
+
+
+def test_one_order_of_the_whole_range_is_mined_like_any_other(spark):
+    items = [f"I{number:04d}" for number in range(3000)]
+    orders = {f"{item}-{copy}": [item] for item in items for copy in range(4)}
+    orders |= {f"bundle-{copy}": items[:5] for copy in range(4)} | {"everything": items}
+    data = sources(
+        spark,
+        pos_transactions=[receipt(transaction_id=order) for order in orders],
+        transaction_items=[line(order, item) for order, held in orders.items() for item in held],
+    )
+    bundles = [list(chosen) for size in range(2, 6) for chosen in combinations(items[:5], size)]
+    found = frequent_itemsets(data.receipts, data.lines, min_support=0)
+    assert rows(found, "item_ids", "baskets") == [(bundle, 5) for bundle in sorted(bundles)]

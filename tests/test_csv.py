@@ -118,3 +118,6 @@ def test_every_record_is_loaded_or_quarantined_once(spark, tmp_path, warehouse):
         ("stores/1.csv", 5, ",,,,,,,", "MISSING_KEY"),
         ("stores/1.csv", 6, "S3", "BAD_SHAPE"),
     ]
+    with (inbox / "stores/2.csv").open("a") as grown:
+        grown.write("S4,,,,,,,\n")
+    assert load().count() == 7

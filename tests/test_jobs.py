@@ -138,13 +138,20 @@ def loads_out_of_order(feed):
     return [feed.where(F.col("feed_id") % 3 == part) for part in (2, 0, 1, 2)]
 
 
-def test_receipt_merges_do_not_depend_on_order_or_replays(spark, awkward_dir, warehouse):
+@pytest.mark.parametrize(
+    ("large_day", "date_column"), [(1, "transaction_date"), (1000, "transaction_month")]
+)
+def test_receipt_merges_do_not_depend_on_order_or_replays(
+    spark, awkward_dir, warehouse, monkeypatch, large_day, date_column
+):
+    monkeypatch.setattr("tillroll.plans.layout.MIN_RECEIPTS_PER_DAY", large_day)
     data = parquet_sources(spark, awkward_dir)
     for load in loads_out_of_order(data.feed):
         incremental.seed_receipts(data.receipts, warehouse)
         incremental.merge_receipts(load, warehouse)
     merged = incremental.merge_actions(warehouse.read(incremental.RECEIPT_TABLE), data.receipts)
     assert_as_defined(merged, awkward_dir, "merged_receipts")
+    assert warehouse.current().date_column(incremental.RECEIPT_TABLE) == date_column
     assert releases(warehouse) == 4
 
 

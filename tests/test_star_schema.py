@@ -21,6 +21,7 @@ from tillroll.plans.star_schema import (
     FACT,
     IntegrityError,
     build_star_schema,
+    history_fact,
     register_views,
     write_fact,
 )
@@ -140,7 +141,7 @@ def test_a_build_that_fails_its_tests_publishes_nothing(spark, warehouse):
 
 
 def sales_on(spark, days: dict[str, int]):
-    return sources(
+    data = sources(
         spark,
         pos_transactions=[
             receipt(transaction_id=name, transaction_date=date(2025, 4, day))
@@ -148,6 +149,11 @@ def sales_on(spark, days: dict[str, int]):
         ],
         transaction_items=[line(name) for name in days],
     )
+    return history_fact(data)
+
+
+def publish_fact(data, warehouse):
+    write_fact(history_fact(data), warehouse)
 
 
 def test_writing_a_period_again_replaces_just_its_dates(spark, warehouse):
@@ -161,7 +167,7 @@ def test_writing_a_period_again_replaces_just_its_dates(spark, warehouse):
 
 
 @pytest.mark.parametrize(
-    ("table", "publish"), [(FLAGGED_RECEIPTS, publish_flagged_receipts), (FACT, write_fact)]
+    ("table", "publish"), [(FLAGGED_RECEIPTS, publish_flagged_receipts), (FACT, publish_fact)]
 )
 def test_withdrawn_rules_stay_withdrawn(spark, warehouse, table, publish):
     days = {"early": "2025-03-01", "both": "2025-03-20", "fine": "2025-05-01"}

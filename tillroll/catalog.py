@@ -1,24 +1,33 @@
 """All ready-made queries by name. Each is a function of a session and a folder of source tables."""
 
 import inspect
-import pkgutil
 from collections.abc import Callable
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-import tillroll
-
 Query = Callable[[SparkSession, str], DataFrame]
 
+# The packages that have a ``queries`` module.
+SUBJECTS = (
+    "operators.audit",
+    "operators.baskets",
+    "operators.experiments",
+    "operators.feed",
+    "operators.inventory",
+    "operators.kpis",
+    "operators.loyalty",
+    "operators.models",
+    "operators.sales",
+    "operators.star",
+    "plans",
+    "streaming",
+)
+
 
 def all_queries() -> dict[str, Query]:
-    """The public functions of every ``queries`` module in the library."""
-    modules = [
-        import_module(found.name)
-        for found in pkgutil.walk_packages(tillroll.__path__, "tillroll.")
-        if found.name.endswith(".queries")
-    ]
+    """The public functions of every ``queries`` module."""
+    modules = [import_module(f"tillroll.{subject}.queries") for subject in SUBJECTS]
     return {
         name: function
         for module in modules

@@ -101,7 +101,8 @@ def build_star(run: Run) -> None:
 @command("--data", "--warehouse", "--period", "--salt-file")
 def write_fact(run: Run) -> None:
     """Store the fact by date, or replace only the dates of a period."""
-    star_schema.write_fact(run.data, run.warehouse, run.options.period, run.salt)
+    history = star_schema.history_fact(run.data, run.salt)
+    star_schema.write_fact(history, run.warehouse, run.options.period)
 
 
 @command("--data", "--warehouse")

@@ -12,6 +12,7 @@ from tillroll.operators import stack
 from tillroll.operators.star.exclusions import flag_exclusions
 from tillroll.operators.star.fact import receipt_items
 from tillroll.policy import RETURNED
+from tillroll.sources.scratch import materialize
 
 
 def _line_totals(lines: DataFrame) -> DataFrame:
@@ -140,25 +141,23 @@ def promo_price_check(sold: DataFrame, products: DataFrame) -> DataFrame:
 def invalid_amounts(receipts: DataFrame, lines: DataFrame) -> DataFrame:
     """Lines with a zero or negative price or receipt total, and whether they were on offer.
 
-    A receipt without lines appears once. The two defects are looked up separately, so that each
-    join has one small side and the sound receipts never meet their lines.
+    A receipt without lines appears once. Those are added afterwards, because Spark can split the
+    lines of a huge receipt over several tasks in an inner join, but not in an outer one.
     """
 
     def issue(name: str) -> Column:
         return first_label({"ZERO": F.col(name) == 0, "NEGATIVE": F.col(name) < 0})
 
-    bad_total = F.col("total_amount") <= 0
-    other_receipts = receipts.where(F.isnull("total_amount") | ~bad_total)
-    by_total = receipts.where(bad_total).join(lines, "transaction_id", "left")
-    by_price = other_receipts.join(lines.where(F.col("unit_price") <= 0), "transaction_id")
-    return by_total.unionByName(by_price).select(
-        "transaction_id",
-        "total_amount",
-        "item_id",
-        "unit_price",
-        "was_on_promo",
-        issue("total_amount").alias("total_issue"),
-        issue("unit_price").alias("price_issue"),
+    headers = receipts.select("transaction_id", "total_amount")
+    bad_total, bad_price = F.col("total_amount") <= 0, F.col("unit_price") <= 0
+    paired = headers.join(lines, "transaction_id").where(bad_total | bad_price)
+    found = materialize(
+        paired.select(*headers.columns, "item_id", "unit_price", "was_on_promo"), "invalid_lines"
+    )
+    with_lines = found.select("transaction_id").distinct()
+    lineless = headers.where(bad_total).join(with_lines, "transaction_id", "left_anti")
+    return found.unionByName(lineless, allowMissingColumns=True).withColumns(
+        {"total_issue": issue("total_amount"), "price_issue": issue("unit_price")}
     )
 
 

@@ -1,7 +1,8 @@
 """Items that share baskets. Counts are exact, and baskets of every size take part.
 
-An item in fewer baskets than the threshold cannot be in any result, so it is dropped before the
-baskets are assembled. A basket therefore never holds more than the frequently sold range.
+A basket is an array of distinct items, so the range on sale bounds its size. The array starts with
+the item that sells least, and an item is only ever matched with those after it. That leaves little
+to do for a staple that is in every third basket.
 """
 
 import math
@@ -10,148 +11,193 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.logic import any_true
+from tillroll.operators import stack
 from tillroll.sources.scratch import materialize
 
 MIN_BASKETS = 5
 
-
-def basket_contents(sales: DataFrame, lines: DataFrame) -> DataFrame:
-    """The distinct items of each sale and whether they were ``on_offer``, stored for reuse."""
-    contents = (
-        lines.groupBy("transaction_id", "item_id")
-        .agg(any_true("was_on_promo").alias("on_offer"))
-        .join(sales, "transaction_id", "left_semi")
-    )
-    return materialize(contents, "basket_contents")
-
-
-def _frequent_items(contents: DataFrame, min_baskets: int) -> DataFrame:
-    counts = contents.groupBy("item_id").agg(F.count("*").alias("item_baskets"))
-    return counts.where(F.col("item_baskets") >= min_baskets)
+# About how many baskets one task takes when pairs are counted.
+SHARD_SIZE = 200_000
 
 
-def _sizes(contents: DataFrame) -> tuple[int, int]:
-    """The number of baskets, and of items in them."""
-    return tuple(contents.agg(F.count_distinct("transaction_id"), F.count("*")).first())
+def _baskets(sales: DataFrame, lines: DataFrame, min_baskets: int) -> DataFrame:
+    """One stored row per sale with lines: its ``items``, and the ids of those on ``offer``.
 
-
-def _shard_count(contents: DataFrame, entries: int, shard_size: int) -> int:
-    cores = contents.sparkSession.sparkContext.defaultParallelism
-    return max(cores, math.ceil(entries / shard_size))
+    Each item comes with its number of ``scans`` on all receipts. One with fewer than
+    ``min_baskets`` cannot be in any result, and is left out.
+    """
+    scans = lines.groupBy("item_id").agg(F.count("*").alias("scans"))
+    common = materialize(scans.where(F.col("scans") >= min_baskets), "item_scans")
+    is_common = F.col("scans").isNotNull()
+    item = F.when(is_common, F.struct("scans", "item_id"))
+    on_offer = F.when(is_common & F.col("was_on_promo"), F.col("item_id"))
+    baskets = (
+        lines.join(common, "item_id", "left")
+        .groupBy("transaction_id")
+        .agg(F.collect_set(item).alias("items"), F.collect_set(on_offer).alias("offer"))
+        .join(sales, "transaction_id", "left_semi")
+        .withColumn("items", F.sort_array("items"))
+    )
+    return materialize(baskets, "baskets")
 
 
 def _partner_counter(min_baskets: int) -> Callable[[tuple, pa.Table], pa.Table]:
-    """The task that counts, for each item of a shard, the later items of its baskets.
+    """The task that counts, for each item that a shard owns, the later items of its baskets.
 
     It is a closure over nothing from this package, so executors need only NumPy and Arrow.
     """
 
     def count_partners(shard: tuple, baskets: pa.Table) -> pa.Table:
+        # All baskets are laid end to end, and a "place" is an index into that one long array.
         lists = baskets["items"].combine_chunks()
-        ids, on_offer, shards, slices = lists.flatten().flatten()
-        names = ids.dictionary_encode()
-        codes, offered = names.indices.to_numpy(), on_offer.to_numpy(zero_copy_only=False)
+        ids, *attributes = lists.flatten().flatten()
+        offered, owner, sliced = (values.to_numpy(zero_copy_only=False) for values in attributes)
+        encoded = ids.dictionary_encode()
+        item_at = encoded.indices.to_numpy()
         sizes = lists.value_lengths().to_numpy()
-        later = np.repeat(sizes.cumsum(), sizes) - np.arange(len(codes)) - 1
-        own = np.flatnonzero(shards.to_numpy() == shard[0].as_py())
-        own = own[np.argsort(codes[own])]
-        found = []
-        for places in np.split(own, np.flatnonzero(np.diff(codes[own])) + 1):
-            spans = later[places]
-            partners = np.repeat(places + 1 - spans.cumsum() + spans, spans) + np.arange(spans.sum())
-            shared = np.bincount(codes[partners])
-            either = offered[partners] | np.repeat(offered[places], spans)
-            promoted = np.bincount(codes[partners[either]], minlength=len(shared))
-            sees_all_baskets = slices[places[0]].as_py() == 1
-            kept = np.flatnonzero(shared >= (min_baskets if sees_all_baskets else 1))
-            found.append([np.full(len(kept), codes[places[0]]), kept, shared[kept], promoted[kept]])
-        first, second, shared, promoted = np.concatenate(found, axis=1)
+        basket_end = np.repeat(sizes.cumsum(), sizes)
+
+        owned = np.flatnonzero(owner == shard[0].as_py())
+        owned = owned[np.argsort(item_at[owned])]
+        tallies = []
+        for places in np.split(owned, np.flatnonzero(np.diff(item_at[owned])) + 1):
+            # From each place of one item, all the places up to the end of its basket.
+            spans = basket_end[places] - places - 1
+            later = np.repeat(basket_end[places] - spans.cumsum(), spans) + np.arange(spans.sum())
+            shared = np.bincount(item_at[later])
+            either_offered = offered[later] | np.repeat(offered[places], spans)
+            promoted = np.bincount(item_at[later[either_offered]], minlength=len(shared))
+            kept = np.flatnonzero(shared >= (1 if sliced[places[0]] else min_baskets))
+            item = np.full(len(kept), item_at[places[0]])
+            tallies.append([item, kept, shared[kept], promoted[kept]])
+        items, partners, shared, promoted = np.concatenate(tallies, axis=1)
         return pa.table(
-            [names.dictionary.take(first), names.dictionary.take(second), shared, promoted],
-            names=["item_a", "item_b", "baskets", "promo_baskets"],
+            [encoded.dictionary.take(items), encoded.dictionary.take(partners), shared, promoted],
+            names=["item", "partner", "baskets", "promo_baskets"],
         )
 
     return count_partners
 
 
-def item_pairs(
-    contents: DataFrame, min_baskets: int = MIN_BASKETS, shard_size: int = 200_000
-) -> DataFrame:
-    """Pairs of items that share at least ``min_baskets`` baskets, with their lift.
+def _frequent_pairs(baskets: DataFrame, min_baskets: int, shard_size: int) -> DataFrame:
+    """Each ``item`` with every later ``partner`` that it meets in at least ``min_baskets``.
 
     Baskets are not expanded into pairs. Items are dealt into shards, a basket goes once to each
     shard that owns one of its items, and the shard tallies an item's partners in a count vector,
-    of which only the frequent entries become rows. An item in more than ``shard_size`` baskets is
-    cut into slices on different shards, and its tallies are added up afterwards.
+    of which only the frequent entries become rows. An item scanned more than ``shard_size`` times
+    is cut into slices on different shards, and its tallies are added up afterwards.
     """
-    all_baskets, entries = _sizes(contents)
-    frequent = _frequent_items(contents, min_baskets)
-    slices = F.ceil(F.col("item_baskets") / shard_size).cast("int")
-    item_slice = F.pmod(F.xxhash64("transaction_id"), slices)
-    shard = F.pmod(F.hash("item_id", item_slice), _shard_count(contents, entries, shard_size))
-    entry = F.struct("item_id", "on_offer", shard.alias("shard"), slices.alias("slices"))
-    owners = F.array_distinct(F.slice("items.shard", 1, F.size("items") - 1))
-    from_first_owned = F.slice(
-        "items", F.array_position("items.shard", F.col("shard")).cast("int"), F.size("items")
-    )
-    pairs = (
-        contents.join(frequent, "item_id")
-        .groupBy("transaction_id")
-        .agg(F.sort_array(F.collect_list(entry)).alias("items"))
+    (entries,) = baskets.agg(F.sum(F.size("items"))).first()
+    cores = baskets.sparkSession.sparkContext.defaultParallelism
+    shards = max(cores, math.ceil((entries or 0) / shard_size))
+
+    def dealt(item: Column) -> Column:
+        slices = F.ceil(item["scans"] / shard_size)
+        item_slice = F.pmod(F.xxhash64("transaction_id"), slices)
+        return F.struct(
+            item["item_id"].alias("item_id"),
+            F.array_contains("offer", item["item_id"]).alias("offered"),
+            F.pmod(F.hash(item["item_id"], item_slice), shards).alias("owner"),
+            (slices > 1).alias("sliced"),
+        )
+
+    possible = F.filter("items", lambda item: item["scans"] >= min_baskets)
+    owners = F.array_distinct(F.slice("items.owner", 1, F.size("items") - 1))
+    first_owned = F.array_position("items.owner", F.col("shard")).cast("int")
+    return (
+        baskets.where(F.size(possible) > 1)
+        .select(F.transform(possible, dealt).alias("items"))
         .select(F.explode(owners).alias("shard"), "items")
-        .withColumn("items", from_first_owned)
+        .withColumn("items", F.slice("items", first_owned, F.size("items")))
         .groupBy("shard")
         .applyInArrow(
             _partner_counter(min_baskets),
-            "item_a string, item_b string, baskets long, promo_baskets long",
+            "item string, partner string, baskets long, promo_baskets long",
         )
-        .groupBy("item_a", "item_b")
+        .groupBy("item", "partner")
         .agg(F.sum("baskets").alias("baskets"), F.sum("promo_baskets").alias("promo_baskets"))
         .where(F.col("baskets") >= min_baskets)
     )
+
+
+def item_pairs(
+    sales: DataFrame, lines: DataFrame, min_baskets: int = MIN_BASKETS, shard_size: int = SHARD_SIZE
+) -> DataFrame:
+    """Pairs of items that share at least ``min_baskets`` baskets.
+
+    ``lift`` is how many times more often they do than if they were bought independently.
+    """
+    baskets = _baskets(sales, lines, min_baskets)
+    held = baskets.select(F.explode("items.item_id").alias("item_id")).groupBy("item_id").count()
+    pairs = _frequent_pairs(baskets, min_baskets, shard_size).select(
+        F.least("item", "partner").alias("item_a"),
+        F.greatest("item", "partner").alias("item_b"),
+        "baskets",
+        "promo_baskets",
+    )
     by_chance = F.col("baskets_a").cast("double") * F.col("baskets_b")
     return (
-        pairs.join(frequent.toDF("item_a", "baskets_a"), "item_a")
-        .join(frequent.toDF("item_b", "baskets_b"), "item_b")
+        pairs.join(held.toDF("item_a", "baskets_a"), "item_a")
+        .join(held.toDF("item_b", "baskets_b"), "item_b")
         .select(*pairs.columns, "baskets_a", "baskets_b")
-        .withColumn("lift", F.col("baskets") * float(all_baskets) / by_chance)
+        .withColumn("lift", F.col("baskets") * float(baskets.count()) / by_chance)
     )
 
 
+def _one_longer(holders: DataFrame) -> DataFrame:
+    """Move each of a row's ``options`` in turn to its ``prefix``, keeping the later options."""
+    return holders.select("*", F.posexplode("options").alias("place", "item")).select(
+        F.concat("prefix", F.array("item")).alias("prefix"),
+        F.slice("options", F.col("place") + 2, F.size("options")).alias("options"),
+    )
+
+
+def _by_prefix(frequent: DataFrame) -> DataFrame:
+    """Frequent sets of one size, stored as the ``endings`` of each ``prefix``."""
+    endings = F.collect_list(F.struct("partner", "baskets")).alias("endings")
+    return materialize(frequent.groupBy("prefix").agg(endings), "frequent_sets")
+
+
 def frequent_itemsets(
-    contents: DataFrame,
-    min_support: float = 0.001,
-    min_baskets: int = MIN_BASKETS,
-    shard_size: int = 5_000_000,
+    sales: DataFrame, lines: DataFrame, min_support: float = 0.001, min_baskets: int = MIN_BASKETS
 ) -> DataFrame:
-    """All sets of two or more items in at least ``min_support`` of the baskets, by FP-growth."""
-    all_baskets, entries = _sizes(contents)
+    """All sets of two or more items that reach both ``min_support`` and ``min_baskets``.
+
+    Sets grow from the frequent pairs by one item per pass, as in Apriori: a set is counted only if
+    it joins two frequent ones that differ in their last item. ``holders`` has a row for each prefix
+    that a basket can still extend, and shrinks with every pass.
+    """
+    baskets = _baskets(sales, lines, min_baskets)
+    all_baskets = baskets.count()
     needed = max(min_baskets, math.ceil(Fraction(str(min_support)) * all_baskets))
-    baskets = materialize(
-        contents.join(_frequent_items(contents, needed), "item_id", "left_semi")
-        .groupBy("transaction_id")
-        .agg(F.collect_list("item_id").alias("items"))
-        .where(F.size("items") > 1)
-        .select("items"),
-        "baskets",
-    )
-    # FP-growth takes a share of the baskets it is given and rounds the count up.
-    miner = FPGrowth(
-        minSupport=(needed - 0.5) / max(baskets.count(), needed),
-        numPartitions=_shard_count(contents, entries, shard_size),
-    )
+    pairs = _frequent_pairs(baskets, needed, SHARD_SIZE)
+    levels = [_by_prefix(pairs.withColumn("prefix", F.array("item")))]
+    holders = baskets.select(F.array().alias("prefix"), F.col("items.item_id").alias("options"))
+    while not (forks := levels[-1].where(F.size("endings") > 1)).isEmpty():
+        holders = materialize(
+            _one_longer(holders)
+            .join(forks, "prefix")
+            .select("prefix", F.array_intersect("options", "endings.partner").alias("options"))
+            .where(F.size("options") > 1),
+            "holders",
+        )
+        counts = (
+            _one_longer(holders)
+            .select("prefix", F.explode("options").alias("partner"))
+            .groupBy("prefix", "partner")
+            .agg(F.count("*").alias("baskets"))
+        )
+        levels.append(_by_prefix(counts.where(F.col("baskets") >= needed)))
     return (
-        miner.fit(baskets)
-        .freqItemsets.where((F.size("items") > 1) & (F.col("freq") >= needed))
+        stack(levels)
+        .select("prefix", F.inline("endings"))
         .select(
-            F.sort_array("items").alias("item_ids"),
-            F.size("items").alias("set_size"),
-            F.col("freq").alias("baskets"),
-            F.try_divide("freq", F.lit(all_baskets)).alias("support"),
+            F.sort_array(F.concat("prefix", F.array("partner"))).alias("item_ids"),
+            (F.size("prefix") + 1).alias("set_size"),
+            "baskets",
+            F.try_divide("baskets", F.lit(all_baskets)).alias("support"),
         )
     )

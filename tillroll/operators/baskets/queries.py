@@ -16,11 +16,10 @@ def promo_basket_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
 def basket_item_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which two items are bought together, how often on offer, and how far beyond chance."""
     data = parquet_sources(spark, data_dir)
-    return affinity.item_pairs(affinity.basket_contents(valid_sales(data.receipts), data.lines))
+    return affinity.item_pairs(valid_sales(data.receipts), data.lines)
 
 
 def frequent_basket_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combinations of items common enough to be offered as a bundle."""
     data = parquet_sources(spark, data_dir)
-    contents = affinity.basket_contents(valid_sales(data.receipts), data.lines)
-    return affinity.frequent_itemsets(contents)
+    return affinity.frequent_itemsets(valid_sales(data.receipts), data.lines)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.calendar import month_start
 from tillroll.functions.exact import amount, short_mean, total_or_zero
 from tillroll.policy import LOOKBACK_DAYS, MIN_GAP_DAYS
+from tillroll.sources.scratch import materialize
 
 
 def by_selling_day() -> WindowSpec:
@@ -160,7 +161,9 @@ def stockouts_vs_outages(
         )
     )
     traded = F.lead("trading_day").over(by_selling_day()) - F.col("trading_day") - 1
-    numbered = item_days.join(trading_days, ["store_id", "transaction_date"])
+    # Once stored, the calendar is known to be small, which spares ``item_days`` a shuffle.
+    calendar = materialize(trading_days, "trading_days")
+    numbered = item_days.join(calendar, ["store_id", "transaction_date"])
     return (
         with_following_gap(numbered)
         .withColumn("traded", traded)

@@ -3,7 +3,7 @@
 All but the calendar have a member with key -1, so that a fact row always finds exactly one match.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import month_start
@@ -81,24 +81,28 @@ def dim_promotion(promotions: DataFrame) -> DataFrame:
     return _with_unknown_member(keyed_assignments(promotions))
 
 
-def customer_members(receipts: DataFrame, salt: str = "") -> DataFrame:
-    """The identified customers under their hashed ids, dated by their first sale with a card."""
-    card_sale_date = F.when(F.col("loyalty_card") & is_sale(), F.col("transaction_date"))
-    return (
-        receipts.where(is_identified())
-        .groupBy("customer_id")
-        .agg(F.min(card_sale_date).alias("first_tx_date"))
-        .select(
-            customer_key(salt=salt).alias("customer_key"),
-            customer_hash(salt=salt).alias("customer_id"),
-            F.lit(True).alias("is_identified"),
-            "first_tx_date",
-            month_start("first_tx_date").alias("cohort_month"),
-        )
+def card_sale_date() -> Column:
+    """A receipt's date if it is a sale with a loyalty card, which alone can start a cohort."""
+    return F.when(F.col("loyalty_card") & is_sale(), F.col("transaction_date"))
+
+
+def customer_members(customers: DataFrame, salt: str = "") -> DataFrame:
+    """The dimension rows, under hashed ids, of customers with their ``first_tx_date``."""
+    return customers.select(
+        customer_key(salt=salt).alias("customer_key"),
+        customer_hash(salt=salt).alias("customer_id"),
+        F.lit(True).alias("is_identified"),
+        "first_tx_date",
+        month_start("first_tx_date").alias("cohort_month"),
     )
 
 
 def dim_customer(receipts: DataFrame, salt: str = "") -> DataFrame:
-    """The :func:`customer_members`, and one member for all anonymous sales."""
-    members = customer_members(receipts, salt)
+    """The identified customers, dated by their first sale with a card, and one anonymous member."""
+    customers = (
+        receipts.where(is_identified())
+        .groupBy("customer_id")
+        .agg(F.min(card_sale_date()).alias("first_tx_date"))
+    )
+    members = customer_members(customers, salt)
     return _with_unknown_member(members, customer_id=ANONYMOUS_CUSTOMER, is_identified=False)

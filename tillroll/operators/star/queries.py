@@ -64,7 +64,10 @@ def fact_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rpt_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The view ``rpt_receipts``, from which GMV can be summed safely."""
-    star = {"fact_transactions": _fact(parquet_sources(spark, data_dir))}
+    data = parquet_sources(spark, data_dir)
+    # This view joins no dimension, so the fact can do without its keys.
+    flagged = exclusions.flag_exclusions(data.receipts, data.stores, data.promotions)
+    star = {"fact_transactions": fact.headed_items(flagged, data.lines)}
     return views.session_view("rpt_receipts", star)
 
 

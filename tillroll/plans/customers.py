@@ -1,15 +1,15 @@
 """Customer tables. Real ids go only to a ``restricted`` warehouse with its own access rights."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.customers import is_identified
+from tillroll.operators import stack
 from tillroll.operators.loyalty.sketches import active_customers, customer_sketches
-from tillroll.operators.star.dimensions import customer_members, dim_customer
+from tillroll.operators.star.dimensions import card_sale_date, customer_members, dim_customer
 from tillroll.operators.star.privacy import customer_mapping, pseudonymize
 from tillroll.operators.versions import current_headers
-from tillroll.plans.merge import insert_missing
-from tillroll.sources.schemas import RECEIPTS
+from tillroll.plans.merge import insert_missing, near_ids
 from tillroll.sources.scratch import cached
 from tillroll.sources.warehouse import Warehouse
 
@@ -53,24 +53,27 @@ def _customers_touched(history: DataFrame, staging: DataFrame, salt: str) -> Dat
     A return can take away a first purchase, so their dates are derived afresh from all their
     receipts. A superseded header still proves that its customer exists, but dates nothing.
     """
-    staged = staging.select(*RECEIPTS.names)
-    headers = current_headers(staging).select(*RECEIPTS.names)
-    resent = headers.select("transaction_id", F.lit(True).alias("resent"))
-    known = history.where(is_identified())
-    touched = (
-        known.join(resent, "transaction_id", "left_semi")
-        .unionByName(staged.where(is_identified()))
-        .select("customer_id")
-        .distinct()
-    )
-    their_history = (
-        known.join(resent, "transaction_id", "left")
-        .join(touched, "customer_id", "left_semi")
-        .withColumn("loyalty_card", F.col("loyalty_card") & F.isnull("resent"))
-        .drop("resent")
+
+    def sightings(receipts: DataFrame, current: Column, touched: Column) -> DataFrame:
+        day = F.when(current, card_sale_date()).alias("day")
+        return receipts.where(is_identified()).select("customer_id", day, touched.alias("touched"))
+
+    yes, no = F.lit(True), F.lit(False)
+    resent = staging.select("transaction_id").distinct().withColumn("resent", yes)
+    recent = near_ids(staging, "transaction_id", "transaction_date")
+    checked = history.where(recent).join(resent, "transaction_id", "left")
+    everything = [
+        sightings(history.where(~recent), current=yes, touched=no),
+        sightings(checked, current=F.isnull("resent"), touched=F.isnotnull("resent")),
+        sightings(current_headers(staging), current=yes, touched=yes),
+        sightings(staging, current=no, touched=yes),
+    ]
+    customers = (
+        stack(everything)
+        .groupBy("customer_id")
+        .agg(F.min("day").alias("first_tx_date"), F.bool_or("touched").alias("touched"))
     )
-    mentions = staged.withColumn("loyalty_card", F.lit(False))
-    return customer_members(their_history.unionByName(headers).unionByName(mentions), salt)
+    return customer_members(customers.where("touched"), salt)
 
 
 def merge_customers(

@@ -9,10 +9,10 @@ from tillroll.concurrency import side_by_side
 from tillroll.operators import stack
 from tillroll.sources.csv_records import BAD_SHAPE, LOADED, parse_records
 from tillroll.sources.schemas import SOURCE_TABLES
-from tillroll.sources.scratch import materialize
 from tillroll.sources.warehouse import Release, Warehouse
 
 QUARANTINE = "csv_quarantine"
+LEDGER = "csv_files"
 
 
 def load_outcomes(release: Release) -> DataFrame:
@@ -28,11 +28,19 @@ def load_outcomes(release: Release) -> DataFrame:
 
 
 def _not_yet_loaded(records: DataFrame, release: Release) -> DataFrame:
-    if not release.has(QUARANTINE):
+    if not release.has(LEDGER):
         return records
-    files = records.select("file_name").distinct()
-    seen = load_outcomes(release).join(files, "file_name", "left_semi")
-    return materialize(records.join(seen, ["file_name", "line_no"], "left_anti"), "new_records")
+    loaded = records.join(release.read(LEDGER), "file_name", "left")
+    is_new = F.isnull("last_line") | (F.col("line_no") > F.col("last_line"))
+    return loaded.where(is_new).select(*records.columns)
+
+
+def _update_ledger(release: Release, records: DataFrame) -> None:
+    """Note the last line taken from each file, so that no later run need look at loaded rows."""
+    taken = records.select("file_name", F.col("line_no").alias("last_line"))
+    if release.has(LEDGER):
+        taken = taken.unionByName(release.read(LEDGER))
+    release.replace(LEDGER, taken.groupBy("file_name").agg(F.max("last_line").alias("last_line")))
 
 
 def _load_table(release: Release, records: DataFrame, table: str) -> DataFrame:
@@ -48,14 +56,15 @@ def load_extracts(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Append each record to its typed table or to the quarantine, and return all outcomes so far.
 
     ``lines`` has ``file_name``, ``source_table``, ``line_no`` and ``raw_line``; any other column is
-    kept with the record as part of its origin. Headers and empty lines are skipped, and so are
-    lines that an earlier run has taken. Repeated records on different lines all stay.
+    kept with the record as part of its origin. Headers and empty lines are skipped, and a file
+    is taken up after the last line that an earlier run took. Repeated records all stay.
     """
     with warehouse.publish() as release:
         records = lines.where((F.col("line_no") != 1) & (F.col("raw_line") != ""))
         records = _not_yet_loaded(records, release)
         loads = [partial(_load_table, release, records, table) for table in SOURCE_TABLES]
-        rejected = side_by_side(release.spark, loads)
+        note_files = partial(_update_ledger, release, records)
+        *rejected, _ = side_by_side(release.spark, [*loads, note_files])
         strays = records.where(~F.col("source_table").isin(*SOURCE_TABLES))
         rejected.append(strays.withColumn("reason", F.lit(BAD_SHAPE)))
         release.append(QUARANTINE, stack(rejected))

@@ -10,7 +10,8 @@ from tillroll.functions.exact import line_amount
 from tillroll.operators.star.fact import headed_items
 from tillroll.operators.star.privacy import pseudonymize
 from tillroll.operators.versions import ARRIVAL
-from tillroll.plans.merge import insert_missing, upsert
+from tillroll.plans.layout import store_receipts, with_month
+from tillroll.plans.merge import insert_missing, near_ids, upsert
 from tillroll.sources.schemas import FEED, RECEIPTS
 from tillroll.sources.warehouse import Release, Warehouse
 
@@ -44,14 +45,15 @@ def seed_receipts(history: DataFrame, warehouse: Warehouse) -> None:
     """Store the receipt history as the target of later merges, unless there is one already."""
     with warehouse.publish() as release:
         if not release.has(RECEIPT_TABLE):
-            release.replace(RECEIPT_TABLE, _never_loaded(history), "transaction_date")
+            store_receipts(release, RECEIPT_TABLE, _never_loaded(history), history)
 
 
 def merge_receipts(staged: DataFrame, warehouse: Warehouse) -> None:
     """Replace or insert each staged receipt's latest header, with the load that brought it."""
     with warehouse.publish() as release:
-        headers = staged.select(*RECEIPTS.names, *ARRIVAL)
-        upsert(release, RECEIPT_TABLE, headers, ["transaction_id"], "transaction_date")
+        headers = with_month(staged.select(*RECEIPTS.names, *ARRIVAL))
+        date_column = release.date_column(RECEIPT_TABLE) or "transaction_date"
+        upsert(release, RECEIPT_TABLE, headers, ["transaction_id"], date_column)
 
 
 def merge_actions(merged: DataFrame, history: DataFrame) -> DataFrame:
@@ -61,7 +63,7 @@ def merge_actions(merged: DataFrame, history: DataFrame) -> DataFrame:
     """
     header, was_fed = F.struct(*RECEIPTS.names), F.col("load_timestamp").isNotNull()
     fed = merged.where(was_fed)
-    originals = history.join(fed.select("transaction_id"), "transaction_id", "left_semi")
+    originals = history.where(near_ids(fed, "transaction_id", "transaction_date"))
     action = (
         F.when(F.isnull("original"), "INSERTED")
         .when(F.col("original") == header, "UNCHANGED")
@@ -75,15 +77,19 @@ def merge_actions(merged: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
+def line_fact(receipts: DataFrame, lines: DataFrame, salt: str = "") -> DataFrame:
+    """The history as one row per receipt and item, in the form that the feed is merged into."""
+    rows = headed_items(pseudonymize(receipts, salt), lines)
+    return _never_loaded(rows).select(*_LINE_FACT_COLUMNS)
+
+
 def seed_line_fact(
     receipts: DataFrame, lines: DataFrame, warehouse: Warehouse, salt: str = ""
 ) -> None:
-    """Store the history as one row per receipt and item, unless the fact exists already."""
+    """Store the history's :func:`line_fact` by date, unless there is one already."""
     with warehouse.publish() as release:
         if not release.has(LINE_FACT):
-            rows = headed_items(pseudonymize(receipts, salt), lines)
-            history = _never_loaded(rows).select(*_LINE_FACT_COLUMNS)
-            release.replace(LINE_FACT, history, "transaction_date")
+            release.replace(LINE_FACT, line_fact(receipts, lines, salt), "transaction_date")
 
 
 def apply_staged_lines(release: Release, staged: DataFrame, salt: str = "") -> None:

@@ -1,0 +1,23 @@
+"""Whether a table of receipts gets a folder for each day or for each month."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillroll.functions.calendar import month_start
+from tillroll.sources.warehouse import Release
+
+# Below this, opening a day's file costs more than reading it, and a month is quick to rewrite.
+MIN_RECEIPTS_PER_DAY = 100_000
+
+
+def with_month(receipts: DataFrame) -> DataFrame:
+    """Add ``transaction_month``, which every table from :func:`store_receipts` has."""
+    return receipts.withColumn("transaction_month", month_start("transaction_date"))
+
+
+def store_receipts(release: Release, name: str, rows: DataFrame, history: DataFrame) -> None:
+    """Store one row per receipt of the ``history``: by day if its days are large, else by month."""
+    receipts, days = history.agg(F.count("*"), F.count_distinct("transaction_date")).first()
+    small_days = receipts < MIN_RECEIPTS_PER_DAY * days
+    date_column = "transaction_month" if small_days else "transaction_date"
+    release.replace(name, with_month(rows), date_column)

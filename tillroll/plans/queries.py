@@ -54,8 +54,9 @@ def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_partitioned_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact by date; returns the last quarter's daily totals from its folders alone."""
     data, warehouse = _open(spark, data_dir, "fact")
-    star_schema.write_fact(data, warehouse)
-    return daily_fact_totals(warehouse.read(star_schema.FACT, LAST_QUARTER))
+    fact = incremental.line_fact(data.receipts, data.lines)
+    star_schema.write_fact(fact, warehouse, name=incremental.LINE_FACT)
+    return daily_fact_totals(warehouse.read(incremental.LINE_FACT, LAST_QUARTER))
 
 
 def refresh_marts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.star.exclusions import flag_exclusions, withdraw_rule
+from tillroll.plans.layout import store_receipts
 from tillroll.plans.merge import dates_of
 from tillroll.sources.tables import Sources
 from tillroll.sources.warehouse import Warehouse
@@ -15,7 +16,7 @@ def publish_flagged_receipts(data: Sources, warehouse: Warehouse) -> None:
     """Store every receipt by date with its exclusion flags, and without its customer id."""
     flagged = flag_exclusions(data.receipts.drop("customer_id"), data.stores, data.promotions)
     with warehouse.publish() as release:
-        release.replace(FLAGGED_RECEIPTS, flagged, "transaction_date")
+        store_receipts(release, FLAGGED_RECEIPTS, flagged, data.receipts)
 
 
 def withdraw_exclusion(warehouse: Warehouse, rule: str, table: str = FLAGGED_RECEIPTS) -> DataFrame:
@@ -26,9 +27,9 @@ def withdraw_exclusion(warehouse: Warehouse, rule: str, table: str = FLAGGED_REC
     """
     with warehouse.publish() as release:
         breaking = release.read(table).where(F.array_contains("broken_rules", rule))
-        dates = dates_of(breaking, "transaction_date")
+        dates = dates_of(breaking, release.date_column(table))
         stored = release.read(table, dates)
         reinstated = withdraw_rule(stored.where(F.col("exclusion_reason") == rule), rule)
         if dates:
-            release.replace_dates(table, withdraw_rule(stored, rule), "transaction_date")
+            release.replace_dates(table, withdraw_rule(stored, rule), release.date_column(table))
     return reinstated

@@ -22,9 +22,10 @@ class IntegrityError(RuntimeError):
     """Freshly written tables failed their tests and were not published."""
 
 
-def _history_fact(data: Sources, receipts: DataFrame, salt: str) -> DataFrame:
+def history_fact(data: Sources, salt: str = "") -> DataFrame:
+    """The star schema's fact for the whole sales history."""
     return fact_transactions(
-        receipts, data.lines, data.stores, data.products, data.promotions, salt
+        data.receipts, data.lines, data.stores, data.products, data.promotions, salt
     )
 
 
@@ -67,19 +68,18 @@ def build_star_schema(data: Sources, warehouse: Warehouse, salt: str = "") -> di
     """Publish the star schema if its keys pass their tests, register its views and return it."""
     data.check()
     with warehouse.publish() as release:
-        fact = _history_fact(data, data.receipts, salt)
-        star = write_star(release, fact, data.receipts, data, salt)
+        star = write_star(release, history_fact(data, salt), data.receipts, data, salt)
     register_views(star)
     return star
 
 
 def write_fact(
-    data: Sources, warehouse: Warehouse, period: Period | None = None, salt: str = ""
+    fact: DataFrame, warehouse: Warehouse, period: Period | None = None, name: str = FACT
 ) -> None:
-    """Store the fact by date: all of it, or a ``period`` that then replaces just those dates."""
+    """Store a fact by date: all of it, or a ``period`` that then replaces just those dates."""
     with warehouse.publish() as release:
         if period is None:
-            release.replace(FACT, _history_fact(data, data.receipts, salt), "transaction_date")
+            release.replace(name, fact, "transaction_date")
         else:
-            fact = _history_fact(data, data.receipts.where(period.covers("transaction_date")), salt)
-            release.replace_dates(FACT, fact, "transaction_date", emptied=period)
+            days = fact.where(period.covers("transaction_date"))
+            release.replace_dates(name, days, "transaction_date", emptied=period)

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.calendar import Period, utc_date
+from tillroll.functions.calendar import Period, month_start, utc_date
 from tillroll.operators.feed.volume import hourly_volume_baseline, silent_runs
 from tillroll.plans.merge import upsert
 from tillroll.policy import MIN_SILENT_HOURS, WATCHED_PERIOD
@@ -29,7 +29,7 @@ def monitor_stores(
     record of what was raised: sales that arrive later do not withdraw them.
     """
     runs = silent_runs(hourly_volume_baseline(staging, stores, period, until), min_hours)
-    alerts = runs.withColumn("alert_date", utc_date("run_start"))
+    alerts = runs.withColumn("month", month_start(utc_date("run_start")))
     with warehouse.publish() as release:
-        upsert(release, ALERTS, alerts, ["store_id", "run_start"], "alert_date", F.col("run_end"))
-    return release.read(ALERTS).drop("alert_date")
+        upsert(release, ALERTS, alerts, ["store_id", "run_start"], "month", F.col("run_end"))
+    return release.read(ALERTS).drop("month")

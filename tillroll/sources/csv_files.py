@@ -65,6 +65,6 @@ def read_extract_lines(spark: SparkSession, folder: str) -> DataFrame:
         .agg(F.count("*").alias("lines"), F.max("row").alias("last_row"))
         .withColumns({"shift": lines_so_far - F.col("last_row"), "file_name": file_name})
     )
-    return scanned.join(splits, ["path", "split"]).select(
+    return scanned.join(materialize(splits, "extract_splits"), ["path", "split"]).select(
         "file_name", "source_table", (F.col("row") + F.col("shift")).alias("line_no"), "raw_line"
     )

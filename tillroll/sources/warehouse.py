@@ -63,8 +63,12 @@ class Release:
     def has(self, name: str) -> bool:
         return name in self.tables
 
+    def date_column(self, name: str) -> str | None:
+        """The column by whose dates a table is stored, if there is such a table."""
+        return self.tables[name].date_column if self.has(name) else None
+
     def read(self, name: str, dates: Container[date] | None = None) -> DataFrame:
-        """A table, or some dates of one that is stored by date. No other date is even listed."""
+        """A table, or some values of its :meth:`date_column`. No other date is even listed."""
         if not self.has(name):
             raise LookupError(f"no table {name!r} is published in {self.path}")
         table = self.tables[name]

@@ -1,10 +1,13 @@
-"""Live totals. A load takes back what its receipts counted for so far and adds what they do now."""
+"""Live totals. A load takes back what its receipts counted for so far and adds what they do now.
+
+The totals are a few rows per store and day, whatever the volume, and so are stored by month.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.functions.calendar import hour_number, hour_start, utc_date
+from tillroll.functions.calendar import hour_number, hour_start, month_start, utc_date
 from tillroll.functions.exact import percent, ratio, total
 from tillroll.operators.feed.delays import MICROS_PER_HOUR, delay_micros
 from tillroll.operators.sales.valid import is_sale
@@ -23,7 +26,7 @@ ARRIVAL_LOG = "receipt_arrivals"
 def _store_days(headers: DataFrame) -> DataFrame:
     return (
         headers.where(is_sale())
-        .groupBy("store_id", "transaction_date")
+        .groupBy("store_id", "transaction_date", month_start("transaction_date").alias("month"))
         .agg(
             F.count("*").alias("receipts"),
             total("total_amount").alias("gmv"),
@@ -43,10 +46,10 @@ def apply_daily_gmv(release: Release, load: DataFrame) -> None:
         "status",
         *ARRIVAL,
     )
-    day, measures = "transaction_date", ("receipts", "gmv", "card_receipts")
-    with logged_versions(release, HEADER_LOG, headers, ["transaction_id"], day) as change:
+    keys, measures = ["transaction_id"], ("receipts", "gmv", "card_receipts")
+    with logged_versions(release, HEADER_LOG, headers, keys, "transaction_date") as change:
         before, after = map(_store_days, change)
-        adjust_totals(release, DAILY_TOTALS, before, after, measures, day)
+        adjust_totals(release, DAILY_TOTALS, before, after, measures, "month")
 
 
 def maintain_daily_gmv(
@@ -69,7 +72,7 @@ def read_daily_gmv(warehouse: Warehouse) -> DataFrame:
 
 
 def _store_hours(arrivals: DataFrame) -> DataFrame:
-    return arrivals.groupBy("store_id", "hour_start", "day").agg(
+    return arrivals.groupBy("store_id", "hour_start", month_start("day").alias("month")).agg(
         F.count_if("on_time").alias("receipts"),
         F.count_if(~F.col("on_time")).alias("late_receipts"),
     )
@@ -87,7 +90,7 @@ def apply_hourly_volume(release: Release, load: DataFrame) -> None:
     keys = ["transaction_id", "store_id", "hour_start"]
     with logged_versions(release, ARRIVAL_LOG, arrivals, keys, "day", F.col("on_time")) as change:
         before, after = map(_store_hours, change)
-        adjust_totals(release, HOURLY_VOLUME, before, after, ("receipts", "late_receipts"), "day")
+        adjust_totals(release, HOURLY_VOLUME, before, after, ("receipts", "late_receipts"), "month")
 
 
 def maintain_hourly_volume(
@@ -99,4 +102,4 @@ def maintain_hourly_volume(
 
 def read_hourly_volume(warehouse: Warehouse) -> DataFrame:
     """Punctual and late receipts of each store and hour, as of the last load."""
-    return warehouse.read(HOURLY_VOLUME).drop("day")
+    return warehouse.read(HOURLY_VOLUME).drop("month")
