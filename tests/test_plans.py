@@ -4,8 +4,11 @@ import re
 
 import pytest
 
-from tests.support import started_ahead
+from tests.support import assert_as_defined, started_ahead
 from tillroll.catalog import all_queries
+from tillroll.cli import main
+from tillroll.plans.star_schema import history_fact
+from tillroll.sources.tables import Sources, parquet_sources
 
 QUERIES = {
     name: query
@@ -69,3 +72,16 @@ def test_anonymous_receipts_are_dropped_before_a_shuffle_by_customer(plan_of):
 def test_a_report_reads_each_large_table_once(plan_of, report):
     plan = plan_of(report)
     assert plan.count("/transaction_items.parquet") == plan.count("/pos_transactions.parquet") == 1
+
+
+def test_tables_bucketed_by_receipt_are_joined_in_place(spark, small_dir, tmp_path, warehouse):
+    spark.sql(f"CREATE DATABASE bucketed LOCATION '{tmp_path}/database'")
+    for name, table in parquet_sources(spark, small_dir).all_stored().items():
+        by_receipt = "transaction_id" in table.columns
+        writer = table.write.bucketBy(4, "transaction_id") if by_receipt else table.write
+        writer.saveAsTable(f"bucketed.{name}")
+    fact = history_fact(Sources(lambda name: spark.table(f"bucketed.{name}")))
+    assert "hashpartitioning(transaction_id" not in fact._jdf.queryExecution().simpleString()
+
+    main(f"reports --data catalog:bucketed --warehouse {warehouse.path} --only comp_sales".split())
+    assert_as_defined(warehouse.read("comp_sales"), small_dir, "comp_sales")

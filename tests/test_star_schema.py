@@ -12,11 +12,13 @@ from tillroll.functions.keys import fact_key
 from tillroll.operators.experiments.assignments import assign_promotion
 from tillroll.operators.star import dimensions
 from tillroll.operators.star.integrity import RELATIONS, key_tests
+from tillroll.plans.kpi_scorecard import publish_scorecard
 from tillroll.plans.reinstatement import (
     FLAGGED_RECEIPTS,
     publish_flagged_receipts,
     withdraw_exclusion,
 )
+from tillroll.plans.sales_reports import run_sales_reports
 from tillroll.plans.star_schema import (
     FACT,
     IntegrityError,
@@ -25,7 +27,7 @@ from tillroll.plans.star_schema import (
     register_views,
     write_fact,
 )
-from tillroll.sources.tables import parquet_sources
+from tillroll.sources.tables import Sources, parquet_sources
 from tillroll.sources.warehouse import Warehouse
 
 
@@ -116,6 +118,21 @@ def test_views_over_the_stored_fact_hide_excluded_rows(spark, star, awkward_dir)
         assert_as_defined(spark.sql(f"SELECT * FROM {view}"), awkward_dir, view)
 
 
+def test_reports_and_kpis_from_the_stored_fact_need_no_lines(star, data, awkward_dir, warehouse):
+    lineless = Sources(lambda name: data.table(name).where(F.lit(name != "transaction_items")))
+    names = ["vendor_gmroi", "stockout_gaps"]
+    run_sales_reports(lineless, warehouse, names, fact=star[FACT])
+    publish_scorecard(lineless, warehouse, fact=star[FACT])
+    for name in [*names, "kpi_scorecard"]:
+        assert_as_defined(warehouse.read(name), awkward_dir, name)
+
+
+def test_the_fact_of_a_period_is_that_part_of_the_whole(star, data):
+    period = Period(date(2025, 2, 3), date(2025, 2, 5))
+    part = rows(history_fact(data, period=period))
+    assert part and part == rows(star[FACT].where(period.covers("transaction_date")))
+
+
 def test_key_tests_notice_null_repeated_and_dangling_keys(star):
     damaged = {
         **star,

@@ -77,18 +77,18 @@ def audit(run: Run) -> DataFrame:
     return quality_audit.run_quality_audit(run.data, run.warehouse, run.options.period or HISTORY)
 
 
-@command("--data", "--warehouse", "--only", "--settings")
+@command("--data", "--warehouse", "--only", "--settings", "--star")
 def reports(run: Run) -> DataFrame:
     """Publish the six sales reports, or some of them."""
     names, settings = run.options.only, run.settings.reports
-    return sales_reports.run_sales_reports(run.data, run.warehouse, names, settings)
+    return sales_reports.run_sales_reports(run.data, run.warehouse, names, settings, run.fact)
 
 
-@command("--data", "--warehouse", "--settings")
+@command("--data", "--warehouse", "--settings", "--star")
 def scorecard(run: Run) -> DataFrame:
     """Publish the eight KPIs with their target status and bad-data alerts."""
     targets, excluded = run.settings.targets, run.settings.reports.excluded_stores
-    entries = kpi_scorecard.publish_scorecard(run.data, run.warehouse, targets, excluded)
+    entries = kpi_scorecard.publish_scorecard(run.data, run.warehouse, targets, excluded, run.fact)
     return entries.groupBy("kpi_no", "data_alert").count().orderBy("kpi_no", "data_alert")
 
 
@@ -101,7 +101,7 @@ def build_star(run: Run) -> None:
 @command("--data", "--warehouse", "--period", "--salt-file")
 def write_fact(run: Run) -> None:
     """Store the fact by date, or replace only the dates of a period."""
-    history = star_schema.history_fact(run.data, run.salt)
+    history = star_schema.history_fact(run.data, run.salt, run.options.period)
     star_schema.write_fact(history, run.warehouse, run.options.period)
 
 

@@ -33,7 +33,8 @@ def _folder(meaning: str) -> dict:
 
 OPTIONS = {
     "name": {"choices": list(all_queries()), "metavar": "NAME", "help": "see the list command"},
-    "--data": _folder("the source tables as <table>.parquet, or a warehouse that load-csv filled"),
+    "--data": _folder("source tables: <table>.parquet, a load-csv warehouse or catalog:<database>"),
+    "--star": {"metavar": "DIR", "help": "a build-star warehouse, whose fact saves a large join"},
     "--warehouse": _folder("where the results are published"),
     "--restricted": _folder("where real customer ids are kept, outside the warehouse"),
     "--inbox": _folder("CSV files, as <table>.csv or <table>/<any name>"),
@@ -72,11 +73,18 @@ class Run:
 
     @cached_property
     def data(self) -> Sources:
+        scheme, _, database = self.options.data.partition(":")
+        if scheme == "catalog" and database:
+            return Sources(lambda name: self.spark.table(f"{database}.{name}"))
         loaded = Warehouse(self.spark, self.options.data).current()
         if loaded.tables:
             return Sources(loaded.read)
         return parquet_sources(self.spark, self.options.data, inspect=True)
 
+    @cached_property
+    def fact(self) -> DataFrame | None:
+        return Warehouse(self.spark, self.options.star).read(FACT) if self.options.star else None
+
     @cached_property
     def warehouse(self) -> Warehouse:
         return Warehouse(self.spark, self.options.warehouse)

@@ -15,7 +15,7 @@ from tillroll.sources.scratch import materialize
 
 def by_selling_day() -> WindowSpec:
     """The selling days of one store and item in order, after :func:`with_following_gap`."""
-    return Window.partitionBy("store_id", "item_id").orderBy("day_number")
+    return Window.partitionBy("item_id", "store_id").orderBy("day_number")
 
 
 def with_following_gap(item_days: DataFrame) -> DataFrame:
@@ -127,7 +127,7 @@ def open_stockouts(
     lookback_days: int = LOOKBACK_DAYS,
 ) -> DataFrame:
     """Listed items that a store last sold ``min_gap_days`` or more before ``report_date``."""
-    last_sale = F.max("transaction_date").over(Window.partitionBy("store_id", "item_id"))
+    last_sale = F.max("transaction_date").over(Window.partitionBy("item_id", "store_id"))
     return (
         item_days.withColumn("last_sale", last_sale)
         .withColumn("open_days", F.datediff(report_date, "last_sale"))

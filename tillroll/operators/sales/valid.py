@@ -49,10 +49,17 @@ def sold_lines(sales: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def _by_item_day(rows: DataFrame, units: str, gmv: str) -> DataFrame:
+    return rows.groupBy("store_id", "item_id", "transaction_date").agg(
+        F.sum(units).alias("units"), total(gmv).alias("gmv")
+    )
+
+
 def daily_item_sales(sales: DataFrame, lines: DataFrame) -> DataFrame:
     """``units`` and ``gmv`` for each day on which a store sold an item, in whatever quantity."""
-    return (
-        sold_lines(sales, lines)
-        .groupBy("store_id", "item_id", "transaction_date")
-        .agg(F.sum("units").alias("units"), total("gmv").alias("gmv"))
-    )
+    return _by_item_day(sold_lines(sales, lines), "units", "gmv")
+
+
+def daily_fact_sales(fact: DataFrame) -> DataFrame:
+    """The :func:`daily_item_sales` of fact rows, which carry their header and need no join."""
+    return _by_item_day(fact, "quantity", "line_amount")

@@ -12,7 +12,8 @@ from tillroll.operators.kpis.scorecard import scorecard_entries
 from tillroll.operators.kpis.stores import comp_growth, gmv_per_sqm, stockout_rate
 from tillroll.operators.kpis.targets import DEFAULT_TARGETS, Targets
 from tillroll.operators.kpis.vendors import category_margin, vendor_gmroi
-from tillroll.operators.sales.valid import daily_item_sales, daily_takings, valid_sales
+from tillroll.operators.sales.valid import daily_takings, valid_sales
+from tillroll.plans.item_days import shared_item_days
 from tillroll.policy import EXCLUDED_STORES
 from tillroll.sources.scratch import materialize
 from tillroll.sources.tables import Sources
@@ -26,21 +27,20 @@ def publish_scorecard(
     warehouse: Warehouse,
     targets: Targets = DEFAULT_TARGETS,
     excluded_stores: Collection[str] = EXCLUDED_STORES,
+    fact: DataFrame | None = None,
 ) -> DataFrame:
     """Compute all eight KPIs, publish them in place of the last scorecard, and return it.
 
-    Four KPIs share one pass over the receipts, and three share one join of lines and receipts.
+    Four KPIs share one pass over the receipts, and three share one join of lines and receipts,
+    or one pass over the stored ``fact`` if it is given.
     """
     valid = partial(valid_sales, excluded_stores=excluded_stores)
+    item_days = shared_item_days(data, excluded_stores, fact)
 
     @once
     def takings() -> DataFrame:
         return materialize(daily_takings(data.receipts), "takings")
 
-    @once
-    def item_days() -> DataFrame:
-        return materialize(daily_item_sales(valid(data.receipts), data.lines), "item_days")
-
     kpis = {
         1: lambda: gmv_per_sqm(valid(takings()), data.stores, targets),
         2: lambda: comp_growth(valid(takings()), data.stores, targets, ("month",)),

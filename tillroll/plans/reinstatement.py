@@ -23,7 +23,8 @@ def withdraw_exclusion(warehouse: Warehouse, rule: str, table: str = FLAGGED_REC
     """Drop a rule from the flags of the stored receipts or fact; return the rows it had excluded.
 
     Only flags change, and only the dates on which the rule was broken are rewritten. The rows are
-    returned with their new flags, since a later rule may exclude them still.
+    returned with their new flags, since a later rule may exclude them still. A rebuild judges the
+    sources afresh, so correct the master record that was at fault as well.
     """
     with warehouse.publish() as release:
         breaking = release.read(table).where(F.array_contains("broken_rules", rule))

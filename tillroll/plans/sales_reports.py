@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll import policy
-from tillroll.concurrency import once, side_by_side
+from tillroll.concurrency import side_by_side
 from tillroll.functions.calendar import Period
 from tillroll.functions.exact import total_or_zero
 from tillroll.operators import stack
@@ -17,8 +17,8 @@ from tillroll.operators.inventory.stockouts import stockout_gaps
 from tillroll.operators.loyalty.cohorts import cohort_retention, loyalty_sales
 from tillroll.operators.sales.margins import vendor_gmroi
 from tillroll.operators.sales.stores import comp_sales, store_productivity
-from tillroll.operators.sales.valid import daily_item_sales, valid_sales
-from tillroll.sources.scratch import materialize
+from tillroll.operators.sales.valid import valid_sales
+from tillroll.plans.item_days import shared_item_days
 from tillroll.sources.tables import Sources
 from tillroll.sources.warehouse import Warehouse
 
@@ -52,14 +52,11 @@ class ReportSettings:
 DEFAULT_SETTINGS = ReportSettings()
 
 
-def _reports(data: Sources, settings: ReportSettings) -> dict[str, Callable[[], DataFrame]]:
+def _reports(
+    data: Sources, settings: ReportSettings, fact: DataFrame | None
+) -> dict[str, Callable[[], DataFrame]]:
     sales = valid_sales(data.receipts, settings.excluded_stores)
-
-    @once
-    def item_days() -> DataFrame:
-        # Two reports share the costly join of lines and receipts.
-        return materialize(daily_item_sales(sales, data.lines), "item_days")
-
+    item_days = shared_item_days(data, settings.excluded_stores, fact)
     return {
         "comp_sales": lambda: comp_sales(
             sales, data.stores, settings.compared_period, settings.min_tenure_months
@@ -89,15 +86,17 @@ def run_sales_reports(
     warehouse: Warehouse,
     names: Collection[str] = tuple(CONTROL_COLUMNS),
     settings: ReportSettings = DEFAULT_SETTINGS,
+    fact: DataFrame | None = None,
 ) -> DataFrame:
     """Publish the named reports in place of their last version.
 
-    Returns each one's row count and control total, as read back from the published table.
+    Returns each one's row count and control total, as read back from the published table. The
+    vendor and stock-out reports are cheaper if they are given a stored ``fact`` of the same sales.
     """
     if not names or not set(names) <= set(CONTROL_COLUMNS):
         raise ValueError(f"cannot run {list(names)}; choose from {', '.join(CONTROL_COLUMNS)}")
     data.check()
-    reports = _reports(data, settings)
+    reports = _reports(data, settings, fact)
     with warehouse.publish() as release:
 
         def write(name: str) -> None:

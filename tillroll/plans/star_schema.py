@@ -10,6 +10,7 @@ from tillroll.functions.calendar import Period
 from tillroll.operators.star import dimensions, views
 from tillroll.operators.star.fact import fact_transactions
 from tillroll.operators.star.integrity import RELATIONS, key_tests
+from tillroll.plans.merge import near_ids
 from tillroll.sources.tables import Sources
 from tillroll.sources.warehouse import Release, Warehouse
 
@@ -22,11 +23,14 @@ class IntegrityError(RuntimeError):
     """Freshly written tables failed their tests and were not published."""
 
 
-def history_fact(data: Sources, salt: str = "") -> DataFrame:
-    """The star schema's fact for the whole sales history."""
-    return fact_transactions(
-        data.receipts, data.lines, data.stores, data.products, data.promotions, salt
-    )
+def history_fact(data: Sources, salt: str = "", period: Period | None = None) -> DataFrame:
+    """The star schema's fact for the whole sales history, or for a period of it."""
+    receipts, lines = data.receipts, data.lines
+    if period is not None:
+        receipts = receipts.where(period.covers("transaction_date"))
+        # Lines have no date, so without this all of them would be shuffled.
+        lines = lines.where(near_ids(receipts, "transaction_id", "transaction_date"))
+    return fact_transactions(receipts, lines, data.stores, data.products, data.promotions, salt)
 
 
 def read_star(release: Release) -> dict[str, DataFrame]:

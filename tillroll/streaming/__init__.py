@@ -6,5 +6,5 @@ state store that would grow for ever. Applying a load twice changes nothing, and
 published together, which makes Spark's at-least-once batches exactly-once.
 
 Every job takes ``every``: an interval such as "30 minutes" to keep running, or None to work off
-what has landed and stop.
+what has landed and stop. A job keeps the master tables it started with until it is restarted.
 """
