@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from tests.support import rows
 from tillroll.operators.sales.valid import sold_lines
+from tillroll.operators.star.fact import receipt_items
+from tillroll.sources.schemas import MONEY
+from tillroll.sources.tables import Sources
 
 ROWS = 120_000
 
@@ -28,14 +31,24 @@ def a_third_zero(values: int):
     return F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % values).cast("int")
 
 
-def test_the_lines_of_a_huge_receipt_meet_their_header_in_several_tasks(numbers):
-    lines = numbers.select(
+@pytest.fixture
+def lines(numbers):
+    return numbers.select(
         a_third_zero(100).cast("string").alias("transaction_id"),
         F.md5(F.col("id").cast("string")).alias("item_id"),
         F.lit(1).alias("quantity"),
-        F.lit(1).alias("unit_price"),
+        F.lit(1).cast(MONEY).alias("unit_price"),
         F.lit(False).alias("was_on_promo"),
     )
+
+
+def test_the_items_of_a_huge_receipt_are_summed_in_several_tasks(lines):
+    items = receipt_items(Sources(lambda _: lines).lines_by_receipt)
+    sizes = [size for _, size in rows(items.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == ROWS and max(sizes) < ROWS / 10
+
+
+def test_the_lines_of_a_huge_receipt_meet_their_header_in_several_tasks(numbers, lines):
     receipts = numbers.where("id < 100").selectExpr(
         "string(id) AS transaction_id", "'S1' AS store_id", "DATE '2025-04-01' AS transaction_date"
     )

@@ -158,7 +158,7 @@ def test_receipt_merges_do_not_depend_on_order_or_replays(
 def test_line_merges_do_not_depend_on_order_or_replays(spark, awkward_dir, warehouse):
     data = parquet_sources(spark, awkward_dir)
     for load in loads_out_of_order(data.feed):
-        incremental.seed_line_fact(data.receipts, data.lines, warehouse)
+        incremental.seed_line_fact(data, warehouse)
         incremental.merge_lines(load, warehouse)
     unchecked = ("customer_hash", "payment_method", "unit_price", "was_on_promo", "feed_id")
     merged = warehouse.read(incremental.LINE_FACT).drop(*unchecked)
@@ -178,7 +178,7 @@ def test_a_corrected_date_moves_the_line_and_leaves_other_dates_alone(spark, war
         transaction_items=[line(name) for name in days],
         pos_feed=[fed("moved", "2025-06-05 08:00", transaction_date="2025-06-03")],
     )
-    incremental.seed_line_fact(data.receipts, data.lines, warehouse)
+    incremental.seed_line_fact(data, warehouse)
     untouched = warehouse.read(incremental.LINE_FACT, {date(2025, 6, 2)}).inputFiles()
     incremental.merge_lines(data.feed, warehouse)
     fact = warehouse.read(incremental.LINE_FACT)

@@ -74,13 +74,26 @@ def test_a_report_reads_each_large_table_once(plan_of, report):
     assert plan.count("/transaction_items.parquet") == plan.count("/pos_transactions.parquet") == 1
 
 
+@pytest.mark.parametrize("query", ["fact_transactions", "promo_basket_uplift", "reconcile_gmv"])
+def test_lines_and_receipts_are_each_shuffled_once(plan_of, query):
+    assert plan_of(query).count("Exchange hashpartitioning(transaction_id") == 2
+
+
+@pytest.mark.parametrize(("room", "join"), [(2**30, "ShuffledHashJoin"), (1, "SortMergeJoin")])
+def test_receipts_are_hashed_only_where_they_fit(spark, small_dir, monkeypatch, room, join):
+    monkeypatch.setattr("tillroll.sources.partitioning.MAX_HASHED_BYTES", room)
+    report = QUERIES["vendor_gmroi"](spark, small_dir)
+    assert f"{join} [transaction_id" in report._jdf.queryExecution().simpleString()
+    assert_as_defined(report, small_dir, "vendor_gmroi")
+
+
 def test_tables_bucketed_by_receipt_are_joined_in_place(spark, small_dir, tmp_path, warehouse):
     spark.sql(f"CREATE DATABASE bucketed LOCATION '{tmp_path}/database'")
     for name, table in parquet_sources(spark, small_dir).all_stored().items():
         by_receipt = "transaction_id" in table.columns
         writer = table.write.bucketBy(4, "transaction_id") if by_receipt else table.write
         writer.saveAsTable(f"bucketed.{name}")
-    fact = history_fact(Sources(lambda name: spark.table(f"bucketed.{name}")))
+    fact = history_fact(Sources(lambda name: spark.table(f"bucketed.{name}"), keep_layout=True))
     assert "hashpartitioning(transaction_id" not in fact._jdf.queryExecution().simpleString()
 
     main(f"reports --data catalog:bucketed --warehouse {warehouse.path} --only comp_sales".split())

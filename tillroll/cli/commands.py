@@ -165,7 +165,7 @@ def merge_lines(run: Run) -> None:
 
     With a period, only the loads of those days are read.
     """
-    incremental.seed_line_fact(run.data.receipts, run.data.lines, run.warehouse, run.salt)
+    incremental.seed_line_fact(run.data, run.warehouse, run.salt)
     incremental.merge_lines(run.staged(run.options.period), run.warehouse, run.salt)
 
 

@@ -75,7 +75,7 @@ class Run:
     def data(self) -> Sources:
         scheme, _, database = self.options.data.partition(":")
         if scheme == "catalog" and database:
-            return Sources(lambda name: self.spark.table(f"{database}.{name}"))
+            return Sources(lambda name: self.spark.table(f"{database}.{name}"), keep_layout=True)
         loaded = Warehouse(self.spark, self.options.data).current()
         if loaded.tables:
             return Sources(loaded.read)

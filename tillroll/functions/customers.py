@@ -18,24 +18,16 @@ def is_loyalty_receipt() -> Column:
     return F.col("loyalty_card") & is_identified()
 
 
-def _digest(customer_id: ColumnOrName, salt: str) -> Column:
-    return F.sha2(F.concat(F.lit(salt), customer_id), 256)
-
-
 def customer_hash(customer_id: ColumnOrName = "customer_id", salt: str = "") -> Column:
     """The hex SHA-256 of a customer id, or the unhashed placeholder for an anonymous shopper.
 
     Sequential ids can be recovered from a plain hash by trying them all. A secret ``salt``
     prevents that, and must then be the same in every job whose tables are joined.
     """
-    digest = _digest(customer_id, salt)
+    digest = F.sha2(F.concat(F.lit(salt), customer_id), 256)
     return F.when(is_identified(customer_id), digest).otherwise(ANONYMOUS_CUSTOMER)
 
 
-def customer_key(customer_id: ColumnOrName = "customer_id", salt: str = "") -> Column:
-    """A customer's surrogate key, or the unknown member's for an anonymous shopper.
-
-    It is derived from the :func:`customer_hash`, and so gives away no more than that does.
-    """
-    key = surrogate_key(_digest(customer_id, salt))
-    return F.when(is_identified(customer_id), key).otherwise(UNKNOWN_KEY)
+def customer_key(pseudonym: ColumnOrName = "customer_hash") -> Column:
+    """The surrogate key for a :func:`customer_hash`; the unknown member's for the placeholder."""
+    return F.when(is_identified(pseudonym), surrogate_key(pseudonym)).otherwise(UNKNOWN_KEY)

@@ -4,8 +4,9 @@ Each subject's ``queries`` module applies its operators to a folder of source ta
 chain's default settings.
 
 No operator forces a broadcast. Spark broadcasts a master table when its measured size allows, and
-otherwise shuffles it and splits the partitions of hot keys. Windows run only over rows that are
-already aggregated, so that a window's group is bounded by the calendar or a master table.
+otherwise shuffles it and splits the partitions of hot keys. Receipts and lines always meet in a
+shuffle. Windows run only over rows that are already aggregated, so that a window's group is
+bounded by the calendar or a master table.
 """
 
 from collections.abc import Iterable

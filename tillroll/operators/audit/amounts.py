@@ -12,6 +12,7 @@ from tillroll.operators import stack
 from tillroll.operators.star.exclusions import flag_exclusions
 from tillroll.operators.star.fact import receipt_items
 from tillroll.policy import RETURNED
+from tillroll.sources.partitioning import shuffled
 from tillroll.sources.scratch import materialize
 
 
@@ -67,7 +68,8 @@ def header_line_mismatches(
         }
     )
     return (
-        headers.join(_line_totals(lines), "transaction_id", "full")
+        shuffled(headers)
+        .join(_line_totals(lines), "transaction_id", "full")
         .select(
             "transaction_id",
             "total_amount",
@@ -83,7 +85,8 @@ def header_line_mismatches(
 def compared_receipts(receipts: DataFrame, lines: DataFrame) -> DataFrame:
     """Receipts that have both a total and a ``line_total``, with their ``difference``."""
     return (
-        receipts.join(_line_totals(lines), "transaction_id")
+        shuffled(receipts)
+        .join(_line_totals(lines), "transaction_id")
         .withColumn("difference", _difference())
         .where(F.col("difference").isNotNull())
     )
@@ -150,7 +153,7 @@ def invalid_amounts(receipts: DataFrame, lines: DataFrame) -> DataFrame:
 
     headers = receipts.select("transaction_id", "total_amount")
     bad_total, bad_price = F.col("total_amount") <= 0, F.col("unit_price") <= 0
-    paired = headers.join(lines, "transaction_id").where(bad_total | bad_price)
+    paired = shuffled(headers).join(lines, "transaction_id").where(bad_total | bad_price)
     found = materialize(
         paired.select(*headers.columns, "item_id", "unit_price", "was_on_promo"), "invalid_lines"
     )
@@ -179,7 +182,7 @@ def reconcile_gmv(
     returns = total_or_zero(F.when(returned, charged))
     excluded = total_or_zero(F.when(~returned & F.col("is_excluded"), charged))
     return (
-        flag_exclusions(receipts, stores, promotions)
+        shuffled(flag_exclusions(receipts, stores, promotions))
         .join(contents, "transaction_id", "left")
         .groupBy("store_id", "transaction_date")
         .agg(

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.customers import is_identified
 from tillroll.functions.exact import amount
+from tillroll.sources.partitioning import shuffled
 from tillroll.sources.schemas import RECEIPTS
 
 
@@ -24,7 +25,7 @@ def lookalike_receipts(receipts: DataFrame, lines: DataFrame) -> DataFrame:
     )
     header = [name for name in RECEIPTS.names if name != "transaction_id"]
     return (
-        receipts.join(baskets, "transaction_id")
+        baskets.join(shuffled(receipts), "transaction_id")
         .groupBy("contents", "line_count", *header)
         .agg(
             F.min("transaction_id").alias("first_id"),

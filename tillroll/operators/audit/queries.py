@@ -76,7 +76,7 @@ def invalid_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_gmv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why two reports can show different sales for the same store and day."""
     data = parquet_sources(spark, data_dir)
-    return amounts.reconcile_gmv(data.receipts, data.lines, data.stores, data.promotions)
+    return amounts.reconcile_gmv(data.receipts, data.lines_by_receipt, data.stores, data.promotions)
 
 
 def store_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators import stack
+from tillroll.sources.partitioning import shuffled
 from tillroll.sources.scratch import materialize
 
 MIN_BASKETS = 5
@@ -38,7 +39,7 @@ def _baskets(sales: DataFrame, lines: DataFrame, min_baskets: int) -> DataFrame:
         lines.join(common, "item_id", "left")
         .groupBy("transaction_id")
         .agg(F.collect_set(item).alias("items"), F.collect_set(on_offer).alias("offer"))
-        .join(sales, "transaction_id", "left_semi")
+        .join(shuffled(sales), "transaction_id", "left_semi")
         .withColumn("items", F.sort_array("items"))
     )
     return materialize(baskets, "baskets")

@@ -10,7 +10,8 @@ from tillroll.sources.tables import parquet_sources
 def promo_basket_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which categories sell more when there is an offer in the basket."""
     data = parquet_sources(spark, data_dir)
-    return uplift.promo_basket_uplift(valid_sales(data.receipts), data.lines, data.products)
+    sales = valid_sales(data.receipts)
+    return uplift.promo_basket_uplift(sales, data.lines, data.products, data.gather_receipts)
 
 
 def basket_item_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

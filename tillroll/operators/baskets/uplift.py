@@ -5,26 +5,32 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.exact import line_amount, rounded_ratio
 from tillroll.functions.logic import any_true
+from tillroll.sources.partitioning import shuffled
 
 
-def promo_basket_uplift(sales: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
+def promo_basket_uplift(
+    sales: DataFrame, lines: DataFrame, products: DataFrame, gather_receipts: bool = False
+) -> DataFrame:
     """Per category, spend and units per basket with (``con``) and without (``sin``) an offer.
 
     A basket is promoted if any of its lines is, even one of another category or an unlisted item.
     The ticket is the category's part of the basket, and uplifts compare the rounded means.
+    ``gather_receipts`` saves a shuffle, and is safe unless one receipt is huge.
     """
     categories = products.select("item_id", "category", F.lit(True).alias("listed"))
+    categorized = lines.join(categories, "item_id", "left")
+    if gather_receipts:
+        categorized = categorized.repartition("transaction_id")
     # Reduced to one row per category before the window, however many lines a receipt has.
     portions = (
-        lines.join(categories, "item_id", "left")
-        .groupBy("transaction_id", "category", "listed")
+        categorized.groupBy("transaction_id", "category", "listed")
         .agg(
             F.sum(line_amount()).alias("spend"),
             F.sum("quantity").alias("units"),
             any_true("was_on_promo").alias("promoted"),
         )
         .withColumn("promoted", F.max("promoted").over(Window.partitionBy("transaction_id")))
-        .join(sales, "transaction_id", "left_semi")
+        .join(shuffled(sales), "transaction_id", "left_semi")
         .where("listed")
     )
     means = []

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import month_start
-from tillroll.functions.customers import customer_hash
+from tillroll.operators.star.privacy import pseudonymize
 from tillroll.sources.scratch import cached, materialize
 
 SCORED_MONTH = date(2025, 6, 1)
@@ -89,10 +89,11 @@ def return_scores(
     """
     if month.day != 1:
         raise ValueError(f"{month} is not the first day of a month")
-    customers = materialize(_customers_at(purchases, month, training_months), "customer_pasts")
+    pasts = pseudonymize(_customers_at(purchases, month, training_months), salt)
+    customers = materialize(pasts, "customer_pasts")
     probability = _fitted_probability(customers.where(F.col("cutoff") < month))
     return customers.where(F.col("cutoff") == month).select(
-        customer_hash(salt=salt).alias("customer_hash"),
+        "customer_hash",
         "receipts",
         "last_purchase",
         "came_back",

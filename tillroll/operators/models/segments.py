@@ -5,9 +5,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.customers import customer_hash
 from tillroll.functions.exact import total
 from tillroll.functions.logic import varies
+from tillroll.operators.star.privacy import pseudonymize
 from tillroll.sources.scratch import materialize
 
 Point = list[float]
@@ -62,14 +62,12 @@ def customer_segments(
     The three measures are standardised, the last two as logarithms, so that none dominates. Up to
     ``attempts`` starts are tried until at most ``good_residual`` of the variance is unexplained.
     """
-    customers = materialize(
-        purchases.groupBy("customer_id").agg(
-            F.max("transaction_date").alias("last_purchase"),
-            F.count("*").alias("receipts"),
-            total("total_amount").alias("spend"),
-        ),
-        "customer_totals",
+    totals = purchases.groupBy("customer_id").agg(
+        F.max("transaction_date").alias("last_purchase"),
+        F.count("*").alias("receipts"),
+        total("total_amount").alias("spend"),
     )
+    customers = materialize(pseudonymize(totals, salt), "customer_totals")
     measures = [-F.unix_date("last_purchase"), F.log("receipts"), F.log("spend")]
     count, latest, *moments = customers.agg(
         F.count("*"),
@@ -86,7 +84,7 @@ def customer_segments(
         centres = _centres(customers, point, segments, attempts, good_residual * count * len(point))
         segment = _nearest(point, centres)["segment"]
     return customers.select(
-        customer_hash(salt=salt).alias("customer_hash"),
+        "customer_hash",
         F.datediff(F.lit(latest), "last_purchase").alias("recency_days"),
         "receipts",
         "spend",

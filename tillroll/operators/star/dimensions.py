@@ -7,10 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import month_start
-from tillroll.functions.customers import customer_hash, customer_key, is_identified
+from tillroll.functions.customers import customer_key, is_identified
 from tillroll.functions.keys import UNKNOWN_KEY, date_key, or_unknown, surrogate_key
 from tillroll.operators.experiments.assignments import keyed_assignments
 from tillroll.operators.sales.valid import is_sale
+from tillroll.operators.star.privacy import pseudonymize
 from tillroll.policy import ANONYMOUS_CUSTOMER, UNKNOWN_VENDOR
 
 
@@ -86,23 +87,28 @@ def card_sale_date() -> Column:
     return F.when(F.col("loyalty_card") & is_sale(), F.col("transaction_date"))
 
 
-def customer_members(customers: DataFrame, salt: str = "") -> DataFrame:
-    """The dimension rows, under hashed ids, of customers with their ``first_tx_date``."""
+def first_card_sales(receipts: DataFrame, customer: str = "customer_id") -> DataFrame:
+    """Each identified ``customer``, by id or by hash, with their ``first_tx_date`` if any."""
+    identified = receipts.where(is_identified(customer))
+    return identified.groupBy(customer).agg(F.min(card_sale_date()).alias("first_tx_date"))
+
+
+def customer_members(customers: DataFrame) -> DataFrame:
+    """The dimension rows for a table of ``customer_hash`` and ``first_tx_date``."""
     return customers.select(
-        customer_key(salt=salt).alias("customer_key"),
-        customer_hash(salt=salt).alias("customer_id"),
+        customer_key().alias("customer_key"),
+        F.col("customer_hash").alias("customer_id"),
         F.lit(True).alias("is_identified"),
         "first_tx_date",
         month_start("first_tx_date").alias("cohort_month"),
     )
 
 
-def dim_customer(receipts: DataFrame, salt: str = "") -> DataFrame:
-    """The identified customers, dated by their first sale with a card, and one anonymous member."""
-    customers = (
-        receipts.where(is_identified())
-        .groupBy("customer_id")
-        .agg(F.min(card_sale_date()).alias("first_tx_date"))
-    )
-    members = customer_members(customers, salt)
+def with_anonymous_member(members: DataFrame) -> DataFrame:
+    """Complete the :func:`customer_members` with the one to which all anonymous sales point."""
     return _with_unknown_member(members, customer_id=ANONYMOUS_CUSTOMER, is_identified=False)
+
+
+def dim_customer(receipts: DataFrame, salt: str = "") -> DataFrame:
+    """The customers under their hashed ids, dated by their first sale with a card."""
+    return with_anonymous_member(customer_members(pseudonymize(first_card_sales(receipts), salt)))

@@ -14,6 +14,8 @@ from tillroll.functions.logic import any_true
 from tillroll.operators.experiments.assignments import with_promotion
 from tillroll.operators.star.dimensions import with_key
 from tillroll.operators.star.exclusions import with_exclusions
+from tillroll.operators.star.privacy import pseudonymize
+from tillroll.sources.partitioning import shuffled
 
 FACT_COLUMNS = (
     "transaction_key",
@@ -53,21 +55,17 @@ def receipt_items(lines: DataFrame) -> DataFrame:
 
 def headed_items(headers: DataFrame, lines: DataFrame) -> DataFrame:
     """The :func:`receipt_items` that have a header, each with all of its columns."""
-    # Both sides grow with the sales and are far larger in memory than on disk, which is what Spark
-    # would go by when it considers a broadcast.
-    return receipt_items(lines).join(headers.hint("merge"), "transaction_id")
+    return receipt_items(lines).join(shuffled(headers), "transaction_id")
 
 
-def with_header_keys(
-    rows: DataFrame, stores: DataFrame, promotions: DataFrame, salt: str = ""
-) -> DataFrame:
-    """Add the keys and audit flags that follow from a receipt's header."""
+def with_header_keys(rows: DataFrame, stores: DataFrame, promotions: DataFrame) -> DataFrame:
+    """Add the keys and audit flags that follow from a pseudonymized header."""
     flagged = with_exclusions(with_promotion(rows, promotions), stores)
     return with_key(flagged, stores, "store_id", "store_key").withColumns(
         {
             "date_key": date_key("transaction_date"),
-            "customer_key": customer_key(salt=salt),
-            "is_identified_customer": is_identified(),
+            "customer_key": customer_key(),
+            "is_identified_customer": is_identified("customer_hash"),
         }
     )
 
@@ -87,5 +85,6 @@ def fact_transactions(
     salt: str = "",
 ) -> DataFrame:
     """The fact rows of all receipts that have lines, of any status, with exclusions flagged."""
-    items = headed_items(with_header_keys(receipts, stores, promotions, salt), lines)
+    headers = with_header_keys(pseudonymize(receipts, salt), stores, promotions)
+    items = headed_items(headers, lines)
     return with_item_keys(items, products).select(*FACT_COLUMNS, *TRACE_COLUMNS)

@@ -10,7 +10,7 @@ from tillroll.operators.star.dimensions import card_sale_date, customer_members,
 from tillroll.operators.star.privacy import customer_mapping, pseudonymize
 from tillroll.operators.versions import current_headers
 from tillroll.plans.merge import insert_missing, near_ids
-from tillroll.sources.scratch import cached
+from tillroll.sources.scratch import materialize
 from tillroll.sources.warehouse import Warehouse
 
 MAPPING = "customer_mapping"
@@ -73,7 +73,7 @@ def _customers_touched(history: DataFrame, staging: DataFrame, salt: str) -> Dat
         .groupBy("customer_id")
         .agg(F.min("day").alias("first_tx_date"), F.bool_or("touched").alias("touched"))
     )
-    return customer_members(customers.where("touched"), salt)
+    return customer_members(pseudonymize(customers.where("touched"), salt))
 
 
 def merge_customers(
@@ -90,10 +90,11 @@ def merge_customers(
     _extend_mapping(staging, restricted, warehouse, salt)
     with warehouse.publish() as release:
         stored = release.read(DIMENSION)
-        with cached(_customers_touched(history, staging, salt).subtract(stored)) as changed:
-            if not changed.isEmpty():
-                kept = stored.join(changed.select("customer_id"), "customer_id", "left_anti")
-                release.replace(DIMENSION, changed.unionByName(kept))
+        touched = _customers_touched(history, staging, salt)
+        changed = materialize(touched.subtract(stored), "changed_customers")
+        if not changed.isEmpty():
+            kept = stored.join(changed.select("customer_id"), "customer_id", "left_anti")
+            release.replace(DIMENSION, changed.unionByName(kept))
 
 
 def customer_changes(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -67,5 +67,5 @@ def load_extracts(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
         *rejected, _ = side_by_side(release.spark, [*loads, note_files])
         strays = records.where(~F.col("source_table").isin(*SOURCE_TABLES))
         rejected.append(strays.withColumn("reason", F.lit(BAD_SHAPE)))
-        release.append(QUARANTINE, stack(rejected))
+        release.append(QUARANTINE, stack(rejected).hint("rebalance"))
     return load_outcomes(release)

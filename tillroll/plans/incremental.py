@@ -12,7 +12,9 @@ from tillroll.operators.star.privacy import pseudonymize
 from tillroll.operators.versions import ARRIVAL
 from tillroll.plans.layout import store_receipts, with_month
 from tillroll.plans.merge import insert_missing, near_ids, upsert
+from tillroll.sources.partitioning import shuffled
 from tillroll.sources.schemas import FEED, RECEIPTS
+from tillroll.sources.tables import Sources
 from tillroll.sources.warehouse import Release, Warehouse
 
 RECEIPT_TABLE = "receipts"
@@ -63,33 +65,30 @@ def merge_actions(merged: DataFrame, history: DataFrame) -> DataFrame:
     """
     header, was_fed = F.struct(*RECEIPTS.names), F.col("load_timestamp").isNotNull()
     fed = merged.where(was_fed)
-    originals = history.where(near_ids(fed, "transaction_id", "transaction_date"))
+    recent = history.where(near_ids(fed, "transaction_id", "transaction_date"))
+    originals = recent.select("transaction_id", header.alias("original"))
     action = (
         F.when(F.isnull("original"), "INSERTED")
         .when(F.col("original") == header, "UNCHANGED")
         .otherwise("UPDATED")
     )
-    compared = fed.join(
-        originals.select("transaction_id", header.alias("original")), "transaction_id", "left"
-    )
+    compared = fed.join(shuffled(originals), "transaction_id", "left")
     return compared.select(*RECEIPTS.names, action.alias("merge_action")).unionByName(
         merged.where(~was_fed).select(*RECEIPTS.names, F.lit("UNCHANGED").alias("merge_action"))
     )
 
 
-def line_fact(receipts: DataFrame, lines: DataFrame, salt: str = "") -> DataFrame:
+def line_fact(data: Sources, salt: str = "") -> DataFrame:
     """The history as one row per receipt and item, in the form that the feed is merged into."""
-    rows = headed_items(pseudonymize(receipts, salt), lines)
+    rows = headed_items(pseudonymize(data.receipts, salt), data.lines_by_receipt)
     return _never_loaded(rows).select(*_LINE_FACT_COLUMNS)
 
 
-def seed_line_fact(
-    receipts: DataFrame, lines: DataFrame, warehouse: Warehouse, salt: str = ""
-) -> None:
+def seed_line_fact(data: Sources, warehouse: Warehouse, salt: str = "") -> None:
     """Store the history's :func:`line_fact` by date, unless there is one already."""
     with warehouse.publish() as release:
         if not release.has(LINE_FACT):
-            release.replace(LINE_FACT, line_fact(receipts, lines, salt), "transaction_date")
+            release.replace(LINE_FACT, line_fact(data, salt), "transaction_date")
 
 
 def apply_staged_lines(release: Release, staged: DataFrame, salt: str = "") -> None:

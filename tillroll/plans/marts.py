@@ -10,6 +10,12 @@ from tillroll.functions.exact import line_amount, total
 from tillroll.functions.logic import is_true
 from tillroll.operators.feed.checks import STAGING_TESTS, with_staging_failure
 from tillroll.operators.feed.settlement import settled_sales
+from tillroll.operators.star.dimensions import (
+    customer_members,
+    dim_date,
+    first_card_sales,
+    with_anonymous_member,
+)
 from tillroll.operators.star.fact import (
     FACT_COLUMNS,
     TRACE_COLUMNS,
@@ -19,7 +25,7 @@ from tillroll.operators.star.fact import (
 from tillroll.operators.star.privacy import pseudonymize
 from tillroll.operators.versions import ARRIVAL, arrival_order, newest
 from tillroll.plans.star_schema import FACT, IntegrityError, write_star
-from tillroll.sources.scratch import cached
+from tillroll.sources.scratch import materialize
 from tillroll.sources.tables import Sources
 from tillroll.sources.warehouse import Warehouse
 
@@ -37,10 +43,8 @@ def _test_results(tested: DataFrame) -> DataFrame:
     return counts.unpivot("tested_rows", None, "test_name", "failures")
 
 
-def _staged_fact(passed: DataFrame, data: Sources, salt: str) -> DataFrame:
-    keyed = with_item_keys(
-        with_header_keys(passed, data.stores, data.promotions, salt), data.products
-    )
+def _staged_fact(passed: DataFrame, data: Sources) -> DataFrame:
+    keyed = with_item_keys(with_header_keys(passed, data.stores, data.promotions), data.products)
     measures = {
         "quantity": F.col("quantity").cast("long"),
         "line_amount": line_amount(),
@@ -85,20 +89,19 @@ def refresh_marts(
     fails. All tables appear together. If more than ``max_quarantined_share`` of the lines fail, or
     a key test does, or the job is stopped, the last published ones stay in force.
     """
-    latest = newest(staging, ["transaction_id", "item_id"])
-    with (
-        warehouse.publish() as release,
-        cached(with_staging_failure(latest, data.stores, data.products)) as tested,
-    ):
-        failing, passed = tested.where(~F.isnull("reason")), tested.where(F.isnull("reason"))
+    latest = pseudonymize(newest(staging, ["transaction_id", "item_id"]), salt)
+    tested = materialize(with_staging_failure(latest, data.stores, data.products), "tested_lines")
+    failing, passed = tested.where(F.isnotnull("reason")), tested.where(F.isnull("reason"))
+    customers = with_anonymous_member(customer_members(first_card_sales(passed, "customer_hash")))
+    with warehouse.publish() as release:
         release.replace_all(
-            {QUARANTINE: pseudonymize(failing, salt), TEST_RESULTS: _test_results(tested)}
+            {QUARANTINE: failing.hint("rebalance"), TEST_RESULTS: _test_results(tested)}
         )
         results = release.read(TEST_RESULTS).collect()
         failures, rows = sum(result.failures for result in results), results[0].tested_rows
         if failures > max_quarantined_share * rows:
             raise IntegrityError(f"{failures} of {rows} staged lines failed their tests")
-        star = write_star(release, _staged_fact(passed, data, salt), passed, data, salt)
+        star = write_star(release, _staged_fact(passed, data), dim_date(passed), customers, data)
         release.replace(DAILY_REPORT, daily_store_report(star[FACT]))
     return release.read(DAILY_REPORT)
 

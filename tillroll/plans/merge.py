@@ -52,7 +52,7 @@ def _matching(stored: DataFrame, load: DataFrame, on: Sequence[str], date_column
 def insert_missing(release: Release, name: str, rows: DataFrame, keys: Sequence[str]) -> None:
     """Append the rows whose key the table does not hold yet. ``rows`` has each key once."""
     if release.has(name):
-        rows = rows.join(release.read(name), list(keys), "left_anti")
+        rows = rows.join(release.read(name), list(keys), "left_anti").hint("rebalance")
     release.append(name, rows)
 
 
@@ -131,7 +131,8 @@ def logged_versions(
             stored = known.select(F.struct(*keys, version.alias("version")).alias("stored"))
             no_news = [F.col(key).eqNullSafe(F.col("stored")[key]) for key in keys]
             no_news.append(version <= F.col("stored.version"))
-            added = release.append(name, incoming.join(stored, no_news, "left_anti"))
+            news = incoming.join(stored, no_news, "left_anti")
+            added = release.append(name, news.hint("rebalance"))
             before = known.join(added.select(keys[0]), keys[0], "left_semi")
             yield before, newest(before.unionByName(added), keys, version)
 

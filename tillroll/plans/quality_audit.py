@@ -65,8 +65,11 @@ def _finding(check: str, offenders: DataFrame) -> DataFrame:
 def run_quality_audit(data: Sources, warehouse: Warehouse, period: Period = HISTORY) -> DataFrame:
     """Publish each check's rows as ``audit_<check>``, and the findings, which are also returned."""
     with warehouse.publish() as release:
-        offenders = offending_rows(data, period)
-        release.replace_all({f"audit_{check}": rows for check, rows in offenders.items()})
+        tables = {}
+        for check, rows in offending_rows(data, period).items():
+            # Most receipts lack a customer. The rare defects would leave a tiny file per task.
+            tables[f"audit_{check}"] = rows if check == "completeness" else rows.hint("rebalance")
+        release.replace_all(tables)
         findings = stack(_finding(check, release.read(f"audit_{check}")) for check in ACTIONS)
         release.replace(FINDINGS, findings)
     return release.read(FINDINGS)

@@ -54,7 +54,7 @@ def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_partitioned_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact by date; returns the last quarter's daily totals from its folders alone."""
     data, warehouse = _open(spark, data_dir, "fact")
-    fact = incremental.line_fact(data.receipts, data.lines)
+    fact = incremental.line_fact(data)
     star_schema.write_fact(fact, warehouse, name=incremental.LINE_FACT)
     return daily_fact_totals(warehouse.read(incremental.LINE_FACT, LAST_QUARTER))
 
@@ -76,7 +76,7 @@ def merge_staged_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed into the stored line-level fact, and return that fact."""
     data, warehouse = _open(spark, data_dir, "lines")
-    incremental.seed_line_fact(data.receipts, data.lines, warehouse)
+    incremental.seed_line_fact(data, warehouse)
     incremental.merge_lines(data.feed, warehouse)
     return warehouse.read(incremental.LINE_FACT).select(
         "transaction_id",

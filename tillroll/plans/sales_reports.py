@@ -77,7 +77,9 @@ def _reports(
         "stockout_gaps": lambda: stockout_gaps(
             item_days(), data.products, settings.min_gap_days, settings.lookback_days
         ),
-        "promo_basket_uplift": lambda: promo_basket_uplift(sales, data.lines, data.products),
+        "promo_basket_uplift": lambda: promo_basket_uplift(
+            sales, data.lines, data.products, data.gather_receipts
+        ),
     }
 
 

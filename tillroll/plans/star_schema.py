@@ -25,11 +25,12 @@ class IntegrityError(RuntimeError):
 
 def history_fact(data: Sources, salt: str = "", period: Period | None = None) -> DataFrame:
     """The star schema's fact for the whole sales history, or for a period of it."""
-    receipts, lines = data.receipts, data.lines
-    if period is not None:
-        receipts = receipts.where(period.covers("transaction_date"))
+    if period is None:
+        receipts, lines = data.receipts, data.lines_by_receipt
+    else:
+        receipts = data.receipts.where(period.covers("transaction_date"))
         # Lines have no date, so without this all of them would be shuffled.
-        lines = lines.where(near_ids(receipts, "transaction_id", "transaction_date"))
+        lines = data.lines.where(near_ids(receipts, "transaction_id", "transaction_date"))
     return fact_transactions(receipts, lines, data.stores, data.products, data.promotions, salt)
 
 
@@ -39,16 +40,16 @@ def read_star(release: Release) -> dict[str, DataFrame]:
 
 
 def write_star(
-    release: Release, fact: DataFrame, receipts: DataFrame, data: Sources, salt: str = ""
+    release: Release, fact: DataFrame, calendar: DataFrame, customers: DataFrame, data: Sources
 ) -> dict[str, DataFrame]:
     """Write a fact by date with its six dimensions, test their keys, and return them as written.
 
-    The calendar and the customers are taken from ``receipts``.
+    The dimensions other than the ``calendar`` and the ``customers`` come from the master tables.
     """
     tables = {
-        "dim_date": dimensions.dim_date(receipts),
+        "dim_date": calendar,
         "dim_store": dimensions.dim_store(data.stores),
-        "dim_customer": dimensions.dim_customer(receipts, salt),
+        "dim_customer": customers,
         "dim_product": dimensions.dim_product(data.products, data.vendors),
         "dim_promotion": dimensions.dim_promotion(data.promotions),
         "dim_vendor": dimensions.dim_vendor(data.vendors),
@@ -71,8 +72,10 @@ def register_views(star: dict[str, DataFrame]) -> None:
 def build_star_schema(data: Sources, warehouse: Warehouse, salt: str = "") -> dict[str, DataFrame]:
     """Publish the star schema if its keys pass their tests, register its views and return it."""
     data.check()
+    calendar = dimensions.dim_date(data.receipts)
+    customers = dimensions.dim_customer(data.receipts, salt)
     with warehouse.publish() as release:
-        star = write_star(release, history_fact(data, salt), data.receipts, data, salt)
+        star = write_star(release, history_fact(data, salt), calendar, customers, data)
     register_views(star)
     return star
 

@@ -32,6 +32,8 @@ def local_session(
         "spark.driver.memory": memory,
         # Batch work gains more from throughput than from short pauses.
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:MetaspaceSize=512m",
+        # Parquet has checksums of its own, so local files need no second file for them.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.codegen.cache.maxEntries": "1000",
         "spark.sql.shuffle.partitions": str(cores),

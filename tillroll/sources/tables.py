@@ -1,10 +1,11 @@
 """The input tables that the jobs work on."""
 
 from collections.abc import Callable
-from functools import cache
+from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.sources.partitioning import has_hot_receipt
 from tillroll.sources.schemas import ALL_TABLES, SOURCE_TABLES, check_schema
 
 
@@ -13,11 +14,13 @@ class Sources:
 
     ``read`` maps a table name to a DataFrame, so the tables can live anywhere: pass
     ``spark.table`` for a catalog, ``Warehouse.read`` for loaded extracts, or use
-    :func:`parquet_sources`.
+    :func:`parquet_sources`. With ``keep_layout`` the lines are never repartitioned ahead of need,
+    which suits tables that are bucketed by receipt.
     """
 
-    def __init__(self, read: Callable[[str], DataFrame]):
+    def __init__(self, read: Callable[[str], DataFrame], keep_layout: bool = False):
         self._read = cache(read)
+        self._keep_layout = keep_layout
 
     def stored(self, name: str) -> DataFrame:
         """A table with all the columns it has, declared or not."""
@@ -46,6 +49,20 @@ class Sources:
     def lines(self) -> DataFrame:
         return self.table("transaction_items")
 
+    @cached_property
+    def gather_receipts(self) -> bool:
+        """Whether to bring each receipt's lines together before anything is summed.
+
+        The sums within a receipt and its join then share one shuffle. If a receipt is hot, the
+        lines are instead summed where they lie, at the price of a second shuffle.
+        """
+        return not (self._keep_layout or has_hot_receipt(self.lines))
+
+    @property
+    def lines_by_receipt(self) -> DataFrame:
+        """The lines, partitioned by receipt if :attr:`gather_receipts` says so."""
+        return self.lines.repartition("transaction_id") if self.gather_receipts else self.lines
+
     @property
     def stores(self) -> DataFrame:
         return self.table("stores")
