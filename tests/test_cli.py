@@ -10,15 +10,26 @@ from tillroll.catalog import all_queries
 from tillroll.cli import main
 from tillroll.functions.calendar import Period
 from tillroll.settings import Settings, load_settings
+from tillroll.sources.schemas import PRODUCTS, RECEIPTS, STORES, VENDORS
 from tillroll.sources.warehouse import Warehouse
 
 # A chain of one store, made up for the tests.
 EXTRACTS = {
-    "pos_transactions": "T1,4/1/2025,S1,C1,True,30,CASH,COMPLETED\nT2,4/2/2025,S1,,False,0,,\nT3",
-    "transaction_items": "T1,I1,1,10,False\nT1,I2,2,10,True\nT2,I1,1,0,False",
-    "stores": "S1,Centre,North,Town,EXPRESS,10,2020-01-01,East",
-    "products": "I1,Bread,Own,Alimentos,Food,8,V1",
-    "vendor_master": "V1,Acme,North,A,true",
+    "transactions": [
+        ",".join(RECEIPTS.names),
+        "T1,4/1/2025,S1,C1,True,30,CASH,COMPLETED",
+        "T2,4/2/2025,S1,,False,0,,",
+        "T3",
+    ],
+    "transaction_items": [
+        "position,item_id,transaction_id,quantity,unit_price,was_on_promo",
+        "1,I1,T1,1,10,False",
+        "2,I2,T1,2,10,True",
+        "1,I1,T2,1,0,False",
+    ],
+    "stores": [",".join(STORES.names), "S1,Centre,North,Town,EXPRESS,10,2020-01-01,East"],
+    "products": [",".join(PRODUCTS.names), "I1,Bread,Own,Alimentos,Food,8,V1"],
+    "vendors": [",".join(VENDORS.names), "V1,Acme,North,A,true"],
 }
 
 
@@ -83,7 +94,7 @@ def test_extracts_become_reports_and_catalog_views(spark, tmp_path, warehouse):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     for table, records in EXTRACTS.items():
-        (inbox / f"{table}.csv").write_text(f"header\n{records}\n")
+        (inbox / f"{table}.csv").write_text("\n".join(records))
     places = f"--data {tmp_path}/sources --warehouse {warehouse.path}"
     publish = f"publish-views --warehouse {warehouse.path} --database dashboards"
     spark.sql(f"CREATE DATABASE dashboards LOCATION '{tmp_path}/database'")

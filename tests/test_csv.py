@@ -9,7 +9,7 @@ import pytest
 from tests.csv_rules import expected_outcome
 from tests.support import rows
 from tillroll.plans.extracts import QUARANTINE, load_extracts
-from tillroll.sources.csv_files import read_csv, read_extract_lines
+from tillroll.sources.csv_files import header_layouts, read_csv, read_extract_lines
 from tillroll.sources.csv_records import parse_records
 from tillroll.sources.schemas import SOURCE_TABLES, SchemaError
 from tillroll.sources.tables import Sources
@@ -80,6 +80,11 @@ def test_files_with_different_headers_are_refused(spark, tmp_path):
     (tmp_path / "b.csv").write_text("vendor_name,vendor_id,country,tier,is_shared_catalog\n,V,,,\n")
     with pytest.raises(Exception, match=r"[ab]\.csv"):
         read_csv(spark, str(tmp_path), "vendor_master").collect()
+    (tmp_path / "inbox/vendors").mkdir(parents=True)
+    for name in ("a.csv", "b.csv"):
+        (tmp_path / "inbox/vendors" / name).write_text((tmp_path / name).read_text())
+    with pytest.raises(SchemaError, match="vendor_master: some files begin"):
+        header_layouts(read_extract_lines(spark, str(tmp_path / "inbox")))
 
 
 def test_lines_keep_their_numbers_when_a_file_is_split(spark, tmp_path):

@@ -92,6 +92,15 @@ def test_staging_holds_each_landed_row_once_even_from_a_backdated_file(
     assert rows(landing.read_staging(spark, staging)) == rows(feed)
 
 
+def test_a_row_without_a_load_time_is_stamped_with_its_files(spark, zone, tmp_path):
+    sold, landed = "2025-07-01 10:00", utc("2025-07-01 11:30")
+    file = zone.land([fed("stamped", sold), fed("unstamped", sold, load_timestamp=None)])
+    os.utime(file, (0, landed.timestamp()))
+    zone.run(landing.ingest_landing, tmp_path / "staging")
+    staged = landing.read_staging(spark, tmp_path / "staging")
+    assert rows(staged, "load_timestamp") == [(utc(sold),), (landed,)]
+
+
 def test_a_running_stream_picks_up_files_at_its_interval(spark, zone, tmp_path):
     staging = tmp_path / "staging"
     query = landing.ingest_landing(landing.read_landing(spark, zone.folder), staging, "1 second")

@@ -24,7 +24,7 @@ from tillroll.plans import (
     store_monitor,
 )
 from tillroll.policy import HISTORY
-from tillroll.sources.csv_files import read_extract_lines
+from tillroll.sources.csv_files import header_layouts, read_extract_lines
 from tillroll.streaming import fact, landing, monitors, totals
 
 Job = Callable[[Run], DataFrame | None]
@@ -62,9 +62,12 @@ def query(run: Run) -> DataFrame:
 
 @command("--inbox", "--warehouse")
 def load_csv(run: Run) -> DataFrame:
-    """Load new CSV extracts into the six typed tables, and quarantine bad records."""
+    """Load new CSV extracts into the six typed tables, and quarantine bad records.
+
+    Columns are matched by each table's header. They may be in any order; extra ones are ignored.
+    """
     lines = read_extract_lines(run.spark, run.options.inbox)
-    outcomes = extracts.load_extracts(lines, run.warehouse)
+    outcomes = extracts.load_extracts(lines, run.warehouse, header_layouts(lines))
     return outcomes.groupBy("outcome", "source_table").count().orderBy("outcome", "source_table")
 
 

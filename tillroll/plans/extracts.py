@@ -1,5 +1,6 @@
 """Loading CSV extracts into the six typed source tables."""
 
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -43,26 +44,34 @@ def _update_ledger(release: Release, records: DataFrame) -> None:
     release.replace(LEDGER, taken.groupBy("file_name").agg(F.max("last_line").alias("last_line")))
 
 
-def _load_table(release: Release, records: DataFrame, table: str) -> DataFrame:
+def _load_table(
+    release: Release, records: DataFrame, table: str, layout: Sequence[str] | None
+) -> DataFrame:
     """Append the sound records of one table, and return the others with their ``reason``."""
     origin = [name for name in records.columns if name not in ("source_table", "raw_line")]
-    parsed = parse_records(records.where(F.col("source_table") == table), table)
+    parsed = parse_records(records.where(F.col("source_table") == table), table, layout)
     sound = F.col("outcome") == LOADED
     release.append(table, parsed.where(sound).select(*SOURCE_TABLES[table].names, *origin))
     return parsed.where(~sound).select(*records.columns, F.col("outcome").alias("reason"))
 
 
-def load_extracts(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
+def load_extracts(
+    lines: DataFrame, warehouse: Warehouse, layouts: Mapping[str, Sequence[str]] | None = None
+) -> DataFrame:
     """Append each record to its typed table or to the quarantine, and return all outcomes so far.
 
     ``lines`` has ``file_name``, ``source_table``, ``line_no`` and ``raw_line``; any other column is
     kept with the record as part of its origin. Headers and empty lines are skipped, and a file
     is taken up after the last line that an earlier run took. Repeated records all stay.
+    ``layouts`` names the fields of tables whose records are not in the declared order.
     """
     with warehouse.publish() as release:
         records = lines.where((F.col("line_no") != 1) & (F.col("raw_line") != ""))
         records = _not_yet_loaded(records, release)
-        loads = [partial(_load_table, release, records, table) for table in SOURCE_TABLES]
+        loads = [
+            partial(_load_table, release, records, table, (layouts or {}).get(table))
+            for table in SOURCE_TABLES
+        ]
         note_files = partial(_update_ledger, release, records)
         *rejected, _ = side_by_side(release.spark, [*loads, note_files])
         strays = records.where(~F.col("source_table").isin(*SOURCE_TABLES))

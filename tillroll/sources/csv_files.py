@@ -8,9 +8,12 @@ from pyspark.sql.types import StructField, StructType
 
 from tillroll.sources.csv_records import LOADED, parse_records
 from tillroll.sources.folders import Folder
-from tillroll.sources.schemas import SOURCE_TABLES, TEXT
+from tillroll.sources.schemas import SOURCE_TABLES, TEXT, SchemaError
 from tillroll.sources.scratch import materialize
 
+# Shorter names under which two of the tables are also delivered.
+TABLE_ALIASES = {"transactions": "pos_transactions", "vendors": "vendor_master"}
+
 # Unicode reserves this pair for internal use. As the separator, it leaves each record in one piece.
 _NO_SEPARATOR = "\ufdd0\ufdd1"
 
@@ -54,7 +57,7 @@ def read_extract_lines(spark: SparkSession, folder: str) -> DataFrame:
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("row"),
             F.col("value").alias("raw_line"),
-        ),
+        ).replace(TABLE_ALIASES, subset="source_table"),
         "extract_lines",
     )
     readable = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
@@ -68,3 +71,15 @@ def read_extract_lines(spark: SparkSession, folder: str) -> DataFrame:
     return scanned.join(materialize(splits, "extract_splits"), ["path", "split"]).select(
         "file_name", "source_table", (F.col("row") + F.col("shift")).alias("line_no"), "raw_line"
     )
+
+
+def header_layouts(lines: DataFrame) -> dict[str, list[str]]:
+    """The column names in the headers of each source table's files, which must all agree."""
+    headers = lines.where((F.col("line_no") == 1) & F.col("source_table").isin(*SOURCE_TABLES))
+    extremes = headers.groupBy("source_table").agg(F.min("raw_line"), F.max("raw_line"))
+    layouts = {}
+    for table, header, other in extremes.collect():
+        if header != other:
+            raise SchemaError(f"{table}: some files begin {header!r} and others {other!r}")
+        layouts[table] = next(csv.reader([header]))
+    return layouts

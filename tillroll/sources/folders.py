@@ -25,6 +25,11 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(folder))
 
+    def last_name(self, pattern: str) -> str | None:
+        """The name that sorts last among the entries matching a glob, without fetching the rest."""
+        matches = self._fs.globStatus(self._at(pattern))
+        return matches[-1].getPath().getName() if matches else None
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._at(name))

@@ -167,12 +167,12 @@ class Warehouse:
         self.path = self._root.path
 
     def _latest(self) -> tuple[int, dict[str, StoredTable]]:
-        files = [name for name in self._root.names(_RELEASES) if name.endswith(".json")]
-        if not files:
+        file = self._root.last_name(f"{_RELEASES}/*.json")
+        if file is None:
             return 0, {}
-        listed = json.loads(self._root.read_text(f"{_RELEASES}/{files[-1]}"))
+        listed = json.loads(self._root.read_text(f"{_RELEASES}/{file}"))
         tables = {name: StoredTable(**table) for name, table in listed.items()}
-        return int(files[-1].removesuffix(".json")), tables
+        return int(file.removesuffix(".json")), tables
 
     def current(self) -> Release:
         """The tables as last published. They stay readable while later releases appear."""

@@ -3,6 +3,7 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import DateType, StructField, StructType
 
@@ -13,12 +14,17 @@ from tillroll.sources.warehouse import Release, Warehouse
 
 
 def read_landing(spark: SparkSession, landing: str, files_per_load: int | None = None) -> DataFrame:
-    """The landed Parquet files as a stream. ``files_per_load`` spreads a backlog over loads."""
+    """The landed Parquet files as a stream. ``files_per_load`` spreads a backlog over loads.
+
+    A row without a ``load_timestamp`` gets the time at which its file landed, also in a replay.
+    """
     reader = spark.readStream.schema(FEED)
     if files_per_load is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_load)
     # By default Spark would skip a file that is dated a week before the newest one it has seen.
-    return reader.option("maxFileAge", "36500d").parquet(str(landing))
+    landed = reader.option("maxFileAge", "36500d").parquet(str(landing))
+    stamp = F.coalesce("load_timestamp", "_metadata.file_modification_time")
+    return landed.withColumn("load_timestamp", stamp)
 
 
 def _start(writer: DataStreamWriter, folder: str, job: str, every: str | None) -> StreamingQuery:
