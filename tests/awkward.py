@@ -8,6 +8,7 @@ import random
 from datetime import date, timedelta
 
 from tests.support import utc
+from tillroll.operators.versions import ARRIVAL
 
 STORE_IDS = [f"S{number}" for number in range(1, 13)] + ["TIENDA_037", "s1", "S1 "]
 ITEM_IDS = [f"I{number}" for number in range(1, 10)] + ["i1", "Í", "\U0001f6d2", "\uff5e", ""]
@@ -141,3 +142,23 @@ def awkward_tables(seed: int, receipts: int = 1500) -> dict[str, list[dict]]:
             for vendor in VENDOR_IDS
         ],
     }
+
+
+# The columns that are never null.
+FILLED = {
+    "pos_transactions": ["transaction_id", "transaction_date", "store_id"],
+    "transaction_items": ["transaction_id", "item_id"],
+    "pos_feed": ["transaction_id", "transaction_date", "store_id", "event_ts", *ARRIVAL],
+    "store_promotions": ["store_id", "promo_name", "start_date"],
+    "stores": ["store_id"],
+    "products": ["item_id"],
+    "vendor_master": ["vendor_id"],
+}
+
+
+def bare_tables(seed: int) -> dict[str, list[dict]]:
+    """Tables in which everything that may be null is."""
+    return {
+        name: [{column: record[column] for column in FILLED[name]} for record in records]
+        for name, records in awkward_tables(seed, receipts=20).items()
+    }

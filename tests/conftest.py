@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from tests.awkward import awkward_tables
+from tests.awkward import awkward_tables, bare_tables
 from tests.support import write_tables
 from tillroll.session import local_session
 from tillroll.sources.warehouse import Warehouse
@@ -45,11 +45,16 @@ def awkward_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
 
 
+@pytest.fixture(scope="session")
+def bare_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("bare"), **bare_tables(seed=2))
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(scope="session", params=["sample", "awkward", "empty"])
+@pytest.fixture(scope="session", params=["sample", "awkward", "bare", "empty"])
 def data_dir(request):
     return request.getfixturevalue(f"{request.param}_dir")

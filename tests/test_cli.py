@@ -5,10 +5,11 @@ from datetime import date
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import arrow_table, fed, line, receipt, rows, write_tables
+from tests.support import arrow_table, fed, line, receipt, rows, started_ahead, write_tables
 from tillroll.catalog import all_queries
 from tillroll.cli import main
 from tillroll.functions.calendar import Period
+from tillroll.session import job_session
 from tillroll.settings import Settings, load_settings
 from tillroll.sources.schemas import PRODUCTS, RECEIPTS, STORES, VENDORS
 from tillroll.sources.warehouse import Warehouse
@@ -32,6 +33,30 @@ EXTRACTS = {
     "vendors": [",".join(VENDORS.names), "V1,Acme,North,A,true"],
 }
 
+# For each command: its options, a table that it publishes, and that table's number of rows.
+RUNS = {
+    "audit": ("{data} --period 2025-04-01", "audit_freshness", 0),
+    "scorecard": ("{data}", "kpi_scorecard", 7),
+    "write-fact": ("{data} --period 2025-04-01..2025-04-30", "fact_transactions", 1),
+    "flag-receipts": ("{data}", "flagged_receipts", 1),
+    "pseudonymize": ("{data} {restricted}", "pseudonymous_receipts", 1),
+    "count-customers": ("{data}", "customer_sketches", 1),
+    "forecast": ("{data} --start 2025-04-07", "weekly_gmv_forecast", 4),
+    "score-customers": ("{data} --start 2025-05-01", "return_scores", 1),
+    "merge-receipts": ("{data} {staging}", "receipts", 3),
+    "merge-lines": ("{data} {staging} --period 2025-07-01", "fact_lines", 2),
+    "merge-customers": ("{data} {staging} {restricted}", "dim_customer", 3),
+    "refresh": ("{data} {staging} --max-quarantined 0", "daily_store_report", 1),
+    "today": ("{staging} --period 2025-07-01", "settled_sales", 1),
+    "monitor": ("{data} {staging} --period 2025-07-01", "silent_store_alerts", 2),
+    "stream-fact": ("{landing} --once", "fact_lines", 2),
+    "stream-gmv": ("{landing} --once", "daily_totals", 1),
+    "stream-volume": ("{landing} --once", "hourly_volume", 2),
+    "stream-heartbeat": ("{data} {landing} --once", "store_heartbeat", 1),
+    "stream-alerts": ("{data} {landing} --once", "audit_alerts", 1),
+    "stream-balance": ("{landing} --once", "unbalanced_receipts", 1),
+}
+
 
 def run(command: str) -> None:
     main(command.split())
@@ -59,35 +84,22 @@ def inputs(spark, tmp_path_factory):
     return options
 
 
-@pytest.mark.parametrize(
-    ("command", "table", "row_count"),
-    [
-        ("audit {data} --period 2025-04-01", "audit_freshness", 0),
-        ("scorecard {data}", "kpi_scorecard", 7),
-        ("write-fact {data} --period 2025-04-01..2025-04-30", "fact_transactions", 1),
-        ("flag-receipts {data}", "flagged_receipts", 1),
-        ("pseudonymize {data} {restricted}", "pseudonymous_receipts", 1),
-        ("count-customers {data}", "customer_sketches", 1),
-        ("forecast {data} --start 2025-04-07", "weekly_gmv_forecast", 4),
-        ("score-customers {data} --start 2025-05-01", "return_scores", 1),
-        ("merge-receipts {data} {staging}", "receipts", 3),
-        ("merge-lines {data} {staging} --period 2025-07-01", "fact_lines", 2),
-        ("merge-customers {data} {staging} {restricted}", "dim_customer", 3),
-        ("refresh {data} {staging} --max-quarantined 0", "daily_store_report", 1),
-        ("today {staging} --period 2025-07-01", "settled_sales", 1),
-        ("monitor {data} {staging} --period 2025-07-01", "silent_store_alerts", 2),
-        ("stream-fact {landing} --once", "fact_lines", 2),
-        ("stream-gmv {landing} --once", "daily_totals", 1),
-        ("stream-volume {landing} --once", "hourly_volume", 2),
-        ("stream-heartbeat {data} {landing} --once", "store_heartbeat", 1),
-        ("stream-alerts {data} {landing} --once", "audit_alerts", 1),
-        ("stream-balance {landing} --once", "unbalanced_receipts", 1),
-    ],
-)
-def test_each_command_publishes_its_table(inputs, tmp_path, warehouse, command, table, row_count):
-    arguments = command.format(**inputs, restricted=f"--restricted {tmp_path}/restricted")
-    run(f"{arguments} --warehouse {warehouse.path}")
-    assert warehouse.read(table).count() == row_count
+@pytest.fixture(scope="module")
+def warehouses(request, spark, inputs, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("commands")
+
+    def after(name):
+        options = RUNS[name][0].format(**inputs, restricted=f"--restricted {folder}/{name}-ids")
+        run(f"{name} {options} --warehouse {folder / name}")
+        return Warehouse(spark, folder / name)
+
+    yield from started_ahead(request, after)
+
+
+@pytest.mark.parametrize("name", RUNS)
+def test_each_command_publishes_its_table(warehouses, name):
+    _, table, row_count = RUNS[name]
+    assert warehouses[name].result().read(table).count() == row_count
 
 
 def test_extracts_become_reports_and_catalog_views(spark, tmp_path, warehouse):
@@ -141,6 +153,12 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     assert set(listed) == set(all_queries())
 
 
+def test_a_job_adds_its_spark_settings_but_overrides_none(spark):
+    settings = job_session("test").conf
+    assert settings.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "true"
+    assert settings.get("spark.sql.session.timeZone") == "America/St_Johns"
+
+
 def test_a_settings_file_changes_only_what_it_names(tmp_path):
     path = tmp_path / "settings.toml"
     path.write_text(

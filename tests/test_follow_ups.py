@@ -1,5 +1,6 @@
 """The reports that explain an audit finding or a KPI alert, on cases worked out by hand."""
 
+import random
 from datetime import date, timedelta
 
 from tests.support import line, receipt, rows, sources
@@ -7,6 +8,7 @@ from tillroll.functions.calendar import Period
 from tillroll.operators.audit.amounts import promo_price_check
 from tillroll.operators.audit.coverage import store_outages
 from tillroll.operators.audit.duplicates import lookalike_receipts
+from tillroll.operators.inventory.likelihood import unlikely_gaps
 from tillroll.operators.kpis.stores import density_drop_causes
 from tillroll.operators.sales.stores import comp_sales_breakdown
 from tillroll.operators.sales.valid import daily_takings, sold_lines
@@ -96,3 +98,23 @@ def test_a_halved_week_is_put_down_to_the_factor_that_fell_most(spark):
     )
     causes = density_drop_causes(daily_takings(data.receipts), data.stores)
     assert rows(causes, "store_id", "cause") == [(name, name) for name in sorted(next_week)[:3]]
+
+
+def selling(spark, days_by_item: dict):
+    sold = [
+        (item, april(1) + timedelta(day), 10) for item, days in days_by_item.items() for day in days
+    ]
+    return spark.createDataFrame(sold, "item_id string, transaction_date date, gmv int")
+
+
+def test_a_gap_stands_out_only_for_an_item_that_sells_often(spark):
+    days = {"daily": [*range(20), *range(30, 50)], "slow": [0, 9, 19, 30, 49], "twice": [0, 49]}
+    gaps = unlikely_gaps(selling(spark, days), ["item_id"])
+    assert rows(gaps, "item_id", "gap_days", "lost_gmv") == [("daily", 10, 100)]
+
+
+def test_random_selling_days_are_flagged_no_more_often_than_stated(spark):
+    rng = random.Random(5)
+    days = {str(item): rng.sample(range(200), rng.randint(2, 40)) for item in range(1000)}
+    gaps = unlikely_gaps(selling(spark, days), ["item_id"], max_chance=0.1)
+    assert 0 < gaps.select("item_id").distinct().count() <= 0.1 * len(days)

@@ -69,7 +69,7 @@ class Run:
 
     @cached_property
     def spark(self) -> SparkSession:
-        return SparkSession.getActiveSession() or job_session(f"tillroll {self.options.command}")
+        return job_session(f"tillroll {self.options.command}")
 
     @cached_property
     def data(self) -> Sources:

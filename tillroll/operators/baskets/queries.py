@@ -14,6 +14,12 @@ def promo_basket_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     return uplift.promo_basket_uplift(sales, data.lines, data.products, data.gather_receipts)
 
 
+def promo_uplift_by_basket_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether baskets with an offer are still worth more than others of the same length."""
+    data = parquet_sources(spark, data_dir)
+    return uplift.uplift_by_basket_size(valid_sales(data.receipts), data.lines)
+
+
 def basket_item_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which two items are bought together, how often on offer, and how far beyond chance."""
     data = parquet_sources(spark, data_dir)

@@ -1,9 +1,9 @@
-"""Category spend in baskets with and without an item on offer."""
+"""Spend in baskets with and without an item on offer."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.exact import line_amount, rounded_ratio
+from tillroll.functions.exact import line_amount, ratio, rounded_ratio
 from tillroll.functions.logic import any_true
 from tillroll.sources.partitioning import shuffled
 
@@ -63,3 +63,27 @@ def promo_basket_uplift(
         )
         .orderBy(F.desc("uplift_ticket_pct"), "category")
     )
+
+
+def uplift_by_basket_size(sales: DataFrame, lines: DataFrame) -> DataFrame:
+    """The whole ticket with and without an offer, among baskets with the same number of lines.
+
+    A long basket is likelier to hold an offer by accident, which :func:`promo_basket_uplift` counts
+    as uplift. Comparing like with like takes that out.
+    """
+    baskets = lines.groupBy("transaction_id").agg(
+        F.count("*").alias("line_count"), any_true("was_on_promo").alias("promoted")
+    )
+    measures = []
+    for side, applies in {"promo": F.col("promoted"), "plain": ~F.col("promoted")}.items():
+        spend = F.sum(F.when(applies, F.col("total_amount")))
+        measures += [
+            F.count_if(applies).alias(f"{side}_baskets"),
+            ratio(spend, F.count_if(applies)).alias(f"{side}_ticket"),
+        ]
+    return (
+        baskets.join(shuffled(sales), "transaction_id")
+        .groupBy("line_count")
+        .agg(*measures)
+        .withColumn("uplift_pct", 100 * F.try_divide("promo_ticket", "plain_ticket") - 100)
+    )

@@ -16,6 +16,11 @@ def refresh_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     return settlement.refresh_restatements(parquet_sources(spark, data_dir).feed)
 
 
+def feed_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which stores correct their receipts, what they change and how late they do it."""
+    return settlement.feed_corrections(parquet_sources(spark, data_dir).feed)
+
+
 def hourly_volume_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's hourly receipts against what it usually sends at that hour."""
     data = parquet_sources(spark, data_dir)

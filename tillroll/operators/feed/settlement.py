@@ -5,10 +5,16 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.calendar import day_of_hour, first_hour_of, hour_number, hour_start
+from tillroll.functions.calendar import (
+    SECONDS_PER_HOUR,
+    day_of_hour,
+    first_hour_of,
+    hour_number,
+    hour_start,
+)
 from tillroll.functions.exact import amount, ratio, total, total_or_zero
 from tillroll.operators.sales.valid import is_sale
-from tillroll.operators.versions import ARRIVAL, newest
+from tillroll.operators.versions import ARRIVAL, arrival_order, newest
 from tillroll.policy import GRACE_HOURS
 
 # The UTC hours at which the dashboard is refreshed: for the day before, and for the morning.
@@ -65,3 +71,30 @@ def refresh_restatements(feed: DataFrame, refresh_hour: int = MORNING_REFRESH) -
         .withColumn("restatement", amount(F.col("gmv_final") - F.col("gmv_published")))
         .where(F.col("restatement") != 0)
     )
+
+
+def feed_corrections(feed: DataFrame) -> DataFrame:
+    """Per store, how many receipts now differ from their first version, and in what.
+
+    ``slowest_hours`` is the longest that such a receipt took to reach its present version, and so
+    tells how long a store's figures may keep moving.
+    """
+    header, first, last = F.struct(*_HEADER), F.col("first"), F.col("last")
+    fields = {"status": "status", "total": "total_amount", "date": "transaction_date"}
+    changed = {name: ~first[field].eqNullSafe(last[field]) for name, field in fields.items()}
+    corrected = changed["status"] | changed["total"] | changed["date"]
+    seconds = F.unix_seconds(last["load_timestamp"]) - F.unix_seconds(first["load_timestamp"])
+    return (
+        feed.groupBy("transaction_id")
+        .agg(
+            F.min_by(header, arrival_order()).alias("first"),
+            F.max_by(header, arrival_order()).alias("last"),
+        )
+        .groupBy("last.store_id")
+        .agg(
+            F.count("*").alias("receipts"),
+            F.count_if(corrected).alias("corrected"),
+            *(F.count_if(differs).alias(f"{name}_changed") for name, differs in changed.items()),
+            (F.max(F.when(corrected, seconds)) / SECONDS_PER_HOUR).alias("slowest_hours"),
+        )
+    )

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators.inventory import stockouts
-from tillroll.operators.sales.valid import daily_item_sales, valid_sales
+from tillroll.operators.inventory import likelihood, stockouts
+from tillroll.operators.sales.valid import daily_item_sales, sold_lines, valid_sales
 from tillroll.sources.tables import Sources, parquet_sources
 
 
@@ -18,6 +18,17 @@ def stockout_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return stockouts.stockout_gaps(_item_days(data), data.products)
 
 
+def probable_stockouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The few gaps that are too long to be chance, given how often the store sells the item."""
+    return likelihood.unlikely_gaps(_item_days(parquet_sources(spark, data_dir)))
+
+
+def supply_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spells in which no store sold an item that normally sells, to take up with its vendor."""
+    data = parquet_sources(spark, data_dir)
+    return likelihood.supply_gaps(sold_lines(valid_sales(data.receipts), data.lines), data.products)
+
+
 def stockout_loss_by_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which vendors' items lose the most sales to empty shelves."""
     data = parquet_sources(spark, data_dir)

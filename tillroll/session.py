@@ -13,14 +13,20 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.ui.enabled": "false",
 }
 
 
 def job_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session whose master, resources and partition counts come from ``spark-submit``."""
-    builder = SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})})
-    return builder.getOrCreate()
+    """A session whose master, resources and partition counts come from ``spark-submit``.
+
+    The library's own ``SETTINGS`` apply only where nothing else has been set.
+    """
+    builder = SparkSession.builder.appName(name).config("spark.ui.enabled", "false")
+    spark = builder.config(map=dict(settings or {})).getOrCreate()
+    for setting, value in SETTINGS.items():
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, value)
+    return spark
 
 
 def local_session(
