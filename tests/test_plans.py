@@ -69,7 +69,7 @@ def test_anonymous_receipts_are_dropped_before_a_shuffle_by_customer(plan_of):
 
 
 @pytest.mark.parametrize("report", ["vendor_gmroi", "stockout_gaps", "promo_basket_uplift"])
-def test_a_report_reads_each_large_table_once(plan_of, report):
+def test_a_reports_plan_scans_each_large_table_once(plan_of, report):
     plan = plan_of(report)
     assert plan.count("/transaction_items.parquet") == plan.count("/pos_transactions.parquet") == 1
 
@@ -79,12 +79,9 @@ def test_lines_and_receipts_are_each_shuffled_once(plan_of, query):
     assert plan_of(query).count("Exchange hashpartitioning(transaction_id") == 2
 
 
-@pytest.mark.parametrize(("room", "join"), [(2**30, "ShuffledHashJoin"), (1, "SortMergeJoin")])
-def test_receipts_are_hashed_only_where_they_fit(spark, small_dir, monkeypatch, room, join):
-    monkeypatch.setattr("tillroll.sources.partitioning.MAX_HASHED_BYTES", room)
-    report = QUERIES["vendor_gmroi"](spark, small_dir)
-    assert f"{join} [transaction_id" in report._jdf.queryExecution().simpleString()
-    assert_as_defined(report, small_dir, "vendor_gmroi")
+def test_receipts_are_never_broadcast_however_small_their_files(spark, small_dir):
+    plan = QUERIES["vendor_gmroi"](spark, small_dir)._jdf.queryExecution().simpleString()
+    assert "SortMergeJoin [transaction_id" in plan and "BroadcastHashJoin [item_id" in plan
 
 
 def test_tables_bucketed_by_receipt_are_joined_in_place(spark, small_dir, tmp_path, warehouse):

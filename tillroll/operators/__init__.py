@@ -3,10 +3,13 @@
 Each subject's ``queries`` module applies its operators to a folder of source tables with the
 chain's default settings.
 
-No operator forces a broadcast. Spark broadcasts a master table when its measured size allows, and
-otherwise shuffles it and splits the partitions of hot keys. Receipts and lines always meet in a
-shuffle. Windows run only over rows that are already aggregated, so that a window's group is
-bounded by the calendar or a master table.
+Spark broadcasts a master table when its measured size allows, and otherwise shuffles it and splits
+the partitions of hot keys. ``tillroll.sources.partitioning`` says how receipts meet their lines.
+Windows run only over rows that are already aggregated, so that a window's group is bounded by the
+calendar or a master table.
+
+Most operators are lazy. Those that look for hot receipts, fit a model or read a step several times
+start jobs when they are called.
 """
 
 from collections.abc import Iterable

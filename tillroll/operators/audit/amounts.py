@@ -12,7 +12,7 @@ from tillroll.operators import stack
 from tillroll.operators.star.exclusions import flag_exclusions
 from tillroll.operators.star.fact import receipt_items
 from tillroll.policy import RETURNED
-from tillroll.sources.partitioning import shuffled
+from tillroll.sources.partitioning import shuffled, with_headers
 from tillroll.sources.scratch import materialize
 
 
@@ -144,8 +144,8 @@ def promo_price_check(sold: DataFrame, products: DataFrame) -> DataFrame:
 def invalid_amounts(receipts: DataFrame, lines: DataFrame) -> DataFrame:
     """Lines with a zero or negative price or receipt total, and whether they were on offer.
 
-    A receipt without lines appears once. Those are added afterwards, because Spark can split the
-    lines of a huge receipt over several tasks in an inner join, but not in an outer one.
+    A receipt without lines appears once. Those are added afterwards, because the lines of a huge
+    receipt can be spread over several tasks in an inner join, but not in an outer one.
     """
 
     def issue(name: str) -> Column:
@@ -153,7 +153,7 @@ def invalid_amounts(receipts: DataFrame, lines: DataFrame) -> DataFrame:
 
     headers = receipts.select("transaction_id", "total_amount")
     bad_total, bad_price = F.col("total_amount") <= 0, F.col("unit_price") <= 0
-    paired = shuffled(headers).join(lines, "transaction_id").where(bad_total | bad_price)
+    paired = with_headers(lines, headers).where(bad_total | bad_price)
     found = materialize(
         paired.select(*headers.columns, "item_id", "unit_price", "was_on_promo"), "invalid_lines"
     )

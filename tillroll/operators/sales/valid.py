@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.exact import line_amount, total
 from tillroll.policy import COMPLETED, EXCLUDED_STORES
-from tillroll.sources.partitioning import shuffled
+from tillroll.sources.partitioning import with_headers
 
 
 def is_sale() -> Column:
@@ -39,7 +39,7 @@ def daily_takings(receipts: DataFrame) -> DataFrame:
 
 def sold_lines(sales: DataFrame, lines: DataFrame) -> DataFrame:
     """The lines of the given receipts, with their store and date, as ``units`` and ``gmv``."""
-    return lines.join(shuffled(sales), "transaction_id").select(
+    return with_headers(lines, sales).select(
         "transaction_id",
         "store_id",
         "transaction_date",

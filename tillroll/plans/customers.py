@@ -10,6 +10,7 @@ from tillroll.operators.star.dimensions import card_sale_date, customer_members,
 from tillroll.operators.star.privacy import customer_mapping, pseudonymize
 from tillroll.operators.versions import current_headers
 from tillroll.plans.merge import insert_missing, near_ids
+from tillroll.sources.partitioning import shuffled
 from tillroll.sources.scratch import materialize
 from tillroll.sources.warehouse import Warehouse
 
@@ -61,7 +62,7 @@ def _customers_touched(history: DataFrame, staging: DataFrame, salt: str) -> Dat
     yes, no = F.lit(True), F.lit(False)
     resent = staging.select("transaction_id").distinct().withColumn("resent", yes)
     recent = near_ids(staging, "transaction_id", "transaction_date")
-    checked = history.where(recent).join(resent, "transaction_id", "left")
+    checked = history.where(recent).join(shuffled(resent), "transaction_id", "left")
     everything = [
         sightings(history.where(~recent), current=yes, touched=no),
         sightings(checked, current=F.isnull("resent"), touched=F.isnotnull("resent")),
@@ -102,7 +103,7 @@ def customer_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     known = before.select("customer_id", F.lit(True).alias("known"))
     return (
         after.where("is_identified")
-        .join(known, "customer_id", "left")
+        .join(shuffled(known), "customer_id", "left")
         .select(
             "customer_key",
             F.col("customer_id").alias("customer_hash"),

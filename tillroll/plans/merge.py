@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.versions import arrival_order, newest
+from tillroll.sources.partitioning import shuffled
 from tillroll.sources.scratch import cached
 from tillroll.sources.warehouse import Release
 
@@ -52,7 +53,7 @@ def _matching(stored: DataFrame, load: DataFrame, on: Sequence[str], date_column
 def insert_missing(release: Release, name: str, rows: DataFrame, keys: Sequence[str]) -> None:
     """Append the rows whose key the table does not hold yet. ``rows`` has each key once."""
     if release.has(name):
-        rows = rows.join(release.read(name), list(keys), "left_anti").hint("rebalance")
+        rows = rows.join(shuffled(release.read(name)), list(keys), "left_anti").hint("rebalance")
     release.append(name, rows)
 
 
@@ -98,7 +99,7 @@ def upsert(
             *keys, F.col(date_column).alias("stored_date"), version.alias("stored_version")
         )
         is_new = F.isnull("stored_date")
-        compared = incoming.join(known, list(keys), "left")
+        compared = incoming.join(shuffled(known), list(keys), "left")
         with cached(compared.where(is_new | (version > F.col("stored_version")))) as accepted:
             outdated = accepted.where(~is_new).withColumn(date_column, F.col("stored_date"))
             swap_rows(release, name, outdated, accepted.select(*rows.columns), keys, date_column)

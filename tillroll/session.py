@@ -5,13 +5,12 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 # Results do not depend on these settings. They let Spark split the partition of a hot receipt,
-# store or item in any join, and skip the sort where one side of a join is small per partition.
+# store or item in any join.
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 

@@ -3,36 +3,40 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The most that one task hashes, in bytes of files. In memory it may take twenty times as much.
-MAX_HASHED_BYTES = 8 * 2**20
-
 # A receipt with about this many lines is treated as hot. It is looked for in a share of the lines.
 HOT_RECEIPT_LINES = 5_000
 _PROBED_SHARE = 0.01
 
-
-def _source_bytes(rows: DataFrame) -> int:
-    """The size of the tables that some rows come from. Spark gives a huge one if it cannot tell."""
-    tables = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    return sum(int(str(tables.apply(n).stats().sizeInBytes())) for n in range(tables.size()))
+# The most receipts that are singled out. Any other has about a thousandth of the lines at most.
+MAX_HOT_RECEIPTS = 1_000
 
 
-def shuffled(one_per_key: DataFrame) -> DataFrame:
-    """Mark the side of a large join that has each key once, so that neither side is broadcast.
+def shuffled(side: DataFrame) -> DataFrame:
+    """Mark one side of a large join, so that both are sorted and merged, which can spill to disk.
 
-    Going by their compressed size, Spark would send millions of receipts to every executor. They
-    are hashed if each task's part is sure to fit, which saves sorting. Otherwise both sides are
-    sorted and merged, which can spill to disk.
+    Going by their compressed size, Spark would otherwise send millions of receipts to every
+    executor, and hold them all in memory there.
     """
-    spark = one_per_key.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tasks = min(partitions, spark.sparkContext.defaultParallelism)
-    fits = _source_bytes(one_per_key) <= MAX_HASHED_BYTES * tasks
-    return one_per_key.hint("shuffle_hash" if fits else "merge")
+    return side.hint("merge")
 
 
-def has_hot_receipt(lines: DataFrame) -> bool:
-    """Whether some receipt has so many lines that they should not all go to one task."""
+def hot_receipts(lines: DataFrame) -> list[str]:
+    """The ids of the receipts with so many lines that these should not all go to one task."""
     probed = lines.select("transaction_id").sample(_PROBED_SHARE, seed=0)
     sizes = probed.groupBy("transaction_id").count()
-    return not sizes.where(F.col("count") >= HOT_RECEIPT_LINES * _PROBED_SHARE).isEmpty()
+    hot = sizes.where(F.col("count") >= HOT_RECEIPT_LINES * _PROBED_SHARE)
+    return [receipt for receipt, _ in hot.orderBy(F.desc("count")).take(MAX_HOT_RECEIPTS)]
+
+
+def with_headers(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """The inner join of lines and their receipts, of which there is one row each.
+
+    The lines of the :func:`hot_receipts` are not shuffled at all. Their headers, at most
+    ``MAX_HOT_RECEIPTS`` rows, are sent to them instead.
+    """
+    hot = hot_receipts(lines)
+    if not hot:
+        return lines.join(shuffled(headers), "transaction_id")
+    is_hot = F.col("transaction_id").isin(hot)
+    in_place = lines.where(is_hot).join(F.broadcast(headers.where(is_hot)), "transaction_id")
+    return in_place.unionByName(lines.where(~is_hot).join(shuffled(headers), "transaction_id"))

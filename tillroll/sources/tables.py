@@ -5,7 +5,7 @@ from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.sources.partitioning import has_hot_receipt
+from tillroll.sources.partitioning import hot_receipts
 from tillroll.sources.schemas import ALL_TABLES, SOURCE_TABLES, check_schema
 
 
@@ -56,7 +56,7 @@ class Sources:
         The sums within a receipt and its join then share one shuffle. If a receipt is hot, the
         lines are instead summed where they lie, at the price of a second shuffle.
         """
-        return not (self._keep_layout or has_hot_receipt(self.lines))
+        return not (self._keep_layout or hot_receipts(self.lines))
 
     @property
     def lines_by_receipt(self) -> DataFrame:
