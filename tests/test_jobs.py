@@ -133,6 +133,19 @@ def test_a_return_moves_or_clears_a_cohort_and_keys_stay(spark, warehouse, restr
     assert releases(warehouse) == releases(restricted) == 2
 
 
+def test_a_new_customer_may_not_take_an_existing_key(spark, warehouse, restricted, monkeypatch):
+    monkeypatch.setattr("tillroll.functions.customers.surrogate_key", F.length)
+    data = sources(
+        spark,
+        pos_transactions=[receipt(customer_id="old")],
+        pos_feed=[fed("T", "2025-07-01 10:00", customer_id="new")],
+    )
+    customers.seed_customers(data.receipts, warehouse, restricted)
+    with pytest.raises(IntegrityError, match="customer_key.unique"):
+        customers.merge_customers(data.receipts, data.feed, warehouse, restricted)
+    assert releases(warehouse) == 1
+
+
 def loads_out_of_order(feed):
     """Three loads that each hold old and new rows, and then one of them again."""
     return [feed.where(F.col("feed_id") % 3 == part) for part in (2, 0, 1, 2)]

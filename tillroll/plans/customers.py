@@ -5,14 +5,16 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.customers import is_identified
 from tillroll.operators import stack
+from tillroll.operators.audit.profile import rows_per_key
 from tillroll.operators.loyalty.sketches import active_customers, customer_sketches
 from tillroll.operators.star.dimensions import card_sale_date, customer_members, dim_customer
 from tillroll.operators.star.privacy import customer_mapping, pseudonymize
 from tillroll.operators.versions import current_headers
 from tillroll.plans.merge import insert_missing, near_ids
+from tillroll.plans.star_schema import IntegrityError
 from tillroll.sources.partitioning import shuffled
 from tillroll.sources.scratch import materialize
-from tillroll.sources.warehouse import Warehouse
+from tillroll.sources.warehouse import Release, Warehouse
 
 MAPPING = "customer_mapping"
 PSEUDONYMOUS_RECEIPTS = "pseudonymous_receipts"
@@ -38,6 +40,14 @@ def publish_pseudonymous_receipts(
     return release.read(PSEUDONYMOUS_RECEIPTS)
 
 
+def _write_dimension(release: Release, members: DataFrame) -> None:
+    """Write the dimension, and stop the job if two customers' hashes have led to the same key."""
+    release.replace(DIMENSION, members)
+    keys = rows_per_key(release.read(DIMENSION), ["customer_key"])
+    if shared := keys.where(F.col("rows") > 1).count():
+        raise IntegrityError(f"customer_key.unique: {shared}")
+
+
 def seed_customers(
     history: DataFrame, warehouse: Warehouse, restricted: Warehouse, salt: str = ""
 ) -> None:
@@ -45,7 +55,7 @@ def seed_customers(
     with warehouse.publish() as release:
         if not release.has(DIMENSION):
             _extend_mapping(history, restricted, warehouse, salt)
-            release.replace(DIMENSION, dim_customer(history, salt))
+            _write_dimension(release, dim_customer(history, salt))
 
 
 def _customers_touched(history: DataFrame, staging: DataFrame, salt: str) -> DataFrame:
@@ -95,7 +105,7 @@ def merge_customers(
         changed = materialize(touched.subtract(stored), "changed_customers")
         if not changed.isEmpty():
             kept = stored.join(changed.select("customer_id"), "customer_id", "left_anti")
-            release.replace(DIMENSION, changed.unionByName(kept))
+            _write_dimension(release, changed.unionByName(kept))
 
 
 def customer_changes(before: DataFrame, after: DataFrame) -> DataFrame:
