@@ -30,6 +30,11 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/tillroll/{label}-{uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession, label: str) -> str:
+    """A new folder in the shared folder, which is removed when the application ends."""
+    return Folder(spark, f"{shared_folder(spark)}/tillroll").temporary_subfolder(label)
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute rows once into a table in the shared folder, and read them from there.
 
@@ -37,7 +42,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     their joins on the true size. The table lasts as long as the application.
     """
     spark = rows.sparkSession
-    folder = Folder(spark, f"{shared_folder(spark)}/tillroll").temporary_subfolder(label)
+    folder = temporary_folder(spark, label)
     rows.write.parquet(f"{folder}/rows")
     return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
 
