@@ -38,12 +38,12 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
+    def create(self, name: str, content: bytes) -> None:
         """Create a small file that appears whole or not at all. Raises if it already exists."""
         draft, target = self._at(f"{name}.{uuid4().hex}.draft"), self._at(name)
         stream = self._fs.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._fs.exists(target) or not self._fs.rename(draft, target):

@@ -190,7 +190,7 @@ class Warehouse:
         yield release
         if changed := [name for name, table in release.tables.items() if table != tables.get(name)]:
             listed = {name: asdict(table) for name, table in sorted(release.tables.items())}
-            self._root.create_text(f"{_RELEASES}/{number + 1:012d}.json", json.dumps(listed))
+            self._root.create(f"{_RELEASES}/{number + 1:012d}.json", json.dumps(listed).encode())
             log.info("release %d of %s: %s", number + 1, self.path, ", ".join(sorted(changed)))
 
     def unused_folders(self) -> list[str]:
