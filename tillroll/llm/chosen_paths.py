@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.components import EDGES, star_edges
 from tillroll.llm.ragged import Ragged
+from tillroll.llm.selection import join_few
 from tillroll.llm.shingles import TOKEN, TOKENS
 from tillroll.sources.scratch import materialize
 
@@ -75,7 +76,7 @@ def candidates(signatures: DataFrame, forest: Forest) -> tuple[DataFrame, DataFr
         if crowds.isEmpty():
             break
         parents = crowds.groupBy("id").agg(F.collect_list("node").alias("parents"))
-        members = signatures.join(parents, "id")
+        members = join_few(signatures, materialize(parents, "parents"), "id")
     compared = _compare_leaves(reduce(DataFrame.union, leaves), signatures, forest)
     return compared.union(crowds.select("id", "first").distinct()), crowds.select("id")
 

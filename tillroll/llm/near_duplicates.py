@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillroll.llm.chosen_paths import Forest, candidates
 from tillroll.llm.components import connected_components
 from tillroll.llm.confirmation import confirmed_links
-from tillroll.llm.selection import matching, row_key, without
+from tillroll.llm.selection import join_few, matching, row_key, without
 from tillroll.llm.shingles import SKETCH_COLUMNS, Shingler
 from tillroll.llm.tasks import annotate, whole_text
 from tillroll.sources.scratch import materialize
@@ -79,7 +79,7 @@ def _components(docs: DataFrame, likeness: Likeness) -> DataFrame:
     groups = connected_components(edges).withColumnRenamed("root", "group")
     groups = materialize(groups.join(different.select("id", "row_key"), "id"), "candidates")
 
-    members = texts.join(groups, "row_key").dropDuplicates(["row_key"])
+    members = join_few(texts, groups, "row_key").dropDuplicates(["row_key"])
     sets = annotate(members, whole_text(), shingler.listed, "shingles array<long>")
     sets = materialize(sets.select("group", "id", "shingles"), "candidate-sets")
     similarity = Fraction(likeness.similarity).limit_denominator(1_000_000)

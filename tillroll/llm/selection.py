@@ -7,6 +7,9 @@ leaves the documents where they lie for as long as it is small enough to broadca
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A sieve has at most so many words of 64 bits, which bounds it at 64 MB with their numbers.
+_SIEVE_WORDS = 1 << 22
+
 
 def row_key(docs: DataFrame | None = None) -> Column:
     """A document's id with a hash of its text, which tells rows apart even if their ids do not."""
@@ -23,3 +26,17 @@ def without(docs: DataFrame, named: DataFrame) -> DataFrame:
 def matching(docs: DataFrame, named: DataFrame) -> DataFrame:
     """The documents whose ``row_key`` is named."""
     return docs.join(named, row_key(docs) == named["row_key"], "left_semi")
+
+
+def join_few(rows: DataFrame, few: DataFrame, key: str) -> DataFrame:
+    """The inner join of wide rows with a stored table that names a small share of their keys.
+
+    The rows first pass a broadcast bitmap of those keys' hashes, so most are never shuffled. With
+    hundreds of millions of keys the bitmap fills up, and this becomes an ordinary join.
+    """
+    hashed = F.xxhash64(key)
+    word, bit = F.pmod(F.shiftright(hashed, 6), _SIEVE_WORDS), F.pmod(hashed, 64).cast("int")
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    sieve = few.groupBy(word.alias("sieve_word")).agg(F.bit_or(mask).alias("sieve_bits"))
+    passes = (word == sieve["sieve_word"]) & (F.bit_get(sieve["sieve_bits"], bit) == 1)
+    return rows.join(F.broadcast(sieve), passes, "left_semi").join(few, key)
