@@ -7,38 +7,51 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.exact import amount, rounded_ratio
 from tillroll.policy import MIN_GAP_DAYS
+from tillroll.sources.scratch import materialize
 
-MAX_CHANCE = 0.01
+MAX_FALSE_ALARM = 0.05
 
 
 def unlikely_gaps(
     days: DataFrame,
-    keys: Sequence[str] = ("item_id", "store_id"),
+    outlet: Sequence[str] = ("store_id",),
     min_gap_days: int = MIN_GAP_DAYS,
-    max_chance: float = MAX_CHANCE,
+    max_false_alarm: float = MAX_FALSE_ALARM,
 ) -> DataFrame:
-    """Gaps too long for how often an item sells, given its ``gmv`` per ``keys`` and selling day.
+    """Gaps too long for how often an item sells, given its ``gmv`` per ``outlet`` and selling day.
 
-    ``chance`` bounds the probability of so long a gap anywhere in the series, if the selling days
-    between the first and the last had fallen at random: all of them must miss the gap, which could
-    follow any selling day. The loss is valued at the mean of all days outside the gap.
+    Only days on which the outlet sold anything count, in a gap as elsewhere. ``chance`` bounds the
+    probability of so long a gap anywhere in the series, if the selling days between the first and
+    the last had fallen at random. It is held against the number of series, so that random sales
+    give any row at all with a probability below ``max_false_alarm``. The loss is valued at the mean
+    of all days outside the gap.
     """
-    day = F.col("transaction_date")
+    days, day = materialize(days, "selling_days"), F.col("transaction_date")
+    keys, number = ["item_id", *outlet], F.col("trading_day")
+    tested = max(days.select(*keys).distinct().count(), 1)
+    calendar = days.select(*outlet, day).distinct()
+    in_order = F.row_number().over(Window.partitionBy(*outlet).orderBy(day))
+    calendar = materialize(calendar.withColumn("trading_day", in_order), "trading_days")
+
     series = Window.partitionBy(*keys).orderBy(day)
     whole = series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     gap, span, selling_days = F.col("gap_days"), F.col("span"), F.col("selling_days")
-    chance = (selling_days - 1) * F.pow(1 - F.try_divide(gap, span - 2), selling_days - 2)
+    # Every inner selling day must miss the gap, and every day of the gap must miss them all.
+    inner = selling_days - 2
+    missed = (F.pow(1 - F.try_divide(a, span - 2), b) for a, b in ((gap, inner), (inner, gap)))
+    chance = (selling_days - 1) * F.least(*missed)
     return (
-        days.select(
+        days.join(calendar, [*outlet, "transaction_date"])
+        .select(
             *keys,
             day.alias("gap_start"),
             F.lead(day).over(series).alias("gap_end"),
+            (F.lead(number).over(series) - number - 1).alias("gap_days"),
             F.count("*").over(whole).alias("selling_days"),
-            (F.datediff(F.max(day).over(whole), F.min(day).over(whole)) + 1).alias("span"),
+            (F.max(number).over(whole) - F.min(number).over(whole) + 1).alias("span"),
             F.sum("gmv").over(whole).alias("gmv"),
         )
-        .withColumn("gap_days", F.datediff("gap_end", "gap_start") - 1)
-        .where((gap >= min_gap_days) & (chance < max_chance))
+        .where((gap >= min_gap_days) & (chance * tested < max_false_alarm))
         .select(
             *keys,
             "gap_start",
@@ -51,8 +64,10 @@ def unlikely_gaps(
     )
 
 
-def supply_gaps(sold: DataFrame, products: DataFrame, max_chance: float = MAX_CHANCE) -> DataFrame:
+def supply_gaps(
+    sold: DataFrame, products: DataFrame, max_false_alarm: float = MAX_FALSE_ALARM
+) -> DataFrame:
     """The :func:`unlikely_gaps` of listed items in the whole chain, which point to the vendor."""
     days = sold.groupBy("item_id", "transaction_date").agg(F.sum("gmv").alias("gmv"))
-    gaps = unlikely_gaps(days, ["item_id"], max_chance=max_chance)
+    gaps = unlikely_gaps(days, outlet=(), max_false_alarm=max_false_alarm)
     return gaps.join(products.select("item_id", "vendor_id"), "item_id")

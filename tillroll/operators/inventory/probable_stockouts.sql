@@ -1,13 +1,3 @@
--- Gaps of an item in a store that random selling days would leave less than once in a hundred.
-WITH series AS (
-    SELECT item_id, store_id, count(*) AS selling_days, max(day) - min(day) + 1 AS span,
-           (sum(gmv) * 1000)::HUGEINT AS mills
-    FROM ${daily_item_sales}
-    GROUP BY ALL
-)
-SELECT item_id, store_id, gap_start, gap_end, gap_days, selling_days,
-       (selling_days - 1) * pow(1 - gap_days / (span - 2), selling_days - 2) AS chance,
-       round((mills * gap_days // (span - gap_days))::DECIMAL(34, 0) * 0.001, 2)::DECIMAL(38, 2)
-           AS lost_gmv
-FROM ${sales_gaps} JOIN series USING (item_id, store_id)
-WHERE chance < 0.01
+-- The unlikely gaps of an item in a store.
+WITH days AS ${daily_item_sales}
+SELECT * FROM ${unlikely_gaps}

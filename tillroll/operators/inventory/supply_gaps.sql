@@ -1,20 +1,6 @@
--- Gaps of an item in all stores that random selling days would leave less than once in a hundred.
+-- The unlikely gaps of a listed item in all stores together.
 WITH days AS (
-    SELECT item_id, day, sum(gmv) AS gmv FROM ${daily_item_sales} GROUP BY ALL
-), series AS (
-    SELECT item_id, count(*) AS selling_days, max(day) - min(day) + 1 AS span,
-           (sum(gmv) * 1000)::HUGEINT AS mills
-    FROM days
-    GROUP BY ALL
-), gaps AS (
-    SELECT this.item_id, this.day AS gap_start, later.day AS gap_end,
-           (later.day - this.day - 1)::INT AS gap_days
-    FROM days this ASOF JOIN days later ON later.item_id = this.item_id AND later.day > this.day
+    SELECT item_id, 'chain' AS store_id, day, sum(gmv) AS gmv FROM ${daily_item_sales}
+    GROUP BY item_id, day
 )
-SELECT gaps.*, selling_days,
-       (selling_days - 1) * pow(1 - gap_days / (span - 2), selling_days - 2) AS chance,
-       round((mills * gap_days // (span - gap_days))::DECIMAL(34, 0) * 0.001, 2)::DECIMAL(38, 2)
-           AS lost_gmv,
-       vendor_id
-FROM gaps JOIN series USING (item_id) JOIN products USING (item_id)
-WHERE gap_days >= 3 AND chance < 0.01
+SELECT gaps.* EXCLUDE (store_id), vendor_id FROM ${unlikely_gaps} gaps JOIN products USING (item_id)
