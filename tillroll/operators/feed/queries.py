@@ -18,7 +18,8 @@ def refresh_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which stores correct their receipts, what they change and how late they do it."""
-    return settlement.feed_corrections(parquet_sources(spark, data_dir).feed)
+    data = parquet_sources(spark, data_dir)
+    return settlement.feed_corrections(data.feed, data.receipts)
 
 
 def hourly_volume_baseline(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from tillroll.functions.exact import amount, ratio, total, total_or_zero
 from tillroll.operators.sales.valid import is_sale
 from tillroll.operators.versions import ARRIVAL, arrival_order, newest
 from tillroll.policy import GRACE_HOURS
+from tillroll.sources.partitioning import shuffled
 
 # The UTC hours at which the dashboard is refreshed: for the day before, and for the morning.
 MORNING_REFRESH = 6
@@ -73,28 +74,40 @@ def refresh_restatements(feed: DataFrame, refresh_hour: int = MORNING_REFRESH) -
     )
 
 
-def feed_corrections(feed: DataFrame) -> DataFrame:
-    """Per store, how many receipts now differ from their first version, and in what.
+def feed_corrections(feed: DataFrame, history: DataFrame) -> DataFrame:
+    """Per store, how many fed receipts now differ from their first version, and in what.
 
-    ``slowest_hours`` is the longest that such a receipt took to reach its present version, and so
-    tells how long a store's figures may keep moving.
+    The first version is the one in the ``history``, if any. ``slowest_hours`` is the longest time
+    from the first load of a first version, or the start of its day if it was never fed, to the
+    first load of the present one. It tells how long a store's figures may keep moving.
     """
-    header, first, last = F.struct(*_HEADER), F.col("first"), F.col("last")
     fields = {"status": "status", "total": "total_amount", "date": "transaction_date"}
-    changed = {name: ~first[field].eqNullSafe(last[field]) for name, field in fields.items()}
-    corrected = changed["status"] | changed["total"] | changed["date"]
-    seconds = F.unix_seconds(last["load_timestamp"]) - F.unix_seconds(first["load_timestamp"])
-    return (
-        feed.groupBy("transaction_id")
-        .agg(
-            F.min_by(header, arrival_order()).alias("first"),
-            F.max_by(header, arrival_order()).alias("last"),
-        )
-        .groupBy("last.store_id")
+    version = F.struct(*fields.values())
+    versions = feed.groupBy("transaction_id", version.alias("version")).agg(
+        F.min(arrival_order()).alias("first_arrival"),
+        F.max(F.struct(*ARRIVAL, "store_id")).alias("last_arrival"),
+    )
+    originals = history.select("transaction_id", version.alias("original"))
+    first_load = F.col("first_arrival.load_timestamp")
+    may_be_first = F.isnull("original") | (F.col("version") == F.col("original"))
+    receipts = (
+        versions.join(shuffled(originals), "transaction_id", "left")
+        .groupBy("transaction_id")
         .agg(
-            F.count("*").alias("receipts"),
-            F.count_if(corrected).alias("corrected"),
-            *(F.count_if(differs).alias(f"{name}_changed") for name, differs in changed.items()),
-            (F.max(F.when(corrected, seconds)) / SECONDS_PER_HOUR).alias("slowest_hours"),
+            F.min_by(F.coalesce("original", "version"), "first_arrival").alias("first"),
+            F.min(F.when(may_be_first, first_load)).alias("began"),
+            F.max_by("version", "last_arrival").alias("last"),
+            F.max_by(first_load, "last_arrival").alias("reached"),
+            F.max("last_arrival")["store_id"].alias("store_id"),
         )
     )
+    first, last = F.col("first"), F.col("last")
+    changed = {name: ~first[field].eqNullSafe(last[field]) for name, field in fields.items()}
+    began = F.coalesce("began", hour_start(first_hour_of(first["transaction_date"])))
+    seconds = F.unix_seconds("reached") - F.unix_seconds(began)
+    return receipts.groupBy("store_id").agg(
+        F.count("*").alias("receipts"),
+        F.count_if(first != last).alias("corrected"),
+        *(F.count_if(differs).alias(f"{name}_changed") for name, differs in changed.items()),
+        (F.max(F.when(first != last, seconds)) / SECONDS_PER_HOUR).alias("slowest_hours"),
+    )
