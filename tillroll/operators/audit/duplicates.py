@@ -5,42 +5,44 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.customers import is_identified
 from tillroll.functions.exact import amount
+from tillroll.functions.keys import row_key
 from tillroll.sources.partitioning import shuffled
-from tillroll.sources.schemas import RECEIPTS
+from tillroll.sources.schemas import LINES, RECEIPTS
+from tillroll.sources.scratch import materialize
 
 
 def lookalike_receipts(receipts: DataFrame, lines: DataFrame) -> DataFrame:
-    """One row per group of receipts that agree in their whole header and all their lines.
+    """Each receipt that agrees with another in its whole header and all its lines.
 
-    The key check cannot see these. Two anonymous shoppers may well buy the same one item; a known
-    customer or a long basket makes a doubled record likely. ``excess_amount`` is what the later
-    copies add to GMV.
+    ``first_id`` names its group, and ``copies`` counts it. The key check cannot see these. Two
+    anonymous shoppers may well buy the same one item; a known customer or a long basket makes a
+    doubled record likely. ``excess_amount`` is what a later copy adds to GMV.
 
-    A basket is compared by the sum of its lines' 64-bit hashes, which needs neither an order nor
-    the lines in one place.
+    A basket is compared by the sum of its lines' hashes, which needs neither an order nor the lines
+    in one place.
     """
-    line_hash = F.xxhash64("item_id", "quantity", "unit_price").cast("decimal(28,0)")
+    line_hash = row_key(*LINES.names[1:]).cast("decimal(28,0)")
     baskets = lines.groupBy("transaction_id").agg(
         F.count("*").alias("line_count"), F.sum(line_hash).alias("contents")
     )
-    header = [name for name in RECEIPTS.names if name != "transaction_id"]
+    likeness = F.struct("contents", "line_count", *RECEIPTS.names[1:]).alias("likeness")
+    described = baskets.join(shuffled(receipts), "transaction_id")
+    described = materialize(described.select("transaction_id", likeness), "likenesses")
+    groups = described.groupBy("likeness").agg(
+        F.min("transaction_id").alias("first_id"), F.count("*").alias("copies")
+    )
+    is_first = F.col("transaction_id") == F.col("first_id")
     return (
-        baskets.join(shuffled(receipts), "transaction_id")
-        .groupBy("contents", "line_count", *header)
-        .agg(
-            F.min("transaction_id").alias("first_id"),
-            F.max("transaction_id").alias("last_id"),
-            F.count("*").alias("copies"),
-        )
-        .where(F.col("copies") > 1)
+        described.join(materialize(groups.where(F.col("copies") > 1), "lookalikes"), "likeness")
+        .select("transaction_id", "first_id", "copies", "likeness.*")
         .select(
+            "transaction_id",
             "first_id",
-            "last_id",
             "copies",
             "store_id",
             "transaction_date",
             is_identified().alias("is_identified_customer"),
             "line_count",
-            amount(F.col("total_amount") * (F.col("copies") - 1)).alias("excess_amount"),
+            amount(F.when(is_first, 0).otherwise(F.col("total_amount"))).alias("excess_amount"),
         )
     )

@@ -1,16 +1,16 @@
--- Groups of receipts with the same header and the same lines, under different ids.
+-- Receipts with the same header and the same lines as others, under different ids.
 WITH baskets AS (
     SELECT transaction_id,
-           list((item_id, quantity, unit_price) ORDER BY item_id, quantity, unit_price) AS contents
+           list_sort(list((item_id, quantity, unit_price, was_on_promo))) AS contents
     FROM transaction_items
     GROUP BY transaction_id
 )
-SELECT min(transaction_id) AS first_id, max(transaction_id) AS last_id, count(*) AS copies,
+SELECT transaction_id, min(transaction_id) OVER alike AS first_id, count(*) OVER alike AS copies,
        store_id, transaction_date,
        (customer_id NOT IN ('', 'CUST_00000')) IS TRUE AS is_identified_customer,
        len(contents) AS line_count,
-       sum(total_amount) - total_amount AS excess_amount
+       if(transaction_id = first_id, 0, total_amount)::DECIMAL(38, 2) AS excess_amount
 FROM pos_transactions JOIN baskets USING (transaction_id)
-GROUP BY store_id, transaction_date, customer_id, loyalty_card, total_amount, payment_method,
-         status, contents
-HAVING copies > 1
+WINDOW alike AS (PARTITION BY store_id, transaction_date, customer_id, loyalty_card, total_amount,
+                              payment_method, status, contents)
+QUALIFY copies > 1
