@@ -3,14 +3,15 @@
 import random
 from datetime import date, timedelta
 
-from tests.support import line, receipt, rows, sources
+from tests.support import fed, line, receipt, rows, sources
 from tillroll.functions.calendar import Period
 from tillroll.operators.audit.amounts import promo_price_check
 from tillroll.operators.audit.coverage import store_outages
 from tillroll.operators.audit.duplicates import lookalike_receipts
+from tillroll.operators.feed.settlement import feed_corrections
 from tillroll.operators.inventory.likelihood import unlikely_gaps
 from tillroll.operators.kpis.stores import density_drop_causes
-from tillroll.operators.sales.stores import comp_sales_breakdown
+from tillroll.operators.sales.stores import comp_sales_breakdown, regional_weekly_sales
 from tillroll.operators.sales.valid import daily_takings, sold_lines
 
 
@@ -40,13 +41,19 @@ def test_outages_begin_no_earlier_than_the_store_opens(spark):
 
 def test_lookalikes_have_the_same_lines_in_any_order(spark):
     baskets = {"1": "AAB", "2": "BAA", "3": "ABA", "other counts": "ABB", "other pair": "BCC"}
+    baskets["on offer"] = "AAB"
     data = sources(
         spark,
         pos_transactions=[receipt(transaction_id=name, total_amount=30) for name in baskets],
-        transaction_items=[line(name, item) for name, items in baskets.items() for item in items],
+        transaction_items=[
+            line(name, item, was_on_promo=name == "on offer")
+            for name, items in baskets.items()
+            for item in items
+        ],
     )
     assert rows(lookalike_receipts(data.receipts, data.lines)) == [
-        ("1", "3", 3, "S1", april(1), False, 3, 60)
+        (name, "1", 3, "S1", april(1), False, 3, excess)
+        for name, excess in [("1", 0), ("2", 30), ("3", 30)]
     ]
 
 
@@ -83,7 +90,7 @@ def test_a_halved_week_is_put_down_to_the_factor_that_fell_most(spark):
         "MISSING_DAYS": (1, 4, 30),
         "FEWER_RECEIPTS": (3, 1, 40),
         "SMALLER_TICKET": (4, 3, 10),
-        "no alert": (2, 4, 40),
+        "no alert": (7, 4, 40),
     }
     data = sources(
         spark,
@@ -98,6 +105,54 @@ def test_a_halved_week_is_put_down_to_the_factor_that_fell_most(spark):
     )
     causes = density_drop_causes(daily_takings(data.receipts), data.stores)
     assert rows(causes, "store_id", "cause") == [(name, name) for name in sorted(next_week)[:3]]
+    until_saturday = daily_takings(data.receipts.where("transaction_date < '2025-04-20'"))
+    causes = density_drop_causes(until_saturday, data.stores)
+    assert rows(causes, "cause") == [("INCOMPLETE_WEEK",)] * 3
+
+
+def test_a_region_grows_only_between_whole_weeks(spark):
+    takings = [("S1", 2, 5), ("S1", 7, 30), ("S2", 13, 10), ("S1", 14, 50), ("S1", 21, 1)]
+    data = sources(
+        spark,
+        stores=[{"store_id": "S1", "size_sqm": 10}, {"store_id": "S2"}],
+        pos_transactions=[
+            receipt(
+                store_id=store,
+                transaction_date=april(day),
+                total_amount=taken,
+                loyalty_card=store == "S2",
+            )
+            for store, day, taken in takings
+        ],
+    )
+    assert rows(regional_weekly_sales(data.receipts, data.stores).drop("country", "region")) == [
+        (date(2025, 3, 31), 1, 1, 5, 5, 0, 0.5, False, None),
+        (april(7), 2, 2, 40, 20, 50, 3, True, None),
+        (april(14), 1, 1, 50, 50, 0, 5, True, 25),
+        (april(21), 1, 1, 1, 1, 0, 0.1, False, None),
+    ]
+
+
+def test_corrections_count_from_the_history_and_a_resend_takes_no_longer(spark):
+    def sent(name, loaded, **values):
+        return fed(name, f"2025-04-{loaded}", store_id=name, transaction_date=april(1), **values)
+
+    data = sources(
+        spark,
+        pos_transactions=[receipt(transaction_id=name) for name in ("returned", "same")],
+        pos_feed=[
+            sent("resent", "01 10:00"),
+            sent("resent", "01 12:00", total_amount=12),
+            sent("resent", "09 10:00", total_amount=12),
+            sent("returned", "03 06:00", status="RETURNED"),
+            sent("same", "05 10:00"),
+        ],
+    )
+    assert rows(feed_corrections(data.feed, data.receipts)) == [
+        ("resent", 1, 1, 0, 1, 0, 2),
+        ("returned", 1, 1, 1, 0, 0, 54),
+        ("same", 1, 0, 0, 0, 0, None),
+    ]
 
 
 def selling(spark, days_by_item: dict):
@@ -109,12 +164,22 @@ def selling(spark, days_by_item: dict):
 
 def test_a_gap_stands_out_only_for_an_item_that_sells_often(spark):
     days = {"daily": [*range(20), *range(30, 50)], "slow": [0, 9, 19, 30, 49], "twice": [0, 49]}
-    gaps = unlikely_gaps(selling(spark, days), ["item_id"])
+    gaps = unlikely_gaps(selling(spark, {**days, "staple": range(50)}), outlet=())
     assert rows(gaps, "item_id", "gap_days", "lost_gmv") == [("daily", 10, 100)]
 
 
-def test_random_selling_days_are_flagged_no_more_often_than_stated(spark):
+def test_days_on_which_nothing_was_sold_are_no_part_of_a_gap(spark):
+    days = {"dark only": [*range(20), *range(30, 60)], "longer": [*range(20), *range(36, 60)]}
+    gaps = unlikely_gaps(selling(spark, days), outlet=())
+    assert rows(gaps, "item_id", "gap_days", "lost_gmv") == [("longer", 6, 60)]
+
+
+def test_among_thousands_of_random_series_only_the_planted_gaps_are_found(spark):
     rng = random.Random(5)
-    days = {str(item): rng.sample(range(200), rng.randint(2, 40)) for item in range(1000)}
-    gaps = unlikely_gaps(selling(spark, days), ["item_id"], max_chance=0.1)
-    assert 0 < gaps.select("item_id").distinct().count() <= 0.1 * len(days)
+    days = {str(item): rng.sample(range(200), rng.randint(2, 40)) for item in range(5000)}
+    planted = {
+        f"planted {start}": set(rng.sample(range(200), 130)) - set(range(start, start + 30))
+        for start in (20, 80, 150)
+    }
+    gaps = unlikely_gaps(selling(spark, days | planted), outlet=())
+    assert rows(gaps, "item_id") == [(name,) for name in sorted(planted)]

@@ -4,7 +4,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import ColumnOrName, column
@@ -38,12 +38,46 @@ class Period:
         """A filter on a date column that Spark can push down to the files."""
         return column(day).between(self.first, self.last)
 
+    def widened(self, days: int) -> "Period":
+        """The period with some more days at either end."""
+        return Period(self.first - timedelta(days), self.last + timedelta(days))
+
+    def whole(self, grain: str, earlier: int = 0) -> "Period":
+        """All days, weeks, months or quarters that it overlaps, and some ``earlier`` ones."""
+        if grain == "day":
+            return Period(self.first - timedelta(earlier), self.last)
+        if grain == "week":
+            monday = self.first - timedelta(self.first.weekday(), weeks=earlier)
+            return Period(monday, self.last + timedelta(6 - self.last.weekday()))
+        size = {"month": 1, "quarter": 3}[grain]
+        first, last = (_month_number(day) // size for day in (self.first, self.last))
+        return _months((first - earlier) * size, (last + 1) * size)
+
+    def year_earlier(self) -> "Period":
+        """The whole months that it overlaps, a year before."""
+        return _months(_month_number(self.first) - 12, _month_number(self.last) - 11)
+
+
+def _month_number(day: date) -> int:
+    return day.year * 12 + day.month - 1
+
+
+def _months(start: int, stop: int) -> Period:
+    first, after = (date(number // 12, number % 12 + 1, 1) for number in (start, stop))
+    return Period(first, after - timedelta(1))
+
 
 def week_start(day: ColumnOrName) -> Column:
     """The Monday of a date's week."""
     return F.trunc(day, "week")
 
 
+def is_whole_week(monday: ColumnOrName, sales: DataFrame) -> Column:
+    """Whether a week lies between the first and the last ``transaction_date`` of some sales."""
+    first, last = (sales.select(end("transaction_date")).scalar() for end in (F.min, F.max))
+    return column(monday).between(first, F.date_sub(last, 6))
+
+
 def month_start(day: ColumnOrName) -> Column:
     """The first day of a date's month."""
     return F.trunc(day, "month")

@@ -12,7 +12,9 @@ SELECT alert.store_id, alert.period_start, earlier.taken AS gmv_before, gmv,
        coalesce(this.days, 0) / earlier.days AS days_ratio,
        (this.receipts * earlier.days) / (earlier.receipts * this.days) AS traffic_ratio,
        (this.cents * earlier.receipts) / (earlier.cents * this.receipts) AS ticket_ratio,
-       CASE WHEN ticket_ratio < least(days_ratio, traffic_ratio) THEN 'SMALLER_TICKET'
+       CASE WHEN alert.period_start + 6 > (SELECT max(transaction_date) FROM ${valid_sales})
+            THEN 'INCOMPLETE_WEEK'
+            WHEN ticket_ratio < least(days_ratio, traffic_ratio) THEN 'SMALLER_TICKET'
             WHEN traffic_ratio < days_ratio THEN 'FEWER_RECEIPTS'
             ELSE 'MISSING_DAYS' END AS cause
 FROM ${kpi_gmv_per_sqm} alert

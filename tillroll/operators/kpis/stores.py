@@ -5,7 +5,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.calendar import mondays, month_start, periods_of, week_start
+from tillroll.functions.calendar import is_whole_week, mondays, month_start, periods_of, week_start
 from tillroll.functions.exact import (
     amount_or_zero,
     compare_percent,
@@ -74,7 +74,8 @@ def density_drop_causes(
 
     ``takings`` are the ``daily_takings`` of valid sales. A week's GMV is its selling days, times
     receipts per day, times the ticket. MISSING_DAYS suggests that the store failed to report;
-    FEWER_RECEIPTS and SMALLER_TICKET suggest that trade really fell.
+    FEWER_RECEIPTS and SMALLER_TICKET suggest that trade really fell. A week in which the data
+    itself ends is put down to INCOMPLETE_WEEK.
     """
     weeks = takings.groupBy("store_id", week_start("transaction_date").alias("period_start")).agg(
         F.count_distinct("transaction_date").alias("days"),
@@ -93,6 +94,7 @@ def density_drop_causes(
 
     lowest = F.least("days_ratio", "traffic_ratio", "ticket_ratio")
     causes = {
+        "INCOMPLETE_WEEK": ~is_whole_week("period_start", takings),
         "MISSING_DAYS": F.col("days_ratio") == lowest,
         "FEWER_RECEIPTS": F.col("traffic_ratio") == lowest,
         "SMALLER_TICKET": F.col("ticket_ratio") == lowest,

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.calendar import Period, month_start, week_start
+from tillroll.functions.calendar import Period, is_whole_week, month_start, week_start
 from tillroll.functions.customers import is_loyalty_receipt
 from tillroll.functions.exact import amount, percent, ratio, rounded_ratio, total, total_or_zero
 from tillroll.functions.logic import first_label
@@ -180,12 +180,14 @@ def gmv_rollup(sales: DataFrame, stores: DataFrame) -> DataFrame:
 def regional_weekly_sales(sales: DataFrame, stores: DataFrame) -> DataFrame:
     """Each region's weekly sales, ticket, card use and density, and its growth on the week before.
 
-    The density covers the stores that sold that week and have a floor area.
+    The density covers the stores that sold that week and have a floor area. A week in which the
+    data begins or ends is not ``is_whole_week``, and no growth is measured to or from it.
     """
     has_area = F.col("size_sqm") > 0
     weeks = Window.partitionBy("country", "region").orderBy("week_start")
     adjacent = F.lag("week_start").over(weeks) == F.date_sub("week_start", 7)
-    week_before = F.when(adjacent, F.lag("gmv").over(weeks))
+    comparable = adjacent & F.col("is_whole_week") & F.lag("is_whole_week").over(weeks)
+    week_before = F.when(comparable, F.lag("gmv").over(weeks))
 
     def with_area(measure: str) -> Column:
         return F.sum(F.when(has_area, F.col(measure)))
@@ -207,6 +209,7 @@ def regional_weekly_sales(sales: DataFrame, stores: DataFrame) -> DataFrame:
             percent(F.sum("card_receipts"), F.sum("receipts")).alias("loyalty_pct"),
             ratio(with_area("gmv"), with_area("size_sqm")).alias("gmv_per_sqm"),
         )
+        .withColumn("is_whole_week", is_whole_week("week_start", sales))
         .withColumn("growth_pct", percent(F.col("gmv") - week_before, week_before))
     )
 
