@@ -33,10 +33,12 @@ def test_frequent_sets_equal_a_search_of_basket_intersections(spark, data_dir):
     assert rows(frequent_basket_itemsets(spark, data_dir)) == list(extensions([], baskets))
 
 
-@pytest.mark.parametrize("shard_size", [7, 120])
-def test_slicing_popular_items_changes_no_count(spark, awkward_dir, shard_size):
-    data = parquet_sources(spark, awkward_dir)
-    pairs = item_pairs(valid_sales(data.receipts), data.lines, shard_size=shard_size)
+@pytest.mark.parametrize("chunk_size", [7, 120])
+def test_counting_in_small_chunks_changes_no_count(spark, awkward_dir, chunk_size):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 5)
+    data = parquet_sources(session, awkward_dir)
+    pairs = item_pairs(valid_sales(data.receipts), data.lines, chunk_size=chunk_size)
     assert_as_defined(pairs, awkward_dir, "basket_item_pairs")
 
 

@@ -6,12 +6,12 @@ to do for a staple that is in every third basket.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators import stack
@@ -20,8 +20,8 @@ from tillroll.sources.scratch import materialize
 
 MIN_BASKETS = 5
 
-# About how many baskets one task takes when pairs are counted.
-SHARD_SIZE = 200_000
+# About how many items of baskets a task holds at once when it counts pairs.
+CHUNK_SIZE = 500_000
 
 
 def _baskets(sales: DataFrame, lines: DataFrame, min_baskets: int) -> DataFrame:
@@ -45,77 +45,66 @@ def _baskets(sales: DataFrame, lines: DataFrame, min_baskets: int) -> DataFrame:
     return materialize(baskets, "baskets")
 
 
-def _partner_counter(min_baskets: int) -> Callable[[tuple, pa.Table], pa.Table]:
-    """The task that counts, for each item that a shard owns, the later items of its baskets.
+def _partner_counter(chunk_size: int) -> Callable[[Iterable], Iterator[pa.RecordBatch]]:
+    """The task that counts, for each item of its baskets, the later items of those baskets.
 
     It is a closure over nothing from this package, so executors need only NumPy and Arrow.
     """
 
-    def count_partners(shard: tuple, baskets: pa.Table) -> pa.Table:
+    def tally(lists: pa.ListArray) -> pa.RecordBatch:
         # All baskets are laid end to end, and a "place" is an index into that one long array.
-        lists = baskets["items"].combine_chunks()
-        ids, *attributes = lists.flatten().flatten()
-        offered, owner, sliced = (values.to_numpy(zero_copy_only=False) for values in attributes)
-        encoded = ids.dictionary_encode()
+        ids, offered = lists.flatten().flatten()
+        offered, encoded = offered.to_numpy(zero_copy_only=False), ids.dictionary_encode()
         item_at = encoded.indices.to_numpy()
         sizes = lists.value_lengths().to_numpy()
         basket_end = np.repeat(sizes.cumsum(), sizes)
 
-        owned = np.flatnonzero(owner == shard[0].as_py())
-        owned = owned[np.argsort(item_at[owned])]
-        tallies = []
-        for places in np.split(owned, np.flatnonzero(np.diff(item_at[owned])) + 1):
+        by_item, tallies = np.argsort(item_at), []
+        for places in np.split(by_item, np.flatnonzero(np.diff(item_at[by_item])) + 1):
             # From each place of one item, all the places up to the end of its basket.
             spans = basket_end[places] - places - 1
             later = np.repeat(basket_end[places] - spans.cumsum(), spans) + np.arange(spans.sum())
-            shared = np.bincount(item_at[later])
+            partners, which = np.unique(item_at[later], return_inverse=True)
             either_offered = offered[later] | np.repeat(offered[places], spans)
-            promoted = np.bincount(item_at[later[either_offered]], minlength=len(shared))
-            kept = np.flatnonzero(shared >= (1 if sliced[places[0]] else min_baskets))
-            item = np.full(len(kept), item_at[places[0]])
-            tallies.append([item, kept, shared[kept], promoted[kept]])
+            promoted = np.bincount(which[either_offered], minlength=len(partners))
+            item = np.full(len(partners), item_at[places[0]])
+            tallies.append([item, partners, np.bincount(which), promoted])
         items, partners, shared, promoted = np.concatenate(tallies, axis=1)
-        return pa.table(
+        return pa.record_batch(
             [encoded.dictionary.take(items), encoded.dictionary.take(partners), shared, promoted],
             names=["item", "partner", "baskets", "promo_baskets"],
         )
 
+    def count_partners(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, entries = [], 0
+        for batch in batches:
+            held.append(batch["items"])
+            entries += len(batch["items"].values)
+            if entries >= chunk_size:
+                yield tally(pa.concat_arrays(held))
+                held, entries = [], 0
+        if held:
+            yield tally(pa.concat_arrays(held))
+
     return count_partners
 
 
-def _frequent_pairs(baskets: DataFrame, min_baskets: int, shard_size: int) -> DataFrame:
+def _frequent_pairs(baskets: DataFrame, min_baskets: int, chunk_size: int) -> DataFrame:
     """Each ``item`` with every later ``partner`` that it meets in at least ``min_baskets``.
 
-    Baskets are not expanded into pairs. Items are dealt into shards, a basket goes once to each
-    shard that owns one of its items, and the shard tallies an item's partners in a count vector,
-    of which only the frequent entries become rows. An item scanned more than ``shard_size`` times
-    is cut into slices on different shards, and its tallies are added up afterwards.
+    Baskets are neither expanded into pairs nor shuffled. The task that reads them tallies each
+    item's partners, and only its totals are shuffled, which the range on sale bounds.
     """
-    (entries,) = baskets.agg(F.sum(F.size("items"))).first()
-    cores = baskets.sparkSession.sparkContext.defaultParallelism
-    shards = max(cores, math.ceil((entries or 0) / shard_size))
-
-    def dealt(item: Column) -> Column:
-        slices = F.ceil(item["scans"] / shard_size)
-        item_slice = F.pmod(F.xxhash64("transaction_id"), slices)
-        return F.struct(
-            item["item_id"].alias("item_id"),
-            F.array_contains("offer", item["item_id"]).alias("offered"),
-            F.pmod(F.hash(item["item_id"], item_slice), shards).alias("owner"),
-            (slices > 1).alias("sliced"),
-        )
-
-    possible = F.filter("items", lambda item: item["scans"] >= min_baskets)
-    owners = F.array_distinct(F.slice("items.owner", 1, F.size("items") - 1))
-    first_owned = F.array_position("items.owner", F.col("shard")).cast("int")
+    possible = F.filter("items", lambda item: item["scans"] >= min_baskets)["item_id"]
+    marked = F.transform(
+        possible,
+        lambda item: F.struct(item.alias("id"), F.array_contains("offer", item).alias("offered")),
+    )
     return (
         baskets.where(F.size(possible) > 1)
-        .select(F.transform(possible, dealt).alias("items"))
-        .select(F.explode(owners).alias("shard"), "items")
-        .withColumn("items", F.slice("items", first_owned, F.size("items")))
-        .groupBy("shard")
-        .applyInArrow(
-            _partner_counter(min_baskets),
+        .select(marked.alias("items"))
+        .mapInArrow(
+            _partner_counter(chunk_size),
             "item string, partner string, baskets long, promo_baskets long",
         )
         .groupBy("item", "partner")
@@ -125,7 +114,7 @@ def _frequent_pairs(baskets: DataFrame, min_baskets: int, shard_size: int) -> Da
 
 
 def item_pairs(
-    sales: DataFrame, lines: DataFrame, min_baskets: int = MIN_BASKETS, shard_size: int = SHARD_SIZE
+    sales: DataFrame, lines: DataFrame, min_baskets: int = MIN_BASKETS, chunk_size: int = CHUNK_SIZE
 ) -> DataFrame:
     """Pairs of items that share at least ``min_baskets`` baskets.
 
@@ -133,7 +122,7 @@ def item_pairs(
     """
     baskets = _baskets(sales, lines, min_baskets)
     held = baskets.select(F.explode("items.item_id").alias("item_id")).groupBy("item_id").count()
-    pairs = _frequent_pairs(baskets, min_baskets, shard_size).select(
+    pairs = _frequent_pairs(baskets, min_baskets, chunk_size).select(
         F.least("item", "partner").alias("item_a"),
         F.greatest("item", "partner").alias("item_b"),
         "baskets",
@@ -174,7 +163,7 @@ def frequent_itemsets(
     baskets = _baskets(sales, lines, min_baskets)
     all_baskets = baskets.count()
     needed = max(min_baskets, math.ceil(Fraction(str(min_support)) * all_baskets))
-    pairs = _frequent_pairs(baskets, needed, SHARD_SIZE)
+    pairs = _frequent_pairs(baskets, needed, CHUNK_SIZE)
     levels = [_by_prefix(pairs.withColumn("prefix", F.array("item")))]
     holders = baskets.select(F.array().alias("prefix"), F.col("items.item_id").alias("options"))
     while not (forks := levels[-1].where(F.size("endings") > 1)).isEmpty():
