@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import month_start
 from tillroll.functions.exact import amount, line_amount, percent, ratio, total, total_or_zero
-from tillroll.functions.logic import any_true, first_label
+from tillroll.functions.logic import any_true, first_label, is_true
 from tillroll.operators import stack
 from tillroll.operators.star.exclusions import flag_exclusions
 from tillroll.operators.star.fact import receipt_items
 from tillroll.policy import RETURNED
-from tillroll.sources.partitioning import shuffled, with_headers
+from tillroll.sources.partitioning import shuffled
 from tillroll.sources.scratch import materialize
 
 
@@ -144,21 +144,24 @@ def promo_price_check(sold: DataFrame, products: DataFrame) -> DataFrame:
 def invalid_amounts(receipts: DataFrame, lines: DataFrame) -> DataFrame:
     """Lines with a zero or negative price or receipt total, and whether they were on offer.
 
-    A receipt without lines appears once. Those are added afterwards, because the lines of a huge
-    receipt can be spread over several tasks in an inner join, but not in an outer one.
+    The bad headers and the bad lines are picked out first and stored. While they are few enough to
+    broadcast, neither large table is shuffled. A receipt without lines appears once. Those are
+    added afterwards, because the lines of a huge receipt can be spread over several tasks in an
+    inner join, but not in an outer one.
     """
 
     def issue(name: str) -> Column:
         return first_label({"ZERO": F.col(name) == 0, "NEGATIVE": F.col(name) < 0})
 
     headers = receipts.select("transaction_id", "total_amount")
+    prices = lines.select("transaction_id", "item_id", "unit_price", "was_on_promo")
     bad_total, bad_price = F.col("total_amount") <= 0, F.col("unit_price") <= 0
-    paired = with_headers(lines, headers).where(bad_total | bad_price)
-    found = materialize(
-        paired.select(*headers.columns, "item_id", "unit_price", "was_on_promo"), "invalid_lines"
-    )
-    with_lines = found.select("transaction_id").distinct()
-    lineless = headers.where(bad_total).join(with_lines, "transaction_id", "left_anti")
+    bad_headers = materialize(headers.where(bad_total), "bad_headers")
+    bad_lines = materialize(prices.where(bad_price), "bad_lines")
+    their_lines = materialize(bad_headers.join(prices, "transaction_id"), "their_lines")
+    found = their_lines.union(headers.where(~is_true(bad_total)).join(bad_lines, "transaction_id"))
+    with_lines = their_lines.select("transaction_id").distinct()
+    lineless = bad_headers.join(with_lines, "transaction_id", "left_anti")
     return found.unionByName(lineless, allowMissingColumns=True).withColumns(
         {"total_issue": issue("total_amount"), "price_issue": issue("unit_price")}
     )
