@@ -126,3 +126,17 @@ def test_every_record_is_loaded_or_quarantined_once(spark, tmp_path, warehouse):
     with (inbox / "stores/2.csv").open("a") as grown:
         grown.write("S4,,,,,,,\n")
     assert load().count() == 7
+
+
+def test_a_file_delivered_anew_under_its_name_loses_no_record(spark, tmp_path, warehouse):
+    (tmp_path / "inbox").mkdir()
+
+    def deliver(*vendors):
+        records = "".join(f"{vendor},,,,\n" for vendor in vendors)
+        (tmp_path / "inbox/vendors.csv").write_text(f"header\n{records}")
+        load_extracts(read_extract_lines(spark, f"{tmp_path}/inbox"), warehouse)
+        return "".join(vendor for (vendor,) in rows(warehouse.read("vendor_master"), "vendor_id"))
+
+    assert deliver(*"12") == "12"
+    assert deliver(*"345") == deliver(*"345") == "12345"
+    assert deliver("6") == "123456"

@@ -3,13 +3,16 @@
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.concurrency import side_by_side
+from tillroll.functions.logic import is_true
 from tillroll.operators import stack
+from tillroll.operators.versions import newest
 from tillroll.sources.csv_records import BAD_SHAPE, LOADED, parse_records
 from tillroll.sources.schemas import SOURCE_TABLES
+from tillroll.sources.scratch import materialize
 from tillroll.sources.warehouse import Release, Warehouse
 
 QUARANTINE = "csv_quarantine"
@@ -28,20 +31,37 @@ def load_outcomes(release: Release) -> DataFrame:
     return stack([rejected, *loaded])
 
 
+def _digest() -> Column:
+    """Aggregate: a checksum of numbered lines that needs neither an order nor one place."""
+    return F.sum(F.xxhash64(F.col("line_no").cast("long"), "raw_line").cast("decimal(28,0)"))
+
+
 def _not_yet_loaded(records: DataFrame, release: Release) -> DataFrame:
+    """Leave out the lines that an earlier run took, in files that still begin with just those."""
     if not release.has(LEDGER):
         return records
-    loaded = records.join(release.read(LEDGER), "file_name", "left")
-    is_new = F.isnull("last_line") | (F.col("line_no") > F.col("last_line"))
-    return loaded.where(is_new).select(*records.columns)
+    was_taken = F.col("line_no") <= F.col("last_line")
+    unchanged = (
+        records.join(release.read(LEDGER), "file_name")
+        .where(was_taken)
+        .groupBy("file_name", "last_line", "digest")
+        .agg(_digest().alias("found"))
+        .where(F.col("found") == F.col("digest"))
+    )
+    checked = records.join(materialize(unchanged, "unchanged_files"), "file_name", "left")
+    return checked.where(~is_true(was_taken)).select(*records.columns)
 
 
 def _update_ledger(release: Release, records: DataFrame) -> None:
-    """Note the last line taken from each file, so that no later run need look at loaded rows."""
-    taken = records.select("file_name", F.col("line_no").alias("last_line"))
+    """Note what each file holds now, so that no later run need look at loaded rows."""
+    taken = records.groupBy("file_name").agg(
+        F.max("line_no").cast("long").alias("last_line"), _digest().alias("digest")
+    )
     if release.has(LEDGER):
-        taken = taken.unionByName(release.read(LEDGER))
-    release.replace(LEDGER, taken.groupBy("file_name").agg(F.max("last_line").alias("last_line")))
+        both = [release.read(LEDGER), taken]
+        aged = stack(ledger.withColumn("run", F.lit(run)) for run, ledger in enumerate(both))
+        taken = newest(aged, ["file_name"], F.col("run")).drop("run")
+    release.replace(LEDGER, taken)
 
 
 def _load_table(
@@ -51,6 +71,7 @@ def _load_table(
     origin = [name for name in records.columns if name not in ("source_table", "raw_line")]
     parsed = parse_records(records.where(F.col("source_table") == table), table, layout)
     sound = F.col("outcome") == LOADED
+    parsed = materialize(parsed.withColumn("raw_line", F.when(~sound, F.col("raw_line"))), table)
     release.append(table, parsed.where(sound).select(*SOURCE_TABLES[table].names, *origin))
     return parsed.where(~sound).select(*records.columns, F.col("outcome").alias("reason"))
 
@@ -61,20 +82,21 @@ def load_extracts(
     """Append each record to its typed table or to the quarantine, and return all outcomes so far.
 
     ``lines`` has ``file_name``, ``source_table``, ``line_no`` and ``raw_line``; any other column is
-    kept with the record as part of its origin. Headers and empty lines are skipped, and a file
-    is taken up after the last line that an earlier run took. Repeated records all stay.
+    kept with the record as part of its origin. Headers and empty lines are skipped. A file that has
+    only grown is taken up after the last line that an earlier run took; one that has changed in
+    any other way is a new delivery, and is loaded whole. Repeated records all stay.
     ``layouts`` names the fields of tables whose records are not in the declared order.
     """
     with warehouse.publish() as release:
         records = lines.where((F.col("line_no") != 1) & (F.col("raw_line") != ""))
-        records = _not_yet_loaded(records, release)
+        fresh = _not_yet_loaded(records, release)
         loads = [
-            partial(_load_table, release, records, table, (layouts or {}).get(table))
+            partial(_load_table, release, fresh, table, (layouts or {}).get(table))
             for table in SOURCE_TABLES
         ]
         note_files = partial(_update_ledger, release, records)
         *rejected, _ = side_by_side(release.spark, [*loads, note_files])
-        strays = records.where(~F.col("source_table").isin(*SOURCE_TABLES))
+        strays = fresh.where(~F.col("source_table").isin(*SOURCE_TABLES))
         rejected.append(strays.withColumn("reason", F.lit(BAD_SHAPE)))
         release.append(QUARANTINE, stack(rejected).hint("rebalance"))
     return load_outcomes(release)
