@@ -10,6 +10,12 @@ from tillroll.session import local_session
 from tillroll.sources.warehouse import Warehouse
 
 
+def samples(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return f"{os.environ['TEST_DATA_DIR']}/{scale}"
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     # A zone with a half-hour offset and summer time exposes any reliance on the session's zone.
@@ -27,17 +33,17 @@ def warehouse(spark, tmp_path):
 
 @pytest.fixture(scope="session")
 def small_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return samples("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def sample_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return samples("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    return samples("sf0.1")
 
 
 @pytest.fixture(scope="session")
