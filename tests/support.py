@@ -1,12 +1,15 @@
 """Building small tables, and comparing results."""
 
+import hashlib
 import math
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import UTC, date, datetime
 from decimal import Decimal
 from itertools import count
 from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
 import pyarrow as pa
@@ -107,6 +110,27 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
         return pa.table(database.sql(statement))
 
 
+def releases(warehouse) -> int:
+    """How often a warehouse has been published."""
+    return len(list(Path(warehouse.path.removeprefix("file:")).glob("_releases/*.json")))
+
+
+@contextmanager
+def damaged(files: list[str]) -> Iterator[None]:
+    """Make some of a test's own files unreadable for a while, to show that nothing opens them."""
+    contents = {path: path.read_bytes() for path in (Path(urlparse(file).path) for file in files)}
+    assert contents
+    for path, content in contents.items():
+        path.write_bytes(bytes(len(content)))
+    yield
+    for path, content in contents.items():
+        path.write_bytes(content)
+
+
+def sha256(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
 def _fetched(result: DataFrame | pa.Table) -> pa.Table:
     return result.toArrow() if isinstance(result, DataFrame) else result
 

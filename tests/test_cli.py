@@ -46,7 +46,9 @@ RUNS = {
     "merge-receipts": ("{data} {staging}", "receipts", 3),
     "merge-lines": ("{data} {staging} --period 2025-07-01", "fact_lines", 2),
     "merge-customers": ("{data} {staging} {restricted}", "dim_customer", 3),
-    "refresh": ("{data} {staging} --max-quarantined 0", "daily_store_report", 1),
+    "store-kpis": ("{data}", "store_kpis", 2),
+    "flag-analyses": ("{data}", "analysis_receipts", 1),
+    "refresh-marts": ("{data} {staging} --max-quarantined 0", "daily_store_report", 1),
     "today": ("{staging} --period 2025-07-01", "settled_sales", 1),
     "monitor": ("{data} {staging} --period 2025-07-01", "silent_store_alerts", 2),
     "stream-fact": ("{landing} --once", "fact_lines", 2),
@@ -131,6 +133,32 @@ def test_extracts_become_reports_and_catalog_views(spark, tmp_path, warehouse):
     assert shown() == [(date(2025, 4, 1), 30), (date(2025, 4, 2), 0)]
 
 
+def test_one_warehouse_is_built_merged_refreshed_and_scored(spark, inputs, tmp_path, warehouse):
+    spark.sql(f"CREATE DATABASE live LOCATION '{tmp_path}/database'")
+    (tmp_path / "inbox").mkdir()
+    for table, records in EXTRACTS.items():
+        (tmp_path / f"inbox/{table}.csv").write_text("\n".join(records))
+    run(f"load-csv --inbox {tmp_path}/inbox --warehouse {tmp_path}/extracts")
+    commands = [
+        "build-star {data}",
+        "merge-star {staging} --period 2025-07-02",
+        "refresh {staging} --as-of 2025-07-03T06:00",
+        "stream-star {landing} --once",
+        f"backfill-star {{data}} --extracts {tmp_path}/extracts",
+        "store-kpis {data}",
+        "switch-gmv {data} --gmv line_sum",
+        "score-period --period 2025-07-01",
+        "flag-analyses {data}",
+        "publish-views --database live",
+    ]
+    for command in commands:
+        run(f"{command.format(**inputs)} --warehouse {warehouse.path}")
+    assert rows(spark.table("live.rpt_receipts"), "transaction_id") == [("T1",), ("new",), ("old",)]
+    assert rows(spark.table("live.rpt_sales_receipts"), "transaction_id") == [("old",)]
+    assert spark.table("live.dim_customer").count() == 3
+    assert rows(spark.table("live.kpi_scorecard").where("kpi_no = 3"), "kpi_value") == [(10,)]
+
+
 def test_a_table_without_rows_still_gets_its_view(spark, empty_dir, tmp_path, warehouse):
     spark.sql(f"CREATE DATABASE unfilled LOCATION '{tmp_path}/database'")
     run(f"flag-receipts --data {empty_dir} --warehouse {warehouse.path}")

@@ -13,6 +13,11 @@ RESULT_OF = {
     "run_quality_audit": "audit_findings",
     "run_sales_reports": "report_control_totals",
     "build_star_schema": "monthly_sales_mix",
+    "merge_feed_into_star": "merged_star_rows",
+    "scheduled_star_refresh": "refreshed_store_days",
+    "refresh_period_kpis": "last_quarter_kpis",
+    "publish_analysis_views": "analysis_reasons",
+    "switch_official_gmv": "gmv_restatement",
     "write_partitioned_fact": "daily_fact_totals",
     "refresh_marts": "daily_store_report",
     "merge_staged_receipts": "merged_receipts",

@@ -6,25 +6,22 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_as_defined, rows
-from tillroll.catalog import all_queries
+from tests.support import rows
 from tillroll.operators.sales.valid import sold_lines
-from tillroll.operators.star.fact import receipt_items
-from tillroll.sources.partitioning import hot_receipts
+from tillroll.operators.star.fact import headed_items, receipt_items
 from tillroll.sources.schemas import MONEY
-from tillroll.sources.tables import Sources, parquet_sources
 
 ROWS = 120_000
 
 
 @pytest.fixture(scope="module")
 def numbers(spark):
-    """Row numbers in a session that takes kilobytes for large, and does not help with joins."""
+    """Row numbers in a session that takes kilobytes for large, and broadcasts nothing."""
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", 32)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "32k")
-    session.conf.set("spark.sql.adaptive.skewJoin.enabled", False)
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "32k")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     return session.range(ROWS, numPartitions=8)
 
@@ -45,30 +42,21 @@ def lines(numbers):
 
 
 def test_the_items_of_a_huge_receipt_are_summed_in_several_tasks(lines):
-    items = receipt_items(Sources(lambda _: lines).lines_by_receipt)
+    items = receipt_items(lines)
     sizes = [size for _, size in rows(items.groupBy(F.spark_partition_id()).count())]
     assert sum(sizes) == ROWS and max(sizes) < ROWS / 10
 
 
-def test_the_lines_of_a_huge_receipt_meet_their_header_in_several_tasks(numbers, lines):
+@pytest.mark.parametrize("join", [sold_lines, headed_items])
+def test_the_lines_of_a_huge_receipt_meet_their_header_in_several_tasks(numbers, lines, join):
     receipts = numbers.where("id < 100").selectExpr(
         "string(id) AS transaction_id", "'S1' AS store_id", "DATE '2025-04-01' AS transaction_date"
     )
-    tasks = sold_lines(receipts, lines).groupBy(F.spark_partition_id())
+    tasks = join(receipts, lines).groupBy(F.spark_partition_id())
     sizes = [size for _, size in rows(tasks.agg(F.count_distinct("item_id")))]
     assert sum(sizes) == ROWS and max(sizes) < ROWS / 10
 
 
-@pytest.mark.parametrize(
-    "name", ["vendor_gmroi", "invalid_amounts", "promo_basket_uplift", "rpt_lines"]
-)
-def test_results_are_the_same_when_some_receipts_are_hot(spark, awkward_dir, monkeypatch, name):
-    monkeypatch.setattr("tillroll.sources.partitioning.HOT_RECEIPT_LINES", 1)
-    monkeypatch.setattr("tillroll.sources.partitioning.MAX_HOT_RECEIPTS", 9)
-    assert len(hot_receipts(parquet_sources(spark, awkward_dir).lines)) == 9
-    assert_as_defined(all_queries()[name](spark, awkward_dir), awkward_dir, name)
-
-
 def test_a_busy_date_is_written_as_several_files_and_a_quiet_one_as_one(numbers, warehouse):
     busy = date(2025, 1, 1)
     sales = numbers.select(

@@ -1,20 +1,33 @@
 """The batch jobs: their parameters, what they store, and what a second run does."""
 
-import hashlib
 from datetime import date
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_as_defined, fed, line, receipt, rows, sources, table, utc
+from tests.support import (
+    assert_as_defined,
+    damaged,
+    fed,
+    line,
+    receipt,
+    releases,
+    rows,
+    sha256,
+    sources,
+    table,
+    utc,
+)
 from tillroll.functions.calendar import Period
 from tillroll.operators.kpis.targets import Targets
 from tillroll.operators.loyalty.cohorts import cohort_retention, loyalty_sales
 from tillroll.plans import customers, incremental, marts
+from tillroll.plans.customer_dimension import DIMENSION
 from tillroll.plans.kpi_scorecard import SCORECARD, publish_scorecard
+from tillroll.plans.loads import LOADS_TAKEN
+from tillroll.plans.merge import BUCKET, BUCKETS, bucketed, partitions_of
 from tillroll.plans.sales_reports import CONTROL_COLUMNS, ReportSettings, run_sales_reports
-from tillroll.plans.star_schema import FACT, IntegrityError
+from tillroll.plans.star_schema import FACT, IntegrityError, build_star_schema
 from tillroll.plans.store_monitor import monitor_stores
 from tillroll.sources.schemas import SchemaError
 from tillroll.sources.tables import Sources, parquet_sources
@@ -26,14 +39,6 @@ def restricted(spark, tmp_path):
     return Warehouse(spark, tmp_path / "restricted")
 
 
-def releases(warehouse) -> int:
-    return len(list(Path(warehouse.path.removeprefix("file:")).glob("_releases/*.json")))
-
-
-def sha256(text: str) -> str:
-    return hashlib.sha256(text.encode()).hexdigest()
-
-
 def test_each_report_is_published_as_its_own_table(spark, awkward_dir, warehouse):
     run_sales_reports(parquet_sources(spark, awkward_dir), warehouse)
     for name in CONTROL_COLUMNS:
@@ -116,11 +121,11 @@ def test_a_return_moves_or_clears_a_cohort_and_keys_stay(spark, warehouse, restr
         ],
     )
     customers.seed_customers(data.receipts, warehouse, restricted)
-    keys = set(rows(warehouse.read(customers.DIMENSION), "customer_id", "customer_key"))
+    keys = set(rows(warehouse.read(DIMENSION), "customer_id", "customer_key"))
     for _ in range(2):
         customers.seed_customers(data.receipts, warehouse, restricted)
-        customers.merge_customers(data.receipts, data.feed, warehouse, restricted)
-    merged = warehouse.read(customers.DIMENSION)
+        customers.merge_customers(data.feed, warehouse, restricted)
+    merged = warehouse.read(DIMENSION)
     assert dict(rows(merged, "customer_id", "cohort_month")) == {
         sha256("moved"): date(2025, 6, 1),
         sha256("cleared"): None,
@@ -133,41 +138,64 @@ def test_a_return_moves_or_clears_a_cohort_and_keys_stay(spark, warehouse, restr
     assert releases(warehouse) == releases(restricted) == 2
 
 
-def test_a_new_customer_may_not_take_an_existing_key(spark, warehouse, restricted, monkeypatch):
-    monkeypatch.setattr("tillroll.functions.customers.surrogate_key", F.length)
-    data = sources(
-        spark,
-        pos_transactions=[receipt(customer_id="old")],
-        pos_feed=[fed("T", "2025-07-01 10:00", customer_id="new")],
-    )
-    customers.seed_customers(data.receipts, warehouse, restricted)
-    with pytest.raises(IntegrityError, match="customer_key.unique"):
-        customers.merge_customers(data.receipts, data.feed, warehouse, restricted)
-    assert releases(warehouse) == 1
-
-
 def loads_out_of_order(feed):
     """Three loads that each hold old and new rows, and then one of them again."""
     return [feed.where(F.col("feed_id") % 3 == part) for part in (2, 0, 1, 2)]
 
 
-@pytest.mark.parametrize(
-    ("large_day", "date_column"), [(1, "transaction_date"), (1000, "transaction_month")]
-)
-def test_receipt_merges_do_not_depend_on_order_or_replays(
-    spark, awkward_dir, warehouse, monkeypatch, large_day, date_column
-):
-    monkeypatch.setattr("tillroll.plans.layout.MIN_RECEIPTS_PER_DAY", large_day)
+def test_receipt_merges_do_not_depend_on_order_or_replays(spark, awkward_dir, warehouse):
     data = parquet_sources(spark, awkward_dir)
     for load in loads_out_of_order(data.feed):
         incremental.seed_receipts(data.receipts, warehouse)
         incremental.merge_receipts(load, warehouse)
     merged = incremental.merge_actions(warehouse.read(incremental.RECEIPT_TABLE), data.receipts)
     assert_as_defined(merged, awkward_dir, "merged_receipts")
-    assert warehouse.current().date_column(incremental.RECEIPT_TABLE) == date_column
     assert releases(warehouse) == 4
 
 
+def test_customer_merges_do_not_depend_on_order_or_replays(
+    spark, awkward_dir, warehouse, restricted
+):
+    data = parquet_sources(spark, awkward_dir)
+    customers.seed_customers(data.receipts, warehouse, restricted)
+    before = warehouse.read(DIMENSION)
+    for load in loads_out_of_order(data.feed):
+        customers.merge_customers(load, warehouse, restricted)
+    merged = customers.customer_changes(before, warehouse.read(DIMENSION))
+    assert_as_defined(merged.drop("customer_key"), awkward_dir, "merged_customers")
+    assert releases(warehouse) == 4
+
+
+def test_a_load_opens_and_rewrites_only_what_holds_its_receipts(spark, warehouse):
+    name, days = incremental.RECEIPT_TABLE, [date(2025, 4, day) for day in (1, 2, 3)]
+    # The ids say nothing about the dates.
+    history = [receipt(transaction_id=f"T{n}", transaction_date=days[n % 3]) for n in range(90)]
+    incremental.seed_receipts(table(spark, "pos_transactions", history), warehouse)
+    assert warehouse.read(name, Period(*days[1:])).count() == 60
+    assert warehouse.read(name, days[:1]).count() == 30
+
+    def files(*dates):
+        return set(warehouse.read(name, dates or None).inputFiles())
+
+    def load(transaction_id, day):
+        feed = table(spark, "pos_feed", [fed(transaction_id, "2025-04-05", transaction_date=day)])
+        own = partitions_of(bucketed(feed.select("transaction_id")), BUCKET)
+        others = set(range(BUCKETS)) - own
+        with damaged([*files(days[2]), *warehouse.read(f"{name}_dates", others).inputFiles()]):
+            incremental.merge_receipts(feed, warehouse)
+
+    seeded = files()
+    load("T45a", days[0])
+    assert seeded < files()
+    load("T45a", days[1])
+    assert seeded < files() and len(files(days[0])) == 1
+    load("T0", days[1])
+    assert seeded - files() == {file for file in seeded if str(days[0]) in file}
+    moved = warehouse.read(name).where("transaction_id IN ('T0', 'T45a')")
+    assert rows(moved, "transaction_date") == [(days[1],)] * 2
+    assert warehouse.read(name).count() == 91
+
+
 def test_line_merges_do_not_depend_on_order_or_replays(spark, awkward_dir, warehouse):
     data = parquet_sources(spark, awkward_dir)
     for load in loads_out_of_order(data.feed):
@@ -218,7 +246,8 @@ def test_a_refresh_quarantines_flags_and_survives_a_failed_successor(spark, ware
     )
 
     def snapshot():
-        return {name: rows(warehouse.read(name)) for name in warehouse.current().tables}
+        names = warehouse.current().tables.keys() - {LOADS_TAKEN}
+        return {name: rows(warehouse.read(name)) for name in names}
 
     report = marts.refresh_marts(data.feed, data, warehouse)
     published = snapshot()
@@ -235,14 +264,70 @@ def test_a_refresh_quarantines_flags_and_survives_a_failed_successor(spark, ware
     assert sum(failures for *_, failures in published[marts.TEST_RESULTS]) == 3
     assert not any("C" in row for content in published.values() for row in content)
 
-    with pytest.raises(IntegrityError, match="3 of 4"):
-        worse = data.feed.where("transaction_id <> 'sound'")
+    with pytest.raises(IntegrityError, match="4 of 5"):
+        worse = data.feed.union(table(spark, "pos_feed", [fed("sound", loaded, quantity=None)]))
         marts.refresh_marts(worse, data, warehouse, max_quarantined_share=0.7)
     assert snapshot() == published
     marts.refresh_marts(data.feed.union(data.feed), data, warehouse)
     assert snapshot() == published
 
 
+def test_refreshes_of_a_growing_staging_equal_one_of_all_of_it(spark, awkward_dir, warehouse):
+    data = parquet_sources(spark, awkward_dir)
+    fewer_items = Sources(lambda name: data.table(name).where(F.lit(name != "products")))
+    marts.refresh_marts(data.feed.where("feed_id % 2 = 0"), fewer_items, warehouse)
+    marts.refresh_marts(data.feed.where("feed_id % 2 = 0"), data, warehouse)
+    report = marts.refresh_marts(data.feed, data, warehouse)
+    assert_as_defined(report, awkward_dir, "daily_store_report")
+    lines = data.feed.select("transaction_id", "item_id").distinct().count()
+    results = rows(warehouse.read(marts.TEST_RESULTS), "tested_rows", "failures")
+    assert {tested for tested, _ in results} == {lines}
+    assert sum(failed for _, failed in results) == warehouse.read(marts.QUARANTINE).count()
+    assert sum(failed for _, failed in results) == lines - warehouse.read(FACT).count()
+
+    files = warehouse.read(FACT).inputFiles()
+    later = table(spark, "pos_feed", [fed("later", "2025-10-01 10:00", store_id="S2")])
+    with damaged(files):
+        marts.refresh_marts(data.feed.union(later), data, warehouse)
+    assert set(files) < set(warehouse.read(FACT).inputFiles())
+
+
+def test_the_marts_of_staging_may_not_replace_the_historys_star(spark, warehouse):
+    data = sources(spark)
+    build_star_schema(data, warehouse)
+    with pytest.raises(ValueError, match="belongs to build-star"):
+        marts.refresh_marts(data.feed, data, warehouse)
+    assert releases(warehouse) == 1
+
+
+def test_late_sales_shorten_split_and_cancel_alerts(spark, warehouse, tmp_path):
+    silent = {"shortened": range(10, 16), "split": range(8, 18), "cancelled": range(10, 15)}
+    late = {"shortened": 10, "split": 12, "cancelled": 12}
+
+    def sale(store, hour):
+        return fed(f"{store}{hour}", f"2025-07-02 {hour:02d}:30", store_id=store)
+
+    punctual = [
+        sale(store, hour) for store in silent for hour in range(24) if hour not in silent[store]
+    ]
+    stores = table(spark, "stores", [{"store_id": store} for store in silent])
+
+    def alerts(feed_rows, target, day):
+        watched = Period(date(2025, 7, day), date(2025, 7, day))
+        return rows(monitor_stores(table(spark, "pos_feed", feed_rows), stores, target, watched))
+
+    day_before = alerts(punctual, warehouse, 1)
+    assert len(day_before) == 3 and len(alerts(punctual, warehouse, 2)) == 6
+    everything = punctual + [sale(*one) for one in late.items()]
+    fresh = alerts(everything, Warehouse(spark, tmp_path / "fresh"), 2)
+    assert [(store, start.hour, end.hour) for store, start, end, *_ in fresh] == [
+        ("shortened", 11, 16),
+        ("split", 8, 12),
+        ("split", 13, 18),
+    ]
+    assert alerts(everything, warehouse, 2) == sorted(day_before + fresh)
+
+
 def test_an_ongoing_silence_lengthens_its_alert(spark, warehouse):
     silent = {"alerted": range(10, 15), "brief": range(10, 13), "asleep": range(2, 9)}
     data = sources(

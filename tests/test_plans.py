@@ -8,6 +8,7 @@ from tests.support import assert_as_defined, started_ahead
 from tillroll.catalog import all_queries
 from tillroll.cli import main
 from tillroll.plans.star_schema import history_fact
+from tillroll.sources.scratch import materialize
 from tillroll.sources.tables import Sources, parquet_sources
 
 QUERIES = {
@@ -35,24 +36,32 @@ def scan_of(plan: str, table: str) -> str:
     return next(line for line in plan.splitlines() if f"/{table}.parquet" in line)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_no_plan_crosses_tables_forces_a_broadcast_or_calls_python_per_row(plans, name):
-    assert not re.search("CartesianProduct|Broadcast|EvalPython", plans[name].result())
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_windows_never_run_over_single_receipts_or_lines(plans, name):
-    lines = plans[name].result().splitlines()
+def paths_to_root(plan: str, pattern: str) -> list[list[str]]:
+    """For each line that matches, the steps that its rows pass through."""
+    lines, paths = plan.splitlines(), []
     depths = [len(re.match(r"[ :+-]*", line).group()) for line in lines]
     for place, line in enumerate(lines):
-        if re.search(r"/(pos_transactions|transaction_items|pos_feed)\.parquet", line):
+        if re.search(pattern, line):
             above, depth = [], depths[place]
             for earlier in reversed(range(place)):
                 if depths[earlier] < depth:
                     depth = depths[earlier]
                     above.append(lines[earlier][depth:])
-            steps = [step for step in above if re.match(r"Window|\w*Aggregate", step)]
-            assert not steps or not steps[0].startswith("Window")
+            paths.append(above)
+    return paths
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_no_plan_crosses_tables_forces_a_broadcast_or_calls_python_per_row(plans, name):
+    assert not re.search("CartesianProduct|Broadcast|EvalPython", plans[name].result())
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_windows_never_run_over_single_receipts_or_lines(plans, name):
+    large_tables = r"/(pos_transactions|transaction_items|pos_feed)\.parquet"
+    for above in paths_to_root(plans[name].result(), large_tables):
+        steps = [step for step in above if re.match(r"Window|\w*Aggregate", step)]
+        assert not steps or not steps[0].startswith("Window")
 
 
 def test_a_report_reads_only_its_days_and_columns(plan_of):
@@ -75,8 +84,38 @@ def test_a_reports_plan_scans_each_large_table_once(plan_of, report):
 
 
 @pytest.mark.parametrize("query", ["fact_transactions", "promo_basket_uplift", "reconcile_gmv"])
-def test_lines_and_receipts_are_each_shuffled_once(plan_of, query):
-    assert plan_of(query).count("Exchange hashpartitioning(transaction_id") == 2
+def test_lines_are_summed_before_a_shuffle_by_receipt(plan_of, query):
+    (steps,) = paths_to_root(plan_of(query), "/transaction_items.parquet")
+    sum_or_shuffle = re.compile(r"\w*Aggregate|Exchange hashpartitioning\(transaction_id")
+    assert "partial_sum" in next(filter(sum_or_shuffle.match, steps))
+
+
+@pytest.mark.parametrize("query", ["vendor_gmroi", "fact_transactions", "promo_basket_uplift"])
+def test_building_a_report_starts_no_job(spark, small_dir, query):
+    context = spark.sparkContext
+    context.setJobGroup(query, query)
+    QUERIES[query](spark, small_dir)
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert context.statusTracker().getJobIdsForGroup(query) == []
+
+
+def test_pairs_are_counted_and_combined_before_any_shuffle(plan_of):
+    (steps,) = paths_to_root(plan_of("basket_item_pairs"), "offer:array")
+    kinds = [re.match(r"\w+", step)[0] for step in steps if not re.match("Filter|Project", step)]
+    assert kinds[:3] == ["MapInArrow", "HashAggregate", "Exchange"]
+
+
+def test_both_amount_filters_reach_the_files(plan_of, monkeypatch):
+    plans = []
+
+    def watched(rows, label):
+        plans.append(rows._jdf.queryExecution().simpleString())
+        return materialize(rows, label)
+
+    monkeypatch.setattr("tillroll.operators.audit.amounts.materialize", watched)
+    plan_of("invalid_amounts")
+    assert "LessThanOrEqual(total_amount,0.00)" in scan_of(plans[0], "pos_transactions")
+    assert "LessThanOrEqual(unit_price,0.00)" in scan_of(plans[1], "transaction_items")
 
 
 def test_receipts_are_never_broadcast_however_small_their_files(spark, small_dir):
@@ -90,7 +129,7 @@ def test_tables_bucketed_by_receipt_are_joined_in_place(spark, small_dir, tmp_pa
         by_receipt = "transaction_id" in table.columns
         writer = table.write.bucketBy(4, "transaction_id") if by_receipt else table.write
         writer.saveAsTable(f"bucketed.{name}")
-    fact = history_fact(Sources(lambda name: spark.table(f"bucketed.{name}"), keep_layout=True))
+    fact = history_fact(Sources(lambda name: spark.table(f"bucketed.{name}")))
     assert "hashpartitioning(transaction_id" not in fact._jdf.queryExecution().simpleString()
 
     main(f"reports --data catalog:bucketed --warehouse {warehouse.path} --only comp_sales".split())

@@ -120,7 +120,7 @@ def test_views_over_the_stored_fact_hide_excluded_rows(spark, star, awkward_dir)
 
 def test_reports_and_kpis_from_the_stored_fact_need_no_lines(star, data, awkward_dir, warehouse):
     lineless = Sources(lambda name: data.table(name).where(F.lit(name != "transaction_items")))
-    names = ["vendor_gmroi", "stockout_gaps"]
+    names = ["vendor_gmroi", "stockout_gaps", "promo_basket_uplift"]
     run_sales_reports(lineless, warehouse, names, fact=star[FACT])
     publish_scorecard(lineless, warehouse, fact=star[FACT])
     for name in [*names, "kpi_scorecard"]:
@@ -148,6 +148,12 @@ def test_key_tests_notice_null_repeated_and_dangling_keys(star):
     ]
 
 
+def test_uniqueness_is_tested_on_the_receipts_and_not_on_the_fact(star, data):
+    tests = key_tests(star, data.receipts.union(data.receipts.limit(2)))
+    assert rows(tests.where("failures > 0")) == [("transaction_id.unique", 2)]
+    assert "transaction_key" not in tests._jdf.queryExecution().simpleString()
+
+
 def test_a_build_that_fails_its_tests_publishes_nothing(spark, warehouse):
     sales = {"pos_transactions": [receipt(transaction_id="T")], "transaction_items": [line("T")]}
     build_star_schema(sources(spark, **sales, stores=[{"store_id": "S1"}]), warehouse)
@@ -169,10 +175,6 @@ def sales_on(spark, days: dict[str, int]):
     return history_fact(data)
 
 
-def publish_fact(data, warehouse):
-    write_fact(history_fact(data), warehouse)
-
-
 def test_writing_a_period_again_replaces_just_its_dates(spark, warehouse):
     write_fact(sales_on(spark, {"a": 1, "b": 2, "c": 3}), warehouse)
     first_day = warehouse.read(FACT, {date(2025, 4, 1)}).inputFiles()
@@ -184,9 +186,9 @@ def test_writing_a_period_again_replaces_just_its_dates(spark, warehouse):
 
 
 @pytest.mark.parametrize(
-    ("table", "publish"), [(FLAGGED_RECEIPTS, publish_flagged_receipts), (FACT, publish_fact)]
+    ("table", "publish"), [(FLAGGED_RECEIPTS, publish_flagged_receipts), (FACT, build_star_schema)]
 )
-def test_withdrawn_rules_stay_withdrawn(spark, warehouse, table, publish):
+def test_withdrawn_rules_stay_withdrawn_through_a_rebuild(spark, warehouse, table, publish):
     days = {"early": "2025-03-01", "both": "2025-03-20", "fine": "2025-05-01"}
     assignment = {"store_id": "S1", "promo_name": "P", "start_date": "2025-03-15"}
     data = sources(
@@ -205,7 +207,7 @@ def test_withdrawn_rules_stay_withdrawn(spark, warehouse, table, publish):
     untouched = warehouse.read(table, {date(2025, 5, 1)}).inputFiles()
 
     def withdraw(rule):
-        changed = withdraw_exclusion(warehouse, rule, table)
+        changed = withdraw_exclusion(warehouse, rule)[table]
         return rows(changed, "transaction_id", "exclusion_reason")
 
     assert withdraw("PRE_OPENING") == [("both", "AB_CONFLICT"), ("early", None)]
@@ -213,11 +215,9 @@ def test_withdrawn_rules_stay_withdrawn(spark, warehouse, table, publish):
     assert withdraw("PRE_OPENING") == []
     assert set(warehouse.read(table).inputFiles()) == files > set(untouched)
     assert withdraw("ZERO_AMOUNT") == [("free", None)]
-    assert rows(warehouse.read(table), "transaction_id", "is_excluded") == [
-        ("both", True),
-        ("early", False),
-        ("fine", False),
-        ("free", False),
-    ]
+    flags = [("both", True), ("early", False), ("fine", False), ("free", False)]
+    assert rows(warehouse.read(table), "transaction_id", "is_excluded") == flags
+    publish(data, warehouse)
+    assert rows(warehouse.read(table), "transaction_id", "is_excluded") == flags
     with pytest.raises(ValueError, match="unknown rule"):
         withdraw("TYPO")

@@ -71,6 +71,16 @@ def test_frequent_appends_are_merged_without_losing_rows(spark, warehouse, monke
     assert len(warehouse.current().tables["log"].folders) == 3
 
 
+def test_frequent_appends_to_dates_are_merged_but_leave_the_history(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("tillroll.sources.warehouse.APPENDS_PER_MERGE", 3)
+    with warehouse.publish() as release:
+        history = release.append("t", dated(spark, (ONE, "old")), "day").inputFiles()
+        for name in "abc":
+            release.append("t", dated(spark, (ONE, name), (TWO, name)), "day")
+    files = warehouse.read("t").inputFiles()
+    assert (warehouse.read("t").count(), len(files)) == (7, 3) and set(history) < set(files)
+
+
 @pytest.mark.parametrize("days", [(2, 97), range(0, 100, 2)], ids=["few dates", "many dates"])
 def test_the_search_for_a_load_skips_the_days_in_between(spark, days):
     history = [(ONE + timedelta(day), f"T{day:03d}{n}") for day in range(100) for n in range(3)]

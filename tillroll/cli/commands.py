@@ -10,21 +10,28 @@ from tillroll.catalog import all_queries
 from tillroll.cli.options import Run
 from tillroll.functions.calendar import Period
 from tillroll.plans import (
+    analyses,
+    backfill,
     customers,
     extracts,
     incremental,
     kpi_scorecard,
     marts,
+    official_gmv,
+    period_kpis,
     predictions,
     quality_audit,
     reinstatement,
     sales_reports,
     sql_access,
+    star_merge,
     star_schema,
     store_monitor,
 )
 from tillroll.policy import HISTORY
 from tillroll.sources.csv_files import header_layouts, read_extract_lines
+from tillroll.sources.tables import Sources
+from tillroll.sources.warehouse import Warehouse
 from tillroll.streaming import fact, landing, monitors, totals
 
 Job = Callable[[Run], DataFrame | None]
@@ -95,17 +102,47 @@ def scorecard(run: Run) -> DataFrame:
     return entries.groupBy("kpi_no", "data_alert").count().orderBy("kpi_no", "data_alert")
 
 
+@command("--warehouse", "--period", "--settings")
+def score_period(run: Run) -> DataFrame:
+    """Replace the scorecard's rows for a period, by default yesterday, from the stored star."""
+    yesterday = datetime.now(UTC).date() - timedelta(1)
+    days = run.options.period or Period(yesterday, yesterday)
+    targets, excluded = run.settings.targets, run.settings.reports.excluded_stores
+    return period_kpis.refresh_period_kpis(run.warehouse, days, targets, excluded)
+
+
+@command("--data", "--warehouse", "--settings")
+def store_kpis(run: Run) -> DataFrame:
+    """Store both amounts of each receipt, and publish the KPIs that rest on the official one."""
+    return official_gmv.publish_store_kpis(run.data, run.warehouse, run.settings.targets)
+
+
+@command("--data", "--warehouse", "--gmv", "--settings")
+def switch_gmv(run: Run) -> DataFrame | None:
+    """Make header totals or line sums the official GMV, and show how the KPIs are restated."""
+    stores, targets = run.data.stores, run.settings.targets
+    return official_gmv.switch_official_gmv(stores, run.warehouse, run.options.gmv, targets)
+
+
 @command("--data", "--warehouse", "--salt-file")
 def build_star(run: Run) -> None:
     """Build and test the fact and its six dimensions from the whole history."""
     star_schema.build_star_schema(run.data, run.warehouse, run.salt)
 
 
+@command("--data", "--extracts", "--warehouse", "--salt-file")
+def backfill_star(run: Run) -> None:
+    """Add the older sales and new master records of loaded CSV extracts to the star."""
+    loaded = Sources(Warehouse(run.spark, run.options.extracts).current().read)
+    backfill.backfill_star(run.data, loaded, run.warehouse, salt=run.salt)
+
+
 @command("--data", "--warehouse", "--period", "--salt-file")
 def write_fact(run: Run) -> None:
     """Store the fact by date, or replace only the dates of a period."""
-    history = star_schema.history_fact(run.data, run.salt, run.options.period)
-    star_schema.write_fact(history, run.warehouse, run.options.period)
+    days = run.options.period
+    history = star_schema.history_fact(run.data, run.salt, days, run.warehouse.current())
+    star_schema.write_fact(history, run.warehouse, days)
 
 
 @command("--data", "--warehouse")
@@ -114,10 +151,17 @@ def flag_receipts(run: Run) -> None:
     reinstatement.publish_flagged_receipts(run.data, run.warehouse)
 
 
-@command("--warehouse", "--rule", "--table")
-def reinstate(run: Run) -> DataFrame:
-    """Withdraw an exclusion rule from the stored flags once it has proved wrong."""
-    return reinstatement.withdraw_exclusion(run.warehouse, run.options.rule, run.options.table)
+@command("--data", "--warehouse", "--settings")
+def flag_analyses(run: Run) -> DataFrame:
+    """Store every receipt with the reason, if any, for which each analysis leaves it out."""
+    return analyses.publish_analyses(run.data, run.warehouse, run.settings.analyses)
+
+
+@command("--warehouse", "--rule")
+def reinstate(run: Run) -> DataFrame | None:
+    """Withdraw an exclusion rule that has proved wrong, from the stored flags and later jobs."""
+    reinstated = reinstatement.withdraw_exclusion(run.warehouse, run.options.rule)
+    return next(iter(reinstated.values()), None)
 
 
 @command("--data", "--warehouse", "--restricted", "--salt-file")
@@ -172,17 +216,37 @@ def merge_lines(run: Run) -> None:
     incremental.merge_lines(run.staged(run.options.period), run.warehouse, run.salt)
 
 
-@command("--data", "--staging", "--warehouse", "--restricted", "--salt-file")
+@command("--staging", "--warehouse", "--period", "--salt-file")
+def merge_star(run: Run) -> None:
+    """Merge staging into the fact and the dimensions that build-star has published.
+
+    With a period, only the loads of those days are read.
+    """
+    star_merge.merge_feed(run.staged(run.options.period), run.warehouse, run.salt)
+
+
+@command("--data", "--staging", "--warehouse", "--restricted", "--period", "--salt-file")
 def merge_customers(run: Run) -> None:
-    """Bring the customer dimension and the id mapping up to date with staging."""
-    history = run.data.receipts
-    customers.seed_customers(history, run.warehouse, run.restricted, run.salt)
-    customers.merge_customers(history, run.staged(), run.warehouse, run.restricted, run.salt)
+    """Bring a customer dimension of its own, and the id mapping, up to date with staging.
 
+    With a period, only the loads of those days are read.
+    """
+    places = run.warehouse, run.restricted
+    customers.seed_customers(run.data.receipts, *places, run.salt)
+    customers.merge_customers(run.staged(run.options.period), *places, run.salt)
 
-@command("--data", "--staging", "--warehouse", "--max-quarantined", "--salt-file")
+
+@command("--staging", "--warehouse", "--as-of", "--salt-file")
 def refresh(run: Run) -> DataFrame:
-    """Test staging, then publish its star schema and the daily store report."""
+    """Merge the new loads into the history's star, and publish the daily store report with it."""
+    as_of = run.options.as_of or datetime.now(UTC)
+    report = star_merge.refresh_star(run.staged(), run.warehouse, as_of, salt=run.salt)
+    return report.orderBy("transaction_date", ascending=False)
+
+
+@command("--data", "--staging", "--warehouse", "--max-quarantined", "--salt-file")
+def refresh_marts(run: Run) -> DataFrame:
+    """Test staging, then publish a star schema and a daily store report of it alone."""
     limit = run.options.max_quarantined
     marts.refresh_marts(run.staged(), run.data, run.warehouse, limit, run.salt)
     return run.warehouse.read(marts.TEST_RESULTS)
@@ -214,6 +278,12 @@ def stream_fact(run: Run) -> None:
     fact.maintain_line_fact(run.landing, run.warehouse, run.every, run.salt).awaitTermination()
 
 
+@command("--warehouse", "--salt-file", *_STREAM)
+def stream_star(run: Run) -> None:
+    """Keep the star that build-star has published current from the landing folder."""
+    fact.maintain_star(run.landing, run.warehouse, run.every, run.salt).awaitTermination()
+
+
 @command("--warehouse", *_STREAM)
 def stream_gmv(run: Run) -> None:
     """Keep each store's daily sales current, through returns and corrections."""

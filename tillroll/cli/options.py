@@ -1,7 +1,7 @@
 """The options that the commands share, and the tables and settings that they stand for."""
 
 from argparse import Namespace
-from datetime import date
+from datetime import UTC, date, datetime
 from functools import cached_property
 from pathlib import Path
 
@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.catalog import all_queries
 from tillroll.functions.calendar import Period
-from tillroll.operators.star.exclusions import EXCLUSION_RULES
-from tillroll.plans.reinstatement import FLAGGED_RECEIPTS
+from tillroll.operators.sales.official import GMV_DEFINITIONS
+from tillroll.operators.star.exclusions import ALL_RULES
 from tillroll.plans.sales_reports import CONTROL_COLUMNS
 from tillroll.plans.star_schema import FACT
 from tillroll.policy import LOAD_INTERVAL
@@ -27,6 +27,12 @@ def period(text: str) -> Period:
     return Period(date.fromisoformat(first), date.fromisoformat(last or first))
 
 
+def moment(text: str) -> datetime:
+    """The time written as ``2025-08-31T06:00``, in UTC unless it has an offset."""
+    written = datetime.fromisoformat(text)
+    return written if written.tzinfo else written.replace(tzinfo=UTC)
+
+
 def _folder(meaning: str) -> dict:
     return {"required": True, "metavar": "DIR", "help": meaning}
 
@@ -38,6 +44,7 @@ OPTIONS = {
     "--warehouse": _folder("where the results are published"),
     "--restricted": _folder("where real customer ids are kept, outside the warehouse"),
     "--inbox": _folder("CSV files, as <table>.csv or <table>/<any name>"),
+    "--extracts": _folder("a load-csv warehouse with older sales or new master records"),
     "--landing": _folder("where the stores' Parquet files land"),
     "--staging": _folder("the raw copy of all that has landed"),
     "--output": {"metavar": "DIR", "help": "a new folder for the whole result, as Parquet"},
@@ -47,8 +54,9 @@ OPTIONS = {
     "--period": {"type": period, "metavar": "FIRST..LAST", "help": "ISO dates, both included"},
     "--start": {"type": date.fromisoformat, "required": True, "help": "the first day predicted"},
     "--only": {"nargs": "+", "choices": list(CONTROL_COLUMNS), "default": list(CONTROL_COLUMNS)},
-    "--rule": {"required": True, "choices": EXCLUSION_RULES},
-    "--table": {"choices": (FACT, FLAGGED_RECEIPTS), "default": FACT},
+    "--rule": {"required": True, "choices": ALL_RULES},
+    "--gmv": {"required": True, "choices": GMV_DEFINITIONS, "help": "a receipt's official amount"},
+    "--as-of": {"type": moment, "help": "an ISO time, UTC unless it says otherwise (default: now)"},
     "--max-quarantined": {
         "type": float,
         "default": 1.0,
@@ -75,7 +83,7 @@ class Run:
     def data(self) -> Sources:
         scheme, _, database = self.options.data.partition(":")
         if scheme == "catalog" and database:
-            return Sources(lambda name: self.spark.table(f"{database}.{name}"), keep_layout=True)
+            return Sources(lambda name: self.spark.table(f"{database}.{name}"))
         loaded = Warehouse(self.spark, self.options.data).current()
         if loaded.tables:
             return Sources(loaded.read)

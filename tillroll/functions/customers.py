@@ -30,4 +30,5 @@ def customer_hash(customer_id: ColumnOrName = "customer_id", salt: str = "") ->
 
 def customer_key(pseudonym: ColumnOrName = "customer_hash") -> Column:
     """The surrogate key for a :func:`customer_hash`; the unknown member's for the placeholder."""
-    return F.when(is_identified(pseudonym), surrogate_key(pseudonym)).otherwise(UNKNOWN_KEY)
+    key = F.when(is_identified(pseudonym), surrogate_key(pseudonym)).otherwise(UNKNOWN_KEY)
+    return key.cast("long")

@@ -44,7 +44,7 @@ def all_labels(conditions: Mapping[str, Column]) -> Column:
     return F.concat(none, *labels)
 
 
-def by_value(selector: ColumnOrName, cases: Mapping[str, Column]) -> Column:
+def by_value(selector: ColumnOrName, cases: Mapping[str | int, Column]) -> Column:
     """The condition filed under the selector's value; null for any other value."""
     chosen = [F.when(column(selector) == value, case) for value, case in cases.items()]
     return F.coalesce(*chosen, F.lit(None).cast("boolean"))

@@ -8,8 +8,8 @@ the partitions of hot keys. ``tillroll.sources.partitioning`` says how receipts
 Windows run only over rows that are already aggregated, so that a window's group is bounded by the
 calendar or a master table.
 
-Most operators are lazy. Those that look for hot receipts, fit a model or read a step several times
-start jobs when they are called.
+Most operators are lazy. Those that fit a model or read a step several times start jobs when they
+are called.
 """
 
 from collections.abc import Iterable

@@ -8,31 +8,38 @@ from tillroll.functions.logic import any_true
 from tillroll.sources.partitioning import shuffled
 
 
-def promo_basket_uplift(
-    sales: DataFrame, lines: DataFrame, products: DataFrame, gather_receipts: bool = False
-) -> DataFrame:
+def promo_basket_uplift(sales: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
     """Per category, spend and units per basket with (``con``) and without (``sin``) an offer.
 
     A basket is promoted if any of its lines is, even one of another category or an unlisted item.
     The ticket is the category's part of the basket, and uplifts compare the rounded means.
-    ``gather_receipts`` saves a shuffle, and is safe unless one receipt is huge.
     """
+    portions = _portions(lines.withColumn("line_amount", line_amount()), products)
+    return _compared(portions.join(shuffled(sales), "transaction_id", "left_semi"))
+
+
+def fact_basket_uplift(fact: DataFrame, products: DataFrame) -> DataFrame:
+    """The :func:`promo_basket_uplift` of fact rows, which carry their header and need no join."""
+    return _compared(_portions(fact, products))
+
+
+def _portions(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """One row per basket and listed category. The window sees only these, however many lines."""
     categories = products.select("item_id", "category", F.lit(True).alias("listed"))
-    categorized = lines.join(categories, "item_id", "left")
-    if gather_receipts:
-        categorized = categorized.repartition("transaction_id")
-    # Reduced to one row per category before the window, however many lines a receipt has.
-    portions = (
-        categorized.groupBy("transaction_id", "category", "listed")
+    return (
+        lines.join(categories, "item_id", "left")
+        .groupBy("transaction_id", "category", "listed")
         .agg(
-            F.sum(line_amount()).alias("spend"),
+            F.sum("line_amount").alias("spend"),
             F.sum("quantity").alias("units"),
             any_true("was_on_promo").alias("promoted"),
         )
         .withColumn("promoted", F.max("promoted").over(Window.partitionBy("transaction_id")))
-        .join(shuffled(sales), "transaction_id", "left_semi")
         .where("listed")
     )
+
+
+def _compared(portions: DataFrame) -> DataFrame:
     means = []
     for side, applies in {"con": F.col("promoted"), "sin": ~F.col("promoted")}.items():
         baskets = F.sum(F.when(applies, 1))

@@ -15,6 +15,8 @@ KPI_LABELS = {
     7: (None, "Experiencia del cliente", "Resultado", "Semanal"),
     8: ("category", "Desempeño de proveedor", "Compuesto", "Mensual"),
 }
+_GRAINS = {"Diario": "day", "Semanal": "week", "Mensual": "month", "Trimestral": "quarter"}
+KPI_GRAINS = {number: _GRAINS[labels[-1]] for number, labels in KPI_LABELS.items()}
 _SCOPE_IDS = {"store": "store_id", "vendor": "vendor_id", "category": "category", None: "scope_id"}
 
 

@@ -62,7 +62,10 @@ def dim_vendor(vendors: DataFrame) -> DataFrame:
 
 
 def dim_product(products: DataFrame, vendors: DataFrame) -> DataFrame:
-    """The products with their vendor's key, and a member for lines of unlisted items."""
+    """The products with their vendor's key, and a member for lines of unlisted items.
+
+    ``named_vendor_id`` is the vendor that a product names, also if the master table lacks it.
+    """
     members = with_key(products, vendors, "vendor_id", "vendor_key").select(
         surrogate_key("item_id").alias("product_key"),
         "item_id",
@@ -73,6 +76,7 @@ def dim_product(products: DataFrame, vendors: DataFrame) -> DataFrame:
         "cost",
         "vendor_key",
         (F.col("vendor_key") != UNKNOWN_KEY).alias("vendor_known"),
+        F.col("vendor_id").alias("named_vendor_id"),
     )
     return _with_unknown_member(members, vendor_key=UNKNOWN_KEY, vendor_known=False)
 
@@ -87,16 +91,24 @@ def card_sale_date() -> Column:
     return F.when(F.col("loyalty_card") & is_sale(), F.col("transaction_date"))
 
 
-def first_card_sales(receipts: DataFrame, customer: str = "customer_id") -> DataFrame:
-    """Each identified ``customer``, by id or by hash, with their ``first_tx_date`` if any."""
-    identified = receipts.where(is_identified(customer))
-    return identified.groupBy(customer).agg(F.min(card_sale_date()).alias("first_tx_date"))
+def first_card_sales(receipts: DataFrame) -> DataFrame:
+    """Each identified customer, with their ``first_tx_date`` if any."""
+    identified = receipts.where(is_identified())
+    return identified.groupBy("customer_id").agg(F.min(card_sale_date()).alias("first_tx_date"))
+
+
+def with_customer_key(rows: DataFrame, replacements: DataFrame | None = None) -> DataFrame:
+    """Add the key of each ``customer_hash``: its own, or the ``replacement_key`` listed for it."""
+    if replacements is None:
+        return rows.withColumn("customer_key", customer_key())
+    key = F.coalesce("replacement_key", customer_key()).alias("customer_key")
+    return rows.join(replacements, "customer_hash", "left").select(*rows.columns, key)
 
 
-def customer_members(customers: DataFrame) -> DataFrame:
+def customer_members(customers: DataFrame, replacements: DataFrame | None = None) -> DataFrame:
     """The dimension rows for a table of ``customer_hash`` and ``first_tx_date``."""
-    return customers.select(
-        customer_key().alias("customer_key"),
+    return with_customer_key(customers, replacements).select(
+        "customer_key",
         F.col("customer_hash").alias("customer_id"),
         F.lit(True).alias("is_identified"),
         "first_tx_date",

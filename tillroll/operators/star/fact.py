@@ -4,18 +4,19 @@ Because ``total_amount`` is repeated, a plain sum of it counts a receipt once pe
 views, or ``line_amount``.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.customers import customer_key, is_identified
 from tillroll.functions.exact import line_amount, total
-from tillroll.functions.keys import date_key, fact_key
-from tillroll.functions.logic import any_true
+from tillroll.functions.keys import UNKNOWN_KEY, date_key, fact_key
+from tillroll.functions.logic import any_true, is_true
 from tillroll.operators.experiments.assignments import with_promotion
-from tillroll.operators.star.dimensions import with_key
-from tillroll.operators.star.exclusions import with_exclusions
+from tillroll.operators.star.dimensions import with_customer_key, with_key
+from tillroll.operators.star.exclusions import EXCLUSION_RULES, with_exclusions
 from tillroll.operators.star.privacy import pseudonymize
-from tillroll.sources.partitioning import shuffled
+from tillroll.sources.partitioning import with_headers
 
 FACT_COLUMNS = (
     "transaction_key",
@@ -39,8 +40,11 @@ FACT_COLUMNS = (
     "exclusion_reason",
 )
 
-# Also stored, to name an unlisted store and to withdraw one exclusion rule out of several.
-TRACE_COLUMNS = ("store_id", "broken_rules")
+# Also stored, to name an unlisted store, to withdraw one rule out of several, and for the KPIs.
+TRACE_COLUMNS = ("store_id", "broken_rules", "loyalty_card")
+
+ITEM_KEY = ["transaction_id", "item_id"]
+ITEM_COLUMNS = (*ITEM_KEY, "quantity", "unit_price", "line_amount", "was_on_promo")
 
 
 def receipt_items(lines: DataFrame) -> DataFrame:
@@ -53,27 +57,46 @@ def receipt_items(lines: DataFrame) -> DataFrame:
     )
 
 
+def as_items(fed: DataFrame) -> DataFrame:
+    """Feed rows with the measures of :func:`receipt_items`, of which they have one row already."""
+    return fed.withColumns(
+        {
+            "quantity": F.col("quantity").cast("long"),
+            "line_amount": line_amount(),
+            "was_on_promo": is_true("was_on_promo"),
+        }
+    )
+
+
 def headed_items(headers: DataFrame, lines: DataFrame) -> DataFrame:
     """The :func:`receipt_items` that have a header, each with all of its columns."""
-    return receipt_items(lines).join(shuffled(headers), "transaction_id")
+    return with_headers(receipt_items(lines), headers)
 
 
-def with_header_keys(rows: DataFrame, stores: DataFrame, promotions: DataFrame) -> DataFrame:
-    """Add the keys and audit flags that follow from a pseudonymized header."""
-    flagged = with_exclusions(with_promotion(rows, promotions), stores)
-    return with_key(flagged, stores, "store_id", "store_key").withColumns(
+def keyed_fact(
+    rows: DataFrame,
+    stores: DataFrame,
+    products: DataFrame,
+    promotions: DataFrame,
+    rules: Sequence[str] = EXCLUSION_RULES,
+    also: Sequence[str] = (),
+) -> DataFrame:
+    """Fact rows from items that have their header and ``customer_key``, with columns ``also``.
+
+    All other keys and the audit flags follow from the master tables. Any that the rows have
+    already are worked out anew.
+    """
+    bare = rows.drop("store_key", "product_key", "promo_key", "broken_rules")
+    flagged = with_exclusions(with_promotion(bare, promotions), stores, rules)
+    keyed = with_key(flagged, stores, "store_id", "store_key")
+    keyed = with_key(keyed, products, "item_id", "product_key").withColumns(
         {
+            "transaction_key": fact_key(*ITEM_KEY),
             "date_key": date_key("transaction_date"),
-            "customer_key": customer_key(),
-            "is_identified_customer": is_identified("customer_hash"),
+            "is_identified_customer": F.col("customer_key") != UNKNOWN_KEY,
         }
     )
-
-
-def with_item_keys(rows: DataFrame, products: DataFrame) -> DataFrame:
-    """Add the keys that follow from the item."""
-    keyed = with_key(rows, products, "item_id", "product_key")
-    return keyed.withColumn("transaction_key", fact_key("transaction_id", "item_id"))
+    return keyed.select(*FACT_COLUMNS, *TRACE_COLUMNS, *also)
 
 
 def fact_transactions(
@@ -83,8 +106,9 @@ def fact_transactions(
     products: DataFrame,
     promotions: DataFrame,
     salt: str = "",
+    rules: Sequence[str] = EXCLUSION_RULES,
+    replacements: DataFrame | None = None,
 ) -> DataFrame:
     """The fact rows of all receipts that have lines, of any status, with exclusions flagged."""
-    headers = with_header_keys(pseudonymize(receipts, salt), stores, promotions)
-    items = headed_items(headers, lines)
-    return with_item_keys(items, products).select(*FACT_COLUMNS, *TRACE_COLUMNS)
+    headers = with_customer_key(pseudonymize(receipts, salt), replacements)
+    return keyed_fact(headed_items(headers, lines), stores, products, promotions, rules)

@@ -36,21 +36,22 @@ def _failures(mentions: DataFrame) -> DataFrame:
     )
 
 
-def key_tests(tables: Mapping[str, DataFrame]) -> DataFrame:
+def key_tests(tables: Mapping[str, DataFrame], headers: DataFrame | None = None) -> DataFrame:
     """For each key, how many values are null, repeated in their own table, or point at nothing.
 
     A key's definitions and uses are grouped together rather than joined. All foreign keys thus
     take one pass over the fact, and the unknown member collapses before the shuffle.
+
+    The fact's own key is unique by construction unless a receipt has two ``headers``, so it is
+    their ids that are tested, and the fact is not shuffled for it.
     """
     foreign_keys: dict[str, list[str]] = {}
     for key, user in RELATIONS.values():
         foreign_keys.setdefault(user, []).append(key)
     defined = [_mentions(tables[name], [key], True) for name, (key, _) in RELATIONS.items()]
     used = [_mentions(tables[name], keys, False) for name, keys in foreign_keys.items()]
-    own_key = _mentions(tables["fact_transactions"], ["transaction_key"], True)
-    return (
-        _failures(stack(defined + used))
-        .unionByName(_failures(own_key))
-        .unpivot("key_name", None, "test", "failures")
-        .select(F.concat_ws(".", "key_name", "test").alias("test_name"), "failures")
-    )
+    failures = _failures(stack(defined + used))
+    if headers is not None:
+        failures = failures.unionByName(_failures(_mentions(headers, ["transaction_id"], True)))
+    results = failures.unpivot("key_name", None, "test", "failures")
+    return results.select(F.concat_ws(".", "key_name", "test").alias("test_name"), "failures")

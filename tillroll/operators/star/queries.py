@@ -8,7 +8,7 @@ from tillroll.sources.tables import Sources, parquet_sources
 
 def _fact(data: Sources) -> DataFrame:
     return fact.fact_transactions(
-        data.receipts, data.lines_by_receipt, data.stores, data.products, data.promotions
+        data.receipts, data.lines, data.stores, data.products, data.promotions
     )
 
 
@@ -30,7 +30,7 @@ def dim_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
 def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product dimension, in which every product has a vendor member."""
     data = parquet_sources(spark, data_dir)
-    return dimensions.dim_product(data.products, data.vendors)
+    return dimensions.dim_product(data.products, data.vendors).drop("named_vendor_id")
 
 
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +67,7 @@ def rpt_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     data = parquet_sources(spark, data_dir)
     # This view joins no dimension, so the fact can do without its keys.
     flagged = exclusions.flag_exclusions(data.receipts, data.stores, data.promotions)
-    star = {"fact_transactions": fact.headed_items(flagged, data.lines_by_receipt)}
+    star = {"fact_transactions": fact.headed_items(flagged, data.lines)}
     return views.session_view("rpt_receipts", star)
 
 

@@ -2,12 +2,14 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import month_start
 from tillroll.functions.exact import total
-from tillroll.policy import UNKNOWN_VENDOR
+from tillroll.functions.keys import UNKNOWN_KEY
+from tillroll.operators.sales.official import LINE_SUM
+from tillroll.policy import ANONYMOUS_CUSTOMER, UNKNOWN_VENDOR
 
 # The reporting views hide excluded rows. They are Spark SQL, so that a catalog can store them.
 REPORTING_VIEWS = {
@@ -38,6 +40,89 @@ def session_view(name: str, star: Mapping[str, DataFrame]) -> DataFrame:
     return spark.table(name)
 
 
+def fact_receipts(fact: DataFrame) -> DataFrame:
+    """One row per receipt: its header, its number of ``fact_rows`` and the sum of their amounts."""
+    header = ("transaction_date", "store_id", "customer_key", "loyalty_card", "status")
+    return fact.groupBy("transaction_id", *header, "total_amount", "exclusion_reason").agg(
+        F.count("*").alias("fact_rows"), total("line_amount").alias(LINE_SUM)
+    )
+
+
+def with_customer(rows: DataFrame, dim_customer: DataFrame) -> DataFrame:
+    """Add ``customer_hash`` and ``cohort_month``. Most rows are anonymous, and skip the join."""
+    members = dim_customer.select("customer_key", "customer_id", "cohort_month")
+    anonymous = F.col("customer_key") == UNKNOWN_KEY
+    known = rows.where(~anonymous).join(members, "customer_key")
+    unknown = rows.where(anonymous).withColumn("customer_id", F.lit(ANONYMOUS_CUSTOMER))
+    everyone = known.unionByName(unknown, allowMissingColumns=True)
+    return everyone.withColumnRenamed("customer_id", "customer_hash")
+
+
+def described_fact(star: Mapping[str, DataFrame]) -> DataFrame:
+    """All fact rows, each with what its dimensions say of its store, item, customer and offer."""
+    return (
+        with_customer(star["fact_transactions"], star["dim_customer"])
+        .join(star["dim_store"].select("store_key", "country"), "store_key")
+        .join(star["dim_product"].select("product_key", "category"), "product_key")
+        .join(star["dim_promotion"].select("promo_key", "promo_name"), "promo_key")
+        .select(
+            "transaction_id",
+            "item_id",
+            "transaction_date",
+            "country",
+            "category",
+            "customer_hash",
+            "cohort_month",
+            "promo_name",
+            "status",
+            "total_amount",
+            "quantity",
+            "line_amount",
+            "exclusion_reason",
+        )
+    )
+
+
+def daily_store_report(fact: DataFrame, amount: Column | None = None) -> DataFrame:
+    """Totals per store and day over the fact rows that are not excluded, of any status.
+
+    Where a receipt's rows may differ in their header total, the aggregate ``amount`` picks one.
+    """
+    return (
+        fact.where(~F.col("is_excluded"))
+        .groupBy("store_id", "transaction_date", "transaction_id")
+        .agg(
+            F.count("*").alias("fact_rows"),
+            (F.max("total_amount") if amount is None else amount).alias("gmv"),
+            F.sum("line_amount").alias("line_amount"),
+        )
+        .groupBy("store_id", "transaction_date")
+        .agg(
+            F.sum("fact_rows").alias("fact_rows"),
+            F.count("*").alias("receipts"),
+            total("gmv").alias("gmv"),
+            total("line_amount").alias("line_amount"),
+        )
+    )
+
+
+def monthly_cohort_sales(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
+    """All fact rows by month, the customer's cohort and the reason for their exclusion."""
+    month = month_start("transaction_date").alias("month_start")
+    customer = F.nullif("customer_key", F.lit(UNKNOWN_KEY))
+    return (
+        with_customer(fact_receipts(fact), dim_customer)
+        .groupBy(month, "cohort_month", "exclusion_reason")
+        .agg(
+            F.sum("fact_rows").alias("fact_rows"),
+            F.count("*").alias("receipts"),
+            F.count_distinct(customer).alias("customers"),
+            total("total_amount").alias("gmv"),
+            total(LINE_SUM).alias("line_amount"),
+        )
+    )
+
+
 def daily_fact_totals(fact: DataFrame) -> DataFrame:
     """Rows, receipts, units and line amount of each date, whatever the status or flag."""
     return fact.groupBy("transaction_date").agg(

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.sources.schemas import RECEIPTS
+from tillroll.sources.schemas import FEED
 
 ARRIVAL = ("load_timestamp", "feed_id")
 
@@ -26,6 +26,6 @@ def newest(rows: DataFrame, keys: Sequence[str], version: Column | None = None)
     return chosen.select(*keys, "winner.*").select(*rows.columns)
 
 
-def current_headers(feed: DataFrame) -> DataFrame:
-    """Each fed receipt's header as of its latest row, with that row's load and message number."""
-    return newest(feed.select(*RECEIPTS.names, *ARRIVAL), ["transaction_id"])
+def never_loaded(history: DataFrame) -> DataFrame:
+    """Mark rows as older than anything the feed can bring."""
+    return history.withColumns({name: F.lit(None).cast(FEED[name].dataType) for name in ARRIVAL})

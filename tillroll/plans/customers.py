@@ -1,33 +1,34 @@
 """Customer tables. Real ids go only to a ``restricted`` warehouse with its own access rights."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.customers import is_identified
-from tillroll.operators import stack
-from tillroll.operators.audit.profile import rows_per_key
+from tillroll.concurrency import side_by_side
 from tillroll.operators.loyalty.sketches import active_customers, customer_sketches
-from tillroll.operators.star.dimensions import card_sale_date, customer_members, dim_customer
 from tillroll.operators.star.privacy import customer_mapping, pseudonymize
-from tillroll.operators.versions import current_headers
-from tillroll.plans.merge import insert_missing, near_ids
-from tillroll.plans.star_schema import IntegrityError
+from tillroll.operators.versions import ARRIVAL, never_loaded
+from tillroll.plans.customer_dimension import update_customers, write_customers
+from tillroll.plans.decisions import claim
+from tillroll.plans.merge import append_by_id, insert_missing, logged_versions
 from tillroll.sources.partitioning import shuffled
-from tillroll.sources.scratch import materialize
-from tillroll.sources.warehouse import Release, Warehouse
+from tillroll.sources.schemas import RECEIPTS
+from tillroll.sources.warehouse import Warehouse
 
 MAPPING = "customer_mapping"
 PSEUDONYMOUS_RECEIPTS = "pseudonymous_receipts"
-DIMENSION = "dim_customer"
+HEADER_LOG = "customer_receipt_versions"
 SKETCHES = "customer_sketches"
 
+_OWNER = "merge-customers"
+
 
 def _extend_mapping(rows: DataFrame, restricted: Warehouse, shared: Warehouse, salt: str) -> None:
     """Add the new ids to the mapping. It comes first, so a published hash can always be traced."""
     if f"{restricted.path}/".startswith(f"{shared.path}/"):
         raise ValueError("the customer mapping must be stored outside the analysts' warehouse")
     with restricted.publish() as release:
-        insert_missing(release, MAPPING, customer_mapping(rows, salt), ["customer_hash"])
+        mapping = customer_mapping(rows, salt).select("customer_hash", "customer_id")
+        insert_missing(release, MAPPING, mapping)
 
 
 def publish_pseudonymous_receipts(
@@ -40,72 +41,40 @@ def publish_pseudonymous_receipts(
     return release.read(PSEUDONYMOUS_RECEIPTS)
 
 
-def _write_dimension(release: Release, members: DataFrame) -> None:
-    """Write the dimension, and stop the job if two customers' hashes have led to the same key."""
-    release.replace(DIMENSION, members)
-    keys = rows_per_key(release.read(DIMENSION), ["customer_key"])
-    if shared := keys.where(F.col("rows") > 1).count():
-        raise IntegrityError(f"customer_key.unique: {shared}")
+def _headers(rows: DataFrame, salt: str) -> DataFrame:
+    versions = rows.select(*RECEIPTS.names, *ARRIVAL).drop("store_id", "payment_method")
+    return pseudonymize(versions, salt)
 
 
 def seed_customers(
     history: DataFrame, warehouse: Warehouse, restricted: Warehouse, salt: str = ""
 ) -> None:
-    """Store the history's customer dimension and mapping, unless the dimension exists already."""
+    """Store the history's customer dimension and mapping, unless that has been done already."""
     with warehouse.publish() as release:
-        if not release.has(DIMENSION):
-            _extend_mapping(history, restricted, warehouse, salt)
-            _write_dimension(release, dim_customer(history, salt))
-
-
-def _customers_touched(history: DataFrame, staging: DataFrame, salt: str) -> DataFrame:
-    """The current members for everyone who is on a staged receipt, or was before its correction.
-
-    A return can take away a first purchase, so their dates are derived afresh from all their
-    receipts. A superseded header still proves that its customer exists, but dates nothing.
-    """
-
-    def sightings(receipts: DataFrame, current: Column, touched: Column) -> DataFrame:
-        day = F.when(current, card_sale_date()).alias("day")
-        return receipts.where(is_identified()).select("customer_id", day, touched.alias("touched"))
-
-    yes, no = F.lit(True), F.lit(False)
-    resent = staging.select("transaction_id").distinct().withColumn("resent", yes)
-    recent = near_ids(staging, "transaction_id", "transaction_date")
-    checked = history.where(recent).join(shuffled(resent), "transaction_id", "left")
-    everything = [
-        sightings(history.where(~recent), current=yes, touched=no),
-        sightings(checked, current=F.isnull("resent"), touched=F.isnotnull("resent")),
-        sightings(current_headers(staging), current=yes, touched=yes),
-        sightings(staging, current=no, touched=yes),
-    ]
-    customers = (
-        stack(everything)
-        .groupBy("customer_id")
-        .agg(F.min("day").alias("first_tx_date"), F.bool_or("touched").alias("touched"))
-    )
-    return customer_members(pseudonymize(customers.where("touched"), salt))
+        claim(release, _OWNER)
+        if not release.has(HEADER_LOG):
+            headers = _headers(never_loaded(history), salt)
+            steps = [
+                lambda: _extend_mapping(history, restricted, warehouse, salt),
+                lambda: append_by_id(release, HEADER_LOG, headers),
+                lambda: write_customers(release, headers),
+            ]
+            side_by_side(release.spark, steps)
 
 
 def merge_customers(
-    history: DataFrame,
-    staging: DataFrame,
-    warehouse: Warehouse,
-    restricted: Warehouse,
-    salt: str = "",
+    staged: DataFrame, warehouse: Warehouse, restricted: Warehouse, salt: str = ""
 ) -> None:
-    """Insert the customers that the feed brings, and redate those whose receipts it changes.
+    """Insert the customers that a load brings, and redate those whose receipts it changes.
 
-    ``staging`` is the whole feed so far. Keys stay as they are, and a replay publishes nothing.
+    The history is not read again. Keys stay as they are, and a replay publishes nothing.
     """
-    _extend_mapping(staging, restricted, warehouse, salt)
+    headers, keys = _headers(staged, salt), ["transaction_id"]
     with warehouse.publish() as release:
-        stored = release.read(DIMENSION)
-        touched = _customers_touched(history, staging, salt)
-        changed = materialize(touched.subtract(stored), "changed_customers")
-        if not changed.isEmpty():
-            kept = stored.join(changed.select("customer_id"), "customer_id", "left_anti")
-            _write_dimension(release, changed.unionByName(kept))
+        claim(release, _OWNER)
+        _extend_mapping(staged, restricted, warehouse, salt)
+        with logged_versions(release, HEADER_LOG, headers, keys, "transaction_date") as change:
+            update_customers(release, *change, seen=headers)
 
 
 def customer_changes(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -9,9 +9,8 @@ from tillroll.concurrency import side_by_side
 from tillroll.functions.exact import line_amount
 from tillroll.operators.star.fact import headed_items
 from tillroll.operators.star.privacy import pseudonymize
-from tillroll.operators.versions import ARRIVAL
-from tillroll.plans.layout import store_receipts, with_month
-from tillroll.plans.merge import insert_missing, near_ids, upsert
+from tillroll.operators.versions import ARRIVAL, never_loaded
+from tillroll.plans.merge import insert_missing, near_ids, seed, upsert
 from tillroll.sources.partitioning import shuffled
 from tillroll.sources.schemas import FEED, RECEIPTS
 from tillroll.sources.tables import Sources
@@ -21,6 +20,7 @@ RECEIPT_TABLE = "receipts"
 LINE_FACT = "fact_lines"
 QUARANTINE = "feed_quarantine"
 
+_PLACE = ("transaction_id", "transaction_date")
 _LINE_FACT_COLUMNS = (
     "transaction_id",
     "item_id",
@@ -38,24 +38,18 @@ _LINE_FACT_COLUMNS = (
 )
 
 
-def _never_loaded(history: DataFrame) -> DataFrame:
-    """Mark rows as older than anything the feed can bring."""
-    return history.withColumns({name: F.lit(None).cast(FEED[name].dataType) for name in ARRIVAL})
-
-
 def seed_receipts(history: DataFrame, warehouse: Warehouse) -> None:
     """Store the receipt history as the target of later merges, unless there is one already."""
     with warehouse.publish() as release:
         if not release.has(RECEIPT_TABLE):
-            store_receipts(release, RECEIPT_TABLE, _never_loaded(history), history)
+            seed(release, RECEIPT_TABLE, never_loaded(history), history.select(*_PLACE))
 
 
 def merge_receipts(staged: DataFrame, warehouse: Warehouse) -> None:
     """Replace or insert each staged receipt's latest header, with the load that brought it."""
     with warehouse.publish() as release:
-        headers = with_month(staged.select(*RECEIPTS.names, *ARRIVAL))
-        date_column = release.date_column(RECEIPT_TABLE) or "transaction_date"
-        upsert(release, RECEIPT_TABLE, headers, ["transaction_id"], date_column)
+        headers = staged.select(*RECEIPTS.names, *ARRIVAL)
+        upsert(release, RECEIPT_TABLE, headers, ["transaction_id"], "transaction_date")
 
 
 def merge_actions(merged: DataFrame, history: DataFrame) -> DataFrame:
@@ -80,15 +74,15 @@ def merge_actions(merged: DataFrame, history: DataFrame) -> DataFrame:
 
 def line_fact(data: Sources, salt: str = "") -> DataFrame:
     """The history as one row per receipt and item, in the form that the feed is merged into."""
-    rows = headed_items(pseudonymize(data.receipts, salt), data.lines_by_receipt)
-    return _never_loaded(rows).select(*_LINE_FACT_COLUMNS)
+    rows = headed_items(pseudonymize(data.receipts, salt), data.lines)
+    return never_loaded(rows).select(*_LINE_FACT_COLUMNS)
 
 
 def seed_line_fact(data: Sources, warehouse: Warehouse, salt: str = "") -> None:
     """Store the history's :func:`line_fact` by date, unless there is one already."""
     with warehouse.publish() as release:
         if not release.has(LINE_FACT):
-            release.replace(LINE_FACT, line_fact(data, salt), "transaction_date")
+            seed(release, LINE_FACT, line_fact(data, salt), data.receipts.select(*_PLACE))
 
 
 def apply_staged_lines(release: Release, staged: DataFrame, salt: str = "") -> None:
@@ -102,7 +96,7 @@ def apply_staged_lines(release: Release, staged: DataFrame, salt: str = "") -> N
     keys = ["transaction_id", "item_id"]
     steps = [
         partial(upsert, release, LINE_FACT, lines, keys, "transaction_date"),
-        partial(insert_missing, release, QUARANTINE, rows.where(~has_item).distinct(), ["feed_id"]),
+        partial(insert_missing, release, QUARANTINE, rows.where(~has_item).distinct()),
     ]
     side_by_side(release.spark, steps)
 

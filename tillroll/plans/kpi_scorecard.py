@@ -5,14 +5,15 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tillroll.concurrency import once, side_by_side
-from tillroll.operators import stack
+from tillroll.concurrency import once
 from tillroll.operators.kpis.customers import average_ticket, loyalty_penetration, loyalty_retention
 from tillroll.operators.kpis.scorecard import scorecard_entries
 from tillroll.operators.kpis.stores import comp_growth, gmv_per_sqm, stockout_rate
 from tillroll.operators.kpis.targets import DEFAULT_TARGETS, Targets
 from tillroll.operators.kpis.vendors import category_margin, vendor_gmroi
+from tillroll.operators.sales.official import LINE_SUM, at_official_amount, with_line_sum
 from tillroll.operators.sales.valid import daily_takings, valid_sales
+from tillroll.plans.decisions import official_gmv
 from tillroll.plans.item_days import shared_item_days
 from tillroll.policy import EXCLUDED_STORES
 from tillroll.sources.scratch import materialize
@@ -32,14 +33,18 @@ def publish_scorecard(
     """Compute all eight KPIs, publish them in place of the last scorecard, and return it.
 
     Four KPIs share one pass over the receipts, and three share one join of lines and receipts,
-    or one pass over the stored ``fact`` if it is given.
+    or one pass over the stored ``fact`` if it is given. The first three follow the warehouse's
+    official GMV.
     """
     valid = partial(valid_sales, excluded_stores=excluded_stores)
     item_days = shared_item_days(data, excluded_stores, fact)
 
     @once
     def takings() -> DataFrame:
-        return materialize(daily_takings(data.receipts), "takings")
+        receipts = data.receipts
+        if official_gmv(warehouse.current()) == LINE_SUM:
+            receipts = at_official_amount(with_line_sum(receipts, data.lines), LINE_SUM)
+        return materialize(daily_takings(receipts), "takings")
 
     kpis = {
         1: lambda: gmv_per_sqm(valid(takings()), data.stores, targets),
@@ -52,10 +57,9 @@ def publish_scorecard(
         8: lambda: category_margin(item_days(), data.products, targets),
     }
 
-    def computed(number: int) -> DataFrame:
-        return materialize(scorecard_entries(number, kpis[number]()), f"kpi_{number}")
+    def entries(number: int) -> DataFrame:
+        return scorecard_entries(number, kpis[number]())
 
-    parts = side_by_side(warehouse.spark, [partial(computed, number) for number in kpis])
     with warehouse.publish() as release:
-        release.replace(SCORECARD, stack(parts))
+        release.replace_in_parts(SCORECARD, [partial(entries, number) for number in kpis])
     return release.read(SCORECARD)

@@ -1,81 +1,46 @@
-"""The scheduled refresh that turns raw staging into tested, published marts."""
+"""The scheduled refresh that turns raw staging alone into tested, published marts."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.calendar import Period
-from tillroll.functions.exact import line_amount, total
-from tillroll.functions.logic import is_true
+from tillroll.concurrency import side_by_side
+from tillroll.functions.calendar import Period, month_start
+from tillroll.functions.keys import row_key
+from tillroll.operators import stack
 from tillroll.operators.feed.checks import STAGING_TESTS, with_staging_failure
 from tillroll.operators.feed.settlement import settled_sales
-from tillroll.operators.star.dimensions import (
-    customer_members,
-    dim_date,
-    first_card_sales,
-    with_anonymous_member,
-)
-from tillroll.operators.star.fact import (
-    FACT_COLUMNS,
-    TRACE_COLUMNS,
-    with_header_keys,
-    with_item_keys,
-)
+from tillroll.operators.star.dimensions import dim_date, with_customer_key
+from tillroll.operators.star.fact import ITEM_KEY, as_items, keyed_fact
 from tillroll.operators.star.privacy import pseudonymize
-from tillroll.operators.versions import ARRIVAL, arrival_order, newest
-from tillroll.plans.star_schema import FACT, IntegrityError, write_star
+from tillroll.operators.star.views import daily_store_report
+from tillroll.operators.versions import ARRIVAL, arrival_order
+from tillroll.plans.customer_dimension import replacement_keys, update_customers, write_customers
+from tillroll.plans.decisions import claim, rules_in_force
+from tillroll.plans.loads import LOADS_TAKEN, new_loads
+from tillroll.plans.merge import logged_versions, swap_rows
+from tillroll.plans.star_schema import (
+    FACT,
+    VERSIONS,
+    IntegrityError,
+    check_keys,
+    check_new_rows,
+    extend_calendar,
+    master_dimensions,
+    read_star,
+)
+from tillroll.plans.summaries import DAILY_REPORT, summarised
 from tillroll.sources.scratch import materialize
 from tillroll.sources.tables import Sources
-from tillroll.sources.warehouse import Warehouse
+from tillroll.sources.warehouse import Release, Warehouse
 
 QUARANTINE = "staging_quarantine"
 TEST_RESULTS = "staging_tests"
-DAILY_REPORT = "daily_store_report"
 SETTLED_SALES = "settled_sales"
 
 
-def _test_results(tested: DataFrame) -> DataFrame:
-    counts = tested.agg(
-        F.count("*").alias("tested_rows"),
-        *(F.count_if(F.col("reason") == test).alias(test) for test in STAGING_TESTS),
-    )
-    return counts.unpivot("tested_rows", None, "test_name", "failures")
-
-
-def _staged_fact(passed: DataFrame, data: Sources) -> DataFrame:
-    keyed = with_item_keys(with_header_keys(passed, data.stores, data.promotions), data.products)
-    measures = {
-        "quantity": F.col("quantity").cast("long"),
-        "line_amount": line_amount(),
-        "was_on_promo": is_true("was_on_promo"),
-    }
-    return keyed.withColumns(measures).select(*FACT_COLUMNS, *TRACE_COLUMNS, *ARRIVAL)
-
-
-def daily_store_report(fact: DataFrame) -> DataFrame:
-    """Totals per store and day over the fact rows that are not excluded, of any status.
-
-    A receipt's lines may stem from different deliveries; its latest one gives the header total.
-    """
-    return (
-        fact.where(~F.col("is_excluded"))
-        .groupBy("store_id", "transaction_date", "transaction_id")
-        .agg(
-            F.count("*").alias("fact_rows"),
-            F.sum("line_amount").alias("line_amount"),
-            F.max_by("total_amount", arrival_order()).alias("gmv"),
-        )
-        .groupBy("store_id", "transaction_date")
-        .agg(
-            F.sum("fact_rows").alias("fact_rows"),
-            F.count("*").alias("receipts"),
-            total("line_amount").alias("line_amount"),
-            total("gmv").alias("gmv"),
-        )
-    )
-
-
 def refresh_marts(
     staging: DataFrame,
     data: Sources,
@@ -83,26 +48,31 @@ def refresh_marts(
     max_quarantined_share: float = 1.0,
     salt: str = "",
 ) -> DataFrame:
-    """Publish the star schema and the daily store report from staging, and return the report.
+    """Publish the star schema and the daily store report of staging, and return the report.
 
     The latest version of each line is tested, and goes to the quarantine with its reason if it
-    fails. All tables appear together. If more than ``max_quarantined_share`` of the lines fail, or
+    fails. All tables appear together. If more than ``max_quarantined_share`` of all lines fail, or
     a key test does, or the job is stopped, the last published ones stay in force.
+
+    Only the receipts that new loads have changed are tested and written, unless a master table has
+    changed too. A warehouse that holds the history's star is refused.
     """
-    latest = pseudonymize(newest(staging, ["transaction_id", "item_id"]), salt)
-    tested = materialize(with_staging_failure(latest, data.stores, data.products), "tested_lines")
-    failing, passed = tested.where(F.isnotnull("reason")), tested.where(F.isnull("reason"))
-    customers = with_anonymous_member(customer_members(first_card_sales(passed, "customer_hash")))
     with warehouse.publish() as release:
-        release.replace_all(
-            {QUARANTINE: failing.hint("rebalance"), TEST_RESULTS: _test_results(tested)}
-        )
+        claim(release, "refresh-marts")
+        if release.notes.get("masters") != (masters := _checksum(data)):
+            release.notes["masters"] = masters
+            release.drop(LOADS_TAKEN, VERSIONS, FACT)
+        rows = pseudonymize(new_loads(release, staging), salt)
+        with logged_versions(release, VERSIONS, rows, ITEM_KEY, "transaction_date") as change:
+            before, after = (_tested(lines, data) for lines in change)
+            if not release.has(FACT):
+                _write_marts(release, after, data)
+            elif not after.isEmpty():
+                _update_marts(release, before, materialize(after, "tested_lines"), data)
         results = release.read(TEST_RESULTS).collect()
-        failures, rows = sum(result.failures for result in results), results[0].tested_rows
-        if failures > max_quarantined_share * rows:
-            raise IntegrityError(f"{failures} of {rows} staged lines failed their tests")
-        star = write_star(release, _staged_fact(passed, data), dim_date(passed), customers, data)
-        release.replace(DAILY_REPORT, daily_store_report(star[FACT]))
+        failures, lines = sum(result.failures for result in results), results[0].tested_rows
+        if failures > max_quarantined_share * lines:
+            raise IntegrityError(f"{failures} of {lines} staged lines failed their tests")
     return release.read(DAILY_REPORT)
 
 
@@ -114,3 +84,82 @@ def publish_settled_sales(
     with warehouse.publish() as release:
         release.replace(SETTLED_SALES, settled_sales(current, as_of))
     return release.read(SETTLED_SALES)
+
+
+def _write_marts(release: Release, lines: DataFrame, data: Sources) -> None:
+    passed = _passed(lines)
+    small = {TEST_RESULTS: _test_results(lines), "dim_date": dim_date(passed)}
+
+    def write_facts() -> None:
+        release.replace(FACT, _fact(release, passed, data), "transaction_date")
+
+    steps = [
+        write_facts,
+        lambda: release.replace(QUARANTINE, _failing(lines), "month"),
+        lambda: release.replace_all(small | master_dimensions(data)),
+        lambda: write_customers(release, passed),
+    ]
+    *_, keys_were_replaced = side_by_side(release.spark, steps)
+    if keys_were_replaced:
+        write_facts()
+    check = partial(check_keys, release, read_star(release))
+    side_by_side(release.spark, [check, partial(_write_report, release)])
+
+
+def _update_marts(release: Release, before: DataFrame, after: DataFrame, data: Sources) -> None:
+    """Put all present lines of some receipts in the place of their former ones."""
+    counts = ("tested_rows", "failures")
+    taken_back = _test_results(before).withColumns({count: -F.col(count) for count in counts})
+    results = stack([release.read(TEST_RESULTS), taken_back, _test_results(after)])
+    results = results.groupBy("test_name").agg(*(F.sum(count).alias(count) for count in counts))
+    swap = partial(swap_rows, release, keys=["transaction_id"])
+    steps = [
+        lambda: release.replace(TEST_RESULTS, results.select(*taken_back.columns)),
+        lambda: swap(QUARANTINE, _failing(before), _failing(after), by="month"),
+        lambda: extend_calendar(release, _passed(after)),
+        lambda: update_customers(release, _passed(before), _passed(after), _passed(after)),
+    ]
+    side_by_side(release.spark, steps)
+    fact = materialize(_fact(release, _passed(after), data), "changed_rows")
+    swap(FACT, _passed(before), fact, by="transaction_date")
+    check = partial(check_new_rows, release, fact)
+    side_by_side(release.spark, [check, partial(_write_report, release)])
+
+
+def _write_report(release: Release) -> None:
+    """A receipt's lines may stem from different deliveries; its latest one gives the total."""
+    latest_total = F.max_by("total_amount", arrival_order())
+    report = summarised(release, DAILY_REPORT, partial(daily_store_report, amount=latest_total))
+    release.replace(DAILY_REPORT, report.select(*report.drop("gmv").columns, "gmv"))
+
+
+def _checksum(data: Sources) -> str:
+    masters = (data.stores, data.products, data.vendors, data.promotions)
+    keys = stack(table.select(row_key(*table.columns).alias("key")) for table in masters)
+    return str(keys.agg(F.sum(F.col("key").cast("decimal(28,0)"))).first()[0])
+
+
+def _tested(lines: DataFrame, data: Sources) -> DataFrame:
+    return with_staging_failure(lines, data.stores, data.products)
+
+
+def _passed(lines: DataFrame) -> DataFrame:
+    return lines.where(F.isnull("reason"))
+
+
+def _failing(lines: DataFrame) -> DataFrame:
+    return lines.where(F.isnotnull("reason")).withColumn("month", month_start("transaction_date"))
+
+
+def _test_results(tested: DataFrame) -> DataFrame:
+    counts = tested.agg(
+        F.count("*").alias("tested_rows"),
+        *(F.count_if(F.col("reason") == test).alias(test) for test in STAGING_TESTS),
+    )
+    return counts.unpivot("tested_rows", None, "test_name", "failures")
+
+
+def _fact(release: Release, passed: DataFrame, data: Sources) -> DataFrame:
+    items = with_customer_key(as_items(passed), replacement_keys(release))
+    masters = data.stores, data.products, data.promotions
+    return keyed_fact(items, *masters, rules_in_force(release), also=ARRIVAL)

@@ -1,31 +1,43 @@
 """Bringing stored tables up to date with a load that may be late, repeated or out of order.
 
 Every function compares the load with what is stored and applies only the difference, so a replay
-changes nothing. Only dates, and a range of ids for each, ever leave the executors.
+changes nothing. New rows become new files, and only folders with an outdated row are rewritten.
+
+Tables that are searched by id are stored in buckets by a hash of their first column. A table stored
+by date has a narrow one beside it, ``<table>_dates``, which says on what dates an id has been. A
+load thus opens its own buckets of that, and only those dates of the table which hold its ids.
 """
 
 import math
 import operator
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.concurrency import side_by_side
 from tillroll.operators.versions import arrival_order, newest
 from tillroll.sources.partitioning import shuffled
 from tillroll.sources.scratch import cached
-from tillroll.sources.warehouse import Release
+from tillroll.sources.warehouse import Partition, Release
+
+# Tasks split a large bucket into several files, so this number need not grow with the data.
+BUCKET, BUCKETS = "id_bucket", 16
 
 # A load with more dates than this is searched for in wider ranges, to keep the filter short.
 _ID_RANGES = 32
 
 
-def dates_of(rows: DataFrame, date_column: str) -> set[date]:
-    """The distinct dates of some rows. The calendar bounds their number."""
-    return {day for (day,) in rows.select(date_column).distinct().collect()}
+def partitions_of(rows: DataFrame, column: str) -> set[Partition]:
+    """The distinct dates or buckets of some rows. The calendar bounds their number."""
+    return {value for (value,) in rows.select(column).distinct().collect()}
+
+
+def bucketed(rows: DataFrame) -> DataFrame:
+    """Add the bucket of the id in the first column."""
+    return rows.withColumn(BUCKET, F.pmod(F.xxhash64(rows.columns[0]), BUCKETS).cast("int"))
 
 
 def near_ids(load: DataFrame, id_column: str, date_column: str) -> Column:
@@ -44,36 +56,49 @@ def near_ids(load: DataFrame, id_column: str, date_column: str) -> Column:
     return reduce(operator.or_, ranges, F.lit(False))
 
 
-def _matching(stored: DataFrame, load: DataFrame, on: Sequence[str], date_column: str) -> DataFrame:
-    """The stored rows that agree with some row of the load in the columns ``on``."""
-    candidates = stored.where(near_ids(load, on[0], date_column))
-    return candidates.join(load.select(*on), list(on), "left_semi")
+def look_up(
+    release: Release, name: str, load: DataFrame, date_column: str | None = None
+) -> DataFrame:
+    """The rows of a table in buckets whose id is in the first column of ``load``.
 
+    With the load's ``date_column``, the search also skips what :func:`near_ids` rules out.
+    """
+    ids = load.select(load.columns[0])
+    stored = release.read(name, partitions_of(bucketed(ids), BUCKET)).drop(BUCKET)
+    if date_column:
+        stored = stored.where(near_ids(load, load.columns[0], date_column))
+    return stored.join(ids, ids.columns, "left_semi")
 
-def insert_missing(release: Release, name: str, rows: DataFrame, keys: Sequence[str]) -> None:
-    """Append the rows whose key the table does not hold yet. ``rows`` has each key once."""
+
+def append_by_id(release: Release, name: str, rows: DataFrame) -> DataFrame:
+    """Add rows to a table in buckets, and return them as stored."""
+    return release.append(name, bucketed(rows), BUCKET).drop(BUCKET)
+
+
+def insert_missing(release: Release, name: str, rows: DataFrame) -> None:
+    """Append the rows whose id, in their first column, is new. ``rows`` has each id once."""
     if release.has(name):
-        rows = rows.join(shuffled(release.read(name)), list(keys), "left_anti").hint("rebalance")
-    release.append(name, rows)
+        rows = rows.join(shuffled(look_up(release, name, rows)), rows.columns[0], "left_anti")
+    append_by_id(release, name, rows)
 
 
 def swap_rows(
-    release: Release,
-    name: str,
-    removed: DataFrame,
-    added: DataFrame,
-    keys: Sequence[str],
-    date_column: str,
+    release: Release, name: str, removed: DataFrame, added: DataFrame, keys: Sequence[str], by: str
 ) -> None:
-    """Take ``removed`` out of a table and put ``added`` in, rewriting only their dates."""
-    if not release.has(name):
-        release.replace(name, added, date_column)
-        return
-    touched = removed.select(date_column).union(added.select(date_column))
-    if dates := dates_of(touched, date_column):
-        stored = release.read(name, dates)
-        kept = stored.join(removed.select(*keys), list(keys), "left_anti").select(*stored.columns)
-        release.replace_dates(name, kept.unionByName(added), date_column, emptied=dates)
+    """Take the keys of ``removed`` out of a table stored ``by`` a column, and put ``added`` in."""
+    if release.has(name):
+        with cached(removed.select(*dict.fromkeys([*keys, by]))) as unwanted:
+            release.remove(name, unwanted.select(*keys), partitions_of(unwanted, by))
+    release.append(name, added, by)
+
+
+def seed(release: Release, name: str, rows: DataFrame, ids_and_dates: DataFrame) -> None:
+    """Store the first rows of a table that :func:`upsert` will keep current."""
+    steps = [
+        partial(release.replace, name, rows, ids_and_dates.columns[1]),
+        partial(release.replace, f"{name}_dates", bucketed(ids_and_dates), BUCKET),
+    ]
+    side_by_side(release.spark, steps)
 
 
 def upsert(
@@ -87,22 +112,30 @@ def upsert(
     """Insert new keys, and update stored ones from rows with a greater ``version``.
 
     The version defaults to the order of arrival. A row whose date changed leaves its old date, and
-    dates without a change keep their files. Keys must not be null.
+    files without an outdated row stay in force. Keys must not be null.
     """
     version = arrival_order() if version is None else version
-    incoming = newest(rows, keys, version)
+    incoming, place = newest(rows, keys, version), (keys[0], date_column)
     if not release.has(name):
-        release.replace(name, incoming, date_column)
+        seed(release, name, incoming, rows.select(*place).distinct())
         return
     with cached(incoming):
-        known = _matching(release.read(name), incoming, keys, date_column).select(
+        seen = look_up(release, f"{name}_dates", incoming.select(*place), date_column)
+        stored = release.read(name, partitions_of(seen, date_column))
+        known = stored.join(incoming.select(*keys), list(keys), "left_semi").select(
             *keys, F.col(date_column).alias("stored_date"), version.alias("stored_version")
         )
         is_new = F.isnull("stored_date")
         compared = incoming.join(shuffled(known), list(keys), "left")
         with cached(compared.where(is_new | (version > F.col("stored_version")))) as accepted:
             outdated = accepted.where(~is_new).withColumn(date_column, F.col("stored_date"))
-            swap_rows(release, name, outdated, accepted.select(*rows.columns), keys, date_column)
+            moved = accepted.where(~F.col("stored_date").eqNullSafe(F.col(date_column)))
+            added = accepted.select(*rows.columns)
+            steps = [
+                partial(swap_rows, release, name, outdated, added, keys, date_column),
+                partial(append_by_id, release, f"{name}_dates", moved.select(*place).distinct()),
+            ]
+            side_by_side(release.spark, steps)
 
 
 @contextmanager
@@ -121,19 +154,19 @@ def logged_versions(
     however late it comes, and a load writes no more than it brought.
     """
     version = arrival_order() if version is None else version
-    incoming = newest(rows, keys, version)
+    incoming = newest(rows.select(*keys, *rows.drop(*keys).columns), keys, version)
     if not release.has(name):
-        added = release.append(name, incoming)
+        added = append_by_id(release, name, incoming)
         yield added.limit(0), added
         return
     with cached(incoming):
-        history = _matching(release.read(name), incoming, keys[:1], date_column)
+        history = look_up(release, name, incoming, date_column)
         with cached(newest(history, keys, version)) as known:
             stored = known.select(F.struct(*keys, version.alias("version")).alias("stored"))
             no_news = [F.col(key).eqNullSafe(F.col("stored")[key]) for key in keys]
             no_news.append(version <= F.col("stored.version"))
             news = incoming.join(stored, no_news, "left_anti")
-            added = release.append(name, news.hint("rebalance"))
+            added = append_by_id(release, name, news)
             before = known.join(added.select(keys[0]), keys[0], "left_semi")
             yield before, newest(before.unionByName(added), keys, version)
 
@@ -161,6 +194,6 @@ def adjust_totals(
         release.replace(name, changes, date_column)
         return
     with cached(changes):
-        if dates := dates_of(changes, date_column):
+        if dates := partitions_of(changes, date_column):
             totals = net(release.read(name, dates).unionByName(changes))
             release.replace_dates(name, totals, date_column, emptied=dates)

@@ -5,21 +5,33 @@ read from what was published.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillroll.operators.star.views import daily_fact_totals, monthly_sales_mix
+from tillroll.concurrency import side_by_side
+from tillroll.operators import stack
+from tillroll.operators.sales.official import LINE_SUM
+from tillroll.operators.star import views
 from tillroll.plans import (
+    analyses,
+    backfill,
     customers,
+    extracts,
     incremental,
     marts,
+    official_gmv,
+    period_kpis,
     predictions,
     quality_audit,
     reinstatement,
     sales_reports,
+    star_merge,
     star_schema,
     store_monitor,
 )
+from tillroll.plans.customer_dimension import DIMENSION
 from tillroll.plans.kpi_scorecard import publish_scorecard
-from tillroll.policy import LAST_QUARTER
+from tillroll.policy import ANALYSES, LAST_QUARTER, LAST_REFRESHES
+from tillroll.sources.scratch import materialize
 from tillroll.sources.tables import Sources, parquet_sources
 from tillroll.sources.warehouse import Warehouse, scratch_warehouse
 
@@ -46,17 +58,75 @@ def kpi_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the star schema; returns its monthly sales by country, category and vendor tier."""
     star = star_schema.build_star_schema(*_open(spark, data_dir, "star"))
-    return monthly_sales_mix(
+    return views.monthly_sales_mix(
         star[star_schema.FACT], star["dim_store"], star["dim_product"], star["dim_vendor"]
     )
 
 
+def merge_feed_into_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the star and merge the feed into it; returns its fact with its dimensions' values."""
+    data, warehouse = _open(spark, data_dir, "star")
+    star_schema.build_star_schema(data, warehouse)
+    return views.described_fact(star_merge.merge_feed(data.feed, warehouse))
+
+
+def scheduled_star_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the star and run the last three refreshes; returns the store report of each."""
+    data, warehouse = _open(spark, data_dir, "star")
+    star_schema.build_star_schema(data, warehouse)
+    return stack([star_merge.refresh_star(data.feed, warehouse, at) for at in LAST_REFRESHES])
+
+
+def backfill_star_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the star and add the CSV extracts to it; returns its sales by month and cohort."""
+    data, warehouse = _open(spark, data_dir, "star")
+    loaded = scratch_warehouse(spark, "extracts")
+    steps = [
+        lambda: star_schema.build_star_schema(data, warehouse),
+        lambda: extracts.load_extracts(data.table("csv_lines"), loaded),
+    ]
+    side_by_side(spark, steps)
+    star = backfill.backfill_star(data, Sources(loaded.read), warehouse, order=["line_id"])
+    return views.monthly_cohort_sales(star[star_schema.FACT], star[DIMENSION])
+
+
+def refresh_period_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the star and score the last quarter from it; returns those rows of the scorecard."""
+    data, warehouse = _open(spark, data_dir, "star")
+    star_schema.build_star_schema(data, warehouse)
+    entries = period_kpis.refresh_period_kpis(warehouse, LAST_QUARTER)
+    return entries.drop("kpi_dimension", "kpi_type", "frequency")
+
+
+def publish_analysis_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the analyses, withdraw the A/B rule and rebuild; returns each receipt's reasons."""
+    data, warehouse = _open(spark, data_dir, "analyses")
+    former_reason = F.col("reporting_reason").alias("former_reporting_reason")
+    former = analyses.publish_analyses(data, warehouse).select("transaction_id", former_reason)
+    reinstatement.withdraw_exclusion(warehouse, "AB_CONFLICT")
+    rebuilt = analyses.publish_analyses(data, warehouse)
+    return rebuilt.join(materialize(former.dropna(), "excluded"), "transaction_id", "left").select(
+        "transaction_id",
+        "store_id",
+        "transaction_date",
+        "former_reporting_reason",
+        *(f"{analysis}_reason" for analysis in ANALYSES),
+    )
+
+
+def switch_official_gmv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the store KPIs, then switch them to line sums; returns how each is restated."""
+    data, warehouse = _open(spark, data_dir, "gmv")
+    official_gmv.publish_store_kpis(data, warehouse)
+    return official_gmv.switch_official_gmv(data.stores, warehouse, LINE_SUM)
+
+
 def write_partitioned_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact by date; returns the last quarter's daily totals from its folders alone."""
     data, warehouse = _open(spark, data_dir, "fact")
     fact = incremental.line_fact(data)
     star_schema.write_fact(fact, warehouse, name=incremental.LINE_FACT)
-    return daily_fact_totals(warehouse.read(incremental.LINE_FACT, LAST_QUARTER))
+    return views.daily_fact_totals(warehouse.read(incremental.LINE_FACT, LAST_QUARTER))
 
 
 def refresh_marts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,9 +173,9 @@ def upsert_dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     data, warehouse = _open(spark, data_dir, "customers")
     restricted = scratch_warehouse(spark, "restricted")
     customers.seed_customers(data.receipts, warehouse, restricted)
-    before = warehouse.read(customers.DIMENSION)
-    customers.merge_customers(data.receipts, data.feed, warehouse, restricted)
-    return customers.customer_changes(before, warehouse.read(customers.DIMENSION))
+    before = warehouse.read(DIMENSION)
+    customers.merge_customers(data.feed, warehouse, restricted)
+    return customers.customer_changes(before, warehouse.read(DIMENSION))
 
 
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +188,8 @@ def reinstate_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the flagged receipts and withdraw the pre-opening rule; returns those it had caught."""
     data, warehouse = _open(spark, data_dir, "exclusions")
     reinstatement.publish_flagged_receipts(data, warehouse)
-    return reinstatement.withdraw_exclusion(warehouse, "PRE_OPENING").select(
+    reinstated = reinstatement.withdraw_exclusion(warehouse, "PRE_OPENING")
+    return reinstated[reinstatement.FLAGGED_RECEIPTS].select(
         "transaction_id",
         "store_id",
         "transaction_date",

@@ -4,33 +4,41 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.star.exclusions import flag_exclusions, withdraw_rule
-from tillroll.plans.layout import store_receipts
-from tillroll.plans.merge import dates_of
+from tillroll.plans.decisions import record_withdrawal, rules_in_force
+from tillroll.plans.merge import partitions_of
+from tillroll.plans.star_schema import FACT
 from tillroll.sources.tables import Sources
-from tillroll.sources.warehouse import Warehouse
+from tillroll.sources.warehouse import Release, Warehouse
 
 FLAGGED_RECEIPTS = "flagged_receipts"
 
 
 def publish_flagged_receipts(data: Sources, warehouse: Warehouse) -> None:
     """Store every receipt by date with its exclusion flags, and without its customer id."""
-    flagged = flag_exclusions(data.receipts.drop("customer_id"), data.stores, data.promotions)
     with warehouse.publish() as release:
-        store_receipts(release, FLAGGED_RECEIPTS, flagged, data.receipts)
+        receipts, rules = data.receipts.drop("customer_id"), rules_in_force(release)
+        flagged = flag_exclusions(receipts, data.stores, data.promotions, rules)
+        release.replace(FLAGGED_RECEIPTS, flagged, "transaction_date")
 
 
-def withdraw_exclusion(warehouse: Warehouse, rule: str, table: str = FLAGGED_RECEIPTS) -> DataFrame:
-    """Drop a rule from the flags of the stored receipts or fact; return the rows it had excluded.
+def withdraw_exclusion(warehouse: Warehouse, rule: str) -> dict[str, DataFrame]:
+    """Take a rule out of force; return the rows it had excluded, for each table that is flagged.
 
-    Only flags change, and only the dates on which the rule was broken are rewritten. The rows are
-    returned with their new flags, since a later rule may exclude them still. A rebuild judges the
-    sources afresh, so correct the master record that was at fault as well.
+    The stored receipts and fact change at once: only their flags, and only on the dates on which
+    the rule was broken. The rows are returned with their new flags, since a later rule may exclude
+    them still. Every later merge, rebuild and analysis in the warehouse leaves the rule out.
     """
     with warehouse.publish() as release:
-        breaking = release.read(table).where(F.array_contains("broken_rules", rule))
-        dates = dates_of(breaking, release.date_column(table))
-        stored = release.read(table, dates)
-        reinstated = withdraw_rule(stored.where(F.col("exclusion_reason") == rule), rule)
-        if dates:
-            release.replace_dates(table, withdraw_rule(stored, rule), release.date_column(table))
+        record_withdrawal(release, rule)
+        tables = filter(release.has, (FACT, FLAGGED_RECEIPTS))
+        reinstated = {table: _reflag(release, table, rule) for table in tables}
     return reinstated
+
+
+def _reflag(release: Release, table: str, rule: str) -> DataFrame:
+    breaking = release.read(table).where(F.array_contains("broken_rules", rule))
+    dates = partitions_of(breaking, "transaction_date")
+    stored = release.read(table, dates)
+    if dates:
+        release.replace_dates(table, withdraw_rule(stored, rule), "transaction_date")
+    return withdraw_rule(stored.where(F.col("exclusion_reason") == rule), rule)

@@ -12,7 +12,7 @@ from tillroll.concurrency import side_by_side
 from tillroll.functions.calendar import Period
 from tillroll.functions.exact import total_or_zero
 from tillroll.operators import stack
-from tillroll.operators.baskets.uplift import promo_basket_uplift
+from tillroll.operators.baskets.uplift import fact_basket_uplift, promo_basket_uplift
 from tillroll.operators.inventory.stockouts import stockout_gaps
 from tillroll.operators.loyalty.cohorts import cohort_retention, loyalty_sales
 from tillroll.operators.sales.margins import vendor_gmroi
@@ -77,8 +77,10 @@ def _reports(
         "stockout_gaps": lambda: stockout_gaps(
             item_days(), data.products, settings.min_gap_days, settings.lookback_days
         ),
-        "promo_basket_uplift": lambda: promo_basket_uplift(
-            sales, data.lines, data.products, data.gather_receipts
+        "promo_basket_uplift": lambda: (
+            promo_basket_uplift(sales, data.lines, data.products)
+            if fact is None
+            else fact_basket_uplift(valid_sales(fact, settings.excluded_stores), data.products)
         ),
     }
 
@@ -93,7 +95,7 @@ def run_sales_reports(
     """Publish the named reports in place of their last version.
 
     Returns each one's row count and control total, as read back from the published table. The
-    vendor and stock-out reports are cheaper if they are given a stored ``fact`` of the same sales.
+    three reports on items are cheaper if they are given a stored ``fact`` of the same sales.
     """
     if not names or not set(names) <= set(CONTROL_COLUMNS):
         raise ValueError(f"cannot run {list(names)}; choose from {', '.join(CONTROL_COLUMNS)}")

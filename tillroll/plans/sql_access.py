@@ -5,6 +5,7 @@ from collections import defaultdict
 from pyspark.sql.types import StructType
 
 from tillroll.operators.star.views import REPORTING_VIEWS
+from tillroll.plans.analyses import ANALYSIS_RECEIPTS, analysis_views
 from tillroll.plans.star_schema import STAR_TABLES
 from tillroll.sources.warehouse import Release, Warehouse
 
@@ -20,13 +21,13 @@ def _select_published(release: Release, name: str) -> str:
     if not table.folders:
         nulls = [f"CAST(NULL AS {f.dataType.simpleString()}) AS {_quoted(f.name)}" for f in fields]
         return f"SELECT {', '.join(nulls)} LIMIT 0"
-    days_by_write = defaultdict(list)
+    values_by_write, column = defaultdict(list), table.partition_column
     for folder in table.folders:
-        _, write, *day = (part.rpartition("=")[2] for part in folder.split("/"))
-        days_by_write[write] += [f"DATE '{value}'" for value in day]
+        _, write, *partition = (part.rpartition("=")[2] for part in folder.split("/"))
+        values_by_write[write] += [f"'{value}'" for value in partition]
     in_force = [
-        f"write = '{write}'" + (f" AND {table.date_column} IN ({', '.join(days)})" if days else "")
-        for write, days in days_by_write.items()
+        f"write = '{write}'" + (f" AND {column} IN ({', '.join(values)})" if values else "")
+        for write, values in values_by_write.items()
     ]
     columns = ", ".join(_quoted(field.name) for field in fields)
     files = _quoted(f"{release.path}/{name}")
@@ -36,14 +37,17 @@ def _select_published(release: Release, name: str) -> str:
 def publish_views(warehouse: Warehouse, database: str) -> list[str]:
     """Point a view in an existing database at each table as last published; return their names.
 
-    A star schema also gets its reporting views. The views keep showing this release, whatever is
-    written later, until they are published again.
+    A star schema also gets its reporting views, and each analysis its own. The views keep showing
+    this release, whatever is written later, until they are published again.
     """
     release = warehouse.current()
     statements = {name: _select_published(release, name) for name in release.tables}
     if all(map(release.has, STAR_TABLES)):
         star = {name: f"{_quoted(database)}.{name}" for name in STAR_TABLES}
         statements |= {name: view.format(**star) for name, view in REPORTING_VIEWS.items()}
+    receipts = f"{_quoted(database)}.{ANALYSIS_RECEIPTS}"
+    for name, view in analysis_views(release).items():
+        statements[name] = view.format(receipts=receipts)
     for name, select in statements.items():
         view = f"{_quoted(database)}.{_quoted(name)}"
         warehouse.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {select}")

@@ -1,16 +1,24 @@
 """Building the star schema from the sales history."""
 
-from functools import partial
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.concurrency import side_by_side
 from tillroll.functions.calendar import Period
+from tillroll.functions.keys import UNKNOWN_KEY
 from tillroll.operators.star import dimensions, views
+from tillroll.operators.star.exclusions import EXCLUSION_RULES
 from tillroll.operators.star.fact import fact_transactions
 from tillroll.operators.star.integrity import RELATIONS, key_tests
-from tillroll.plans.merge import near_ids
+from tillroll.operators.star.privacy import pseudonymize
+from tillroll.operators.versions import never_loaded
+from tillroll.plans.customer_dimension import replacement_keys, write_customers
+from tillroll.plans.decisions import claim, rules_in_force
+from tillroll.plans.loads import LOADS_TAKEN
+from tillroll.plans.merge import BUCKET, bucketed, look_up, near_ids
+from tillroll.sources.schemas import LINES
 from tillroll.sources.tables import Sources
 from tillroll.sources.warehouse import Release, Warehouse
 
@@ -18,49 +26,94 @@ FACT = "fact_transactions"
 STAR_TABLES = (FACT, *RELATIONS)
 KEY_TESTS = "key_tests"
 
+# Every version of a receipt that the star has taken: its header in the history, and its fed rows.
+VERSIONS = "receipt_versions"
+OWNER = "build-star"
+REFRESHED_AT = "refreshed_at"
+
+_DIMENSION_OF = {
+    "stores": "dim_store",
+    "products": "dim_product",
+    "vendor_master": "dim_vendor",
+    "store_promotions": "dim_promotion",
+}
+
 
 class IntegrityError(RuntimeError):
     """Freshly written tables failed their tests and were not published."""
 
 
-def history_fact(data: Sources, salt: str = "", period: Period | None = None) -> DataFrame:
-    """The star schema's fact for the whole sales history, or for a period of it."""
-    if period is None:
-        receipts, lines = data.receipts, data.lines_by_receipt
-    else:
-        receipts = data.receipts.where(period.covers("transaction_date"))
-        # Lines have no date, so without this all of them would be shuffled.
-        lines = data.lines.where(near_ids(receipts, "transaction_id", "transaction_date"))
-    return fact_transactions(receipts, lines, data.stores, data.products, data.promotions, salt)
+def history_fact(
+    data: Sources, salt: str = "", period: Period | None = None, release: Release | None = None
+) -> DataFrame:
+    """The star schema's fact for the whole sales history, or for a period of it.
 
+    It follows the withdrawn rules and replaced keys of the ``release`` that it is meant for.
+    """
+    receipts, lines = data.receipts, data.lines
+    if period is not None:
+        receipts = receipts.where(period.covers("transaction_date"))
+        # Lines have no date, so without this all of them would be shuffled.
+        lines = lines.where(near_ids(receipts, "transaction_id", "transaction_date"))
+    rules = rules_in_force(release) if release else EXCLUSION_RULES
+    replacements = replacement_keys(release) if release else None
+    masters = data.stores, data.products, data.promotions
+    return fact_transactions(receipts, lines, *masters, salt, rules, replacements)
 
-def read_star(release: Release) -> dict[str, DataFrame]:
-    """The fact and the six dimensions of one release."""
-    return {name: release.read(name) for name in STAR_TABLES}
 
+def first_versions(receipts: DataFrame, salt: str = "") -> DataFrame:
+    """Headers in the form of feed rows without an item, which any real one outdates."""
+    no_item = {field.name: F.lit(None).cast(field.dataType) for field in LINES.fields[1:]}
+    return never_loaded(pseudonymize(receipts, salt).withColumns(no_item))
 
-def write_star(
-    release: Release, fact: DataFrame, calendar: DataFrame, customers: DataFrame, data: Sources
-) -> dict[str, DataFrame]:
-    """Write a fact by date with its six dimensions, test their keys, and return them as written.
 
-    The dimensions other than the ``calendar`` and the ``customers`` come from the master tables.
-    """
-    tables = {
-        "dim_date": calendar,
+def master_dimensions(data: Sources) -> dict[str, DataFrame]:
+    """The four dimensions that come from the master tables."""
+    return {
         "dim_store": dimensions.dim_store(data.stores),
-        "dim_customer": customers,
         "dim_product": dimensions.dim_product(data.products, data.vendors),
         "dim_promotion": dimensions.dim_promotion(data.promotions),
         "dim_vendor": dimensions.dim_vendor(data.vendors),
     }
-    write_facts = partial(release.replace, FACT, fact, "transaction_date")
-    side_by_side(release.spark, [write_facts, partial(release.replace_all, tables)])
-    star = read_star(release)
-    release.replace(KEY_TESTS, key_tests(star))
+
+
+def stored_masters(release: Release) -> Sources:
+    """The master tables as a star's dimensions hold them."""
+
+    def read(name: str) -> DataFrame:
+        members = release.read(_DIMENSION_OF[name])
+        listed = members.where(F.col(members.columns[0]) != UNKNOWN_KEY)
+        return listed.withColumnRenamed("named_vendor_id", "vendor_id")
+
+    return Sources(read)
+
+
+def read_star(release: Release) -> dict[str, DataFrame]:
+    """The fact and the six dimensions of one release."""
+    return {name: release.read(name).drop(BUCKET) for name in STAR_TABLES}
+
+
+def extend_calendar(release: Release, dated: DataFrame) -> None:
+    """Add the days that the date dimension needs to reach some rows' ``transaction_date``."""
+    stored = release.read("dim_date")
+    days = dated.select("transaction_date").union(stored.select("full_date"))
+    release.append("dim_date", dimensions.dim_date(days).join(stored, "date_key", "left_anti"))
+
+
+def check_keys(
+    release: Release, star: Mapping[str, DataFrame], headers: DataFrame | None = None
+) -> None:
+    """Write the results of the key tests, and stop the job if any has failed."""
+    release.replace(KEY_TESTS, key_tests(star, headers))
     if failed := release.read(KEY_TESTS).where(F.col("failures") > 0).collect():
         raise IntegrityError(", ".join(f"{name}: {count}" for name, count in sorted(failed)))
-    return star
+
+
+def check_new_rows(release: Release, fact_rows: DataFrame) -> None:
+    """Test the fact rows that a job has written, their customers, and the other dimensions."""
+    star = {name: release.read(name) for name in RELATIONS if name != "dim_customer"}
+    customers = look_up(release, "dim_customer", fact_rows.select("customer_key"))
+    check_keys(release, {**star, FACT: fact_rows, "dim_customer": customers})
 
 
 def register_views(star: dict[str, DataFrame]) -> None:
@@ -70,12 +123,33 @@ def register_views(star: dict[str, DataFrame]) -> None:
 
 
 def build_star_schema(data: Sources, warehouse: Warehouse, salt: str = "") -> dict[str, DataFrame]:
-    """Publish the star schema if its keys pass their tests, register its views and return it."""
+    """Publish the star schema if its keys pass their tests, register its views and return it.
+
+    A rebuild keeps all keys and withdrawals. It holds the history alone, until the next refresh
+    has merged all of staging into it again.
+    """
     data.check()
-    calendar = dimensions.dim_date(data.receipts)
-    customers = dimensions.dim_customer(data.receipts, salt)
+    headers = first_versions(data.receipts, salt)
+    small = {"dim_date": dimensions.dim_date(data.receipts), **master_dimensions(data)}
     with warehouse.publish() as release:
-        star = write_star(release, history_fact(data, salt), calendar, customers, data)
+        claim(release, OWNER)
+        release.drop(LOADS_TAKEN)
+        release.notes.pop(REFRESHED_AT, None)
+
+        def write_facts() -> None:
+            release.replace(FACT, history_fact(data, salt, release=release), "transaction_date")
+
+        steps = [
+            write_facts,
+            lambda: release.replace(VERSIONS, bucketed(headers), BUCKET),
+            lambda: release.replace_all(small),
+            lambda: write_customers(release, headers),
+        ]
+        *_, keys_were_replaced = side_by_side(release.spark, steps)
+        if keys_were_replaced:
+            write_facts()
+        star = read_star(release)
+        check_keys(release, star, headers)
     register_views(star)
     return star
 
@@ -83,8 +157,9 @@ def build_star_schema(data: Sources, warehouse: Warehouse, salt: str = "") -> di
 def write_fact(
     fact: DataFrame, warehouse: Warehouse, period: Period | None = None, name: str = FACT
 ) -> None:
-    """Store a fact by date: all of it, or a ``period`` that then replaces just those dates."""
+    """Store a fact alone, by date: all of it, or a ``period`` that replaces just those dates."""
     with warehouse.publish() as release:
+        claim(release, "write-fact")
         if period is None:
             release.replace(name, fact, "transaction_date")
         else:

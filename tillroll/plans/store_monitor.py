@@ -3,12 +3,12 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import Period, month_start, utc_date
 from tillroll.operators.feed.volume import hourly_volume_baseline, silent_runs
-from tillroll.plans.merge import upsert
+from tillroll.plans.merge import swap_rows
 from tillroll.policy import MIN_SILENT_HOURS, WATCHED_PERIOD
+from tillroll.sources.scratch import cached
 from tillroll.sources.warehouse import Warehouse
 
 ALERTS = "silent_store_alerts"
@@ -22,14 +22,21 @@ def monitor_stores(
     until: datetime | None = None,
     min_hours: int = MIN_SILENT_HOURS,
 ) -> DataFrame:
-    """Record an alert for each silence in the period, and return all alerts raised so far.
+    """Bring the period's alerts in line with its silences, and return the alerts of all periods.
 
-    Run it every hour with ``until`` set to the present. An alert is known by its store and first
-    hour, so a silence that goes on lengthens its alert instead of raising another. Alerts are a
-    record of what was raised: sales that arrive later do not withdraw them.
+    Run it every hour with ``until`` set to the present. A silence that goes on lengthens its
+    alert, and sales that land late shorten, split or cancel it. Other days keep their alerts.
     """
     runs = silent_runs(hourly_volume_baseline(staging, stores, period, until), min_hours)
-    alerts = runs.withColumn("month", month_start(utc_date("run_start")))
+    day, keys = utc_date("run_start"), ["store_id", "run_start"]
+    alerts = runs.withColumn("month", month_start(day))
     with warehouse.publish() as release:
-        upsert(release, ALERTS, alerts, ["store_id", "run_start"], "month", F.col("run_end"))
+        if release.has(ALERTS):
+            months = {watched.replace(day=1) for watched in period}
+            raised = release.read(ALERTS, months).where(period.covers(day))
+            with cached(alerts):
+                outdated, fresh = raised.subtract(alerts), alerts.subtract(raised)
+                swap_rows(release, ALERTS, outdated, fresh, keys, "month")
+        else:
+            release.replace(ALERTS, alerts, "month")
     return release.read(ALERTS).drop("month")

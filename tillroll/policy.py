@@ -1,6 +1,6 @@
 """The chain's business conventions, used as defaults throughout the library."""
 
-from datetime import date
+from datetime import UTC, date, datetime
 
 from tillroll.functions.calendar import Period
 
@@ -19,6 +19,13 @@ UNKNOWN_VENDOR = "Vendor Desconocido"
 # Stores kept out of the sales reports while their receipts are under audit.
 EXCLUDED_STORES = ("TIENDA_037",)
 
+# What each kind of analysis leaves out, in the order in which the reasons take precedence.
+ANALYSES = {
+    "reporting": ("ZERO_AMOUNT", "PRE_OPENING", "AB_CONFLICT"),
+    "sales": ("ZERO_AMOUNT", "PRE_OPENING_STORE"),
+    "experiment": ("ZERO_AMOUNT", "PRE_OPENING_STORE", "AB_STORE"),
+}
+
 # Reporting periods: all history, the half-year compared with the year before, the latest
 # quarter, and the days on which the till feed is monitored.
 HISTORY = Period(date(2024, 1, 1), date(2025, 6, 30))
@@ -26,6 +33,13 @@ COMPARED_PERIOD = Period(date(2025, 1, 1), date(2025, 6, 30))
 LAST_QUARTER = Period(date(2025, 4, 1), date(2025, 6, 30))
 WATCHED_PERIOD = Period(date(2025, 6, 23), date(2025, 8, 31))
 
+# The morning and noon refreshes that close the watched period.
+LAST_REFRESHES = (
+    datetime(2025, 8, 31, 6, tzinfo=UTC),
+    datetime(2025, 8, 31, 12, tzinfo=UTC),
+    datetime(2025, 9, 1, 6, tzinfo=UTC),
+)
+
 # Months a store must have been open before its growth is comparable.
 MIN_TENURE_MONTHS = 13
 

@@ -1,7 +1,7 @@
 """Overriding the default periods, thresholds and targets from a TOML file.
 
 Its ``[reports]`` table takes the fields of ``ReportSettings`` and its ``[targets]`` table those of
-``Targets``. A period is a pair of dates::
+``Targets``. ``[analyses]`` lists the exclusion rules of each analysis. A period is two dates::
 
     [reports]
     excluded_stores = []
@@ -9,17 +9,21 @@ Its ``[reports]`` table takes the fields of ``ReportSettings`` and its ``[target
 
     [targets]
     ticket = { HIPERMERCADO = 120, EXPRESS = 30 }
+
+    [analyses]
+    sales = ["ZERO_AMOUNT", "PRE_OPENING_STORE"]
 """
 
 import tomllib
-from collections.abc import Mapping
-from dataclasses import dataclass, fields, is_dataclass, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, fields, is_dataclass, replace
 from pathlib import Path
 from typing import Any
 
 from tillroll.functions.calendar import Period
 from tillroll.operators.kpis.targets import DEFAULT_TARGETS, Targets
 from tillroll.plans.sales_reports import DEFAULT_SETTINGS, ReportSettings
+from tillroll.policy import ANALYSES
 
 
 @dataclass(frozen=True)
@@ -28,6 +32,7 @@ class Settings:
 
     reports: ReportSettings = DEFAULT_SETTINGS
     targets: Targets = DEFAULT_TARGETS
+    analyses: Mapping[str, Sequence[str]] = field(default_factory=ANALYSES.copy)
 
 
 def _overridden(default: Any, value: Any) -> Any:
@@ -35,7 +40,7 @@ def _overridden(default: Any, value: Any) -> Any:
     if isinstance(default, Period):
         return Period(*value)
     if is_dataclass(default):
-        if unknown := set(value) - {field.name for field in fields(default)}:
+        if unknown := set(value) - {known.name for known in fields(default)}:
             raise ValueError(f"unknown settings: {', '.join(sorted(unknown))}")
         changes = {name: _overridden(getattr(default, name), value[name]) for name in value}
         return replace(default, **changes)

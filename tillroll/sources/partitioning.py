@@ -1,14 +1,6 @@
 """Bringing together two tables that both grow with the sales. No result depends on this."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# A receipt with about this many lines is treated as hot. It is looked for in a share of the lines.
-HOT_RECEIPT_LINES = 5_000
-_PROBED_SHARE = 0.01
-
-# The most receipts that are singled out. Any other has about a thousandth of the lines at most.
-MAX_HOT_RECEIPTS = 1_000
 
 
 def shuffled(side: DataFrame) -> DataFrame:
@@ -20,23 +12,9 @@ def shuffled(side: DataFrame) -> DataFrame:
     return side.hint("merge")
 
 
-def hot_receipts(lines: DataFrame) -> list[str]:
-    """The ids of the receipts with so many lines that these should not all go to one task."""
-    probed = lines.select("transaction_id").sample(_PROBED_SHARE, seed=0)
-    sizes = probed.groupBy("transaction_id").count()
-    hot = sizes.where(F.col("count") >= HOT_RECEIPT_LINES * _PROBED_SHARE)
-    return [receipt for receipt, _ in hot.orderBy(F.desc("count")).take(MAX_HOT_RECEIPTS)]
-
-
 def with_headers(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """The inner join of lines and their receipts, of which there is one row each.
 
-    The lines of the :func:`hot_receipts` are not shuffled at all. Their headers, at most
-    ``MAX_HOT_RECEIPTS`` rows, are sent to them instead.
+    Nothing fixes the partitioning before or after it, so Spark splits that of a hot receipt.
     """
-    hot = hot_receipts(lines)
-    if not hot:
-        return lines.join(shuffled(headers), "transaction_id")
-    is_hot = F.col("transaction_id").isin(hot)
-    in_place = lines.where(is_hot).join(F.broadcast(headers.where(is_hot)), "transaction_id")
-    return in_place.unionByName(lines.where(~is_hot).join(shuffled(headers), "transaction_id"))
+    return lines.join(shuffled(headers), "transaction_id")

@@ -84,6 +84,11 @@ FEED = StructType(
     ]
 )
 
+# CSV extracts that were delivered as a table, with one row per line of text.
+CSV_LINES = _schema(
+    line_id=LongType(), file_name=TEXT, source_table=TEXT, line_no=IntegerType(), raw_line=TEXT
+)
+
 SOURCE_TABLES = {
     "pos_transactions": RECEIPTS,
     "transaction_items": LINES,
@@ -92,7 +97,7 @@ SOURCE_TABLES = {
     "vendor_master": VENDORS,
     "store_promotions": PROMOTIONS,
 }
-ALL_TABLES = {**SOURCE_TABLES, "pos_feed": FEED}
+ALL_TABLES = {**SOURCE_TABLES, "pos_feed": FEED, "csv_lines": CSV_LINES}
 
 
 class SchemaError(ValueError):

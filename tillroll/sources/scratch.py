@@ -3,7 +3,6 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,11 +24,6 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/tillroll/{label}-{uuid4().hex}"
-
-
 def temporary_folder(spark: SparkSession, label: str) -> str:
     """A new folder in the shared folder, which is removed when the application ends."""
     return Folder(spark, f"{shared_folder(spark)}/tillroll").temporary_subfolder(label)

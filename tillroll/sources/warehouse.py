@@ -3,7 +3,7 @@
 Overwriting Parquet in place destroys the old rows before the new ones are safe. Here every write
 goes to a new folder, and a job ends by adding one small file that lists the folders now in force::
 
-    <warehouse>/<table>/write=<id>/[<date column>=<day>/]part-*.parquet
+    <warehouse>/<table>/write=<id>/[<column>=<date or number>/]part-*.parquet
     <warehouse>/_releases/<number>.json
 
 A job that fails or is stopped has published nothing, and can simply be run again. No file is ever
@@ -13,11 +13,12 @@ has one writing job at a time.
 
 import json
 import logging
-from collections.abc import Container, Iterable, Iterator, Mapping
+from collections.abc import Callable, Container, Iterable, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from datetime import date
 from functools import partial
+from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,13 +28,15 @@ from pyspark.sql.types import StructType
 from tillroll.concurrency import side_by_side
 from tillroll.sources.folders import Folder
 from tillroll.sources.schemas import SchemaError
-from tillroll.sources.scratch import scratch_path
+from tillroll.sources.scratch import temporary_folder
 
 _RELEASES = "_releases"
 
 # The folders of this many appends are merged into one, so that frequent loads stay quick to read.
 APPENDS_PER_MERGE = 100
-_WRITTEN, _MERGED = "write=w", "write=m"
+_WRITTEN, _APPENDED = "write=w", "write=a"
+
+Partition = date | int
 
 log = logging.getLogger(__name__)
 
@@ -43,119 +46,165 @@ class StoredTable:
     """A table's columns, and the folders below the warehouse that make it up."""
 
     schema: dict
-    date_column: str | None
+    partition_column: str | None
     folders: list[str]
 
 
-def _day_of(folder: str) -> date:
-    return date.fromisoformat(folder.rpartition("=")[2])
+def partition_of(folder: str) -> Partition:
+    """The date or number by which a folder of a table is named."""
+    value = folder.rpartition("=")[2]
+    return int(value) if value.isdigit() else date.fromisoformat(value)
 
 
 class Release:
-    """A consistent set of tables: those last published, plus what has been written since."""
-
-    def __init__(self, spark: SparkSession, root: Folder, tables: Mapping[str, StoredTable]):
+    """A consistent set of tables: those last published, plus what has been written since.
+
+    ``notes`` holds the few settings that are published with them, and that later jobs follow.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: Folder,
+        tables: Mapping[str, StoredTable],
+        notes: Mapping[str, Any],
+    ):
         self.spark = spark
         self._root = root
         self.path = root.path
         self.tables = dict(tables)
+        self.notes = dict(notes)
 
     def has(self, name: str) -> bool:
         return name in self.tables
 
-    def date_column(self, name: str) -> str | None:
-        """The column by whose dates a table is stored, if there is such a table."""
-        return self.tables[name].date_column if self.has(name) else None
-
-    def read(self, name: str, dates: Container[date] | None = None) -> DataFrame:
-        """A table, or some values of its :meth:`date_column`. No other date is even listed."""
-        if not self.has(name):
-            raise LookupError(f"no table {name!r} is published in {self.path}")
-        table = self.tables[name]
-        if dates is None:
-            return self._scan(name, table.schema, table.folders)
-        if table.date_column is None:
-            raise ValueError(f"table {name!r} is not stored by date")
-        return self._scan(name, table.schema, [f for f in table.folders if _day_of(f) in dates])
+    def read(self, name: str, partitions: Container[Partition] | None = None) -> DataFrame:
+        """A table, or only some of its dates or buckets. No other is even listed."""
+        return self._scan(name, self._folders(name, partitions))
 
-    def replace(self, name: str, rows: DataFrame, date_column: str | None = None) -> None:
-        """Make ``rows`` the whole table, stored by ``date_column`` if one is given."""
-        folders = self._write(name, rows, date_column)
-        self.tables[name] = StoredTable(rows.schema.jsonValue(), date_column, folders)
+    def replace(self, name: str, rows: DataFrame, by: str | None = None) -> None:
+        """Make ``rows`` the whole table, with a folder for each value of the column ``by``."""
+        self.tables[name] = StoredTable(rows.schema.jsonValue(), by, self._write(name, rows, by))
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace several tables side by side."""
         side_by_side(self.spark, [partial(self.replace, *table) for table in tables.items()])
 
+    def replace_in_parts(self, name: str, parts: Iterable[Callable[[], DataFrame]]) -> None:
+        """Make a table of parts with the same columns, which are computed side by side."""
+
+        def written(part: Callable[[], DataFrame]) -> tuple[dict, str]:
+            rows = part()
+            return rows.schema.jsonValue(), *self._write(name, rows, None)
+
+        schemas, folders = zip(*side_by_side(self.spark, [partial(written, one) for one in parts]))
+        self.tables[name] = StoredTable(schemas[0], None, list(folders))
+
     def replace_dates(
-        self, name: str, rows: DataFrame, date_column: str, emptied: Iterable[date] = ()
+        self, name: str, rows: DataFrame, by: str, emptied: Iterable[date] = ()
     ) -> None:
         """Replace the dates that occur in ``rows`` or in ``emptied``, and leave the others."""
         if not self.has(name):
-            self.replace(name, rows, date_column)
+            self.replace(name, rows, by)
             return
-        table = self._matching(name, rows, date_column)
-        written = self._write(name, rows, date_column)
-        replaced = {*emptied, *map(_day_of, written)}
-        kept = [folder for folder in table.folders if _day_of(folder) not in replaced]
-        self.tables[name] = StoredTable(table.schema, date_column, kept + written)
-
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows to a table that is not stored by date, and return them as stored."""
+        self._check(name, rows, by)
+        written = self._write(name, rows, by)
+        self._exchange(name, self._folders(name, {*emptied, *map(partition_of, written)}), written)
+
+    def append(self, name: str, rows: DataFrame, by: str | None = None) -> DataFrame:
+        """Add rows as new files, and return them as stored."""
         if not self.has(name):
-            self.replace(name, rows)
+            self.replace(name, rows, by)
             return self.read(name)
-        table = self._matching(name, rows, None)
-        written = self._write(name, rows, None)
-        added = self._scan(name, table.schema, written)
-        if not added.isEmpty():
-            folders = self._compacted(name, table.schema, table.folders + written)
-            self.tables[name] = StoredTable(table.schema, None, folders)
+        self._check(name, rows, by)
+        written = self._write(name, rows, by, _APPENDED)
+        added = self._scan(name, written)
+        if by or not added.isEmpty():
+            self._exchange(name, [], written)
+            self._compact(name)
         return added
 
-    def _compacted(self, name: str, schema: dict, folders: list[str]) -> list[str]:
+    def remove(self, name: str, unwanted: DataFrame, partitions: Container[Partition]) -> None:
+        """Take the rows with the keys in ``unwanted`` out of some dates or buckets.
+
+        Only the folders that hold such a row are written again.
+        """
+        candidates, keys = self._folders(name, partitions), unwanted.columns
+        if not candidates:
+            return
+        by = self.tables[name].partition_column
+        holding = self._files(name, candidates).join(unwanted, keys, "left_semi")
+        places = holding.select("write", by).distinct().collect()
+        if folders := [f"{name}/write={write}/{by}={value}" for write, value in places]:
+            stored = self._scan(name, folders)
+            kept = stored.join(unwanted, keys, "left_anti").select(*stored.columns)
+            self._exchange(name, folders, self._write(name, kept, by))
+
+    def drop(self, *names: str) -> None:
+        """Leave tables out of the release, if it has them. Their files stay."""
+        for name in names:
+            self.tables.pop(name, None)
+
+    def _folders(self, name: str, partitions: Container[Partition] | None) -> list[str]:
+        if not self.has(name):
+            raise LookupError(f"no table {name!r} is published in {self.path}")
+        table = self.tables[name]
+        if partitions is None:
+            return table.folders
+        if table.partition_column is None:
+            raise ValueError(f"table {name!r} is not stored by date or bucket")
+        return [folder for folder in table.folders if partition_of(folder) in partitions]
+
+    def _exchange(self, name: str, outgoing: Iterable[str], incoming: list[str]) -> None:
+        table, outgoing = self.tables[name], set(outgoing)
+        kept = [folder for folder in table.folders if folder not in outgoing]
+        self.tables[name] = replace(table, folders=kept + incoming)
+
+    def _compact(self, name: str) -> None:
         """Merge the recent appends once there are enough. No row is merged a second time."""
-        recent = [folder for folder in folders if _MERGED not in folder]
-        if len(recent) < APPENDS_PER_MERGE:
-            return folders
-        rows, merged = self._scan(name, schema, recent), f"{name}/{_MERGED}{uuid4().hex}"
-        rows.orderBy(rows.columns[0]).write.parquet(f"{self.path}/{merged}")
-        return [folder for folder in folders if _MERGED in folder] + [merged]
-
-    def _matching(self, name: str, rows: DataFrame, date_column: str | None) -> StoredTable:
+        table = self.tables[name]
+        recent = [folder for folder in table.folders if _APPENDED in folder]
+        if len({folder.split("/")[1] for folder in recent}) >= APPENDS_PER_MERGE:
+            merged = self._write(name, self._scan(name, recent), table.partition_column)
+            self._exchange(name, recent, merged)
+
+    def _check(self, name: str, rows: DataFrame, by: str | None) -> None:
         table = self.tables[name]
         stored = {f.name: f.dataType.simpleString() for f in StructType.fromJson(table.schema)}
-        if stored != dict(rows.dtypes) or table.date_column != date_column:
+        if stored != dict(rows.dtypes) or table.partition_column != by:
             raise SchemaError(
-                f"{name} holds {stored} by {table.date_column}, "
-                f"not {dict(rows.dtypes)} by {date_column}"
+                f"{name} holds {stored} by {table.partition_column}, "
+                f"not {dict(rows.dtypes)} by {by}"
             )
-        return table
 
-    def _write(self, name: str, rows: DataFrame, date_column: str | None) -> list[str]:
-        folder = f"{name}/{_WRITTEN}{uuid4().hex}"
+    def _write(self, name: str, rows: DataFrame, by: str | None, kind: str = _WRITTEN) -> list[str]:
+        folder = f"{name}/{kind}{uuid4().hex}"
         path = f"{self.path}/{folder}"
-        if date_column is None:
+        if by is None:
             rows.write.parquet(path)
             return [folder]
         # Rebalancing gives a quiet date one file and splits a busy one over many tasks. Sorting
         # on the leading column lets a search for ids skip row groups.
-        leading = next(other for other in rows.columns if other != date_column)
-        arranged = rows.hint("rebalance", date_column).sortWithinPartitions(date_column, leading)
-        arranged.write.partitionBy(date_column).parquet(path)
-        days = [day for day in self._root.names(folder) if day.startswith(f"{date_column}=")]
-        if f"{date_column}=__HIVE_DEFAULT_PARTITION__" in days:
-            raise ValueError(f"{name} is stored by {date_column}, which must not be null")
-        return [f"{folder}/{day}" for day in days]
-
-    def _scan(self, name: str, schema: dict, folders: list[str]) -> DataFrame:
-        columns = StructType.fromJson(schema)
+        leading = next(other for other in rows.columns if other != by)
+        arranged = rows.hint("rebalance", by).sortWithinPartitions(by, leading)
+        arranged.write.partitionBy(by).parquet(path)
+        parts = [part for part in self._root.names(folder) if part.startswith(f"{by}=")]
+        if f"{by}=__HIVE_DEFAULT_PARTITION__" in parts:
+            raise ValueError(f"{name} is stored by {by}, which must not be null")
+        return [f"{folder}/{part}" for part in parts]
+
+    def _files(self, name: str, folders: list[str]) -> DataFrame:
+        """The rows of some folders, each with the ``write`` that it stems from."""
+        reader = self.spark.read.schema(StructType.fromJson(self.tables[name].schema))
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        return reader.option("basePath", f"{self.path}/{name}").parquet(*paths)
+
+    def _scan(self, name: str, folders: list[str]) -> DataFrame:
+        columns = StructType.fromJson(self.tables[name].schema)
         if not folders:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in columns]
             return self.spark.range(0).select(*nulls).limit(0)
-        reader = self.spark.read.schema(columns).option("basePath", f"{self.path}/{name}")
-        paths = [f"{self.path}/{folder}" for folder in folders]
-        return reader.parquet(*paths).select(*columns.names)
+        return self._files(name, folders).select(*columns.names)
 
 
 class Warehouse:
@@ -166,32 +215,34 @@ class Warehouse:
         self._root = Folder(spark, path)
         self.path = self._root.path
 
-    def _latest(self) -> tuple[int, dict[str, StoredTable]]:
+    def _latest(self) -> tuple[int, dict[str, StoredTable], dict[str, Any]]:
         file = self._root.last_name(f"{_RELEASES}/*.json")
         if file is None:
-            return 0, {}
+            return 0, {}, {}
         listed = json.loads(self._root.read_text(f"{_RELEASES}/{file}"))
-        tables = {name: StoredTable(**table) for name, table in listed.items()}
-        return int(file.removesuffix(".json")), tables
+        tables = {name: StoredTable(**table) for name, table in listed["tables"].items()}
+        return int(file.removesuffix(".json")), tables, listed["notes"]
 
     def current(self) -> Release:
         """The tables as last published. They stay readable while later releases appear."""
-        return Release(self.spark, self._root, self._latest()[1])
+        return Release(self.spark, self._root, *self._latest()[1:])
 
-    def read(self, name: str, dates: Container[date] | None = None) -> DataFrame:
+    def read(self, name: str, partitions: Container[Partition] | None = None) -> DataFrame:
         """A table as last published, or only some dates of it."""
-        return self.current().read(name, dates)
+        return self.current().read(name, partitions)
 
     @contextmanager
     def publish(self) -> Iterator[Release]:
         """Publish all tables written in the block together, or none if the block raises."""
-        number, tables = self._latest()
-        release = Release(self.spark, self._root, tables)
+        number, tables, notes = self._latest()
+        release = Release(self.spark, self._root, tables, notes)
         yield release
-        if changed := [name for name, table in release.tables.items() if table != tables.get(name)]:
+        if (release.tables, release.notes) != (tables, notes):
             listed = {name: asdict(table) for name, table in sorted(release.tables.items())}
-            self._root.create(f"{_RELEASES}/{number + 1:012d}.json", json.dumps(listed).encode())
-            log.info("release %d of %s: %s", number + 1, self.path, ", ".join(sorted(changed)))
+            content = json.dumps({"tables": listed, "notes": release.notes})
+            self._root.create(f"{_RELEASES}/{number + 1:012d}.json", content.encode())
+            changed = [name for name in listed if release.tables[name] != tables.get(name)]
+            log.info("release %d of %s: %s", number + 1, self.path, ", ".join(changed))
 
     def unused_folders(self) -> list[str]:
         """Paths of replaced or never published data. Ask while no job is writing."""
@@ -209,5 +260,5 @@ class Warehouse:
 
 
 def scratch_warehouse(spark: SparkSession, label: str) -> Warehouse:
-    """An empty warehouse in the cluster's shared folder, for a one-off run of a job."""
-    return Warehouse(spark, scratch_path(spark, label))
+    """An empty warehouse for a one-off run of a job, which lasts as long as the application."""
+    return Warehouse(spark, temporary_folder(spark, label))

@@ -1,4 +1,4 @@
-"""The line-level fact, kept current from the stream."""
+"""The line-level fact and the star, kept current from the stream."""
 
 from functools import partial
 
@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.plans.incremental import LINE_FACT, apply_staged_lines
+from tillroll.plans.star_merge import apply_feed
+from tillroll.plans.star_schema import FACT
 from tillroll.policy import LOAD_INTERVAL
 from tillroll.sources.warehouse import Warehouse
 from tillroll.streaming.landing import publish_each_load
@@ -17,3 +19,10 @@ def maintain_line_fact(
     """Upsert each load into the fact, which may start empty or be seeded with the history."""
     apply = partial(apply_staged_lines, salt=salt)
     return publish_each_load(feed, warehouse, LINE_FACT, apply, every)
+
+
+def maintain_star(
+    feed: DataFrame, warehouse: Warehouse, every: str | None = LOAD_INTERVAL, salt: str = ""
+) -> StreamingQuery:
+    """Merge each load into the star that has been built in the warehouse."""
+    return publish_each_load(feed, warehouse, FACT, partial(apply_feed, salt=salt), every)

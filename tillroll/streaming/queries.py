@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.operators.feed.delays import load_log
 from tillroll.plans.incremental import LINE_FACT
-from tillroll.sources.scratch import scratch_path
+from tillroll.sources.scratch import temporary_folder
 from tillroll.sources.tables import parquet_sources, table_path
 from tillroll.sources.warehouse import Warehouse, scratch_warehouse
 from tillroll.streaming import fact, landing, monitors, totals
@@ -33,7 +33,7 @@ def _catch_up(
 
 def ingest_landing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the landed files to raw staging; returns what each load brought from each store."""
-    staging = scratch_path(spark, "staging")
+    staging = temporary_folder(spark, "staging")
     landing.ingest_landing(_feed(spark, data_dir), staging, every=None).awaitTermination()
     return load_log(landing.read_staging(spark, staging))
 
