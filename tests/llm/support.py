@@ -25,7 +25,8 @@ ODD_TEXTS = [
     "It's 'tis they're we've I'm you'll he'd ''s !'s 'S 'r",
     "'",
     "x<|endoftext|>'s  <|endoftext|><|startoftext|> <s> </s> <unk> <0x41> <|ENDOFTEXT|> <|endof",
-    "text|> Stra\u00dfe \u00c9t\u00e9 E\u0301te\u0301 \u0301 \u0130stanbul \u039f\u0394\u039f\u03a3",
+    "text|> Stra\u00dfe \u00c9t\u00e9 E\u0301te\u0301 \u0301",
+    "\u0130stanbul \u039f\u0394\u039f\u03a3",
     "\u65e5\u672c\u8a9e\u3000\U0001f600\U0001f3f3\ufe0f\u200d \u2581mark\u2581\u2581 \ufb01 \ufffd",
     "nul\x00 \x1c\x1f \x85 \xa0no-break \u2028 12,345.6 \u00b2\u0663 so,'s a.b.",
     " " * 100 + "=" * 300 + "a" * 1000,

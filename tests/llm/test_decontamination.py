@@ -98,7 +98,8 @@ def test_empty_tables_null_ids_and_repeated_rows(spark):
 
 
 def test_the_query_flags_the_documents_that_quote_an_item_and_no_others(spark, sample_dir):
-    items = [text.lower().rstrip(".") for text in stored(sample_dir, "benchmark")["text"].to_pylist()]
+    benchmark = stored(sample_dir, "benchmark")["text"].to_pylist()
+    items = [text.lower().rstrip(".") for text in benchmark]
     texts = stored(sample_dir, "documents")["text"].to_pylist()
     quoting = [any(item in text.lower() for item in items) for text in texts]
     found = by_id(queries.benchmark_contamination(spark, sample_dir))

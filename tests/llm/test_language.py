@@ -52,7 +52,8 @@ def test_each_kind_of_evidence_settles_a_text_that_could_be_either(spark, model,
 
 def test_a_long_text_outweighs_everything_else(spark, model):
     rows = [(text_in("fr", 1, 200_000), "de", "big.de"), (text_in("fr"), "de", "big.de")]
-    found = identified(spark, model, rows + [(text_in("de"), "de", "big.de")] * 500, accepted=["de"])
+    rows += [(text_in("de"), "de", "big.de")] * 500
+    found = identified(spark, model, rows, accepted=["de"])
     assert [(row["language"], row["kept"]) for row in found[:3]] == [
         ("fr", False),
         ("fr", False),

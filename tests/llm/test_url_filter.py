@@ -23,7 +23,7 @@ def judged(spark, urls, labelled=(), rules=()):
 
 def test_addresses_are_parsed_and_the_longest_rule_wins(spark):
     cases = {
-        "http://WWW.Example.NET/en/A?x=/#y": ("www.example.net", "/en/A", "example.net/en/", "allow"),
+        "http://M.Example.NET/en/A?x=/#y": ("m.example.net", "/en/A", "example.net/en/", "allow"),
         "http://example.net/EN/": ("example.net", "/EN/", "net/", "block"),
         "http://notexample.net/en/": ("notexample.net", "/en/", "net/", "block"),
         "http://example.net": ("example.net", "", None, "allow"),
@@ -43,7 +43,7 @@ def test_addresses_are_parsed_and_the_longest_rule_wins(spark):
 
 @pytest.fixture(scope="module")
 def learned(spark):
-    labelled = [(f"http://a.test/{part}/{n}", False) for part in ("news", "blog") for n in range(30)]
+    labelled = [(f"http://a.test/{top}/{n}", False) for top in ("news", "blog") for n in range(30)]
     labelled += [(f"http://b.test/tag/{n}.html", True) for n in range(30)]
     labelled += [(f"http://b.test/post/{n}.html", False) for n in range(30)]
     labelled += [(f"http://c.test/user/{name}/ads", True) for name in NAMES]
@@ -99,7 +99,7 @@ def test_an_empty_table_stays_empty(spark):
 
 
 def test_content_labels_look_at_the_visible_text(spark):
-    bodies = ["<p>plain words</p><script>$$$ && |||</script>", "<p>buy&amp;&amp; now!!", "<p>", None]
+    bodies = ["<p>words</p><script>$$$ && |||</script>", "<p>buy&amp;&amp; now!!", "<p>", None]
     pages = frame(spark, list(zip("abcd", bodies)), "url string, html string")
     labels = [row["is_bad"] for row in by_id(label_by_content(pages), "url")]
     assert labels == [False, True, None, None]

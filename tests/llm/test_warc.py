@@ -21,7 +21,8 @@ def foreign(kind: str, number: int, block: bytes, extra: str = "") -> bytes:
     header = (
         f"WARC/1.0\r\nwarc-type: {kind}\r\nWARC-RECORD-ID: <urn:test:{number}>\r\n{extra}"
         f"WARC-Date: 2020-01-01T00:00:00Z\r\nWARC-Target-URI: http://a.test/{number}\r\n"
-        f"Content-Type: application/http;\r\n msgtype={kind}\r\ncontent-length: {len(block)}\r\n\r\n"
+        f"Content-Type: application/http;\r\n msgtype={kind}\r\n"
+        f"content-length: {len(block)}\r\n\r\n"
     )
     return header.encode() + block + b"\r\n\r\n"
 
@@ -78,7 +79,7 @@ def test_null_ids_repeated_rows_and_unsafe_addresses(spark, tmp_path):
     crawl = warc.write_archives(frame(spark, rows, PAGES), f"{tmp_path}/crawl")
     records = resolved(warc.deduplicate_archives(crawl, f"{tmp_path}/lean"))
     escaped = "http://a.test/%20x%0D%0AWARC-Type:%20revisit"
-    assert {(row.page_id, row.url, row.record_type, row.refers_to) for row in records.collect()} == {
+    assert set(records.select("page_id", "url", "record_type", "refers_to").collect()) == {
         (None, "about:blank", "revisit", 7),
         (7, escaped, "revisit", 7),
         (7, escaped, "response", None),

@@ -5,6 +5,8 @@ be encoded as themselves. So tokens are proposed by greedy longest match, all ne
 are tested at once, and only the words with a failing pair are merged step by step.
 """
 
+from functools import partial
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.byte_level import ByteLevelTokenizer
 from tillroll.llm.ragged import Ragged, ranges
-from tillroll.llm.tasks import annotate, whole_text
+from tillroll.llm.tasks import Kernel, annotate, whole_text
 from tillroll.llm.words import WordMemo, join_ids, pack_ids, to_list
 
 # A longer word is proposed in stretches of so many bytes, side by side. The seams are verified too.
@@ -42,6 +44,18 @@ def decode(rows: DataFrame, tokenizer_path: str, ids: str = "token_ids") -> Data
     return annotate(rows, F.col(ids), decoder, "decoded string")
 
 
+def round_trip(docs: DataFrame, tokenizer_path: str, text: str = "text") -> DataFrame:
+    """``decode`` after ``encode``, in one Python worker for each task instead of two."""
+    tokenizer = ByteLevelTokenizer(tokenizer_path)
+    both = partial(_there_and_back, SpeculativeEncoder(tokenizer), Decoder(tokenizer))
+    return annotate(docs, whole_text(text), both, "token_ids array<int>, decoded string")
+
+
+def _there_and_back(encoder: Kernel, decoder: Kernel, texts: pa.Array) -> list[pa.Array]:
+    (ids,) = encoder(texts)
+    return [ids, *decoder(ids)]
+
+
 class SpeculativeEncoder:
     """The token ids of each text in a batch."""
 

@@ -39,8 +39,7 @@ def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def encoding_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Digests of each document's token ids, and of the text that they decode to."""
     path = tokenizer_path(recipe.ENCODING_TOKENIZER)
-    encoded = bpe.encode(_texts(spark, sf_dir), path)
-    return _with_id_bytes(bpe.decode(encoded, path)).select(
+    return _with_id_bytes(bpe.round_trip(_texts(spark, sf_dir), path)).select(
         "doc_id",
         "n_tokens",
         F.sha2("id_bytes", 256).alias("ids_sha256"),
