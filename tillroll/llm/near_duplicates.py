@@ -27,13 +27,15 @@ class Likeness:
     """Documents are linked when their sets of ``words``-word shingles are this similar.
 
     ``recall`` is the chance of finding a pair that is only just so; closer pairs are surer. The
-    other settings bound what one task holds, and change no confirmed link.
+    other settings only shape the work: ``leaf_size`` and ``block_shingles`` bound what one task
+    compares, and more ``levels`` part texts that merely share a long template sooner.
     """
 
     words: int = 5
     similarity: float = 0.8
     recall: float = 0.9999
     leaf_size: int = 64
+    levels: int = 3
     block_shingles: int = 1_000_000
 
     def __post_init__(self):
@@ -74,7 +76,7 @@ def _components(docs: DataFrame, likeness: Likeness) -> DataFrame:
     )
     different = materialize(different.withColumn("id", doc_id), "different-sets")
 
-    forest = Forest(likeness.similarity, likeness.recall, likeness.leaf_size)
+    forest = Forest(likeness.similarity, likeness.recall, likeness.leaf_size, likeness.levels)
     edges, central = candidates(different.select("id", "signature"), forest)
     groups = connected_components(edges).withColumnRenamed("root", "group")
     groups = materialize(groups.join(different.select("id", "row_key"), "id"), "candidates")

@@ -49,9 +49,9 @@ def prepare_workers(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w") as archive:
             for module in package.rglob("*.py"):
                 archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-        folder = Folder(spark, temporary_folder(spark, "code"))
-        folder.create("tillroll-workers.zip", content.getvalue())
-        spark.sparkContext.addPyFile(f"{folder.path}/tillroll-workers.zip")
+        folder, name = Folder(spark, temporary_folder(spark, "code")), f"tillroll-{uuid4().hex}.zip"
+        folder.create(name, content.getvalue())
+        spark.sparkContext.addPyFile(f"{folder.path}/{name}")
         _prepared.add(spark.sparkContext)
 
 
