@@ -8,6 +8,8 @@ The filters return their input's columns untouched, whatever their names. An emp
 empty, long texts are judged whole, and a null id, language or source is no reason to go.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from tillroll.llm.quality_classifier import keep_high_quality
 from tillroll.llm.selection import row_key, without
 from tillroll.llm.tables import read_table, tokenizer_path
 from tillroll.llm.tasks import whole_text
+from tillroll.session import job_session
 from tillroll.sources.scratch import materialize
 
 
@@ -72,3 +75,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="a folder of <table>.parquet")
+    parser.add_argument("--output", required=True, help="a new folder for the token ids")
+    options = parser.parse_args()
+    run(job_session("corpus pipeline"), options.data).write.parquet(options.output)
