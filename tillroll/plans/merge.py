@@ -86,10 +86,11 @@ def swap_rows(
     release: Release, name: str, removed: DataFrame, added: DataFrame, keys: Sequence[str], by: str
 ) -> None:
     """Take the keys of ``removed`` out of a table stored ``by`` a column, and put ``added`` in."""
-    if release.has(name):
-        with cached(removed.select(*dict.fromkeys([*keys, by]))) as unwanted:
-            release.remove(name, unwanted.select(*keys), partitions_of(unwanted, by))
-    release.append(name, added, by)
+    if not release.has(name):
+        release.replace(name, added, by)
+        return
+    with cached(removed.select(*keys, by)) as unwanted:
+        release.swap(name, unwanted.drop(by), partitions_of(unwanted, by), added)
 
 
 def seed(release: Release, name: str, rows: DataFrame, ids_and_dates: DataFrame) -> None:

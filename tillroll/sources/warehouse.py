@@ -124,21 +124,30 @@ class Release:
             self._compact(name)
         return added
 
-    def remove(self, name: str, unwanted: DataFrame, partitions: Container[Partition]) -> None:
-        """Take the rows with the keys in ``unwanted`` out of some dates or buckets.
+    def swap(
+        self, name: str, unwanted: DataFrame, partitions: Container[Partition], added: DataFrame
+    ) -> None:
+        """Take the keys in ``unwanted`` out of some dates or buckets, and append other rows.
 
-        Only the folders that hold such a row are written again.
+        Only the folders that hold an unwanted row are written again.
         """
-        candidates, keys = self._folders(name, partitions), unwanted.columns
-        if not candidates:
-            return
-        by = self.tables[name].partition_column
-        holding = self._files(name, candidates).join(unwanted, keys, "left_semi")
-        places = holding.select("write", by).distinct().collect()
-        if folders := [f"{name}/write={write}/{by}={value}" for write, value in places]:
+        by, keys = self.tables[name].partition_column, unwanted.columns
+        self._check(name, added, by)
+
+        def rewritten() -> tuple[list[str], list[str]]:
+            if not (candidates := self._folders(name, partitions)):
+                return [], []
+            holding = self._files(name, candidates).join(unwanted, keys, "left_semi")
+            places = holding.select("write", by).distinct().collect()
+            folders = [f"{name}/write={write}/{by}={value}" for write, value in places]
             stored = self._scan(name, folders)
             kept = stored.join(unwanted, keys, "left_anti").select(*stored.columns)
-            self._exchange(name, folders, self._write(name, kept, by))
+            return folders, self._write(name, kept, by)
+
+        steps = [rewritten, partial(self._write, name, added, by, _APPENDED)]
+        (outgoing, kept), appended = side_by_side(self.spark, steps)
+        self._exchange(name, outgoing, kept + appended)
+        self._compact(name)
 
     def drop(self, *names: str) -> None:
         """Leave tables out of the release, if it has them. Their files stay."""
