@@ -4,4 +4,4 @@
 and writing, ``plans`` the batch jobs and ``streaming`` the jobs that follow the till feed.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
