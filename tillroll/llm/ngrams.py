@@ -13,6 +13,9 @@ from tillroll.llm.words import SPACE, case_folding, distinct, row_hashes, split_
 # An odd multiplier near 2^32 divided by the golden ratio, which spreads keys over the high bits.
 _GOLDEN = np.uint32(0x9E3779B1)
 
+# Training hashes every word, not each distinct one, and so takes less text at a time.
+_TRAINING_SLICE = 1 << 17
+
 
 @dataclass(frozen=True)
 class NgramHasher:
@@ -33,7 +36,7 @@ class NgramHasher:
 
     def counts(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each text, its different buckets and how many n-grams fall into each."""
-        for part in slices(texts):
+        for part in slices(texts, _TRAINING_SLICE):
             words = split_words(texts[part])
             grams, hashes = self._word_grams(words.values)
             of_words = Ragged(grams.values, grams.offsets[words.offsets])

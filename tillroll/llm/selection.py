@@ -1,7 +1,9 @@
 """Applying verdicts that were reached on narrow rows to the documents themselves.
 
-Verdicts should be a stored table that names only the exceptions. Spark then knows its size, and
-leaves the documents where they lie for as long as it is small enough to broadcast.
+Verdicts are a stored table that names only the exceptions. Documents first pass a sieve, a
+broadcast bitmap of the named keys' hashes, and only those that it catches are joined. The others
+are never shuffled. With hundreds of millions of keys the sieve fills up and catches everything,
+which leaves an ordinary join.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -20,23 +22,33 @@ def row_key(docs: DataFrame | None = None) -> Column:
 
 def without(docs: DataFrame, named: DataFrame) -> DataFrame:
     """The documents whose ``row_key`` is not named."""
-    return docs.join(named, row_key(docs) == named["row_key"], "left_anti")
+    key, keys = row_key(docs), named.select("row_key")
+    caught = _sifted(docs, key, keys, "left_semi")
+    cleared = caught.join(keys, key == keys["row_key"], "left_anti")
+    return _sifted(docs, key, keys, "left_anti").union(cleared)
 
 
 def matching(docs: DataFrame, named: DataFrame) -> DataFrame:
     """The documents whose ``row_key`` is named."""
-    return docs.join(named, row_key(docs) == named["row_key"], "left_semi")
+    key, keys = row_key(docs), named.select("row_key")
+    return _sifted(docs, key, keys, "left_semi").join(keys, key == keys["row_key"], "left_semi")
 
 
 def join_few(rows: DataFrame, few: DataFrame, key: str) -> DataFrame:
-    """The inner join of wide rows with a stored table that names a small share of their keys.
+    """The inner join of wide rows with a stored table that names a small share of their keys."""
+    return _sifted(rows, F.col(key), few.select(key), "left_semi").join(few, key)
 
-    The rows first pass a broadcast bitmap of those keys' hashes, so most are never shuffled. With
-    hundreds of millions of keys the bitmap fills up, and this becomes an ordinary join.
-    """
-    hashed = F.xxhash64(key)
-    word, bit = F.pmod(F.shiftright(hashed, 6), _SIEVE_WORDS), F.pmod(hashed, 64).cast("int")
+
+def _sifted(rows: DataFrame, key: Column, keys: DataFrame, how: str) -> DataFrame:
+    """The rows whose key may be among ``keys`` in a semi join, or surely is not in an anti join."""
+    word, bit = _place(keys[0])
     mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
-    sieve = few.groupBy(word.alias("sieve_word")).agg(F.bit_or(mask).alias("sieve_bits"))
-    passes = (word == sieve["sieve_word"]) & (F.bit_get(sieve["sieve_bits"], bit) == 1)
-    return rows.join(F.broadcast(sieve), passes, "left_semi").join(few, key)
+    sieve = keys.groupBy(word.alias("sieve_word")).agg(F.bit_or(mask).alias("sieve_bits"))
+    word, bit = _place(key)
+    is_caught = (word == sieve["sieve_word"]) & (F.bit_get(sieve["sieve_bits"], bit) == 1)
+    return rows.join(F.broadcast(sieve), is_caught, how)
+
+
+def _place(key: Column) -> tuple[Column, Column]:
+    hashed = F.xxhash64(key)
+    return F.pmod(F.shiftright(hashed, 6), _SIEVE_WORDS), F.pmod(hashed, 64).cast("int")

@@ -61,11 +61,11 @@ def whole_text(column: Column | str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(text.cast("string")), F.lit(""))
 
 
-def slices(column: pa.Array) -> Iterator[slice]:
+def slices(column: pa.Array, size: int = SLICE_SIZE) -> Iterator[slice]:
     """Consecutive parts of a column of strings or lists, each small enough for a kernel."""
     measure = pc.list_value_length if pa.types.is_list(column.type) else pc.binary_length
     sizes = measure(column).fill_null(0).to_numpy() + _ROW_OVERHEAD
-    return (slice(start, stop) for start, stop in spans(sizes, SLICE_SIZE))
+    return (slice(start, stop) for start, stop in spans(sizes, size))
 
 
 def arrow_schema(columns: str) -> pa.Schema:
