@@ -68,6 +68,7 @@ class LanguageModel:
 
     @classmethod
     def fit(cls, texts: pa.Array, labels: list[str]) -> Self:
+        """Count each language's n-grams, and leave a share of its chances to unseen ones."""
         languages = (*sorted(set(labels)), UNDETERMINED)
         if len(languages) > MAX_LANGUAGES:
             raise ValueError(f"the labels name more than {MAX_LANGUAGES} languages")

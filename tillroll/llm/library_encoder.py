@@ -15,7 +15,7 @@ from tillroll.llm.words import WordMemo, join_ids, pack_ids, split_words, to_lis
 # Combining marks begin here. No normal form joins two characters below it.
 _FIRST_MARK = 0x300
 
-_TRIAL = " It's\tÉté,  ́x\n\n12 34\x0b?!\x0cΟΣ 'll\r\nMr. a.b so,'s "
+_TRIAL = " It's\tE\u0301t\xe9,  \u0301x\n\n12 34\x0b?!\x0c\u039f\u03a3 'll\r\nMr. a.b so,'s "
 
 
 class LibraryEncoder:

@@ -22,6 +22,9 @@ KEEP_FROM = 0.7
 
 _HASHER = NgramHasher(orders=(1, 2, 3))
 
+# Every example moves the biases, so they take smaller steps than a bucket's vector.
+_BIAS_PACE = 0.01
+
 
 @dataclass
 class SubwordClassifier:
@@ -41,6 +44,7 @@ class SubwordClassifier:
         rate: float = 0.5,
         seed: int = 0,
     ) -> Self:
+        """Descend on the cross-entropy, with steps scaled alike for all lengths of text."""
         random = np.random.default_rng(seed)
         vectors = np.zeros((_HASHER.buckets, dimensions), np.float32)
         output = random.normal(0, dimensions**-0.5, (2, dimensions)).astype(np.float32)
@@ -52,7 +56,7 @@ class SubwordClassifier:
             error[example.label] -= 1
             vectors[example.buckets] = own - np.outer(example.direction(), step * error @ output)
             output -= np.outer(step * error, hidden) / (1 + hidden @ hidden)
-            bias -= 0.01 * step * error
+            bias -= _BIAS_PACE * step * error
         return cls(vectors, output, bias)
 
     @cached_property

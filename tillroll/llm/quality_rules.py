@@ -51,6 +51,7 @@ class NgramRegression:
     def fit(
         cls, texts: pa.Array, labels: list[int], epochs: int = 6, rate: float = 4.0, seed: int = 0
     ) -> Self:
+        """Descend on four fifths of each label's texts, and calibrate on the rest."""
         shown = sorted(examples(_HASHER, texts, labels), key=lambda example: example.label)
         unseen = shown[_CALIBRATION_EVERY - 1 :: _CALIBRATION_EVERY]
         del shown[_CALIBRATION_EVERY - 1 :: _CALIBRATION_EVERY]
