@@ -112,7 +112,11 @@ def _update_marts(release: Release, before: DataFrame, after: DataFrame, data: S
     taken_back = _test_results(before).withColumns({count: -F.col(count) for count in counts})
     results = stack([release.read(TEST_RESULTS), taken_back, _test_results(after)])
     results = results.groupBy("test_name").agg(*(F.sum(count).alias(count) for count in counts))
-    swap = partial(swap_rows, release, keys=["transaction_id"])
+
+    def swap(name: str, former: DataFrame, present: DataFrame, by: str) -> None:
+        receipts = former.select("transaction_id", by).distinct()
+        swap_rows(release, name, receipts, present, ["transaction_id"], by)
+
     steps = [
         lambda: release.replace(TEST_RESULTS, results.select(*taken_back.columns)),
         lambda: swap(QUARANTINE, _failing(before), _failing(after), by="month"),

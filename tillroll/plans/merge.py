@@ -67,7 +67,7 @@ def look_up(
     stored = release.read(name, partitions_of(bucketed(ids), BUCKET)).drop(BUCKET)
     if date_column:
         stored = stored.where(near_ids(load, load.columns[0], date_column))
-    return stored.join(ids, ids.columns, "left_semi")
+    return stored.join(ids.distinct(), ids.columns, "left_semi")
 
 
 def append_by_id(release: Release, name: str, rows: DataFrame) -> DataFrame:
