@@ -97,8 +97,7 @@ def reports(run: Run) -> DataFrame:
 @command("--data", "--warehouse", "--settings", "--star")
 def scorecard(run: Run) -> DataFrame:
     """Publish the eight KPIs with their target status and bad-data alerts."""
-    targets, excluded = run.settings.targets, run.settings.reports.excluded_stores
-    entries = kpi_scorecard.publish_scorecard(run.data, run.warehouse, targets, excluded, run.fact)
+    entries = kpi_scorecard.publish_scorecard(run.data, run.warehouse, *run.kpi_settings, run.fact)
     return entries.groupBy("kpi_no", "data_alert").count().orderBy("kpi_no", "data_alert")
 
 
@@ -107,21 +106,20 @@ def score_period(run: Run) -> DataFrame:
     """Replace the scorecard's rows for a period, by default yesterday, from the stored star."""
     yesterday = datetime.now(UTC).date() - timedelta(1)
     days = run.options.period or Period(yesterday, yesterday)
-    targets, excluded = run.settings.targets, run.settings.reports.excluded_stores
-    return period_kpis.refresh_period_kpis(run.warehouse, days, targets, excluded)
+    return period_kpis.refresh_period_kpis(run.warehouse, days, *run.kpi_settings)
 
 
 @command("--data", "--warehouse", "--settings")
 def store_kpis(run: Run) -> DataFrame:
     """Store both amounts of each receipt, and publish the KPIs that rest on the official one."""
-    return official_gmv.publish_store_kpis(run.data, run.warehouse, run.settings.targets)
+    return official_gmv.publish_store_kpis(run.data, run.warehouse, *run.kpi_settings)
 
 
 @command("--data", "--warehouse", "--gmv", "--settings")
 def switch_gmv(run: Run) -> DataFrame | None:
     """Make header totals or line sums the official GMV, and show how the KPIs are restated."""
-    stores, targets = run.data.stores, run.settings.targets
-    return official_gmv.switch_official_gmv(stores, run.warehouse, run.options.gmv, targets)
+    stores, definition = run.data.stores, run.options.gmv
+    return official_gmv.switch_official_gmv(stores, run.warehouse, definition, *run.kpi_settings)
 
 
 @command("--data", "--warehouse", "--salt-file")
@@ -264,11 +262,15 @@ def today(run: Run) -> DataFrame:
 def monitor(run: Run) -> DataFrame:
     """Alert on stores that have sent nothing for four trading hours.
 
-    Run it every hour. Without a period, it watches today and the four weeks before.
+    Run it every hour. Without a period, it watches today and the four weeks before, and takes the
+    usual volumes from four more.
     """
     now = datetime.now(UTC)
     days = run.options.period or Period(now.date() - timedelta(weeks=4), now.date())
-    alerts = store_monitor.monitor_stores(run.staged(), run.data.stores, run.warehouse, days, now)
+    lead_in = 0 if run.options.period else 28
+    alerts = store_monitor.monitor_stores(
+        run.staged(), run.data.stores, run.warehouse, days, now, lead_in_days=lead_in
+    )
     return alerts.orderBy("run_end", ascending=False)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.catalog import all_queries
 from tillroll.functions.calendar import Period
+from tillroll.operators.kpis.targets import Targets
 from tillroll.operators.sales.official import GMV_DEFINITIONS
 from tillroll.operators.star.exclusions import ALL_RULES
 from tillroll.plans.sales_reports import CONTROL_COLUMNS
@@ -110,6 +111,10 @@ class Run:
         path = self.options.salt_file
         return Path(path).read_text(encoding="utf-8").strip() if path else ""
 
+    @property
+    def kpi_settings(self) -> tuple[Targets, tuple[str, ...]]:
+        return self.settings.targets, self.settings.reports.excluded_stores
+
     @property
     def every(self) -> str | None:
         return None if self.options.once else self.options.every

@@ -1,5 +1,7 @@
 """The store KPIs under the official GMV, and what a switch of its definition does to them."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from tillroll.operators.sales.official import (
 )
 from tillroll.operators.sales.valid import daily_takings, valid_sales
 from tillroll.plans.decisions import official_gmv, set_official_gmv
+from tillroll.policy import EXCLUDED_STORES
 from tillroll.sources.scratch import materialize
 from tillroll.sources.tables import Sources
 from tillroll.sources.warehouse import Release, Warehouse
@@ -26,18 +29,25 @@ _KEY = ["kpi_no", "store_id", "period_start"]
 
 
 def publish_store_kpis(
-    data: Sources, warehouse: Warehouse, targets: Targets = DEFAULT_TARGETS
+    data: Sources,
+    warehouse: Warehouse,
+    targets: Targets = DEFAULT_TARGETS,
+    excluded_stores: Collection[str] = EXCLUDED_STORES,
 ) -> DataFrame:
     """Store both amounts of every receipt; publish and return the three KPIs that rest on GMV."""
     with warehouse.publish() as release:
         amounts = with_line_sum(data.receipts.drop("customer_id"), data.lines)
         release.replace(RECEIPT_AMOUNTS, amounts)
-        _write_kpis(release, data.stores, targets)
+        _write_kpis(release, data.stores, targets, excluded_stores)
     return release.read(STORE_KPIS)
 
 
 def switch_official_gmv(
-    stores: DataFrame, warehouse: Warehouse, definition: str, targets: Targets = DEFAULT_TARGETS
+    stores: DataFrame,
+    warehouse: Warehouse,
+    definition: str,
+    targets: Targets = DEFAULT_TARGETS,
+    excluded_stores: Collection[str] = EXCLUDED_STORES,
 ) -> DataFrame | None:
     """Make another amount the official one, republish the KPIs, and return how each is restated.
 
@@ -50,24 +60,27 @@ def switch_official_gmv(
             return None
         set_official_gmv(release, definition)
         kpis = {former: release.read(STORE_KPIS)}
-        _write_kpis(release, stores, targets)
+        _write_kpis(release, stores, targets, excluded_stores)
         kpis[definition] = release.read(STORE_KPIS)
         release.replace(RESTATEMENT, _restatement(kpis[HEADER_TOTAL], kpis[LINE_SUM]))
     return release.read(RESTATEMENT)
 
 
-def _write_kpis(release: Release, stores: DataFrame, targets: Targets) -> None:
+def _write_kpis(
+    release: Release, stores: DataFrame, targets: Targets, excluded_stores: Collection[str]
+) -> None:
     definition = official_gmv(release)
     receipts = at_official_amount(release.read(RECEIPT_AMOUNTS), definition)
     takings = materialize(daily_takings(receipts), "takings")
+    sales = valid_sales(takings, excluded_stores)
 
     def entries(number: int, kpi: DataFrame) -> DataFrame:
         named = kpi.withColumns({"kpi_no": F.lit(number), "gmv_definition": F.lit(definition)})
         return named.select(*_KEY, "kpi_value", "target_status", "data_alert", "gmv_definition")
 
     parts = [
-        lambda: entries(1, gmv_per_sqm(valid_sales(takings), stores, targets)),
-        lambda: entries(2, comp_growth(valid_sales(takings), stores, targets, ("month",))),
+        lambda: entries(1, gmv_per_sqm(sales, stores, targets)),
+        lambda: entries(2, comp_growth(sales, stores, targets, ("month",))),
         lambda: entries(3, average_ticket(takings, stores, targets, ("day",))),
     ]
     release.replace_in_parts(STORE_KPIS, parts)

@@ -2,10 +2,10 @@
 
 Each KPI reads the dates of its own periods, and of those that it compares them with. All that it
 needs from the rest of the history is whether a store or an item sold before and after. That comes
-from a table of selling spans, and is put into its input as one made-up sale on either side.
+from a table of selling spans, and is put into its input as one marker row on either side.
 """
 
-from collections.abc import Collection, Container
+from collections.abc import Callable, Collection, Container
 from datetime import date
 from functools import partial
 
@@ -20,7 +20,7 @@ from tillroll.operators.kpis.scorecard import KPI_GRAINS, scorecard_entries
 from tillroll.operators.kpis.stores import comp_growth, gmv_per_sqm, stockout_rate
 from tillroll.operators.kpis.targets import DEFAULT_TARGETS, Targets
 from tillroll.operators.kpis.vendors import category_margin, vendor_gmroi
-from tillroll.operators.sales.official import at_official_amount
+from tillroll.operators.sales.official import HEADER_TOTAL, at_official_amount
 from tillroll.operators.sales.valid import daily_fact_sales, daily_takings, valid_sales
 from tillroll.operators.star.views import fact_receipts
 from tillroll.plans.decisions import official_gmv
@@ -52,25 +52,38 @@ def refresh_period_kpis(
         fact, masters = partial(release.read, FACT), stored_masters(release)
         stores, products = masters.stores, masters.products
         last_day = max(map(partition_of, release.tables[FACT].folders), default=None)
+        definition = official_gmv(release)
+
+        def official_receipts(rows: DataFrame) -> DataFrame:
+            return at_official_amount(fact_receipts(rows), definition)
+
+        def spans(name: str, summarise: Callable[[DataFrame], DataFrame]) -> DataFrame:
+            release.replace(name, summarised(release, name, summarise, monthly=True))
+            return release.read(name).where(~F.col("store_id").isin([*excluded_stores]))
+
+        @once
+        def item_spans() -> DataFrame:
+            return spans(SELLING_SPANS, lambda rows: _selling_spans(rows, "store_id", "item_id"))
 
         @once
-        def spans() -> DataFrame:
-            current = summarised(release, SELLING_SPANS, _selling_spans, monthly=True)
-            release.replace(SELLING_SPANS, current)
-            return release.read(SELLING_SPANS).where(~F.col("store_id").isin([*excluded_stores]))
+        def store_spans() -> DataFrame:
+            if definition == HEADER_TOTAL:
+                return item_spans()
+            name = f"{SELLING_SPANS}_by_{definition}"
+            return spans(name, lambda rows: _selling_spans(official_receipts(rows), "store_id"))
 
         @once
         def takings() -> DataFrame:
-            receipts = fact_receipts(fact({*weeks, *months, *year_before}))
-            official = at_official_amount(receipts, official_gmv(release))
-            return materialize(daily_takings(official), "takings")
+            receipts = official_receipts(fact({*weeks, *months, *year_before}))
+            return materialize(daily_takings(receipts), "takings")
 
         def weekly_sales() -> DataFrame:
             within = valid(takings()).where(weeks.covers("transaction_date"))
-            return _plus(within, _sales_around(spans(), weeks, "store_id"))
+            return _plus(within, _sales_around(store_spans(), weeks, "store_id"))
 
         def monthly_sales() -> DataFrame:
-            return _plus(valid(takings()), spans().agg(F.max("last_day").alias("transaction_date")))
+            latest_sale = store_spans().agg(F.max("last_day").alias("transaction_date"))
+            return _plus(valid(takings()), latest_sale)
 
         def visits() -> DataFrame:
             customer = F.when(F.col("is_identified_customer"), F.col("customer_key").cast("string"))
@@ -82,7 +95,7 @@ def refresh_period_kpis(
             return daily_fact_sales(valid(fact(days)))
 
         def selling_days() -> DataFrame:
-            around = _sales_around(spans(), gap_days, "store_id", "item_id")
+            around = _sales_around(item_spans(), gap_days, "store_id", "item_id")
             return _plus(item_days(gap_days), around)
 
         quarters = period.whole("quarter")
@@ -112,11 +125,11 @@ def _overlaps(period: Period) -> Column:
     return by_value("kpi_no", {kpi: days.covers("period_start") for kpi, days in covered.items()})
 
 
-def _selling_spans(fact: DataFrame) -> DataFrame:
-    """The first and the last day of each month on which a store sold an item."""
+def _selling_spans(rows: DataFrame, *keys: str) -> DataFrame:
+    """The first and the last day of each month on which each key had a sale."""
     day = F.col("transaction_date")
-    sold = valid_sales(fact, excluded_stores=()).withColumn("month", month_start(day))
-    by_month = sold.groupBy("store_id", "item_id", "month")
+    sold = valid_sales(rows, excluded_stores=()).withColumn("month", month_start(day))
+    by_month = sold.groupBy(*keys, "month")
     return by_month.agg(F.min(day).alias("first_day"), F.max(day).alias("last_day"))
 
 

@@ -1,6 +1,6 @@
 """The hourly monitor for stores that have stopped sending."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
@@ -21,15 +21,18 @@ def monitor_stores(
     period: Period = WATCHED_PERIOD,
     until: datetime | None = None,
     min_hours: int = MIN_SILENT_HOURS,
+    lead_in_days: int = 0,
 ) -> DataFrame:
     """Bring the period's alerts in line with its silences, and return the alerts of all periods.
 
     Run it every hour with ``until`` set to the present. A silence that goes on lengthens its
     alert, and sales that land late shorten, split or cancel it. Other days keep their alerts.
+    The expected receipts also draw on ``lead_in_days`` before the period.
     """
-    runs = silent_runs(hourly_volume_baseline(staging, stores, period, until), min_hours)
+    measured = Period(period.first - timedelta(lead_in_days), period.last)
+    runs = silent_runs(hourly_volume_baseline(staging, stores, measured, until), min_hours)
     day, keys = utc_date("run_start"), ["store_id", "run_start"]
-    alerts = runs.withColumn("month", month_start(day))
+    alerts = runs.where(period.covers(day)).withColumn("month", month_start(day))
     with warehouse.publish() as release:
         if release.has(ALERTS):
             months = {watched.replace(day=1) for watched in period}
