@@ -45,7 +45,8 @@ WITHOUT_KEYS = {
     "upsert_dim_customer": "merged_customers",
 }
 
-DEFINITIONS = {name: name for name in QUERIES if is_defined(name)} | RESULT_OF | WITHOUT_KEYS
+# The long jobs come first, so that the short queries run beside them.
+DEFINITIONS = RESULT_OF | WITHOUT_KEYS | {name: name for name in QUERIES if is_defined(name)}
 
 
 @pytest.fixture(scope="module")

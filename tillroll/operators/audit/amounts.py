@@ -82,14 +82,10 @@ def header_line_mismatches(
     )
 
 
-def compared_receipts(receipts: DataFrame, lines: DataFrame) -> DataFrame:
-    """Receipts that have both a total and a ``line_total``, with their ``difference``."""
-    return (
-        shuffled(receipts)
-        .join(_line_totals(lines), "transaction_id")
-        .withColumn("difference", _difference())
-        .where(F.col("difference").isNotNull())
-    )
+def with_difference(receipts: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add each receipt's ``line_total``, and the ``difference`` of its own total from that."""
+    totals = shuffled(receipts).join(_line_totals(lines), "transaction_id", "left")
+    return totals.withColumn("difference", _difference())
 
 
 def mismatch_promo_breakdown(receipts: DataFrame, lines: DataFrame) -> DataFrame:
@@ -103,7 +99,8 @@ def mismatch_promo_breakdown(receipts: DataFrame, lines: DataFrame) -> DataFrame
     )
     alike = F.sum("receipts").over(Window.partitionBy("has_promo"))
     return (
-        compared_receipts(receipts, lines)
+        with_difference(receipts, lines)
+        .where(difference.isNotNull())
         .groupBy("has_promo", direction.alias("direction"))
         .agg(F.count("*").alias("receipts"), total(difference).alias("difference"))
         .withColumn("share_pct", percent("receipts", alike))

@@ -1,12 +1,16 @@
 """The data-quality audit: nine checks, each with its offending rows and the action it calls for."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.concurrency import once, side_by_side
 from tillroll.functions.calendar import Period
 from tillroll.functions.logic import is_blank
 from tillroll.operators import stack
-from tillroll.operators.audit.amounts import compared_receipts
+from tillroll.operators.audit.amounts import with_difference
 from tillroll.operators.audit.coverage import (
     orphan_products,
     pre_opening_receipts,
@@ -15,6 +19,7 @@ from tillroll.operators.audit.coverage import (
 from tillroll.operators.audit.profile import rows_per_key
 from tillroll.operators.experiments.assignments import assignment_conflicts
 from tillroll.policy import HISTORY
+from tillroll.sources.scratch import materialize
 from tillroll.sources.tables import Sources
 from tillroll.sources.warehouse import Warehouse
 
@@ -34,23 +39,51 @@ ACTIONS = {
 }
 
 
-def offending_rows(data: Sources, period: Period = HISTORY) -> dict[str, DataFrame]:
-    """The rows that each check objects to. None of them carries a customer id."""
+def offending_rows(data: Sources, period: Period = HISTORY) -> dict[str, Callable[[], DataFrame]]:
+    """For each check, the step that gives the rows it objects to. None carries a customer id.
+
+    Five checks share one pass over the receipts, which picks out the few that fail any of them.
+    """
     shown = ("transaction_id", "transaction_date", "store_id", "total_amount", "status")
     receipts = data.receipts.select(*shown)
+    anonymous = data.receipts.where(is_blank("customer_id"))
+    suspects = once(lambda: materialize(_suspects(receipts, data), "suspects"))
+
+    def headers() -> DataFrame:
+        return suspects().select(*shown)
+
     return {
-        "completeness": data.receipts.where(is_blank("customer_id")).select(*shown, "loyalty_card"),
-        "consistency": compared_receipts(receipts, data.lines).where(F.col("difference") != 0),
-        "uniqueness": rows_per_key(receipts, ["transaction_id"]).where(F.col("rows") > 1),
-        "validity": receipts.where(F.col("total_amount") <= 0),
-        "store_integrity": receipts.join(data.stores, "store_id", "left_anti"),
-        "vendor_integrity": orphan_products(data.products, data.vendors),
-        "freshness": sales_day_coverage(receipts, data.stores, period).where(~F.col("is_complete")),
-        "temporal_integrity": pre_opening_receipts(receipts, data.stores),
-        "ab_test": assignment_conflicts(data.promotions),
+        "completeness": lambda: anonymous.select(*shown, "loyalty_card"),
+        "consistency": lambda: suspects().where(F.col("difference") != 0),
+        "uniqueness": lambda: rows_per_key(headers(), ["transaction_id"]).where(F.col("rows") > 1),
+        "validity": lambda: headers().where(F.col("total_amount") <= 0),
+        "store_integrity": lambda: headers().join(data.stores, "store_id", "left_anti"),
+        "vendor_integrity": lambda: orphan_products(data.products, data.vendors),
+        "freshness": lambda: (
+            sales_day_coverage(receipts, data.stores, period).where(~F.col("is_complete"))
+        ),
+        "temporal_integrity": lambda: pre_opening_receipts(headers(), data.stores),
+        "ab_test": lambda: assignment_conflicts(data.promotions),
     }
 
 
+def _suspects(receipts: DataFrame, data: Sources) -> DataFrame:
+    """The join with the lines has sorted the receipts by id, so a repeated one is a neighbour."""
+    compared = with_difference(receipts, data.lines)
+    same_id = Window.partitionBy("transaction_id").orderBy("transaction_id")
+    twin = F.coalesce(*(step("transaction_id").over(same_id) for step in (F.lag, F.lead)))
+    stores = data.stores.select("store_id", "opening_date", F.lit(True).alias("listed"))
+    fails = (
+        (F.col("difference") != 0)
+        | F.isnotnull("twin")
+        | (F.col("total_amount") <= 0)
+        | F.isnull("listed")
+        | (F.col("transaction_date") < F.col("opening_date"))
+    )
+    checked = compared.withColumn("twin", twin).join(stores, "store_id", "left")
+    return checked.where(fails).select(*compared.columns)
+
+
 def _finding(check: str, offenders: DataFrame) -> DataFrame:
     # A repeated id is affected once for every row beyond its first.
     weight = F.col("rows") - 1 if check == "uniqueness" else F.lit(1)
@@ -65,11 +98,14 @@ def _finding(check: str, offenders: DataFrame) -> DataFrame:
 def run_quality_audit(data: Sources, warehouse: Warehouse, period: Period = HISTORY) -> DataFrame:
     """Publish each check's rows as ``audit_<check>``, and the findings, which are also returned."""
     with warehouse.publish() as release:
-        tables = {}
-        for check, rows in offending_rows(data, period).items():
+
+        def write(check: str, offenders: Callable[[], DataFrame]) -> None:
             # Most receipts lack a customer. The rare defects would leave a tiny file per task.
-            tables[f"audit_{check}"] = rows if check == "completeness" else rows.hint("rebalance")
-        release.replace_all(tables)
+            rows = offenders() if check == "completeness" else offenders().hint("rebalance")
+            release.replace(f"audit_{check}", rows)
+
+        checks = offending_rows(data, period).items()
+        side_by_side(release.spark, [partial(write, *check) for check in checks])
         findings = stack(_finding(check, release.read(f"audit_{check}")) for check in ACTIONS)
         release.replace(FINDINGS, findings)
     return release.read(FINDINGS)
