@@ -26,10 +26,10 @@ from tillroll.sources.scratch import temporary_folder
 Kernel = Callable[[pa.Array], Sequence[pa.Array | np.ndarray]]
 
 # Spark's own bound on a batch, 64 MB, is meant for narrow rows.
-_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
 # A kernel works on this much at once, or on one longer row, and needs up to 100 times as much.
-SLICE_SIZE = 1 << 20
+SLICE_SIZE = 1 << 19
 _ROW_OVERHEAD = 32
 
 _prepared: WeakSet[SparkContext] = WeakSet()
@@ -55,6 +55,12 @@ def prepare_workers(spark: SparkSession) -> None:
         _prepared.add(spark.sparkContext)
 
 
+def release_memory() -> None:
+    """Hand freed memory back. A worker outlives its task, and would keep the most it ever had."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def whole_text(column: Column | str = "text") -> Column:
     """A text as the kernels take it: null is empty, and broken UTF-8 is mended with U+FFFD."""
     text = F.col(column) if isinstance(column, str) else column
@@ -91,6 +97,7 @@ def computed(spark: SparkSession, source: Column, kernel: Kernel, columns: str)
     @F.arrow_udf(StructType.fromDDL(columns))
     def in_slices(batch: pa.Array) -> pa.Array:
         parts = [record_batch(shared.value(batch[part]), schema) for part in slices(batch)]
+        release_memory()
         return pa.concat_batches(parts).to_struct_array()
 
     return in_slices(source)

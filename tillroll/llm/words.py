@@ -51,6 +51,10 @@ def case_folding(with_digits: bool) -> np.ndarray:
     """For each code point, its lower case if it is a letter, mark or wanted digit, else a space."""
     points = np.arange(sys.maxunicode + 1, dtype="<u4")
     points[0xD800:0xE000] = SPACE
+    return np.concatenate([_folded(plane, with_digits) for plane in points.reshape(-1, 1 << 16)])
+
+
+def _folded(points: np.ndarray, with_digits: bool) -> np.ndarray:
     data = np.frombuffer(str(points, "utf-32-le").encode(), np.uint8)
     starts = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
     characters = Ragged(data, starts).to_binary().cast(pa.large_string())
@@ -78,7 +82,7 @@ class WordMemo:
         compute: Callable[[list[bytes]], list],
         result_type: pa.DataType,
         known: Mapping[bytes, object] | None = None,
-        capacity: int = 600_000,
+        capacity: int = 340_000,
     ):
         self._compute, self._type, self._capacity = compute, result_type, capacity
         self._known = dict(known or {})
