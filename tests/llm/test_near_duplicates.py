@@ -86,6 +86,8 @@ def test_crowds_chains_and_boilerplate_lose_no_link(spark):
 def test_close_copies_and_loners_of_a_large_group_are_not_compared_in_pairs(spark, monkeypatch):
     close = [[*range(100), -number] for number in range(1, 200)]
     loners = [[*range(60), *range(1000 * number, 1000 * number + 40)] for number in range(1, 200)]
+    # These would be close enough to a set of just their common part, but the group has none.
+    loners += [[*range(85), *range(-1000 * number, 15 - 1000 * number)] for number in range(1, 200)]
     rows = [(0, number, shingles) for number, shingles in enumerate(close + loners)]
     sets = frame(spark, rows, "group long, id long, shingles array<long>")
     compared, compare = [], confirmation._compare

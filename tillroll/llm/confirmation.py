@@ -62,10 +62,14 @@ def _compare(sets: DataFrame, keys: list[str], similarity: Fraction) -> DataFram
 
 
 def _held_against_centres(sets: DataFrame, central: DataFrame, similarity: Fraction) -> DataFrame:
-    """Add the ``centre``, whether a set ``is_close`` to it, and the ``own`` shingles it lacks."""
+    """Add the group's ``centre`` and ``smallest`` size, and how a set compares with the centre.
+
+    It may be linked with it, ``is_close``, and has its ``own`` shingles that the centre lacks.
+    """
     ranked = sets.join(central.groupBy("id").count(), "id", "left")
     best = F.max_by(F.struct("id", "shingles"), F.struct("count", "id")).alias("best")
-    centres = materialize(ranked.groupBy("group").agg(best), "centres")
+    smallest = F.min(F.size("shingles")).alias("smallest")
+    centres = materialize(ranked.groupBy("group").agg(best, smallest), "centres")
     n_own = F.size("own").cast("long")
     is_close = _reaches(F.size("shingles") - n_own, F.size("best.shingles") + n_own, similarity)
     return (
@@ -77,15 +81,23 @@ def _held_against_centres(sets: DataFrame, central: DataFrame, similarity: Fract
 
 
 def _loners(members: DataFrame, similarity: Fraction) -> DataFrame:
-    """The sets that share too few of their shingles with all the rest of their group together."""
-    size = F.size("shingles").alias("size")
-    holders = (
-        members.select("group", "id", size, F.explode("own").alias("shingle"))
+    """The sets with too many shingles that no other member has.
+
+    At best a partner holds all the rest of such a set, and is as small as any in the group.
+    """
+    holder = {"id": F.col("id"), "size": F.size("shingles"), "smallest": F.col("smallest")}
+    private = (
+        members.withColumns(holder)
+        .select("group", *holder, F.explode("own").alias("shingle"))
         .groupBy("group", "shingle")
-        .agg(F.count("*").alias("holders"), F.min("id").alias("id"), F.min("size").alias("size"))
+        .agg(F.count("*").alias("holders"), *(F.min(name).alias(name) for name in holder))
+        .where(F.col("holders") == 1)
+        .groupBy(*holder)
+        .agg(F.count("*").alias("private"))
     )
-    private = holders.where(F.col("holders") == 1).groupBy("id", "size").count()
-    return private.where(~_reaches(F.col("size") - F.col("count"), F.col("size"), similarity))
+    common = F.col("size") - F.col("private")
+    together = F.col("private") + F.greatest(common, "smallest")
+    return private.where(~_reaches(common, together, similarity))
 
 
 def _block_pairs(members: DataFrame) -> DataFrame:
