@@ -258,3 +258,17 @@ def test_hourly_volumes_and_the_heartbeat(run):
         ("mute", None, True),
         ("on the hour", 3, False),
     ]
+
+
+def test_uplift_among_baskets_of_the_same_length(run):
+    baskets = {"a": (10, [False]), "b": (14, [None]), "c": (15, [True]), "d": (40, [True, False])}
+    query = run(
+        pos_transactions=[
+            receipt(transaction_id=name, total_amount=total) for name, (total, _) in baskets.items()
+        ],
+        transaction_items=[
+            line(name, was_on_promo=offer) for name in baskets for offer in baskets[name][1]
+        ],
+    )
+    expected = [(1, 1, 15, 2, 12, 25), (2, 1, 40, 0, None, None)]
+    assert rows(query("promo_uplift_by_basket_size")) == expected
