@@ -75,6 +75,14 @@ def test_a_tie_goes_to_the_first_language(spark):
     assert identified(spark, model, [(SHARED, None, None)])[0]["language"] == "de"
 
 
+def test_a_model_of_many_languages_can_be_filtered_on(spark):
+    letters = [chr(0x4E00 + number) for number in range(100)]
+    model = LanguageModel.fit(pa.array([f"{letter * 3} " * 9 for letter in letters]), letters)
+    docs = documents(spark, [f"{letter * 3} " * 9 for letter in letters] * 10 + ["123"])
+    rejected = identify_languages(docs, model, ["doc_id"]).where("NOT kept")
+    assert [row.doc_id for row in rejected.collect()] == [1000]
+
+
 def test_without_labels_nothing_with_letters_is_rejected(spark):
     docs = documents(spark, ["some words", None]).withColumn("lang", F.lit(None).cast("string"))
     model = train_language_model(docs)

@@ -6,7 +6,7 @@ and a prior from the other texts of the same host. A host's prior is smoothed to
 and that towards the corpus's. So a long text speaks for itself, and its origin settles a short one.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from math import log
 from typing import Self
@@ -127,24 +127,22 @@ def identify_languages(
     rows = annotate(rows, F.col("text"), model, "by_text array<double>, has_letters boolean")
     by_markup = _hint(F.col("declared"), languages, trust.declared)
     rows = rows.withColumn("evidence", _plus(F.col("by_text"), by_markup))
-    rows = _with_softmax(rows, "evidence", "vote")
-    text_language = _likeliest("by_text", languages).alias("text_language")
+    rows = rows.withColumn("vote", _softmax(F.col("evidence")))
+    text_language = _likeliest(F.col("by_text"), languages).alias("text_language")
     rows = rows.select("key", "host", "has_letters", "evidence", "vote", text_language)
     rows = materialize(rows, "language-evidence")
 
     priors = materialize(_host_counts(rows, len(languages), trust), "host-priors")
     rows = rows.join(priors, "host", "left")
     # A text's own vote is taken out of its host's, or its evidence would count twice.
-    others = F.zip_with("counts", "vote", lambda count, own: F.greatest(count - own, F.lit(0.0)))
-    rows = _with_shares(rows.withColumn("prior", others), "prior")
-    floor = trust.surprise / len(languages)
-    by_host = F.transform("prior", lambda share: F.log((1 - trust.surprise) * share + floor))
-    by_suffix = _hint(F.col("suffix_language"), languages, trust.suffix)
-    rows = rows.withColumn("suffix_language", _suffix_language(F.col("host")))
-    rows = rows.withColumn("fused", _plus(F.col("evidence"), _plus(by_host, by_suffix)))
-    rows = _with_softmax(rows, "fused", "posterior")
-
-    language = _likeliest("posterior", languages)
+    prior, floor = _shares(_less(F.col("counts"), F.col("vote"))), trust.surprise / len(languages)
+    by_host = F.transform(prior, lambda share: F.log((1 - trust.surprise) * share + floor))
+    suffix = _suffix_language(F.col("host"))
+    by_suffix = _once(suffix, lambda named: _hint(named, languages, trust.suffix))
+    fused = _plus(F.col("evidence"), _plus(by_host, by_suffix))
+    rows = rows.withColumn("posterior", _softmax(fused))
+
+    language = _likeliest(F.col("posterior"), languages)
     confidence = F.when(F.col("has_letters"), F.array_max("posterior")).otherwise(0.0)
     wanted = list((languages[:-1] or languages) if accepted is None else accepted)
     kept = F.col("has_letters") & language.isin(wanted) & (confidence >= min_confidence)
@@ -165,10 +163,9 @@ def _host_counts(rows: DataFrame, size: int, trust: Trust) -> DataFrame:
     sites = materialize(hosts.groupBy("site").agg(votes.alias("site_vote")), "site-votes")
     corpus = np.array([1 + (count or 0) for count in hosts.agg(votes).first()[0]])
     from_corpus = F.lit((trust.prior_texts * corpus / corpus.sum()).tolist())
-    rest = F.zip_with("site_vote", "vote", lambda site, own: F.greatest(site - own, F.lit(0.0)))
-    hosts = hosts.join(sites, "site").withColumn("rest", _plus(rest, from_corpus))
-    counts = F.zip_with("vote", "rest", lambda own, share: own + trust.prior_texts * share)
-    return _with_shares(hosts, "rest").select("host", counts.alias("counts"))
+    rest = _shares(_plus(_less(F.col("site_vote"), F.col("vote")), from_corpus))
+    counts = F.zip_with("vote", rest, lambda own, share: own + trust.prior_texts * share)
+    return hosts.join(sites, "site").select("host", counts.alias("counts"))
 
 
 def _bare_host(host: Column) -> Column:
@@ -197,9 +194,9 @@ def _hint(named: Column, languages: Sequence[str], reliability: float) -> Column
     return F.array(*(F.when(match, weight).otherwise(0.0) for match in matches))
 
 
-def _likeliest(scores: str, languages: Sequence[str]) -> Column:
-    place = F.array_position(scores, F.array_max(scores)).cast("int")
-    best = F.element_at(F.lit(list(languages)), place)
+def _likeliest(scores: Column, languages: Sequence[str]) -> Column:
+    place = _once(scores, lambda values: F.array_position(values, F.array_max(values)))
+    best = F.element_at(F.lit(list(languages)), place.cast("int"))
     return F.when(F.col("has_letters"), best).otherwise(UNDETERMINED)
 
 
@@ -207,17 +204,28 @@ def _plus(left: Column, right: Column) -> Column:
     return F.zip_with(left, right, lambda one, other: one + other)
 
 
-def _with_shares(rows: DataFrame, name: str) -> DataFrame:
-    """Scale an array column to a sum of one."""
-    shares = F.aggregate(
-        name,
-        F.lit(0.0),
-        lambda total, value: total + value,
-        lambda total: F.transform(name, lambda value: value / total),
-    )
-    return rows.withColumn(name, shares)
+def _less(whole: Column, part: Column) -> Column:
+    return F.zip_with(whole, part, lambda one, other: F.greatest(one - other, F.lit(0.0)))
+
+
+def _shares(weights: Column) -> Column:
+    """An array scaled to a sum of one."""
+
+    def scaled(values: Column) -> Column:
+        total = F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
+        return _once(total, lambda whole: F.transform(values, lambda value: value / whole))
+
+    return _once(weights, scaled)
+
+
+def _softmax(logits: Column) -> Column:
+    def powers(values: Column) -> Column:
+        largest = F.array_max(values)
+        return _once(largest, lambda top: F.transform(values, lambda value: F.exp(value - top)))
+
+    return _shares(_once(logits, powers))
 
 
-def _with_softmax(rows: DataFrame, logits: str, name: str) -> DataFrame:
-    powers = F.transform(logits, lambda logit: F.exp(logit - F.array_max(logits)))
-    return _with_shares(rows.withColumn(name, powers), name)
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Bind a value to a variable. Spark would compute it anew for each mention inside a lambda."""
+    return F.transform(F.array(value), use)[0]
