@@ -15,6 +15,9 @@ from tillroll.llm.words import WordMemo, join_ids, pack_ids, split_words, to_lis
 # Combining marks begin here. No normal form joins two characters below it.
 _FIRST_MARK = 0x300
 
+# The library is slow on a word that it has to normalise, so more are remembered than usual.
+_REMEMBERED = 330_000
+
 _TRIAL = " It's\tE\u0301t\xe9,  \u0301x\n\n12 34\x0b?!\x0c\u039f\u03a3 'll\r\nMr. a.b so,'s "
 
 
@@ -31,7 +34,7 @@ class LibraryEncoder:
         self._library = Tokenizer.from_str(json.dumps(spec | {"truncation": None, "padding": None}))
         self._ids = None
         if word_by_word:
-            self._ids = WordMemo(self._encode_words, pa.large_binary())
+            self._ids = WordMemo(self._encode_words, pa.large_binary(), capacity=_REMEMBERED)
             letters = "".join(filter(self._is_plain, map(chr, range(_FIRST_MARK))))
             self._plain_word = re.compile(f"[{letters}]+" if letters else "(?!)")
             trial = pa.array([_TRIAL, *(f"a{token['content']}a" for token in spec["added_tokens"])])

@@ -26,7 +26,7 @@ from tillroll.sources.scratch import temporary_folder
 Kernel = Callable[[pa.Array], Sequence[pa.Array | np.ndarray]]
 
 # Spark's own bound on a batch, 64 MB, is meant for narrow rows.
-_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 1_500_000
 
 # A kernel works on this much at once, or on one longer row, and needs up to 100 times as much.
 SLICE_SIZE = 1 << 19

@@ -72,7 +72,7 @@ class WordMemo:
     """A function of words that is computed once for each distinct word of a batch.
 
     It also remembers the first ``capacity`` short words that it meets, which soon include all the
-    frequent ones.
+    frequent ones. Each takes about 150 bytes.
     """
 
     LONGEST_KEPT = 32
@@ -82,7 +82,7 @@ class WordMemo:
         compute: Callable[[list[bytes]], list],
         result_type: pa.DataType,
         known: Mapping[bytes, object] | None = None,
-        capacity: int = 340_000,
+        capacity: int = 75_000,
     ):
         self._compute, self._type, self._capacity = compute, result_type, capacity
         self._known = dict(known or {})
