@@ -32,7 +32,7 @@ EDGE_DAYS = [
 
 
 def awkward_tables(seed: int, receipts: int = 1500) -> dict[str, list[dict]]:
-    """The six source tables and the feed, as lists of dicts."""
+    """The six source tables and those beside them, as lists of dicts."""
     rng = random.Random(seed)
 
     def pick(usual, *odd):
@@ -98,6 +98,18 @@ def awkward_tables(seed: int, receipts: int = 1500) -> dict[str, list[dict]]:
     rng.shuffle(feed)
     feed = [{**row, "feed_id": number} for number, row in enumerate(feed)]
 
+    def resent(original):
+        own = [line for line in lines if line["transaction_id"] == original["transaction_id"]]
+        near = original["transaction_date"] + timedelta(rng.randint(-2, 2))
+        other = header(original["transaction_id"], near)
+        slips = {name: other[name] for name in rng.sample(list(other), rng.choice([0, 1, 1, 2]))}
+        return {
+            **original,
+            **slips,
+            "transaction_id": pick([f"R{rng.randrange(receipts)}"], other["transaction_id"], "T7"),
+            "lines": pick([own[::-1]], None, [], own + own[:1], [{**item(), "item_id": None}]),
+        }
+
     def with_repeats(records):
         return records + rng.sample(records, len(records) // 8)
 
@@ -141,6 +153,19 @@ def awkward_tables(seed: int, receipts: int = 1500) -> dict[str, list[dict]]:
             }
             for vendor in VENDOR_IDS
         ],
+        "resent_receipts": [
+            {"resend_id": number, **resent(rng.choice(headers[: receipts // 10]))}
+            for number in range(receipts // 2)
+        ],
+        "store_size_history": [
+            {
+                "size_id": number,
+                "store_id": pick(STORE_IDS[:-2], "UNLISTED"),
+                "valid_from": pick(EDGE_DAYS, day()),
+                "size_sqm": pick([100, 200, 499, 500], None, 0, -100, 2_147_483_647),
+            }
+            for number in range(80)
+        ],
     }
 
 
@@ -153,6 +178,8 @@ FILLED = {
     "stores": ["store_id"],
     "products": ["item_id"],
     "vendor_master": ["vendor_id"],
+    "resent_receipts": ["resend_id", "transaction_id", "transaction_date", "store_id"],
+    "store_size_history": ["size_id", "store_id", "valid_from"],
 }
 
 

@@ -65,6 +65,10 @@ def utc(text: str) -> datetime:
 
 
 def _as_type(value, kind: pa.DataType):
+    if isinstance(value, list):
+        return [_as_type(element, kind.value_type) for element in value]
+    if isinstance(value, dict):
+        return {field.name: _as_type(value.get(field.name), field.type) for field in kind}
     if value is not None and pa.types.is_decimal(kind):
         return Decimal(str(value))
     if isinstance(value, str) and pa.types.is_date(kind):

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import stack
-from tillroll.operators.audit import amounts, coverage, customers, duplicates, profile
+from tillroll.operators.audit import amounts, coverage, customers, duplicates, profile, resends
 from tillroll.operators.sales.valid import sold_lines, valid_sales
 from tillroll.sources.tables import parquet_sources
 
@@ -32,6 +32,12 @@ def lookalike_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicates.lookalike_receipts(data.receipts, data.lines)
 
 
+def resent_receipt_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which receipts of the journals uploaded again are in the history, and which it lacks."""
+    data = parquet_sources(spark, data_dir)
+    return resends.match_resent_receipts(data.resent, data.receipts, data.lines)
+
+
 def loyalty_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the missing customer ids are simply the shoppers without a card."""
     return customers.loyalty_consistency(parquet_sources(spark, data_dir).receipts)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators.kpis import customers, stores, vendors
+from tillroll.operators.kpis import customers, floor_area, stores, vendors
 from tillroll.operators.sales.valid import daily_item_sales, daily_takings, sold_lines, valid_sales
 from tillroll.sources.scratch import materialize
 from tillroll.sources.tables import parquet_sources
@@ -21,6 +21,12 @@ def density_drop_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     return stores.density_drop_causes(takings, data.stores)
 
 
+def density_by_dated_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly sales per square metre, restated on the floor area that each store had at the time."""
+    data = parquet_sources(spark, data_dir)
+    return floor_area.density_by_dated_area(valid_sales(data.receipts), data.stores, data.sizes)
+
+
 def kpi_comp_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Year-on-year growth of mature stores, by month and by quarter."""
     data = parquet_sources(spark, data_dir)

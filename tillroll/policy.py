@@ -47,6 +47,12 @@ MIN_TENURE_MONTHS = 13
 MIN_GAP_DAYS = 3
 LOOKBACK_DAYS = 30
 
+# Days by which the date of a receipt that was keyed in again may be off.
+MAX_REKEYED_DAYS = 1
+
+# A floor area of at least this many times the one that replaced it was a typing error.
+AREA_TYPO_FACTOR = 5
+
 # Feed timing: how often it is loaded, how late stores may report, and how long reports wait.
 LOAD_INTERVAL = "30 minutes"
 EXPECTED_DELAY_HOURS = 2

@@ -1,6 +1,7 @@
-"""Declared schemas of the six source tables and of the till feed."""
+"""Declared schemas of the six source tables, the till feed and the tables beside them."""
 
 from pyspark.sql.types import (
+    ArrayType,
     BooleanType,
     DataType,
     DateType,
@@ -89,6 +90,18 @@ CSV_LINES = _schema(
     line_id=LongType(), file_name=TEXT, source_table=TEXT, line_no=IntegerType(), raw_line=TEXT
 )
 
+# One row per receipt of the till journals that were uploaded again, with its lines.
+RESENT = StructType(
+    [
+        StructField("resend_id", LongType()),
+        *RECEIPTS.fields,
+        StructField("lines", ArrayType(StructType(LINES.fields[1:]))),
+    ]
+)
+
+# One row per recorded floor area of a store, numbered in order of entry.
+SIZES = _schema(size_id=LongType(), store_id=TEXT, valid_from=DateType(), size_sqm=IntegerType())
+
 SOURCE_TABLES = {
     "pos_transactions": RECEIPTS,
     "transaction_items": LINES,
@@ -97,7 +110,13 @@ SOURCE_TABLES = {
     "vendor_master": VENDORS,
     "store_promotions": PROMOTIONS,
 }
-ALL_TABLES = {**SOURCE_TABLES, "pos_feed": FEED, "csv_lines": CSV_LINES}
+ALL_TABLES = {
+    **SOURCE_TABLES,
+    "pos_feed": FEED,
+    "csv_lines": CSV_LINES,
+    "resent_receipts": RESENT,
+    "store_size_history": SIZES,
+}
 
 
 class SchemaError(ValueError):

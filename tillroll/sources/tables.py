@@ -9,7 +9,7 @@ from tillroll.sources.schemas import ALL_TABLES, SOURCE_TABLES, check_schema
 
 
 class Sources:
-    """The six source tables and the till feed, each opened and checked on first use.
+    """The six source tables and those beside them, each opened and checked on first use.
 
     ``read`` maps a table name to a DataFrame, so the tables can live anywhere: pass
     ``spark.table`` for a catalog, ``Warehouse.read`` for loaded extracts, or use
@@ -66,6 +66,14 @@ class Sources:
     def feed(self) -> DataFrame:
         return self.table("pos_feed")
 
+    @property
+    def resent(self) -> DataFrame:
+        return self.table("resent_receipts")
+
+    @property
+    def sizes(self) -> DataFrame:
+        return self.table("store_size_history")
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table's Parquet file, or folder of files, lies in a data folder."""
