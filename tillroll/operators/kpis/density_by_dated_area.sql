@@ -5,11 +5,12 @@ WITH entered AS (
 ), believed AS (
     FROM entered
     WHERE size_sqm > 0
-    QUALIFY (size_sqm >= 5 * lead(size_sqm::BIGINT) OVER (PARTITION BY store_id ORDER BY valid_from))
-        IS NOT TRUE
+    WINDOW in_time AS (PARTITION BY store_id ORDER BY valid_from)
+    QUALIFY (size_sqm >= 5 * lead(size_sqm::BIGINT) OVER in_time) IS NOT TRUE
 ), days AS (
     SELECT store_id, period_start, gmv, kpi_value AS reported_value,
-           target_status AS reported_status, format, if(size_sqm > 0, size_sqm, NULL) AS master_size,
+           target_status AS reported_status, format,
+           if(size_sqm > 0, size_sqm, NULL) AS master_size,
            period_start + unnest(range(7))::INT AS day
     FROM ${kpi_gmv_per_sqm} JOIN stores USING (store_id)
 ), sized AS (
@@ -19,8 +20,8 @@ WITH entered AS (
 ), weeks AS (
     SELECT store_id, period_start, gmv, reported_value, reported_status, format,
            count(recorded) AS recorded_days,
-           if(count(coalesce(recorded, master_size)) = 7, sum(coalesce(recorded, master_size)), NULL)
-               AS sqm_days
+           if(count(coalesce(recorded, master_size)) = 7,
+              sum(coalesce(recorded, master_size)), NULL) AS sqm_days
     FROM sized
     GROUP BY store_id, period_start, gmv, reported_value, reported_status, format
 ), restated AS (
