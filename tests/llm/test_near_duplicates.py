@@ -83,20 +83,70 @@ def test_crowds_chains_and_boilerplate_lose_no_link(spark):
     assert found == by_all_pairs(texts, likeness)
 
 
-def test_close_copies_and_loners_of_a_large_group_are_not_compared_in_pairs(spark, monkeypatch):
-    close = [[*range(100), -number] for number in range(1, 200)]
-    loners = [[*range(60), *range(1000 * number, 1000 * number + 40)] for number in range(1, 200)]
-    # These would be close enough to a set of just their common part, but the group has none.
-    loners += [[*range(85), *range(-1000 * number, 15 - 1000 * number)] for number in range(1, 200)]
-    rows = [(0, number, shingles) for number, shingles in enumerate(close + loners)]
-    sets = frame(spark, rows, "group long, id long, shingles array<long>")
+@pytest.fixture
+def confirm(spark, monkeypatch):
+    """Gives each set's smallest reachable one in a single group, and the rows put into blocks."""
     compared, compare = [], confirmation._compare
     monkeypatch.setattr(
         confirmation, "_compare", lambda some, *rest: compared.append(some) or compare(some, *rest)
     )
-    links = confirmation.confirmed_links(sets, spark.range(1), Fraction(4, 5), block_shingles=2000)
-    assert set(map(tuple, links.collect())) == {(number, 0) for number in range(len(close))}
-    assert [some.count() for some in compared] == [0, 0]
+
+    def run(sets: list[list[int]], crowds: list[tuple[int, int]]) -> tuple[list[int], int]:
+        rows = [(0, number, shingles) for number, shingles in enumerate(sets)]
+        table = frame(spark, rows, "group long, id long, shingles array<long>")
+        nodes = frame(spark, crowds, "node long, id long")
+        links = confirmation.confirmed_links(table, nodes, Fraction(4, 5), block_shingles=2000)
+        roots = smallest_reachable(len(sets), links.collect())
+        return roots, sum(some.count() for some in compared)
+
+    return run
+
+
+def test_close_copies_and_loners_of_a_large_group_are_not_compared_in_pairs(confirm):
+    close = [[*range(100), -number] for number in range(1, 200)]
+    loners = [[*range(60), *range(1000 * number, 1000 * number + 40)] for number in range(1, 200)]
+    # These would be close enough to a set of just their common part, but the group has none.
+    loners += [[*range(85), *range(-1000 * number, 15 - 1000 * number)] for number in range(1, 200)]
+    roots, compared = confirm(close + loners, [(0, 0)])
+    assert roots == [0] * len(close) + list(range(len(close), len(close + loners)))
+    assert compared == 0
+
+
+def test_copies_of_several_versions_of_a_text_are_not_compared_in_pairs(confirm):
+    versions = [[*range(85), *range(100 * version, 100 * version + 15)] for version in (1, 2, 3)]
+    sets = [[*versions[number % 3], -1 - number] for number in range(600)]
+    roots, compared = confirm(sets, [(number % 3, number) for number in range(600)])
+    assert roots == [0, 1, 2] * 200
+    assert compared == 0
+
+
+def test_twins_far_from_the_centre_meet_only_each_other(confirm):
+    close = [[*range(100), -number] for number in range(1, 200)]
+    passages = [range(1000 * number, 1000 * number + 20) for number in range(1, 200)]
+    twins = [[*range(80), *own, -own[place]] for own in passages for place in (0, 1)]
+    roots, compared = confirm(close + twins, [(0, 0)])
+    assert roots == [0] * len(close) + [len(close) + n - n % 2 for n in range(len(twins))]
+    assert compared <= 2 * len(twins)
+
+
+@pytest.mark.parametrize("added_from", [10, 400])
+def test_sets_that_lose_and_gain_shingles_near_the_threshold_keep_every_link(confirm, added_from):
+    draw, sets = random.Random(added_from), [set(range(50))]
+    while len(sets) < 700:
+        parent = draw.choice([sets[0], sets[0], draw.choice(sets)])
+        lost = draw.sample(sorted(parent), draw.randint(2, 12))
+        gained = draw.sample(range(100, 100 + added_from), draw.randint(0, 8))
+        sets.append(parent.difference(lost).union(gained))
+    links = [
+        (i, j)
+        for (i, one), (j, other) in combinations(enumerate(sets), 2)
+        if 5 * len(one & other) >= 4 * len(one | other)
+    ]
+    crowds = [(-node, 0) for node in range(1, 4)]
+    crowds += [(node, number) for number in range(1, 700) for node in draw.sample(range(20), 2)]
+    roots, _ = confirm([list(shingles) for shingles in sets], crowds)
+    assert roots == smallest_reachable(len(sets), links)
+    assert 100 < len(set(roots)) < 600
 
 
 def test_null_ids_and_repeated_rows(spark):

@@ -78,7 +78,7 @@ def candidates(signatures: DataFrame, forest: Forest) -> tuple[DataFrame, DataFr
         parents = crowds.groupBy("id").agg(F.collect_list("node").alias("parents"))
         members = join_few(signatures, materialize(parents, "parents"), "id")
     compared = _compare_leaves(reduce(DataFrame.union, leaves), signatures, forest)
-    return compared.union(crowds.select("id", "first").distinct()), crowds.select("id")
+    return compared.union(crowds.select("id", "first").distinct()), crowds.select("node", "id")
 
 
 def _branch(members: DataFrame, tokens: int) -> DataFrame:

@@ -1,33 +1,36 @@
 """Exact links within groups of candidate sets, however large a group is.
 
-A group that fits one block is compared in one task. A larger one is first held against its most
-central set, which connects the bulk of a group of near copies in one pass. Of the rest, a set with
-too many shingles that no other member has cannot have a link. Those that remain meet all others
-block by block. No step loses a link that would change what is connected.
+A group that fits one block is compared in one task. In a larger one, the near copies of each
+central set first become a cluster, in one pass. Only links between clusters then still matter. A
+prefix filter names the few sets that could have one and the buckets in which they would find it,
+and those are compared block by block. No step loses a link that would change what is connected.
 """
 
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.clusters import clustered
 from tillroll.llm.components import EDGES, star_edges
+from tillroll.llm.prefix_filter import Role, buckets
 from tillroll.llm.ragged import Ragged
-from tillroll.llm.shingles import overlaps
+from tillroll.llm.selection import join_few
+from tillroll.llm.shingles import overlaps, reaches
 from tillroll.sources.scratch import materialize
 
 _SETS_PER_BLOCK = 500
 
 
 def confirmed_links(
-    sets: DataFrame, central: DataFrame, similarity: Fraction, block_shingles: int
+    sets: DataFrame, crowds: DataFrame, similarity: Fraction, block_shingles: int
 ) -> DataFrame:
     """Edges that connect just what the pairs of at least that Jaccard similarity in a group do.
 
-    ``sets`` is a stored table of ``group``, ``id`` and ``shingles``. The more often ``central``
-    names an ``id``, the better it stands for its group.
+    ``sets`` is a stored table of ``group``, ``id`` and ``shingles``. ``crowds`` has the ``id`` of
+    each member of a ``node`` of probably similar sets; it guides the work and not the result.
     """
     weight = F.greatest(F.size("shingles"), F.lit(block_shingles // _SETS_PER_BLOCK))
     sets = sets.withColumn("weight", weight / block_shingles)
@@ -37,17 +40,11 @@ def confirmed_links(
     if large.isEmpty():
         return links
 
-    members = _held_against_centres(sets.join(large, "group"), central, similarity)
-    members = materialize(members, "centred")
-    possible = members.join(_loners(members, similarity), "id", "left_anti")
-    stragglers = _compare(_block_pairs(possible), ["group", "low", "high"], similarity)
-    return links.union(members.where("is_close").select("id", "centre")).union(stragglers)
-
-
-def _reaches(
-    common: Column | np.ndarray, together: Column | np.ndarray, similarity: Fraction
-) -> Column | np.ndarray:
-    return common * similarity.denominator >= together * similarity.numerator
+    members = clustered(sets.join(large, "group"), crowds, similarity)
+    meetings = _block_pairs(sets, buckets(members, similarity))
+    bridges = _compare(meetings, ["bucket", "low", "high"], similarity)
+    joined = members.where(F.col("id") != F.col("cluster")).select("id", "cluster")
+    return links.union(joined).union(bridges)
 
 
 def _compare(sets: DataFrame, keys: list[str], similarity: Fraction) -> DataFrame:
@@ -55,70 +52,39 @@ def _compare(sets: DataFrame, keys: list[str], similarity: Fraction) -> DataFram
         block = block.sort_by("id")
         members = Ragged.of_lists(block["shingles"].combine_chunks())
         common, sizes = overlaps(members), members.lengths
-        is_link = _reaches(common, sizes[:, None] + sizes - common, similarity)
+        is_link = reaches(common, sizes[:, None] + sizes - common, similarity)
         return star_edges(block["id"].to_numpy(), *np.nonzero(np.triu(is_link, 1)))
 
     return sets.select(*keys, "id", "shingles").groupBy(*keys).applyInArrow(linked, EDGES)
 
 
-def _held_against_centres(sets: DataFrame, central: DataFrame, similarity: Fraction) -> DataFrame:
-    """Add the group's ``centre`` and ``smallest`` size, and how a set compares with the centre.
-
-    It may be linked with it, ``is_close``, and has its ``own`` shingles that the centre lacks.
-    """
-    ranked = sets.join(central.groupBy("id").count(), "id", "left")
-    best = F.max_by(F.struct("id", "shingles"), F.struct("count", "id")).alias("best")
-    smallest = F.min(F.size("shingles")).alias("smallest")
-    centres = materialize(ranked.groupBy("group").agg(best, smallest), "centres")
-    n_own = F.size("own").cast("long")
-    is_close = _reaches(F.size("shingles") - n_own, F.size("best.shingles") + n_own, similarity)
-    return (
-        sets.join(centres, "group")
-        .withColumn("own", F.array_except("shingles", "best.shingles"))
-        .withColumns({"centre": F.col("best.id"), "is_close": is_close})
-        .drop("best")
-    )
-
-
-def _loners(members: DataFrame, similarity: Fraction) -> DataFrame:
-    """The sets with too many shingles that no other member has.
+def _block_pairs(sets: DataFrame, entries: DataFrame) -> DataFrame:
+    """Each set once for each pair of a bucket's blocks, ``low`` and ``high``, that it is in.
 
-    At best a partner holds all the rest of such a set, and is as small as any in the group.
+    The visitors fill a bucket's first blocks, then come the mixers and then the hosts. Buckets with
+    the same members in the same roles, such as those of one shared passage, are compared once.
     """
-    holder = {"id": F.col("id"), "size": F.size("shingles"), "smallest": F.col("smallest")}
-    private = (
-        members.withColumns(holder)
-        .select("group", *holder, F.explode("own").alias("shingle"))
-        .groupBy("group", "shingle")
-        .agg(F.count("*").alias("holders"), *(F.min(name).alias(name) for name in holder))
-        .where(F.col("holders") == 1)
-        .groupBy(*holder)
-        .agg(F.count("*").alias("private"))
-    )
-    common = F.col("size") - F.col("private")
-    together = F.col("private") + F.greatest(common, "smallest")
-    return private.where(~_reaches(common, together, similarity))
-
-
-def _block_pairs(members: DataFrame) -> DataFrame:
-    """Each set once for each pair of blocks, ``low`` and ``high``, in which it is compared.
-
-    A group's far sets fill its first blocks and its close sets the others. Close sets are
-    connected already, so two of their blocks never meet.
-    """
-    is_close, block = F.col("is_close"), F.col("block")
-    counts = members.groupBy("group").agg(
+    role, block = F.col("role"), F.col("block")
+    counts = entries.groupBy("bucket").agg(
+        F.bit_xor(F.xxhash64("id", "role")).alias("content"),
         *(
-            F.ceil(F.sum(F.when(side, F.col("weight")).otherwise(0.0))).alias(name)
-            for name, side in (("far", ~is_close), ("close", is_close))
-        )
+            F.ceil(F.sum(F.when(role == one.value, F.col("weight")).otherwise(0.0))).alias(one.name)
+            for one in Role
+        ),
+    )
+    visitors, mixers, hosts = (F.col(one.name) for one in Role)
+    zero, guests = F.lit(0), visitors + mixers
+    own_block = F.pmod(F.xxhash64("id"), F.array(visitors, mixers, hosts)[role])
+    placed = entries.join(materialize(counts, "blocks"), "bucket").select(
+        F.col("content").alias("bucket"),
+        "id",
+        (F.array(zero, visitors, guests)[role] + own_block).alias("block"),
+        F.array(guests, visitors, zero)[role].alias("first_partner"),
+        (F.array(guests + hosts, guests + hosts, guests)[role] - 1).alias("last_partner"),
     )
-    far, close, draw = F.col("far"), F.col("close"), F.xxhash64("id")
-    own_block = F.when(is_close, far + F.pmod(draw, close)).otherwise(F.pmod(draw, far))
-    partners = F.sequence(F.lit(0), F.when(is_close, far).otherwise(far + close) - 1)
+    placed = placed.where(F.col("first_partner") <= F.col("last_partner")).distinct()
     return (
-        members.join(materialize(counts.where(far > 0), "blocks"), "group")
-        .withColumn("block", own_block)
-        .withColumn("partner", F.explode(partners))
+        join_few(sets, materialize(placed, "placed"), "id")
+        .withColumn("partner", F.explode(F.sequence("first_partner", "last_partner")))
         .withColumns({"low": F.least(block, "partner"), "high": F.greatest(block, "partner")})
     )

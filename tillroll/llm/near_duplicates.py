@@ -77,7 +77,7 @@ def _components(docs: DataFrame, likeness: Likeness) -> DataFrame:
     different = materialize(different.withColumn("id", doc_id), "different-sets")
 
     forest = Forest(likeness.similarity, likeness.recall, likeness.leaf_size, likeness.levels)
-    edges, central = candidates(different.select("id", "signature"), forest)
+    edges, crowds = candidates(different.select("id", "signature"), forest)
     groups = connected_components(edges).withColumnRenamed("root", "group")
     groups = materialize(groups.join(different.select("id", "row_key"), "id"), "candidates")
 
@@ -85,7 +85,7 @@ def _components(docs: DataFrame, likeness: Likeness) -> DataFrame:
     sets = annotate(members, whole_text(), shingler.listed, "shingles array<long>")
     sets = materialize(sets.select("group", "id", "shingles"), "candidate-sets")
     similarity = Fraction(likeness.similarity).limit_denominator(1_000_000)
-    links = confirmed_links(sets, central, similarity, likeness.block_shingles)
+    links = confirmed_links(sets, crowds, similarity, likeness.block_shingles)
 
     roots = different.join(connected_components(links), "id", "left")
     roots = materialize(roots.select(*_DIGEST, F.coalesce("root", "id").alias("root")), "roots")

@@ -1,10 +1,12 @@
 """Sets of word shingles, their MinHash signatures, and exact overlaps between sets."""
 
 from dataclasses import dataclass
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
 
 from tillroll.llm.ragged import Ragged, mix
 from tillroll.llm.words import distinct, row_hashes, split_words
@@ -57,6 +59,13 @@ class Shingler:
         return [sets.lengths, *(total.view(np.int64) for total in sums), signatures.to_binary()]
 
 
+def reaches(
+    common: Column | np.ndarray, together: Column | np.ndarray, similarity: Fraction
+) -> Column | np.ndarray:
+    """Whether sets with an intersection and a union of these sizes are that similar."""
+    return common * similarity.denominator >= together * similarity.numerator
+
+
 def overlaps(sets: Ragged) -> np.ndarray:
     """The size of the intersection of each two different sets, as a product of 0/1 matrices."""
     _, places = distinct(sets.values)
