@@ -1,6 +1,7 @@
 """Near-duplicate groups equal those of comparing all pairs."""
 
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -94,7 +95,9 @@ def confirm(spark, monkeypatch):
     def run(sets: list[list[int]], crowds: list[tuple[int, int]]) -> tuple[list[int], int]:
         rows = [(0, number, shingles) for number, shingles in enumerate(sets)]
         table = frame(spark, rows, "group long, id long, shingles array<long>")
-        nodes = frame(spark, crowds, "node long, id long")
+        sizes = Counter(node for node, _ in crowds)
+        sized = [(node, number, sizes[node]) for node, number in crowds]
+        nodes = frame(spark, sized, "node long, id long, size long")
         links = confirmation.confirmed_links(table, nodes, Fraction(4, 5), block_shingles=2000)
         roots = smallest_reachable(len(sets), links.collect())
         return roots, sum(some.count() for some in compared)

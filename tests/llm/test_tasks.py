@@ -10,6 +10,7 @@ from tillroll.llm.__main__ import main
 from tillroll.llm.files import rolled
 from tillroll.llm.ragged import Ragged, spans
 from tillroll.llm.tasks import SLICE_SIZE, slices
+from tillroll.llm.totals import totals_by
 
 
 def test_slices_keep_their_bound_and_give_a_long_text_its_own():
@@ -43,6 +44,17 @@ def test_texts_pass_the_sieve_before_they_are_shuffled(spark):
     assert plan.index("Exchange hashpartitioning(doc_id") < plan.index("BroadcastHashJoin")
 
 
+def test_the_join_of_a_hot_key_with_its_totals_is_split(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    rows = session.range(0, 20_000, 1, 8).withColumn("key", F.least("id", F.lit(100)))
+    joined = rows.join(totals_by(rows, "key", F.count("*").alias("rows")), "key")
+    assert sorted(row["rows"] for row in joined.collect()) == [1] * 100 + [19_900] * 19_900
+    assert "skew=true" in plan_of(joined)
+
+
 def test_the_command_line_writes_a_whole_result(spark, small_dir, tmp_path):
     main(["token_counts", "--data", small_dir, "--output", f"{tmp_path}/out"])
     assert spark.read.parquet(f"{tmp_path}/out").count() == len(stored(small_dir, "documents"))

@@ -20,6 +20,7 @@ from tillroll.llm.components import EDGES, star_edges
 from tillroll.llm.ragged import Ragged
 from tillroll.llm.selection import join_few
 from tillroll.llm.shingles import TOKEN, TOKENS
+from tillroll.llm.totals import totals_by
 from tillroll.sources.scratch import materialize
 
 _BRANCHINGS = 2
@@ -67,7 +68,7 @@ def candidates(signatures: DataFrame, forest: Forest) -> tuple[DataFrame, DataFr
     ``signatures`` is a stored table of ``id`` and ``signature``. Nodes are sized by counting, and
     only leaves are gathered. A node gives at most one edge per member, never all its pairs.
     """
-    members = signatures.withColumn("parents", F.sequence(F.lit(1), F.lit(forest.trees)))
+    members = signatures.withColumn("parent", F.explode(F.sequence(F.lit(1), F.lit(forest.trees))))
     leaves = []
     for _ in range(forest.levels):
         placed = _sized(_branch(members, forest.tokens_per_step))
@@ -75,14 +76,14 @@ def candidates(signatures: DataFrame, forest: Forest) -> tuple[DataFrame, DataFr
         crowds = placed.where(F.col("size") > forest.leaf_size)
         if crowds.isEmpty():
             break
-        parents = crowds.groupBy("id").agg(F.collect_list("node").alias("parents"))
-        members = join_few(signatures, materialize(parents, "parents"), "id")
+        parents = crowds.select("id", F.col("node").alias("parent"))
+        members = join_few(signatures, parents, "id")
     compared = _compare_leaves(reduce(DataFrame.union, leaves), signatures, forest)
-    return compared.union(crowds.select("id", "first").distinct()), crowds.select("node", "id")
+    return compared.union(crowds.select("id", "first").distinct()), crowds.drop("first")
 
 
 def _branch(members: DataFrame, tokens: int) -> DataFrame:
-    """Each member's child nodes under each of its parents."""
+    """Each member's child nodes under its ``parent``."""
     path = F.col("path")
 
     def chosen_token(draw: int) -> Column:
@@ -90,18 +91,14 @@ def _branch(members: DataFrame, tokens: int) -> DataFrame:
         return F.substring("signature", place * TOKEN.itemsize + 1, F.lit(TOKEN.itemsize))
 
     paths = F.array(*(F.xxhash64("parent", F.lit(branch)) for branch in range(_BRANCHINGS)))
-    return (
-        members.select("id", "signature", F.explode("parents").alias("parent"))
-        .withColumn("path", F.explode(paths))
-        .select(F.xxhash64(path, *map(chosen_token, range(tokens))).alias("node"), "id")
-    )
+    node = F.xxhash64(path, *map(chosen_token, range(tokens))).alias("node")
+    return members.withColumn("path", F.explode(paths)).select(node, "id")
 
 
 def _sized(nodes: DataFrame) -> DataFrame:
     """The members of nodes that have several, each with its node's size and smallest member."""
-    sizes = nodes.groupBy("node").agg(F.count("*").alias("size"), F.min("id").alias("first"))
-    shared = materialize(sizes.where(F.col("size") > 1), "node-sizes")
-    return materialize(nodes.join(shared, "node"), "nodes")
+    sizes = totals_by(nodes, "node", F.count("*").alias("size"), F.min("id").alias("first"))
+    return materialize(nodes.join(sizes.where(F.col("size") > 1), "node"), "nodes")
 
 
 def _compare_leaves(leaves: DataFrame, signatures: DataFrame, forest: Forest) -> DataFrame:

@@ -8,19 +8,20 @@ from pyspark.sql import functions as F
 from tillroll.llm.components import connected_components
 from tillroll.llm.selection import join_few
 from tillroll.llm.shingles import reaches
+from tillroll.llm.totals import totals_by
 from tillroll.sources.scratch import materialize
 
 
 def clustered(sets: DataFrame, crowds: DataFrame, similarity: Fraction) -> DataFrame:
     """A stored table of each set's ``cluster``, which is an id that exact links connect it with.
 
-    A set is held against the centre of its ``group``, the member that is in the most ``crowds``.
+    A set is held against the centre of its ``group``, the member with the largest ``crowds``.
     One that is too far from it tries the centre of its own crowds, so that each version of a much
     copied text gathers its own copies. In place of its ``shingles`` a set keeps their number,
     ``size``, and its ``own`` ones, which the group's centre lacks.
     """
-    standing = crowds.groupBy("id").agg(F.count("*").alias("crowds"))
-    best = F.max_by(F.struct("id", "shingles"), F.struct("crowds", "id")).alias("centre")
+    standing = crowds.groupBy("id").agg(F.sum("size").alias("company"))
+    best = F.max_by(F.struct("id", "shingles"), F.struct("company", "id")).alias("centre")
     centres = materialize(sets.join(standing, "id", "left").groupBy("group").agg(best), "centres")
     members = materialize(_held_against(sets.join(centres, "group"), similarity), "centred")
 
@@ -49,8 +50,8 @@ def _held_against(sets: DataFrame, similarity: Fraction) -> DataFrame:
 
 def _nearest_heads(far: DataFrame, crowds: DataFrame, standing: DataFrame) -> DataFrame:
     """The ``head`` of most of a set's crowds, unless that is itself or the centre it has tried."""
-    head = F.max_by("id", F.struct("crowds", "id")).alias("head")
-    heads = materialize(crowds.join(standing, "id").groupBy("node").agg(head), "heads")
+    head = F.max_by("id", F.struct("company", "id")).alias("head")
+    heads = totals_by(crowds.join(standing, "id"), "node", head)
     nearest = (
         crowds.join(far.select("id", "centre"), "id")
         .join(heads, "node")

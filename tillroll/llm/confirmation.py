@@ -17,8 +17,9 @@ from tillroll.llm.clusters import clustered
 from tillroll.llm.components import EDGES, star_edges
 from tillroll.llm.prefix_filter import Role, buckets
 from tillroll.llm.ragged import Ragged
-from tillroll.llm.selection import join_few
+from tillroll.llm.selection import possibly_in
 from tillroll.llm.shingles import overlaps, reaches
+from tillroll.llm.totals import totals_by
 from tillroll.sources.scratch import materialize
 
 _SETS_PER_BLOCK = 500
@@ -65,17 +66,15 @@ def _block_pairs(sets: DataFrame, entries: DataFrame) -> DataFrame:
     the same members in the same roles, such as those of one shared passage, are compared once.
     """
     role, block = F.col("role"), F.col("block")
-    counts = entries.groupBy("bucket").agg(
-        F.bit_xor(F.xxhash64("id", "role")).alias("content"),
-        *(
-            F.ceil(F.sum(F.when(role == one.value, F.col("weight")).otherwise(0.0))).alias(one.name)
-            for one in Role
-        ),
-    )
+    content = F.bit_xor(F.xxhash64("id", "role")).alias("content")
+    blocks = [
+        F.ceil(F.sum(F.when(role == one.value, F.col("weight")).otherwise(0.0))).alias(one.name)
+        for one in Role
+    ]
     visitors, mixers, hosts = (F.col(one.name) for one in Role)
     zero, guests = F.lit(0), visitors + mixers
     own_block = F.pmod(F.xxhash64("id"), F.array(visitors, mixers, hosts)[role])
-    placed = entries.join(materialize(counts, "blocks"), "bucket").select(
+    placed = entries.join(totals_by(entries, "bucket", content, *blocks), "bucket").select(
         F.col("content").alias("bucket"),
         "id",
         (F.array(zero, visitors, guests)[role] + own_block).alias("block"),
@@ -84,7 +83,8 @@ def _block_pairs(sets: DataFrame, entries: DataFrame) -> DataFrame:
     )
     placed = placed.where(F.col("first_partner") <= F.col("last_partner")).distinct()
     return (
-        join_few(sets, materialize(placed, "placed"), "id")
+        possibly_in(sets, entries, "id")
+        .join(placed, "id")
         .withColumn("partner", F.explode(F.sequence("first_partner", "last_partner")))
         .withColumns({"low": F.least(block, "partner"), "high": F.greatest(block, "partner")})
     )

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.shingles import reaches
+from tillroll.llm.totals import totals_by
 from tillroll.sources.scratch import materialize
 
 
@@ -31,20 +32,24 @@ def buckets(members: DataFrame, similarity: Fraction) -> DataFrame:
     Any two linked ``members`` of different clusters are in one bucket, in roles that meet.
     """
     entries = materialize(_entries(members, similarity), "prefixes")
-    clusters = entries.groupBy("bucket", "cluster").count().groupBy("bucket")
-    largest = F.max_by("cluster", F.struct("count", "cluster")).alias("host")
-    hosts = clusters.agg(largest, F.count("*").alias("clusters")).where(F.col("clusters") > 1)
-
+    least, most = F.min("size").alias("size"), F.max("largest_partner").alias("largest_partner")
+    clusters = entries.groupBy("bucket", "cluster").agg(F.count("*").alias("sets"), least, most)
+    largest = F.max_by("cluster", F.struct("sets", "cluster")).alias("host")
     is_host = F.col("cluster") == F.col("host")
-    sides = entries.join(materialize(hosts, "hosts"), "bucket").groupBy("bucket", "host")
-    sides = sides.agg(_extremes(is_host).alias("hosts"), _extremes(~is_host).alias("guests"))
+    sides = totals_by(
+        clusters.join(totals_by(clusters, "bucket", largest), "bucket"),
+        "bucket",
+        F.min("host").alias("host"),
+        _extremes(is_host).alias("hosts"),
+        _extremes(~is_host).alias("guests"),
+    )
     role = (
         F.when(is_host & _may_fit("guests"), Role.HOST.value)
         .when(~is_host & _may_fit("guests"), Role.MIXER.value)
         .when(~is_host & _may_fit("hosts"), Role.VISITOR.value)
     )
-    cast = entries.join(materialize(sides, "sides"), "bucket")
-    return materialize(cast.select("bucket", "id", "weight", role.alias("role")).dropna(), "roles")
+    roles = entries.join(sides, "bucket").select("bucket", "id", "weight", role.alias("role"))
+    return materialize(roles.dropna(), "roles")
 
 
 def _entries(members: DataFrame, similarity: Fraction) -> DataFrame:
@@ -52,10 +57,9 @@ def _entries(members: DataFrame, similarity: Fraction) -> DataFrame:
     held = members.select("group", "id", "cluster", F.explode("own").alias("shingle"))
     held = held.select("id", "cluster", F.xxhash64("group", "shingle").alias("bucket"))
     is_shared = (F.min("cluster") != F.max("cluster")).alias("is_shared")
-    shared = held.groupBy("bucket").agg(F.count("*").alias("holders"), is_shared).where("is_shared")
+    shared = totals_by(held, "bucket", F.count("*").alias("holders"), is_shared).where("is_shared")
     in_order = F.sort_array(F.collect_list(F.struct("holders", "bucket")), asc=False)["bucket"]
-    lists = held.join(materialize(shared, "shared-shingles"), "bucket").groupBy("id")
-    lists = lists.agg(in_order.alias("shared"))
+    lists = held.join(shared, "bucket").groupBy("id").agg(in_order.alias("shared"))
 
     places = F.array_prepend(F.coalesce("shared", F.array()), F.xxhash64("group"))
     size, common = F.col("size"), F.col("in_centre") + F.col("place")

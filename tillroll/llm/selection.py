@@ -36,7 +36,12 @@ def matching(docs: DataFrame, named: DataFrame) -> DataFrame:
 
 def join_few(rows: DataFrame, few: DataFrame, key: str) -> DataFrame:
     """The inner join of wide rows with a stored table that names a small share of their keys."""
-    return _sifted(rows, F.col(key), few.select(key), "left_semi").join(few, key)
+    return possibly_in(rows, few, key).join(few, key)
+
+
+def possibly_in(rows: DataFrame, few: DataFrame, key: str) -> DataFrame:
+    """All rows whose key a stored table names and a few others, found without a shuffle."""
+    return _sifted(rows, F.col(key), few.select(key), "left_semi")
 
 
 def _sifted(rows: DataFrame, key: Column, keys: DataFrame, how: str) -> DataFrame:
