@@ -132,6 +132,14 @@ def test_twins_far_from_the_centre_meet_only_each_other(confirm):
     assert compared <= 2 * len(twins)
 
 
+def test_copies_cut_off_at_every_length_are_not_shipped_once_for_each_shingle(confirm):
+    sets = [list(range(length)) for length in range(100, 200)]
+    roots, compared = confirm(sets, [(0, 0)])
+    blocks = sum(map(len, sets)) / 2000
+    assert roots == [0] * len(sets)
+    assert compared <= len(sets) * (blocks + 3)
+
+
 @pytest.mark.parametrize("added_from", [10, 400])
 def test_sets_that_lose_and_gain_shingles_near_the_threshold_keep_every_link(confirm, added_from):
     draw, sets = random.Random(added_from), [set(range(50))]

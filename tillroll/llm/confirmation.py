@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.clusters import clustered
 from tillroll.llm.components import EDGES, star_edges
-from tillroll.llm.prefix_filter import Role, buckets
+from tillroll.llm.prefix_filter import Role, buckets, pooled
 from tillroll.llm.ragged import Ragged
-from tillroll.llm.selection import possibly_in
+from tillroll.llm.selection import join_few
 from tillroll.llm.shingles import overlaps, reaches
 from tillroll.llm.totals import totals_by
 from tillroll.sources.scratch import materialize
@@ -30,8 +30,8 @@ def confirmed_links(
 ) -> DataFrame:
     """Edges that connect just what the pairs of at least that Jaccard similarity in a group do.
 
-    ``sets`` is a stored table of ``group``, ``id`` and ``shingles``. ``crowds`` has the ``id`` of
-    each member of a ``node`` of probably similar sets; it guides the work and not the result.
+    ``sets`` is a stored table of ``group``, ``id`` and ``shingles``. ``crowds`` has each ``id``
+    in a ``node`` of probably similar sets, and that node's ``size``. It only guides the work.
     """
     weight = F.greatest(F.size("shingles"), F.lit(block_shingles // _SETS_PER_BLOCK))
     sets = sets.withColumn("weight", weight / block_shingles)
@@ -60,12 +60,40 @@ def _compare(sets: DataFrame, keys: list[str], similarity: Fraction) -> DataFram
 
 
 def _block_pairs(sets: DataFrame, entries: DataFrame) -> DataFrame:
-    """Each set once for each pair of a bucket's blocks, ``low`` and ``high``, that it is in.
+    """Each set once for each pair of a bucket's blocks, ``low`` and ``high``, that it is in."""
+    low, high = F.least("block", "partner"), F.greatest("block", "partner")
+    return (
+        join_few(sets.select("id", "shingles"), _cheaper_placement(entries), "id")
+        .withColumn("partner", F.explode(F.sequence("first_partner", "last_partner")))
+        .withColumns({"low": low, "high": high})
+    )
+
+
+def _cheaper_placement(entries: DataFrame) -> DataFrame:
+    """Pool a group's buckets if that ships its sets less often. The links are the same either way.
+
+    Copies that are cut off at different places fill hundreds of buckets with nearly the same sets.
+    """
+    placed, weight = _placed(entries), F.col("weight")
+    copies = F.sum(F.col("last_partner") - F.col("first_partner") + 1).alias("copies")
+    # A pool has as many blocks as it weighs, and each role may leave its last one part empty.
+    pool_is_cheaper = F.sum(weight) * (F.sum(weight) + len(Role)) < F.sum(weight * F.col("copies"))
+    loads = placed.groupBy("group", "id", "weight").agg(copies)
+    tangled = loads.groupBy("group").agg(pool_is_cheaper.alias("tangled")).where("tangled")
+    if tangled.isEmpty():
+        return placed
+    tangled = materialize(tangled, "tangled-groups")
+    pools = _placed(pooled(entries.join(tangled, "group", "left_semi")))
+    return placed.join(tangled, "group", "left_anti").unionByName(pools)
+
+
+def _placed(entries: DataFrame) -> DataFrame:
+    """A stored table of each entry's ``block``, and the first and last block that it must meet.
 
     The visitors fill a bucket's first blocks, then come the mixers and then the hosts. Buckets with
-    the same members in the same roles, such as those of one shared passage, are compared once.
+    the same members in the same roles, such as those of one shared passage, become one.
     """
-    role, block = F.col("role"), F.col("block")
+    role = F.col("role")
     content = F.bit_xor(F.xxhash64("id", "role")).alias("content")
     blocks = [
         F.ceil(F.sum(F.when(role == one.value, F.col("weight")).otherwise(0.0))).alias(one.name)
@@ -75,16 +103,13 @@ def _block_pairs(sets: DataFrame, entries: DataFrame) -> DataFrame:
     zero, guests = F.lit(0), visitors + mixers
     own_block = F.pmod(F.xxhash64("id"), F.array(visitors, mixers, hosts)[role])
     placed = entries.join(totals_by(entries, "bucket", content, *blocks), "bucket").select(
-        F.col("content").alias("bucket"),
+        "group",
         "id",
+        "weight",
+        F.col("content").alias("bucket"),
         (F.array(zero, visitors, guests)[role] + own_block).alias("block"),
         F.array(guests, visitors, zero)[role].alias("first_partner"),
         (F.array(guests + hosts, guests + hosts, guests)[role] - 1).alias("last_partner"),
     )
-    placed = placed.where(F.col("first_partner") <= F.col("last_partner")).distinct()
-    return (
-        possibly_in(sets, entries, "id")
-        .join(placed, "id")
-        .withColumn("partner", F.explode(F.sequence("first_partner", "last_partner")))
-        .withColumns({"low": F.least(block, "partner"), "high": F.greatest(block, "partner")})
-    )
+    has_partners = F.col("first_partner") <= F.col("last_partner")
+    return materialize(placed.where(has_partners).distinct(), "placed")

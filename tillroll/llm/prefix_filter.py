@@ -17,6 +17,8 @@ from tillroll.llm.shingles import reaches
 from tillroll.llm.totals import totals_by
 from tillroll.sources.scratch import materialize
 
+_SET = ("group", "id", "cluster", "weight", "size")
+
 
 class Role(IntEnum):
     """Whom a set must meet in a bucket. The hosts are the bucket's largest cluster."""
@@ -27,11 +29,21 @@ class Role(IntEnum):
 
 
 def buckets(members: DataFrame, similarity: Fraction) -> DataFrame:
-    """A stored table of ``bucket``, ``id``, ``weight`` and ``role``.
+    """A stored table with the ``role`` of each set in each ``bucket`` that needs it.
 
     Any two linked ``members`` of different clusters are in one bucket, in roles that meet.
     """
-    entries = materialize(_entries(members, similarity), "prefixes")
+    return _with_roles(_entries(members, similarity))
+
+
+def pooled(entries: DataFrame) -> DataFrame:
+    """The sets of some ``buckets`` in a single one for each group, where the same pairs meet."""
+    most = F.max("largest_partner").alias("largest_partner")
+    return _with_roles(entries.groupBy(*_SET).agg(most).withColumn("bucket", F.col("group")))
+
+
+def _with_roles(entries: DataFrame) -> DataFrame:
+    entries = materialize(entries, "prefixes")
     least, most = F.min("size").alias("size"), F.max("largest_partner").alias("largest_partner")
     clusters = entries.groupBy("bucket", "cluster").agg(F.count("*").alias("sets"), least, most)
     largest = F.max_by("cluster", F.struct("sets", "cluster")).alias("host")
@@ -48,7 +60,7 @@ def buckets(members: DataFrame, similarity: Fraction) -> DataFrame:
         .when(~is_host & _may_fit("guests"), Role.MIXER.value)
         .when(~is_host & _may_fit("hosts"), Role.VISITOR.value)
     )
-    roles = entries.join(sides, "bucket").select("bucket", "id", "weight", role.alias("role"))
+    roles = entries.join(sides, "bucket").select(*entries.columns, role.alias("role"))
     return materialize(roles.dropna(), "roles")
 
 
@@ -70,7 +82,7 @@ def _entries(members: DataFrame, similarity: Fraction) -> DataFrame:
         .join(lists, "id", "left")
         .select("*", F.posexplode(places).alias("place", "bucket"))
         .where(reaches(common, size, similarity))
-        .select("bucket", "id", "cluster", "weight", "size", largest.alias("largest_partner"))
+        .select(*_SET, "bucket", largest.alias("largest_partner"))
     )
 
 
