@@ -68,22 +68,22 @@ def candidates(signatures: DataFrame, forest: Forest) -> tuple[DataFrame, DataFr
     ``signatures`` is a stored table of ``id`` and ``signature``. Nodes are sized by counting, and
     only leaves are gathered. A node gives at most one edge per member, never all its pairs.
     """
-    members = signatures.withColumn("parent", F.explode(F.sequence(F.lit(1), F.lit(forest.trees))))
+    members = signatures.withColumn("parents", F.sequence(F.lit(1), F.lit(forest.trees)))
     leaves = []
-    for _ in range(forest.levels):
+    for level in range(1, forest.levels + 1):
         placed = _sized(_branch(members, forest.tokens_per_step))
         leaves.append(placed.where(F.col("size") <= forest.leaf_size))
         crowds = placed.where(F.col("size") > forest.leaf_size)
-        if crowds.isEmpty():
+        if level == forest.levels or crowds.isEmpty():
             break
-        parents = crowds.select("id", F.col("node").alias("parent"))
-        members = join_few(signatures, parents, "id")
+        parents = crowds.groupBy("id").agg(F.collect_list("node").alias("parents"))
+        members = join_few(signatures, materialize(parents, "parents"), "id")
     compared = _compare_leaves(reduce(DataFrame.union, leaves), signatures, forest)
     return compared.union(crowds.select("id", "first").distinct()), crowds.drop("first")
 
 
 def _branch(members: DataFrame, tokens: int) -> DataFrame:
-    """Each member's child nodes under its ``parent``."""
+    """Each member's child nodes under each of its parents."""
     path = F.col("path")
 
     def chosen_token(draw: int) -> Column:
@@ -91,8 +91,11 @@ def _branch(members: DataFrame, tokens: int) -> DataFrame:
         return F.substring("signature", place * TOKEN.itemsize + 1, F.lit(TOKEN.itemsize))
 
     paths = F.array(*(F.xxhash64("parent", F.lit(branch)) for branch in range(_BRANCHINGS)))
-    node = F.xxhash64(path, *map(chosen_token, range(tokens))).alias("node")
-    return members.withColumn("path", F.explode(paths)).select(node, "id")
+    return (
+        members.select("id", "signature", F.explode("parents").alias("parent"))
+        .withColumn("path", F.explode(paths))
+        .select(F.xxhash64(path, *map(chosen_token, range(tokens))).alias("node"), "id")
+    )
 
 
 def _sized(nodes: DataFrame) -> DataFrame:
