@@ -6,17 +6,17 @@ views, or ``line_amount``.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.exact import line_amount, total
-from tillroll.functions.keys import UNKNOWN_KEY, date_key, fact_key
+from tillroll.functions.keys import UNKNOWN_KEY, date_key, fact_key, surrogate_key
 from tillroll.functions.logic import any_true, is_true
 from tillroll.operators.experiments.assignments import with_promotion
 from tillroll.operators.star.dimensions import with_customer_key, with_key
 from tillroll.operators.star.exclusions import EXCLUSION_RULES, with_exclusions
 from tillroll.operators.star.privacy import pseudonymize
-from tillroll.sources.partitioning import with_headers
+from tillroll.sources.partitioning import Route, tasks_for, with_headers
 
 FACT_COLUMNS = (
     "transaction_key",
@@ -47,9 +47,9 @@ ITEM_KEY = ["transaction_id", "item_id"]
 ITEM_COLUMNS = (*ITEM_KEY, "quantity", "unit_price", "line_amount", "was_on_promo")
 
 
-def receipt_items(lines: DataFrame) -> DataFrame:
+def receipt_items(lines: DataFrame, header: Sequence[str] = ("transaction_id",)) -> DataFrame:
     """One row per receipt and item, adding up an item that was scanned several times."""
-    return lines.groupBy("transaction_id", "item_id").agg(
+    return lines.groupBy(*header, "item_id").agg(
         F.sum("quantity").alias("quantity"),
         F.max("unit_price").alias("unit_price"),
         total(line_amount()).alias("line_amount"),
@@ -68,9 +68,67 @@ def as_items(fed: DataFrame) -> DataFrame:
     )
 
 
-def headed_items(headers: DataFrame, lines: DataFrame) -> DataFrame:
-    """The :func:`receipt_items` that have a header, each with all of its columns."""
-    return with_headers(receipt_items(lines), headers)
+def headed_items(headers: DataFrame, lines: DataFrame, by_date: bool = False) -> DataFrame:
+    """The :func:`receipt_items` that have a header, each with all of its columns.
+
+    With ``by_date`` each task holds a short run of dates, or part of a busy one, ready to be
+    written. The shuffle that brings the lines there also serves to add them up. No two headers may
+    then be equal in all their columns.
+    """
+    if not by_date:
+        return with_headers(receipt_items(lines), headers)
+    scanned = with_headers(lines, headers).select(
+        *headers.columns, "was_on_promo", "quantity", "unit_price", "item_id"
+    )
+    dated = scanned.repartitionByRange(tasks_for(lines), "transaction_date", *ITEM_KEY)
+    return receipt_items(dated, headers.columns)
+
+
+def _derived_columns() -> dict[str, Column]:
+    return {
+        "transaction_key": fact_key(*ITEM_KEY),
+        "date_key": date_key("transaction_date"),
+        "is_identified_customer": F.col("customer_key") != UNKNOWN_KEY,
+    }
+
+
+def narrow_fact(fact: DataFrame) -> DataFrame:
+    """Fact rows without the values that follow from others, which halves them in a shuffle.
+
+    Of a store's or product's key it is enough to know whether it is the unknown member's. An amount
+    is kept only where it is not quantity times price.
+    """
+    is_plain = F.col("line_amount").eqNullSafe(line_amount())
+    hints = {
+        "is_listed_store": F.col("store_key") != UNKNOWN_KEY,
+        "is_listed_item": F.col("product_key") != UNKNOWN_KEY,
+        "is_plain_amount": is_plain,
+        "other_amount": F.when(~is_plain, F.col("line_amount")),
+    }
+    derived = (*_derived_columns(), "store_key", "product_key", "line_amount")
+    return fact.withColumns(hints).drop(*derived)
+
+
+def widen_fact(narrow: DataFrame) -> DataFrame:
+    """Undo :func:`narrow_fact`. Any columns added since come last."""
+
+    def key(natural_key: str, is_listed: str) -> Column:
+        return F.when(F.col(is_listed), surrogate_key(natural_key)).otherwise(UNKNOWN_KEY)
+
+    amount = F.when(F.col("is_plain_amount"), line_amount()).otherwise(F.col("other_amount"))
+    wide = narrow.withColumns(
+        {
+            **_derived_columns(),
+            "store_key": key("store_id", "is_listed_store"),
+            "product_key": key("item_id", "is_listed_item"),
+            "line_amount": amount,
+        }
+    ).drop("is_listed_store", "is_listed_item", "is_plain_amount", "other_amount")
+    stored = (*FACT_COLUMNS, *TRACE_COLUMNS)
+    return wide.select(*stored, *(name for name in wide.columns if name not in stored))
+
+
+NARROW_FACT = Route(narrow_fact, widen_fact)
 
 
 def keyed_fact(
@@ -89,13 +147,7 @@ def keyed_fact(
     bare = rows.drop("store_key", "product_key", "promo_key", "broken_rules")
     flagged = with_exclusions(with_promotion(bare, promotions), stores, rules)
     keyed = with_key(flagged, stores, "store_id", "store_key")
-    keyed = with_key(keyed, products, "item_id", "product_key").withColumns(
-        {
-            "transaction_key": fact_key(*ITEM_KEY),
-            "date_key": date_key("transaction_date"),
-            "is_identified_customer": F.col("customer_key") != UNKNOWN_KEY,
-        }
-    )
+    keyed = with_key(keyed, products, "item_id", "product_key").withColumns(_derived_columns())
     return keyed.select(*FACT_COLUMNS, *TRACE_COLUMNS, *also)
 
 
@@ -108,7 +160,13 @@ def fact_transactions(
     salt: str = "",
     rules: Sequence[str] = EXCLUSION_RULES,
     replacements: DataFrame | None = None,
+    by_date: bool = False,
 ) -> DataFrame:
-    """The fact rows of all receipts that have lines, of any status, with exclusions flagged."""
-    headers = with_customer_key(pseudonymize(receipts, salt), replacements)
-    return keyed_fact(headed_items(headers, lines), stores, products, promotions, rules)
+    """The fact rows of all receipts that have lines, of any status, with exclusions flagged.
+
+    ``by_date`` arranges them as in :func:`headed_items`. The product ids are then sent to every
+    task, since a shuffle by item would scatter the dates again.
+    """
+    headers = with_customer_key(pseudonymize(receipts, salt), replacements).drop("customer_hash")
+    products = F.broadcast(products) if by_date else products
+    return keyed_fact(headed_items(headers, lines, by_date), stores, products, promotions, rules)

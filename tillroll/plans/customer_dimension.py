@@ -15,8 +15,10 @@ from tillroll.operators.star.dimensions import (
     customer_members,
     with_anonymous_member,
 )
+from tillroll.operators.star.privacy import pseudonymize
 from tillroll.plans.merge import BUCKET, append_by_id, bucketed, look_up, swap_rows
-from tillroll.sources.scratch import materialize
+from tillroll.sources.partitioning import IN_PLACE, tasks_for
+from tillroll.sources.scratch import cached, materialize
 from tillroll.sources.warehouse import Release
 
 DIMENSION = "dim_customer"
@@ -29,18 +31,31 @@ def replacement_keys(release: Release) -> DataFrame | None:
     return release.read(REPLACEMENTS) if release.has(REPLACEMENTS) else None
 
 
-def write_customers(release: Release, headers: DataFrame) -> bool:
-    """Replace the dimension by that of pseudonymous headers. True if a key had to be replaced."""
-    release.replace(CARD_SALES, bucketed(_net(_card_sales(headers, 1))), BUCKET)
+def write_customers(release: Release, headers: DataFrame, salt: str | None = None) -> bool:
+    """Replace the dimension by that of pseudonymous headers. True if a key had to be replaced.
+
+    With a ``salt`` the headers still have the real ids. Those are far shorter than their hashes, so
+    they are hashed only after the shuffles.
+    """
+    customer = "customer_hash" if salt is None else "customer_id"
+    days = _net(_card_sales(headers, 1, customer), customer)
+    # All days of a customer go to one file, which then holds their hash once.
+    days = days.repartition(tasks_for(headers), customer)
+    days = days if salt is None else pseudonymize(days, salt)
+    release.replace(CARD_SALES, bucketed(days), BUCKET, IN_PLACE)
     customers = _first_sales(release.read(CARD_SALES))
     earlier = release.read(DIMENSION) if release.has(DIMENSION) else None
 
     def write() -> None:
         members = with_anonymous_member(customer_members(customers, replacement_keys(release)))
-        release.replace(DIMENSION, bucketed(members), BUCKET)
+        release.replace(DIMENSION, bucketed(members), BUCKET, IN_PLACE)
 
     write()
-    if collided := _replace_shared_keys(release, release.read(DIMENSION), earlier):
+    members = release.read(DIMENSION)
+    # Without earlier holders a shared key is a repeated one, which shows without the long ids.
+    if earlier is None and members.groupBy("customer_key").count().where("count > 1").isEmpty():
+        return False
+    if collided := _replace_shared_keys(release, members, earlier):
         write()
     return collided
 
@@ -50,29 +65,33 @@ def update_customers(
 ) -> None:
     """Follow a change of pseudonymous headers. Everyone ``seen`` is a member from now on."""
     steps = _net(_card_sales(after, 1).union(_card_sales(before, -1)))
-    touched = append_by_id(release, CARD_SALES, steps).select("customer_hash")
+    touched = append_by_id(release, CARD_SALES, steps, IN_PLACE).select("customer_hash")
     named = seen.where(is_identified("customer_hash")).select("customer_hash").union(touched)
-    days = _net(look_up(release, CARD_SALES, named)).unionByName(named, allowMissingColumns=True)
-    customers = materialize(_first_sales(days), "customers")
+    with cached(named.distinct()) as named:
+        first_sales = _first_sales(_net(look_up(release, CARD_SALES, named)))
+        customers = materialize(named.join(first_sales, "customer_hash", "left"), "customers")
 
     members = customer_members(customers, replacement_keys(release))
-    stored = look_up(release, DIMENSION, members)
-    if _replace_shared_keys(release, members, stored):
-        members = customer_members(customers, replacement_keys(release))
-    changed = materialize(bucketed(members.subtract(stored)), "changed_customers")
-    outdated = changed.join(stored, "customer_key", "left_semi")
-    swap_rows(release, DIMENSION, outdated, changed, ["customer_key"], BUCKET)
-
-
-def _card_sales(headers: DataFrame, step: int) -> DataFrame:
+    with cached(look_up(release, DIMENSION, members)) as stored:
+        if _replace_shared_keys(release, members, stored):
+            members = customer_members(customers, replacement_keys(release))
+        # Every key has one owner by now, so only the date can tell two rows of it apart.
+        state = F.struct("customer_key", "first_tx_date")
+        changed = members.join(stored.select(state.alias("was")), state == F.col("was"), "anti")
+        changed = materialize(bucketed(changed), "changed_customers")
+        outdated = changed.join(stored, "customer_key", "left_semi")
+        swap_rows(release, DIMENSION, outdated, changed, ["customer_key"], BUCKET, IN_PLACE)
+
+
+def _card_sales(headers: DataFrame, step: int, customer: str = "customer_hash") -> DataFrame:
     """A step for each identified receipt. Its day is null unless it is a sale with a card."""
-    identified = headers.where(is_identified("customer_hash"))
+    identified = headers.where(is_identified(customer))
     day = card_sale_date().alias("day")
-    return identified.select("customer_hash", day, F.lit(step).alias("sales"))
+    return identified.select(customer, day, F.lit(step).alias("sales"))
 
 
-def _net(steps: DataFrame) -> DataFrame:
-    days = steps.groupBy("customer_hash", "day").agg(F.sum("sales").alias("sales"))
+def _net(steps: DataFrame, customer: str = "customer_hash") -> DataFrame:
+    days = steps.groupBy(customer, "day").agg(F.sum("sales").alias("sales"))
     return days.where(F.col("sales") != 0)
 
 

@@ -14,12 +14,12 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.concurrency import side_by_side
 from tillroll.operators.versions import arrival_order, newest
-from tillroll.sources.partitioning import shuffled
+from tillroll.sources.partitioning import IN_PLACE, REBALANCED, Route, shuffled, tasks_for
 from tillroll.sources.scratch import cached
 from tillroll.sources.warehouse import Partition, Release
 
@@ -70,9 +70,11 @@ def look_up(
     return stored.join(ids.distinct(), ids.columns, "left_semi")
 
 
-def append_by_id(release: Release, name: str, rows: DataFrame) -> DataFrame:
+def append_by_id(
+    release: Release, name: str, rows: DataFrame, route: Route = REBALANCED
+) -> DataFrame:
     """Add rows to a table in buckets, and return them as stored."""
-    return release.append(name, bucketed(rows), BUCKET).drop(BUCKET)
+    return release.append(name, bucketed(rows), BUCKET, route).drop(BUCKET)
 
 
 def insert_missing(release: Release, name: str, rows: DataFrame) -> None:
@@ -83,20 +85,32 @@ def insert_missing(release: Release, name: str, rows: DataFrame) -> None:
 
 
 def swap_rows(
-    release: Release, name: str, removed: DataFrame, added: DataFrame, keys: Sequence[str], by: str
+    release: Release,
+    name: str,
+    removed: DataFrame,
+    added: DataFrame,
+    keys: Sequence[str],
+    by: str,
+    route: Route = REBALANCED,
 ) -> None:
     """Take the keys of ``removed`` out of a table stored ``by`` a column, and put ``added`` in."""
     if not release.has(name):
-        release.replace(name, added, by)
+        release.replace(name, added, by, route)
         return
     with cached(removed.select(*keys, by)) as unwanted:
-        release.swap(name, unwanted.drop(by), partitions_of(unwanted, by), added)
+        release.swap(name, unwanted.drop(by), partitions_of(unwanted, by), added, route)
 
 
-def seed(release: Release, name: str, rows: DataFrame, ids_and_dates: DataFrame) -> None:
+def seed(
+    release: Release,
+    name: str,
+    rows: DataFrame,
+    ids_and_dates: DataFrame,
+    route: Route = REBALANCED,
+) -> None:
     """Store the first rows of a table that :func:`upsert` will keep current."""
     steps = [
-        partial(release.replace, name, rows, ids_and_dates.columns[1]),
+        partial(release.replace, name, rows, ids_and_dates.columns[1], route),
         partial(release.replace, f"{name}_dates", bucketed(ids_and_dates), BUCKET),
     ]
     side_by_side(release.spark, steps)
@@ -153,23 +167,35 @@ def logged_versions(
     It yields the current rows before and after the load, for every value of ``keys[0]`` that got a
     newer row. The log is state that never expires and is only added to, so a correction counts
     however late it comes, and a load writes no more than it brought.
+
+    The load and its logged versions are shuffled once, by ``keys[0]``. Everything here, and any
+    grouping of the yielded rows by that id, happens where that has put them.
     """
     version = arrival_order() if version is None else version
-    incoming = newest(rows.select(*keys, *rows.drop(*keys).columns), keys, version)
+    load = rows.select(*keys, *rows.drop(*keys).columns)
     if not release.has(name):
-        added = append_by_id(release, name, incoming)
+        added = append_by_id(release, name, newest(load, keys, version))
         yield added.limit(0), added
         return
-    with cached(incoming):
-        history = look_up(release, name, incoming, date_column)
-        with cached(newest(history, keys, version)) as known:
-            stored = known.select(F.struct(*keys, version.alias("version")).alias("stored"))
-            no_news = [F.col(key).eqNullSafe(F.col("stored")[key]) for key in keys]
-            no_news.append(version <= F.col("stored.version"))
-            news = incoming.join(stored, no_news, "left_anti")
-            added = append_by_id(release, name, news)
-            before = known.join(added.select(keys[0]), keys[0], "left_semi")
-            yield before, newest(before.unionByName(added), keys, version)
+    history = look_up(release, name, load, date_column).withColumn("is_logged", F.lit(True))
+    both = load.withColumn("is_logged", F.lit(False)).unionByName(history)
+    together = both.repartition(tasks_for(load), keys[0])
+    # Of two equal versions the logged one wins, so a replay is no news.
+    latest_first = Window.partitionBy(*keys).orderBy(version.desc(), F.desc("is_logged"))
+    is_news = F.col("is_current") & ~F.col("is_logged")
+    changed = (
+        newest(together, [*keys, "is_logged"], version)
+        .withColumn("is_current", F.row_number().over(latest_first) == 1)
+        .withColumn("has_news", F.bool_or(is_news).over(Window.partitionBy(keys[0])))
+        .where("has_news")
+    )
+    with cached(changed):
+        news, before, after = (
+            changed.where(kind).select(*load.columns)
+            for kind in (is_news, "is_logged", "is_current")
+        )
+        append_by_id(release, name, news, IN_PLACE)
+        yield before, after
 
 
 def adjust_totals(

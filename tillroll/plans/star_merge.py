@@ -6,11 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.concurrency import side_by_side
+from tillroll.functions.logic import is_true
+from tillroll.operators import stack
 from tillroll.operators.star.dimensions import with_customer_key
-from tillroll.operators.star.fact import ITEM_COLUMNS, ITEM_KEY, as_items, keyed_fact
+from tillroll.operators.star.fact import (
+    ITEM_COLUMNS,
+    ITEM_KEY,
+    NARROW_FACT,
+    as_items,
+    keyed_fact,
+    narrow_fact,
+    widen_fact,
+)
 from tillroll.operators.star.privacy import pseudonymize
 from tillroll.operators.star.views import daily_store_report
-from tillroll.operators.versions import newest
+from tillroll.operators.versions import ARRIVAL, newest
 from tillroll.plans.customer_dimension import replacement_keys, update_customers
 from tillroll.plans.decisions import claim, rules_in_force
 from tillroll.plans.incremental import QUARANTINE
@@ -111,26 +121,35 @@ def restate_receipts(
         steps = [
             lambda: update_customers(release, old, new, seen),
             lambda: extend_calendar(release, new),
-            lambda: materialize(_fact_rows(release, old), "stored_rows"),
+            lambda: widen_fact(materialize(_fact_rows(release, old), "stored_rows")),
         ]
         *_, stored = side_by_side(release.spark, steps)
         fed = as_items(after.where(F.isnotnull("item_id"))).select(*ITEM_COLUMNS)
-        others = (stored if scanned is None else scanned).join(fed, ITEM_KEY, "left_anti")
-        items = fed.union(others.select(*ITEM_COLUMNS))
+        if scanned is None:
+            others = stored.join(fed.join(old, "transaction_id", "left_semi"), ITEM_KEY, "anti")
+        else:
+            others = scanned.join(fed, ITEM_KEY, "anti")
         headers = with_customer_key(new, replacement_keys(release))
-        exchange_fact_rows(release, stored, with_headers(items, headers))
+        # The fed items lie beside their headers already. A union before the join would move them.
+        parts = [with_headers(items, headers) for items in (fed, others.select(*ITEM_COLUMNS))]
+        with cached(stack(parts).drop("customer_hash", *ARRIVAL)) as current:
+            exchange_fact_rows(release, stored, current)
 
 
 def exchange_fact_rows(release: Release, stored: DataFrame, current: DataFrame) -> None:
     """Key and flag the ``current`` items, and write and test those that differ from ``stored``."""
     masters = stored_masters(release)
     tables = masters.stores, masters.products, masters.promotions
-    keyed = keyed_fact(current, *tables, rules_in_force(release))
-    changed = materialize(keyed.exceptAll(stored.select(*keyed.columns)), "changed_rows")
+    keyed = narrow_fact(keyed_fact(current, *tables, rules_in_force(release)))
+    # A row can only equal a stored one of its own date, and most of a load is for new dates.
+    by = "transaction_date"
+    on_stored_date = is_true(F.col(by).isin(partitions_of(stored, by)))
+    differing = keyed.where(on_stored_date).exceptAll(narrow_fact(stored).select(*keyed.columns))
+    changed = widen_fact(materialize(differing.union(keyed.where(~on_stored_date)), "changed_rows"))
     if not changed.isEmpty():
         outdated = stored.join(changed, ITEM_KEY, "left_semi")
         steps = [
-            lambda: swap_rows(release, FACT, outdated, changed, ITEM_KEY, "transaction_date"),
+            lambda: swap_rows(release, FACT, outdated, changed, ITEM_KEY, by, NARROW_FACT),
             lambda: check_new_rows(release, changed),
         ]
         side_by_side(release.spark, steps)
@@ -141,5 +160,5 @@ def _headers(versions: DataFrame) -> DataFrame:
 
 
 def _fact_rows(release: Release, headers: DataFrame) -> DataFrame:
-    days = release.read(FACT, partitions_of(headers, "transaction_date"))
+    days = narrow_fact(release.read(FACT, partitions_of(headers, "transaction_date")))
     return days.join(headers.select("transaction_id"), "transaction_id", "left_semi")

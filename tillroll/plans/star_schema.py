@@ -18,6 +18,7 @@ from tillroll.plans.customer_dimension import replacement_keys, write_customers
 from tillroll.plans.decisions import claim, rules_in_force
 from tillroll.plans.loads import LOADS_TAKEN
 from tillroll.plans.merge import BUCKET, bucketed, look_up, near_ids
+from tillroll.sources.partitioning import IN_PLACE, REBALANCED, Route
 from tillroll.sources.schemas import LINES
 from tillroll.sources.tables import Sources
 from tillroll.sources.warehouse import Release, Warehouse
@@ -44,7 +45,11 @@ class IntegrityError(RuntimeError):
 
 
 def history_fact(
-    data: Sources, salt: str = "", period: Period | None = None, release: Release | None = None
+    data: Sources,
+    salt: str = "",
+    period: Period | None = None,
+    release: Release | None = None,
+    by_date: bool = False,
 ) -> DataFrame:
     """The star schema's fact for the whole sales history, or for a period of it.
 
@@ -58,7 +63,7 @@ def history_fact(
     rules = rules_in_force(release) if release else EXCLUSION_RULES
     replacements = replacement_keys(release) if release else None
     masters = data.stores, data.products, data.promotions
-    return fact_transactions(receipts, lines, *masters, salt, rules, replacements)
+    return fact_transactions(receipts, lines, *masters, salt, rules, replacements, by_date)
 
 
 def first_versions(receipts: DataFrame, salt: str = "") -> DataFrame:
@@ -137,13 +142,20 @@ def build_star_schema(data: Sources, warehouse: Warehouse, salt: str = "") -> di
         release.notes.pop(REFRESHED_AT, None)
 
         def write_facts() -> None:
-            release.replace(FACT, history_fact(data, salt, release=release), "transaction_date")
+            fact = history_fact(data, salt, release=release, by_date=True)
+            release.replace(FACT, fact, "transaction_date", IN_PLACE)
+
+        def write_versions() -> None:
+            # A customer's hash is longer than the rest of the header, so it comes after the sort.
+            placed = IN_PLACE.arranged(bucketed(data.receipts), BUCKET)
+            versions = first_versions(placed, salt).select(*headers.columns, BUCKET)
+            release.replace(VERSIONS, versions, BUCKET, IN_PLACE)
 
         steps = [
             write_facts,
-            lambda: release.replace(VERSIONS, bucketed(headers), BUCKET),
+            write_versions,
             lambda: release.replace_all(small),
-            lambda: write_customers(release, headers),
+            lambda: write_customers(release, data.receipts, salt),
         ]
         *_, keys_were_replaced = side_by_side(release.spark, steps)
         if keys_were_replaced:
@@ -155,13 +167,17 @@ def build_star_schema(data: Sources, warehouse: Warehouse, salt: str = "") -> di
 
 
 def write_fact(
-    fact: DataFrame, warehouse: Warehouse, period: Period | None = None, name: str = FACT
+    fact: DataFrame,
+    warehouse: Warehouse,
+    period: Period | None = None,
+    name: str = FACT,
+    route: Route = REBALANCED,
 ) -> None:
     """Store a fact alone, by date: all of it, or a ``period`` that replaces just those dates."""
     with warehouse.publish() as release:
         claim(release, "write-fact")
         if period is None:
-            release.replace(name, fact, "transaction_date")
+            release.replace(name, fact, "transaction_date", route)
         else:
             days = fact.where(period.covers("transaction_date"))
             release.replace_dates(name, days, "transaction_date", emptied=period)

@@ -1,7 +1,55 @@
 """Bringing together two tables that both grow with the sales. No result depends on this."""
 
+import math
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 
+# A task groups and sorts this many rows in a few hundred megabytes, and so does not spill.
+ROWS_PER_TASK = 500_000
+
+# Fewer rows than this do not pay for a task of their own, even if cores are idle.
+_LEAST_ROWS = 50_000
+
+
+def tasks_for(rows: DataFrame) -> int:
+    """How many tasks should share some rows, which are counted for that.
+
+    Spark goes by the compressed size of a shuffle. Narrow rows take ten times that in memory.
+    """
+    count, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
+    return max(1, math.ceil(count / ROWS_PER_TASK), min(cores, count // _LEAST_ROWS))
+
+
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
+
+
+@dataclass(frozen=True)
+class Route:
+    """How rows reach the tasks that write them by date or bucket.
+
+    ``narrow`` leaves out what ``widen`` can work out again after the shuffle. Rows ``in_place``
+    need no shuffle, as each task holds few dates already, or a fair share of every bucket.
+    """
+
+    narrow: Callable[[DataFrame], DataFrame] = _unchanged
+    widen: Callable[[DataFrame], DataFrame] = _unchanged
+    in_place: bool = False
+
+    def arranged(self, rows: DataFrame, by: str) -> DataFrame:
+        """The rows in the tasks and the order in which they are written."""
+        # Rebalancing gives a quiet date one file and splits a busy one over many tasks. Sorting
+        # on the leading column lets a search for ids skip row groups.
+        narrow = self.narrow(rows)
+        leading = next(other for other in narrow.columns if other != by)
+        placed = narrow if self.in_place else narrow.hint("rebalance", by)
+        return self.widen(placed.sortWithinPartitions(by, leading))
+
+
+REBALANCED, IN_PLACE = Route(), Route(in_place=True)
+
 
 def shuffled(side: DataFrame) -> DataFrame:
     """Mark one side of a large join, so that both are sorted and merged, which can spill to disk.

@@ -27,6 +27,7 @@ from pyspark.sql.types import StructType
 
 from tillroll.concurrency import side_by_side
 from tillroll.sources.folders import Folder
+from tillroll.sources.partitioning import REBALANCED, Route
 from tillroll.sources.schemas import SchemaError
 from tillroll.sources.scratch import temporary_folder
 
@@ -36,6 +37,14 @@ _RELEASES = "_releases"
 APPENDS_PER_MERGE = 100
 _WRITTEN, _APPENDED = "write=w", "write=a"
 
+# Sorted ids differ from their neighbours in a byte or two, and the second version of the format
+# stores just those.
+_PARQUET = {
+    "compression": "zstd",
+    "parquet.writer.version": "PARQUET_2_0",
+    "parquet.enable.dictionary#transaction_id": "false",
+}
+
 Partition = date | int
 
 log = logging.getLogger(__name__)
@@ -82,9 +91,12 @@ class Release:
         """A table, or only some of its dates or buckets. No other is even listed."""
         return self._scan(name, self._folders(name, partitions))
 
-    def replace(self, name: str, rows: DataFrame, by: str | None = None) -> None:
+    def replace(
+        self, name: str, rows: DataFrame, by: str | None = None, route: Route = REBALANCED
+    ) -> None:
         """Make ``rows`` the whole table, with a folder for each value of the column ``by``."""
-        self.tables[name] = StoredTable(rows.schema.jsonValue(), by, self._write(name, rows, by))
+        written = self._write(name, rows, by, route=route)
+        self.tables[name] = StoredTable(rows.schema.jsonValue(), by, written)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace several tables side by side."""
@@ -111,13 +123,15 @@ class Release:
         written = self._write(name, rows, by)
         self._exchange(name, self._folders(name, {*emptied, *map(partition_of, written)}), written)
 
-    def append(self, name: str, rows: DataFrame, by: str | None = None) -> DataFrame:
+    def append(
+        self, name: str, rows: DataFrame, by: str | None = None, route: Route = REBALANCED
+    ) -> DataFrame:
         """Add rows as new files, and return them as stored."""
         if not self.has(name):
-            self.replace(name, rows, by)
+            self.replace(name, rows, by, route)
             return self.read(name)
         self._check(name, rows, by)
-        written = self._write(name, rows, by, _APPENDED)
+        written = self._write(name, rows, by, _APPENDED, route)
         added = self._scan(name, written)
         if by or not added.isEmpty():
             self._exchange(name, [], written)
@@ -125,7 +139,12 @@ class Release:
         return added
 
     def swap(
-        self, name: str, unwanted: DataFrame, partitions: Container[Partition], added: DataFrame
+        self,
+        name: str,
+        unwanted: DataFrame,
+        partitions: Container[Partition],
+        added: DataFrame,
+        route: Route = REBALANCED,
     ) -> None:
         """Take the keys in ``unwanted`` out of some dates or buckets, and append other rows.
 
@@ -141,10 +160,10 @@ class Release:
             places = holding.select("write", by).distinct().collect()
             folders = [f"{name}/write={write}/{by}={value}" for write, value in places]
             stored = self._scan(name, folders)
-            kept = stored.join(unwanted, keys, "left_anti").select(*stored.columns)
-            return folders, self._write(name, kept, by)
+            kept = route.widen(route.narrow(stored).join(unwanted, keys, "left_anti"))
+            return folders, self._write(name, kept.select(*stored.columns), by, route=route)
 
-        steps = [rewritten, partial(self._write, name, added, by, _APPENDED)]
+        steps = [rewritten, partial(self._write, name, added, by, _APPENDED, route)]
         (outgoing, kept), appended = side_by_side(self.spark, steps)
         self._exchange(name, outgoing, kept + appended)
         self._compact(name)
@@ -186,17 +205,20 @@ class Release:
                 f"not {dict(rows.dtypes)} by {by}"
             )
 
-    def _write(self, name: str, rows: DataFrame, by: str | None, kind: str = _WRITTEN) -> list[str]:
+    def _write(
+        self,
+        name: str,
+        rows: DataFrame,
+        by: str | None,
+        kind: str = _WRITTEN,
+        route: Route = REBALANCED,
+    ) -> list[str]:
         folder = f"{name}/{kind}{uuid4().hex}"
         path = f"{self.path}/{folder}"
         if by is None:
-            rows.write.parquet(path)
+            rows.write.options(**_PARQUET).parquet(path)
             return [folder]
-        # Rebalancing gives a quiet date one file and splits a busy one over many tasks. Sorting
-        # on the leading column lets a search for ids skip row groups.
-        leading = next(other for other in rows.columns if other != by)
-        arranged = rows.hint("rebalance", by).sortWithinPartitions(by, leading)
-        arranged.write.partitionBy(by).parquet(path)
+        route.arranged(rows, by).write.options(**_PARQUET).partitionBy(by).parquet(path)
         parts = [part for part in self._root.names(folder) if part.startswith(f"{by}=")]
         if f"{by}=__HIVE_DEFAULT_PARTITION__" in parts:
             raise ValueError(f"{name} is stored by {by}, which must not be null")
