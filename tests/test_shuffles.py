@@ -5,8 +5,9 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tests.support import fed, line, receipt, rows, sources, table, utc
+from tests.support import fed, line, receipt, rows, sha256, sources, table, utc
 from tillroll.operators.star.fact import narrow_fact, widen_fact
+from tillroll.operators.star.views import described_fact
 from tillroll.plans.star_merge import refresh_star
 from tillroll.plans.star_schema import FACT, VERSIONS, build_star_schema, history_fact
 
@@ -64,3 +65,13 @@ def test_narrow_fact_rows_lose_nothing(spark):
     fact = history_fact(sources(spark, **TABLES))
     restored = widen_fact(narrow_fact(fact))
     assert restored.dtypes == fact.dtypes and rows(restored) == rows(fact)
+
+
+def test_fact_rows_meet_their_customer_without_derived_values(spark, warehouse):
+    star = build_star_schema(sources(spark, **TABLES), warehouse)
+    described = described_fact(star | {"dim_customer": star["dim_customer"].hint("merge")})
+    by_customer = shuffles(described, "customer_key")
+    assert by_customer and not any(columns & DERIVED for columns in by_customer)
+    assert ("T1", sha256("C1"), 24) in rows(
+        described, "transaction_id", "customer_hash", "line_amount"
+    )

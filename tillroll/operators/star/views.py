@@ -9,6 +9,7 @@ from tillroll.functions.calendar import month_start
 from tillroll.functions.exact import total
 from tillroll.functions.keys import UNKNOWN_KEY
 from tillroll.operators.sales.official import LINE_SUM
+from tillroll.operators.star.fact import narrow_fact, widen_fact
 from tillroll.policy import ANONYMOUS_CUSTOMER, UNKNOWN_VENDOR
 
 # The reporting views hide excluded rows. They are Spark SQL, so that a catalog can store them.
@@ -61,7 +62,7 @@ def with_customer(rows: DataFrame, dim_customer: DataFrame) -> DataFrame:
 def described_fact(star: Mapping[str, DataFrame]) -> DataFrame:
     """All fact rows, each with what its dimensions say of its store, item, customer and offer."""
     return (
-        with_customer(star["fact_transactions"], star["dim_customer"])
+        widen_fact(with_customer(narrow_fact(star["fact_transactions"]), star["dim_customer"]))
         .join(star["dim_store"].select("store_key", "country"), "store_key")
         .join(star["dim_product"].select("product_key", "category"), "product_key")
         .join(star["dim_promotion"].select("promo_key", "promo_name"), "promo_key")
