@@ -4,10 +4,12 @@ import re
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from tests.support import fed, line, receipt, rows, sha256, sources, table, utc
 from tillroll.operators.star.fact import narrow_fact, widen_fact
 from tillroll.operators.star.views import described_fact
+from tillroll.plans.backfill import backfill_star
 from tillroll.plans.star_merge import refresh_star
 from tillroll.plans.star_schema import FACT, VERSIONS, build_star_schema, history_fact
 
@@ -75,3 +77,13 @@ def test_fact_rows_meet_their_customer_without_derived_values(spark, warehouse):
     assert ("T1", sha256("C1"), 24) in rows(
         described, "transaction_id", "customer_hash", "line_amount"
     )
+
+
+def test_a_backfill_sets_aside_narrow_rows_to_key_them_anew(spark, warehouse, written):
+    history = sources(spark, **TABLES)
+    build_star_schema(history, warehouse)
+    extracts = sources(spark, products=[{"item_id": "unlisted"}])
+    star = backfill_star(history, extracts, warehouse, order=[F.lit(0)])
+    assert rows(star[FACT].select(F.col("product_key") > 0)) == [(True,)] * 3
+    (rekeyed,) = written("rekeyed")
+    assert not DERIVED & set(rekeyed.columns)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.star.fact import ITEM_KEY, receipt_items
+from tillroll.operators.star.fact import ITEM_KEY, narrow_fact, receipt_items, widen_fact
 from tillroll.operators.versions import newest
 from tillroll.plans.merge import append_by_id, look_up, near_ids
 from tillroll.plans.star_merge import exchange_fact_rows, require_star, restate_receipts
@@ -66,9 +66,10 @@ def _add_masters(release: Release, extracts: Sources, order: Sequence[str]) -> N
     stores = added["stores"].select("store_id").union(added["store_promotions"].select("store_id"))
     stores = materialize(stores, "new_stores")
     items = materialize(added["products"].select("item_id"), "new_items")
-    fact = release.read(FACT)
+    fact = narrow_fact(release.read(FACT))
     by_item = fact.join(items, "item_id", "left_semi").join(stores, "store_id", "left_anti")
-    stored = materialize(fact.join(stores, "store_id", "left_semi").unionByName(by_item), "rekeyed")
+    concerned = fact.join(stores, "store_id", "left_semi").unionByName(by_item)
+    stored = widen_fact(materialize(concerned, "rekeyed"))
     exchange_fact_rows(release, stored, stored)
 
 
