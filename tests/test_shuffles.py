@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import fed, line, receipt, rows, sha256, sources, table, utc
 from tillroll.operators.star.fact import narrow_fact, widen_fact
 from tillroll.operators.star.views import described_fact
+from tillroll.plans import incremental
 from tillroll.plans.backfill import backfill_star
 from tillroll.plans.star_merge import refresh_star
 from tillroll.plans.star_schema import FACT, VERSIONS, build_star_schema, history_fact
@@ -87,3 +88,17 @@ def test_a_backfill_sets_aside_narrow_rows_to_key_them_anew(spark, warehouse, wr
     assert rows(star[FACT].select(F.col("product_key") > 0)) == [(True,)] * 3
     (rekeyed,) = written("rekeyed")
     assert not DERIVED & set(rekeyed.columns)
+
+
+def test_the_line_fact_hashes_its_customers_after_the_last_shuffle(spark, warehouse, written):
+    incremental.seed_line_fact(sources(spark, **TABLES), warehouse)
+    (fact,) = written(incremental.LINE_FACT)
+    assert shuffles(fact) and not any("customer_hash" in columns for columns in shuffles(fact))
+    stored = warehouse.read(incremental.LINE_FACT)
+    assert (sha256("C1"), 3, 24) in rows(stored, "customer_hash", "quantity", "line_amount")
+
+
+def test_a_header_recorded_twice_does_not_double_the_sums_of_its_items(spark):
+    headers = [receipt(transaction_id="T1")] * 2
+    data = sources(spark, pos_transactions=headers, transaction_items=[line("T1")])
+    assert rows(incremental.line_fact(data), "quantity", "line_amount") == [(1, 10)] * 2

@@ -11,7 +11,7 @@ from tillroll.operators.star.fact import headed_items
 from tillroll.operators.star.privacy import pseudonymize
 from tillroll.operators.versions import ARRIVAL, never_loaded
 from tillroll.plans.merge import insert_missing, near_ids, seed, upsert
-from tillroll.sources.partitioning import shuffled
+from tillroll.sources.partitioning import IN_PLACE, shuffled
 from tillroll.sources.schemas import FEED, RECEIPTS
 from tillroll.sources.tables import Sources
 from tillroll.sources.warehouse import Release, Warehouse
@@ -73,8 +73,13 @@ def merge_actions(merged: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def line_fact(data: Sources, salt: str = "") -> DataFrame:
-    """The history as one row per receipt and item, in the form that the feed is merged into."""
-    rows = headed_items(pseudonymize(data.receipts, salt), data.lines)
+    """The history as one row per receipt and item, in the form that the feed is merged into.
+
+    The rows come arranged by date, so they can be written in place.
+    """
+    # The number keeps a header that was recorded twice from doubling the sums of its items.
+    headers = data.receipts.drop("loyalty_card").withColumn("copy", F.monotonically_increasing_id())
+    rows = pseudonymize(headed_items(headers, data.lines, by_date=True), salt)
     return never_loaded(rows).select(*_LINE_FACT_COLUMNS)
 
 
@@ -82,7 +87,7 @@ def seed_line_fact(data: Sources, warehouse: Warehouse, salt: str = "") -> None:
     """Store the history's :func:`line_fact` by date, unless there is one already."""
     with warehouse.publish() as release:
         if not release.has(LINE_FACT):
-            seed(release, LINE_FACT, line_fact(data, salt), data.receipts.select(*_PLACE))
+            seed(release, LINE_FACT, line_fact(data, salt), data.receipts.select(*_PLACE), IN_PLACE)
 
 
 def apply_staged_lines(release: Release, staged: DataFrame, salt: str = "") -> None:
