@@ -1,7 +1,9 @@
 """Jobs move few and narrow rows, and give a task no more than it can hold."""
 
 import re
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -11,8 +13,10 @@ from tillroll.operators.star.fact import narrow_fact, widen_fact
 from tillroll.operators.star.views import described_fact
 from tillroll.plans import incremental
 from tillroll.plans.backfill import backfill_star
+from tillroll.plans.period_kpis import SELLING_SPANS, refresh_period_kpis
 from tillroll.plans.star_merge import refresh_star
 from tillroll.plans.star_schema import FACT, VERSIONS, build_star_schema, history_fact
+from tillroll.policy import LAST_QUARTER
 
 # The customer and the sales are made up for these tests.
 TABLES = {
@@ -102,3 +106,16 @@ def test_a_header_recorded_twice_does_not_double_the_sums_of_its_items(spark):
     headers = [receipt(transaction_id="T1")] * 2
     data = sources(spark, pos_transactions=headers, transaction_items=[line("T1")])
     assert rows(incremental.line_fact(data), "quantity", "line_amount") == [(1, 10)] * 2
+
+
+def test_the_tables_behind_a_periods_kpis_are_stored_compactly(spark, warehouse):
+    build_star_schema(sources(spark, **TABLES), warehouse)
+    refresh_period_kpis(warehouse, LAST_QUARTER)
+
+    def columns(name):
+        file = Path(warehouse.read(name).inputFiles()[0].removeprefix("file:"))
+        chunks = pq.read_metadata(file).row_group(0).to_dict()["columns"]
+        return {chunk["path_in_schema"]: chunk for chunk in chunks}
+
+    assert {columns(name)["item_id"]["compression"] for name in (FACT, SELLING_SPANS)} == {"ZSTD"}
+    assert "DELTA_BYTE_ARRAY" in columns(FACT)["transaction_id"]["encodings"]
