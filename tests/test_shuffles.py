@@ -9,7 +9,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.support import fed, line, receipt, rows, sha256, sources, table, utc
-from tillroll.operators.star.fact import narrow_fact, widen_fact
+from tillroll.operators.star.fact import headed_items, narrow_fact, widen_fact
 from tillroll.operators.star.views import described_fact
 from tillroll.plans import incremental
 from tillroll.plans.backfill import backfill_star
@@ -119,3 +119,22 @@ def test_the_tables_behind_a_periods_kpis_are_stored_compactly(spark, warehouse)
 
     assert {columns(name)["item_id"]["compression"] for name in (FACT, SELLING_SPANS)} == {"ZSTD"}
     assert "DELTA_BYTE_ARRAY" in columns(FACT)["transaction_id"]["encodings"]
+
+
+def test_a_build_shuffles_the_lines_twice_and_no_hash_of_a_receipt(spark, warehouse, written):
+    data = sources(spark, **TABLES)
+    star = build_star_schema(data, warehouse)
+    (fact,), (versions,), (ledger,) = map(written, (FACT, VERSIONS, "customer_card_sales"))
+    assert sum("item_id" in columns for columns in shuffles(fact)) == 2
+    moved = set().union(*shuffles(fact), *shuffles(versions), *shuffles(ledger))
+    assert not moved & {*DERIVED, "customer_hash"}
+    assert rows(star[FACT]) == rows(history_fact(data))
+
+
+def test_a_huge_receipt_is_arranged_by_date_in_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr("tillroll.sources.partitioning.ROWS_PER_TASK", 200)
+    headers = table(spark, "pos_transactions", [receipt(transaction_id="T1")])
+    lines = table(spark, "transaction_items", [line("T1", f"I{n // 2}") for n in range(4000)])
+    items = headed_items(headers, lines, by_date=True)
+    sizes = [size for _, size in rows(items.groupBy(F.spark_partition_id()).count())]
+    assert max(sizes) < 200 and rows(items, "quantity") == [(2,)] * 2000
