@@ -8,10 +8,10 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.support import fed, line, receipt, rows, sha256, sources, table, utc
+from tests.support import fed, line, receipt, rows, sha256, sources, table, utc, write_tables
 from tillroll.operators.star.fact import headed_items, narrow_fact, widen_fact
 from tillroll.operators.star.views import described_fact
-from tillroll.plans import incremental
+from tillroll.plans import incremental, queries
 from tillroll.plans.backfill import backfill_star
 from tillroll.plans.period_kpis import SELLING_SPANS, refresh_period_kpis
 from tillroll.plans.star_merge import refresh_star
@@ -138,3 +138,10 @@ def test_a_huge_receipt_is_arranged_by_date_in_several_tasks(spark, monkeypatch)
     items = headed_items(headers, lines, by_date=True)
     sizes = [size for _, size in rows(items.groupBy(F.spark_partition_id()).count())]
     assert max(sizes) < 200 and rows(items, "quantity") == [(2,)] * 2000
+
+
+def test_a_fact_stored_alone_shuffles_its_lines_twice(spark, tmp_path, written):
+    totals = queries.write_partitioned_fact(spark, write_tables(tmp_path, **TABLES))
+    (fact,) = written(incremental.LINE_FACT)
+    assert sum("item_id" in columns for columns in shuffles(fact)) == 2
+    assert rows(totals, "fact_rows", "receipts", "units", "line_amount") == [(3, 2, 5, 24)]

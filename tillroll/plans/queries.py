@@ -31,6 +31,7 @@ from tillroll.plans import (
 from tillroll.plans.customer_dimension import DIMENSION
 from tillroll.plans.kpi_scorecard import publish_scorecard
 from tillroll.policy import ANALYSES, LAST_QUARTER, LAST_REFRESHES
+from tillroll.sources.partitioning import IN_PLACE
 from tillroll.sources.scratch import materialize
 from tillroll.sources.tables import Sources, parquet_sources
 from tillroll.sources.warehouse import Warehouse, scratch_warehouse
@@ -125,7 +126,7 @@ def write_partitioned_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact by date; returns the last quarter's daily totals from its folders alone."""
     data, warehouse = _open(spark, data_dir, "fact")
     fact = incremental.line_fact(data)
-    star_schema.write_fact(fact, warehouse, name=incremental.LINE_FACT)
+    star_schema.write_fact(fact, warehouse, name=incremental.LINE_FACT, route=IN_PLACE)
     return views.daily_fact_totals(warehouse.read(incremental.LINE_FACT, LAST_QUARTER))
 
 
