@@ -9,6 +9,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.support import fed, line, receipt, rows, sha256, sources, table, utc, write_tables
+from tillroll.operators.audit.profile import rows_per_key
 from tillroll.operators.star.fact import headed_items, narrow_fact, widen_fact
 from tillroll.operators.star.views import described_fact
 from tillroll.plans import incremental, queries
@@ -145,3 +146,12 @@ def test_a_fact_stored_alone_shuffles_its_lines_twice(spark, tmp_path, written):
     (fact,) = written(incremental.LINE_FACT)
     assert sum("item_id" in columns for columns in shuffles(fact)) == 2
     assert rows(totals, "fact_rows", "receipts", "units", "line_amount") == [(3, 2, 5, 24)]
+
+
+def test_keys_are_counted_in_more_tasks_as_they_grow(spark, monkeypatch):
+    monkeypatch.setattr("tillroll.sources.partitioning.ROWS_PER_TASK", 1000)
+    keys = spark.range(30_000).select(F.when(F.col("id") % 3 > 0, F.col("id")).alias("key"))
+    counts = rows_per_key(keys, ["key"])
+    sizes = [size for _, size in rows(counts.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == 20_001 and max(sizes) < 1000
+    assert rows(counts.where("rows > 1")) == [(None, 10_000)]

@@ -1,13 +1,15 @@
 """The shape of the tables: sizes, blanks and keys."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.exact import percent
 from tillroll.functions.logic import is_blank
 from tillroll.operators import stack
+from tillroll.sources.partitioning import tasks_for
 
 # The keys that joins and merges rely on, or whose repeats show a one-to-many relationship.
 AUDITED_KEYS = (
@@ -57,8 +59,24 @@ def completeness(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def rows_per_key(table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each key value with its number of ``rows``. Null is a value like any other."""
-    return table.groupBy(*keys).agg(F.count("*").alias("rows"))
+    """Each key value with its number of ``rows``. Null is a value like any other.
+
+    Most keys are distinct, so a plain grouping would hold all those of an input split in memory.
+    They are counted batch by batch instead, which still collapses a frequent one before the
+    shuffle, and added up in as many tasks as their number calls for.
+    """
+    names = list(keys)
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.Table.from_batches([batch]).group_by(names, use_threads=False)
+            counts = groups.aggregate([([], "count_all")]).select([*names, "count_all"])
+            yield from counts.rename_columns([*names, "rows"]).to_batches()
+
+    values = table.select(*names)
+    counts = values.mapInArrow(counted, values.withColumn("rows", F.lit(0).cast("long")).schema)
+    spread = counts.repartition(tasks_for(table), *names)
+    return spread.groupBy(*names).agg(F.sum("rows").alias("rows"))
 
 
 def key_uniqueness(name: str, table: DataFrame, keys: Sequence[str]) -> DataFrame:
