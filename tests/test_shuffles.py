@@ -15,6 +15,7 @@ from tillroll.operators.star.views import described_fact
 from tillroll.plans import incremental, queries
 from tillroll.plans.backfill import backfill_star
 from tillroll.plans.period_kpis import SELLING_SPANS, refresh_period_kpis
+from tillroll.plans.quality_audit import offending_rows
 from tillroll.plans.star_merge import refresh_star
 from tillroll.plans.star_schema import FACT, VERSIONS, build_star_schema, history_fact
 from tillroll.policy import LAST_QUARTER
@@ -155,3 +156,13 @@ def test_keys_are_counted_in_more_tasks_as_they_grow(spark, monkeypatch):
     sizes = [size for _, size in rows(counts.groupBy(F.spark_partition_id()).count())]
     assert sum(sizes) == 20_001 and max(sizes) < 1000
     assert rows(counts.where("rows > 1")) == [(None, 10_000)]
+
+
+def test_the_audit_compares_receipts_in_more_tasks_as_they_grow(spark, monkeypatch, written):
+    monkeypatch.setattr("tillroll.sources.partitioning.ROWS_PER_TASK", 100)
+    headers = [receipt(total_amount=11) for _ in range(3000)]
+    lines = [line(header["transaction_id"]) for header in headers]
+    checks = offending_rows(sources(spark, pos_transactions=headers, transaction_items=lines))
+    assert rows(checks["consistency"](), "difference") == [(1,)] * 3000
+    (suspects,) = written("suspects")
+    assert max(size for _, size in rows(suspects.groupBy(F.spark_partition_id()).count())) < 200

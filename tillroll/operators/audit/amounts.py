@@ -82,9 +82,16 @@ def header_line_mismatches(
     )
 
 
-def with_difference(receipts: DataFrame, lines: DataFrame) -> DataFrame:
-    """Add each receipt's ``line_total``, and the ``difference`` of its own total from that."""
-    totals = shuffled(receipts).join(_line_totals(lines), "transaction_id", "left")
+def with_difference(receipts: DataFrame, lines: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Add each receipt's ``line_total``, and the ``difference`` of its own total from that.
+
+    With a number of ``tasks`` the join gets a stage of its own, so that no task holds the sums and
+    both sorted sides at once.
+    """
+    sums = _line_totals(lines)
+    if tasks is not None:
+        receipts, sums = (side.repartition(tasks, "transaction_id") for side in (receipts, sums))
+    totals = shuffled(receipts).join(sums, "transaction_id", "left")
     return totals.withColumn("difference", _difference())
 
 

@@ -19,6 +19,7 @@ from tillroll.operators.audit.coverage import (
 from tillroll.operators.audit.profile import rows_per_key
 from tillroll.operators.experiments.assignments import assignment_conflicts
 from tillroll.policy import HISTORY
+from tillroll.sources.partitioning import tasks_for
 from tillroll.sources.scratch import materialize
 from tillroll.sources.tables import Sources
 from tillroll.sources.warehouse import Warehouse
@@ -69,7 +70,7 @@ def offending_rows(data: Sources, period: Period = HISTORY) -> dict[str, Callabl
 
 def _suspects(receipts: DataFrame, data: Sources) -> DataFrame:
     """The join with the lines has sorted the receipts by id, so a repeated one is a neighbour."""
-    compared = with_difference(receipts, data.lines)
+    compared = with_difference(receipts, data.lines, tasks_for(receipts))
     same_id = Window.partitionBy("transaction_id").orderBy("transaction_id")
     twin = F.coalesce(*(step("transaction_id").over(same_id) for step in (F.lag, F.lead)))
     stores = data.stores.select("store_id", "opening_date", F.lit(True).alias("listed"))
