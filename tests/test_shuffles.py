@@ -1,6 +1,7 @@
 """Jobs move few and narrow rows, and give a task no more than it can hold."""
 
 import re
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -14,10 +15,12 @@ from tillroll.operators.star.fact import headed_items, narrow_fact, widen_fact
 from tillroll.operators.star.views import described_fact
 from tillroll.plans import incremental, queries
 from tillroll.plans.backfill import backfill_star
+from tillroll.plans.kpi_scorecard import SCORECARD
 from tillroll.plans.period_kpis import SELLING_SPANS, refresh_period_kpis
 from tillroll.plans.quality_audit import offending_rows
 from tillroll.plans.star_merge import refresh_star
 from tillroll.plans.star_schema import FACT, VERSIONS, build_star_schema, history_fact
+from tillroll.plans.summaries import summarised
 from tillroll.policy import LAST_QUARTER
 
 # The customer and the sales are made up for these tests.
@@ -123,6 +126,30 @@ def test_the_tables_behind_a_periods_kpis_are_stored_compactly(spark, warehouse)
     assert "DELTA_BYTE_ARRAY" in columns(FACT)["transaction_id"]["encodings"]
 
 
+def test_a_periods_margins_shuffle_no_sums_of_a_stores_items(spark, warehouse, written):
+    products = [{"item_id": "I1", "category": "Hogar", "cost": 3}]
+    build_star_schema(sources(spark, **TABLES | {"products": products}), warehouse)
+    entries = refresh_period_kpis(warehouse, LAST_QUARTER)
+    # Five units cost 15 and sold for 24.
+    assert rows(entries.where("kpi_no IN (5, 8)"), "kpi_no", "kpi_value") == [(5, 0.6), (8, 37.5)]
+    moved = [columns for part in written(SCORECARD) for columns in shuffles(part)]
+    item_sums = [columns for columns in moved if {"item_id", "sum"} <= columns]
+    assert item_sums and not any("store_id" in columns for columns in item_sums)
+
+
+def test_a_monthly_summary_gives_a_task_the_rows_of_one_month(spark, warehouse):
+    days = [date(2025, month, day) for month in range(1, 13) for day in (1, 28)]
+    headers = [receipt(transaction_date=day) for day in days]
+    lines = [line(header["transaction_id"]) for header in headers]
+    build_star_schema(sources(spark, pos_transactions=headers, transaction_items=lines), warehouse)
+
+    def by_task(fact):
+        return fact.groupBy(F.spark_partition_id(), F.month("transaction_date")).count()
+
+    tasks, _, sizes = zip(*rows(summarised(warehouse.current(), "tasks", by_task, monthly=True)))
+    assert len(set(tasks)) == len(tasks) and sum(sizes) == len(days)
+
+
 def test_a_build_shuffles_the_lines_twice_and_no_hash_of_a_receipt(spark, warehouse, written):
     data = sources(spark, **TABLES)
     star = build_star_schema(data, warehouse)

@@ -50,6 +50,11 @@ def sold_lines(sales: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def sold_fact_rows(fact: DataFrame) -> DataFrame:
+    """Fact rows with the ``units`` and ``gmv`` of :func:`sold_lines`."""
+    return fact.withColumnsRenamed({"quantity": "units", "line_amount": "gmv"})
+
+
 def _by_item_day(rows: DataFrame, units: str, gmv: str) -> DataFrame:
     return rows.groupBy("store_id", "item_id", "transaction_date").agg(
         F.sum(units).alias("units"), total(gmv).alias("gmv")

@@ -21,7 +21,12 @@ from tillroll.operators.kpis.stores import comp_growth, gmv_per_sqm, stockout_ra
 from tillroll.operators.kpis.targets import DEFAULT_TARGETS, Targets
 from tillroll.operators.kpis.vendors import category_margin, vendor_gmroi
 from tillroll.operators.sales.official import HEADER_TOTAL, at_official_amount
-from tillroll.operators.sales.valid import daily_fact_sales, daily_takings, valid_sales
+from tillroll.operators.sales.valid import (
+    daily_fact_sales,
+    daily_takings,
+    sold_fact_rows,
+    valid_sales,
+)
 from tillroll.operators.star.views import fact_receipts
 from tillroll.plans.decisions import official_gmv
 from tillroll.plans.kpi_scorecard import SCORECARD
@@ -91,12 +96,12 @@ def refresh_period_kpis(
             end = F.lit(last_day).cast("date").alias("transaction_date")
             return _plus(rows, release.spark.range(1).select(end))
 
-        def item_days(days: Container[date]) -> DataFrame:
-            return daily_fact_sales(valid(fact(days)))
+        def item_sales(days: Container[date]) -> DataFrame:
+            return sold_fact_rows(valid(fact(days)))
 
         def selling_days() -> DataFrame:
             around = _sales_around(item_spans(), gap_days, "store_id", "item_id")
-            return _plus(item_days(gap_days), around)
+            return _plus(daily_fact_sales(valid(fact(gap_days))), around)
 
         quarters = period.whole("quarter")
         kpis = {
@@ -104,10 +109,10 @@ def refresh_period_kpis(
             2: lambda: comp_growth(monthly_sales(), stores, targets, ("month",)),
             3: lambda: average_ticket(takings(), stores, targets, ("day",)),
             4: lambda: loyalty_retention(visits(), targets),
-            5: lambda: vendor_gmroi(item_days(quarters), products, masters.vendors, targets),
+            5: lambda: vendor_gmroi(item_sales(quarters), products, masters.vendors, targets),
             6: lambda: stockout_rate(selling_days(), targets),
             7: lambda: loyalty_penetration(takings(), stores, targets),
-            8: lambda: category_margin(item_days(months), products, targets),
+            8: lambda: category_margin(item_sales(months), products, targets),
         }
 
         def entries(number: int) -> DataFrame:

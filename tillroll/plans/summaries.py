@@ -1,11 +1,13 @@
 """Small tables that summarise the fact, and are computed again only where it has changed."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from datetime import date
+from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators import stack
 from tillroll.plans.star_schema import FACT
 from tillroll.sources.warehouse import Release, partition_of
 
@@ -28,8 +30,18 @@ def summarised(
     stale = set(map(period, set(folders) ^ set(release.notes.get(note, []))))
     release.notes[note] = folders
     days = {partition_of(folder) for folder in folders if period(folder) in stale}
-    fresh = summarise(release.read(FACT, days))
+    fresh = summarise(_month_by_month(release, days) if monthly else release.read(FACT, days))
     if not release.has(name):
         return fresh
     kept = release.read(name).where(~F.col("month" if monthly else "transaction_date").isin(stale))
     return fresh.union(kept.select(*fresh.columns))
+
+
+def _month_by_month(release: Release, days: Iterable[date]) -> DataFrame:
+    """Some days of the fact, read so that no task holds two months.
+
+    A single scan deals its files out by size. A task would get a day or two of many months, and
+    its monthly sums would be nearly as many as its rows.
+    """
+    months = [set(month) for _, month in groupby(sorted(days), lambda day: day.replace(day=1))]
+    return stack(release.read(FACT, month) for month in months or [()])
