@@ -160,6 +160,23 @@ def test_a_build_shuffles_the_lines_twice_and_no_hash_of_a_receipt(spark, wareho
     assert rows(star[FACT]) == rows(history_fact(data))
 
 
+def test_a_build_dates_its_customers_without_shuffling_their_hashes(spark, warehouse, written):
+    days = [date(2025, 4, 9), date(2025, 3, 2)]
+    visits = [receipt(customer_id="C1", loyalty_card=True, transaction_date=day) for day in days]
+    star = build_star_schema(sources(spark, pos_transactions=visits), warehouse)
+    known = star["dim_customer"].where("is_identified")
+    assert rows(known, "customer_id", "first_tx_date") == [(sha256("C1"), min(days))]
+    (members,) = written("dim_customer")
+    assert not any("customer_hash" in columns for columns in shuffles(members))
+
+
+def test_the_sales_mix_shuffles_only_its_totals(spark, tmp_path):
+    mix = queries.build_star_schema(spark, write_tables(tmp_path, **TABLES))
+    (totals,) = shuffles(mix)
+    assert "product_key" not in totals
+    assert rows(mix, "fact_rows", "identified_rows", "units", "line_amount") == [(3, 2, 5, 24)]
+
+
 def test_a_huge_receipt_is_arranged_by_date_in_several_tasks(spark, monkeypatch):
     monkeypatch.setattr("tillroll.sources.partitioning.ROWS_PER_TASK", 200)
     headers = table(spark, "pos_transactions", [receipt(transaction_id="T1")])

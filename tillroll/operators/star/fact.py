@@ -77,8 +77,11 @@ def headed_items(headers: DataFrame, lines: DataFrame, by_date: bool = False) ->
     """
     if not by_date:
         return with_headers(receipt_items(lines), headers)
-    scanned = with_headers(lines, headers).select(
-        *headers.columns, "was_on_promo", "quantity", "unit_price", "item_id"
+    # Shuffles compress best if all that a receipt's lines share lies between item and measures.
+    measures = ("was_on_promo", "quantity", "unit_price")
+    flagged = lines.withColumn("was_on_promo", is_true("was_on_promo"))
+    scanned = with_headers(flagged.select("item_id", "transaction_id", *measures), headers).select(
+        "item_id", *headers.columns, *measures
     )
     dated = scanned.repartitionByRange(tasks_for(lines), "transaction_date", *ITEM_KEY)
     return receipt_items(dated, headers.columns)

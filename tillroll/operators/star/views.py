@@ -137,21 +137,20 @@ def daily_fact_totals(fact: DataFrame) -> DataFrame:
 def monthly_sales_mix(
     fact: DataFrame, dim_store: DataFrame, dim_product: DataFrame, dim_vendor: DataFrame
 ) -> DataFrame:
-    """All fact rows by month, store country, product category and vendor tier."""
+    """All fact rows by month, store country, product category and vendor tier.
+
+    The labels of stores and products are sent to every task, which then shuffles only its totals.
+    """
+    month = month_start("transaction_date").alias("month_start")
     tiers = dim_product.join(dim_vendor, "vendor_key").select("product_key", "category", "tier")
     return (
-        fact.join(dim_store.select("store_key", "country"), "store_key")
-        .groupBy(month_start("transaction_date").alias("month_start"), "country", "product_key")
+        fact.join(F.broadcast(dim_store.select("store_key", "country")), "store_key")
+        .join(F.broadcast(tiers), "product_key")
+        .groupBy(month, "country", "category", "tier")
         .agg(
             F.count("*").alias("fact_rows"),
             F.count_if("is_identified_customer").alias("identified_rows"),
             F.sum("quantity").alias("units"),
-            F.sum("line_amount").alias("line_amount"),
-        )
-        .join(tiers, "product_key")
-        .groupBy("month_start", "country", "category", "tier")
-        .agg(
-            *(F.sum(name).alias(name) for name in ("fact_rows", "identified_rows", "units")),
             total("line_amount").alias("line_amount"),
         )
     )

@@ -39,18 +39,21 @@ def write_customers(release: Release, headers: DataFrame, salt: str | None = Non
     """
     customer = "customer_hash" if salt is None else "customer_id"
     days = _net(_card_sales(headers, 1, customer), customer)
-    # All days of a customer go to one file, which then holds their hash once.
+    # All days of a customer go to one task, which stores their hash once and finds the first day.
     days = days.repartition(tasks_for(headers), customer)
-    days = days if salt is None else pseudonymize(days, salt)
-    release.replace(CARD_SALES, bucketed(days), BUCKET, IN_PLACE)
-    customers = _first_sales(release.read(CARD_SALES))
     earlier = release.read(DIMENSION) if release.has(DIMENSION) else None
 
+    def hashed(rows: DataFrame) -> DataFrame:
+        return rows if salt is None else pseudonymize(rows, salt)
+
     def write() -> None:
+        customers = hashed(_first_sales(days, customer))
         members = with_anonymous_member(customer_members(customers, replacement_keys(release)))
         release.replace(DIMENSION, bucketed(members), BUCKET, IN_PLACE)
 
-    write()
+    with cached(days):
+        release.replace(CARD_SALES, bucketed(hashed(days)), BUCKET, IN_PLACE)
+        write()
     members = release.read(DIMENSION)
     # Without earlier holders a shared key is a repeated one, which shows without the long ids.
     if earlier is None and members.groupBy("customer_key").count().where("count > 1").isEmpty():
@@ -95,8 +98,8 @@ def _net(steps: DataFrame, customer: str = "customer_hash") -> DataFrame:
     return days.where(F.col("sales") != 0)
 
 
-def _first_sales(days: DataFrame) -> DataFrame:
-    return days.groupBy("customer_hash").agg(F.min("day").alias("first_tx_date"))
+def _first_sales(days: DataFrame, customer: str = "customer_hash") -> DataFrame:
+    return days.groupBy(customer).agg(F.min("day").alias("first_tx_date"))
 
 
 def _replace_shared_keys(release: Release, members: DataFrame, holders: DataFrame | None) -> bool:
